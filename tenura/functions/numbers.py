@@ -1,5 +1,7 @@
 """Reading numbers and dividing them safely."""
 
+from collections.abc import Sequence
+
 # A decimal in ASCII digits with optional sign, point and exponent.
 DECIMAL_PATTERN = "^[+-]?([0-9]++([.][0-9]*+)?|[.][0-9]++)([eE][+-]?[0-9]++)?$"
 
@@ -28,3 +30,9 @@ def percent(part: str, whole: str) -> str:
 def or_zero(number: str) -> str:
     """The number, or 0 if it is null."""
     return f"coalesce({number}, 0)"
+
+
+def total(terms: Sequence[str]) -> str:
+    """The sum of one or more terms, nested evenly so that thousands do not exhaust the stack."""
+    half = len(terms) // 2
+    return f"({total(terms[:half])} + {total(terms[half:])})" if half else terms[0]

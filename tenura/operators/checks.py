@@ -81,12 +81,11 @@ def unique_key_violations(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _violations(_key_counts(frame, keys), "rows - 1")
 
 
-def foreign_key_violations(
-    frame: DataFrame, key: str, parent: DataFrame, parent_key: str
-) -> DataFrame:
-    """One row counting the rows whose key the parent lacks. Null keys are set apart.
+def foreign_key_violations(frame: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """One row counting the rows whose key is not among the equally named parent columns.
 
     Both sides are reduced to distinct keys before they meet, so a hot key joins as one row.
     """
-    known = parent.selectExpr(f"{parent_key} AS {key}", "true AS known").distinct()
-    return _violations(_key_counts(frame, [key]).join(known, key, "left"), "if(known, 0, rows)")
+    keys = parent_keys.columns
+    known = derive(parent_keys.distinct(), known="true")
+    return _violations(_key_counts(frame, keys).join(known, keys, "left"), "if(known, 0, rows)")

@@ -30,7 +30,7 @@ from tenura.sources.schemas import (
 )
 from tenura.sources.store import Store
 
-STAGING = "staging"
+STAGING = "staging_build"
 
 EARLIEST_DATE = date(1900, 1, 1)
 MIN_AGE, MAX_AGE = 15, 100
@@ -44,7 +44,7 @@ CONTRADICTIONS = {
 }
 
 STAGED_FIELDS = (*EXPORT_FIELDS, *CONTRADICTIONS, *(codes.staged_label for codes in CODE_LISTS))
-CONVERSION_LINES = conversion_lines("staging_build", ALL_DATES + NUMBERS)
+CONVERSION_LINES = conversion_lines(STAGING, ALL_DATES + NUMBERS)
 
 
 class Rule(NamedTuple):

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,12 @@ class Location:
         summary = self._system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def stamp(self) -> str:
+        """A digest of path, size and time of change, which differs once the content is replaced."""
+        status = self._system.getFileStatus(self._path)
+        facts = (status.getPath().toString(), status.getModificationTime(), *self.extent())
+        return sha256(repr(facts).encode()).hexdigest()[:32]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
