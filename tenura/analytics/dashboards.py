@@ -10,6 +10,10 @@ from tenura.functions.expressions import derive, named
 from tenura.functions.numbers import or_zero, percent, ratio
 from tenura.operators.cleaning import map_columns
 from tenura.operators.grouping import row_number, top_rows
+from tenura.settings import DEFAULTS, Settings
+from tenura.sources.scratch import materialize
+from tenura.sources.store import Store
+from tenura.warehouse.facts import read_scoring, read_snapshot
 
 CALLS_PER_BRANCH = 20
 
@@ -92,3 +96,15 @@ def retention_calls(
         "high_value_customer",
         "total_balance",
     )
+
+
+def run_dashboards(store: Store, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """Write the four dashboard tables from the warehouse's facts of the as-of date."""
+    snapshot = materialize(read_snapshot(store, settings.as_of))
+    scoring = read_scoring(store, settings.as_of, active_only=True)
+    return store.write_reports(
+        portfolio_overview=portfolio_by_branch(snapshot),
+        branch_churn_concentration=churn_concentration(snapshot),
+        risk_exposure_by_zone=risk_exposure(snapshot, scoring),
+        retention_priority_list=retention_calls(snapshot, scoring),
+    )

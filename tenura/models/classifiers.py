@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as ml
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tenura.models.preparation import Preparation
 from tenura.models.split import ClassSizes
@@ -81,6 +81,17 @@ RECIPES = {
 }
 
 
+def _without_summary(classifier: Model) -> Model:
+    """Drop the training summary, for which Spark has no Python call.
+
+    It holds the session. Once a session has used an `Observation`, Spark 4.1 can no longer send
+    it to executors, and the model could not score.
+    """
+    if getattr(classifier, "hasSummary", False):
+        classifier._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return classifier
+
+
 @dataclass(frozen=True)
 class ChurnModel:
     """A fitted classifier with the preparation of its inputs. The two are saved and loaded as one.
@@ -107,7 +118,7 @@ class ChurnModel:
             "features", "double(churn) AS label", f"{recipe.weight(sizes)} AS weight"
         )
         estimator = recipe.estimator(sizes, seed).setWeightCol("weight")
-        return cls(preparation, estimator.fit(materialize(matrix)))
+        return cls(preparation, _without_summary(estimator.fit(materialize(matrix))))
 
     @classmethod
     def load(cls, place: Published) -> "ChurnModel":

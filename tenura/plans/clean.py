@@ -11,9 +11,9 @@ from tenura.functions.expressions import Expressions, derive, double, literal
 from tenura.functions.numbers import or_zero, percent, read_number
 from tenura.functions.text import without_point_zero
 from tenura.operators.cleaning import clean_text, collapse_repeats, map_columns
-from tenura.operators.concurrency import together
+from tenura.operators.concurrency import for_each, together
 from tenura.operators.quantiles import exact_medians
-from tenura.operators.summaries import Tally, summary_reports, summary_rows
+from tenura.operators.summaries import summary_reports, summary_rows
 from tenura.plans.audit import REPEAT_LINES, conversion_lines, convert
 from tenura.sources.delivery import Delivery
 from tenura.sources.schemas import EXPORT_FIELDS, LINE_NO, NUMBERS, STANDARD_DATES
@@ -45,7 +45,7 @@ FILL_WORDS = {
 
 CONVERSION_LINES = conversion_lines(CLEAN, STANDARD_DATES)
 # Row count and an order-free digest; rows are distinct, so none cancels another.
-DIGEST_LINES = [{"rows": "count(*)", "digest": f"bit_xor(xxhash64({', '.join(CLEAN_COLUMNS)}))"}]
+DIGEST = ("count(*)", f"bit_xor(xxhash64({', '.join(CLEAN_COLUMNS)}))")
 
 
 def _read_plausible_date(text: str) -> str:
@@ -114,19 +114,22 @@ def clean_conversions(export: DataFrame) -> DataFrame:
 
 
 def _write_verified(export: DataFrame, store: Store) -> DataFrame:
-    tally = Tally(clean_records(export), repeats=REPEAT_LINES, digest=DIGEST_LINES)
+    records = store.table(CLEAN).replace(clean_records(export))
 
     def verify(read_back: DataFrame) -> None:
-        if summary_rows(read_back, DIGEST_LINES).first() != tally.report("digest").first():
+        found, meant = for_each([read_back, records], lambda rows: rows.selectExpr(*DIGEST).first())
+        if found != meant:
             raise DataCheckError("the clean export does not read back as it was written")
 
-    stored = store.csv(CLEAN).replace(tally.rows.selectExpr(*CLEAN_COLUMNS), check=verify)
-    store.write_reports(clean_repeats=tally.report("repeats"))
-    return stored
+    together(
+        lambda: store.csv(CLEAN).replace(records.selectExpr(*CLEAN_COLUMNS), check=verify),
+        lambda: store.write_reports(clean_repeats=summary_rows(records, REPEAT_LINES)),
+    )
+    return records.selectExpr(*CLEAN_COLUMNS)
 
 
 def run_clean_export(delivery: Delivery, store: Store) -> DataFrame:
-    """Write the clean export as CSV, verified by reading it back, and report what it changed."""
+    """Store the clean export, copy it to CSV files that are verified, and report what it changed."""
     export = delivery.export()
     stored, _ = together(
         lambda: _write_verified(export, store),

@@ -129,7 +129,7 @@ def product_holding_at_reference(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The filled, repeat-free copy of the export, as read back from its CSV files."""
+    """The filled, repeat-free copy of the export on which the extraction-day features are built."""
     return clean.run_clean_export(Delivery(spark, folder), Store.scratch(spark))
 
 

@@ -10,11 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tenura.functions.dates import read_date, with_century, years_between
-from tenura.functions.expressions import Expressions, derive, holds, literal
+from tenura.functions.expressions import derive, holds, literal
 from tenura.functions.numbers import read_number
 from tenura.functions.text import unless_missing
 from tenura.operators.cleaning import clean_text, collapse_repeats, map_columns
-from tenura.operators.summaries import Tally, summary_rows
+from tenura.operators.concurrency import together
+from tenura.operators.summaries import summary_rows
 from tenura.plans.audit import REPEAT_LINES, conversion_lines, convert
 from tenura.plans.labels import CodeBook, coverage_of_labels
 from tenura.settings import DEFAULTS, Settings
@@ -44,6 +45,7 @@ CONTRADICTIONS = {
 }
 
 STAGED_FIELDS = (*EXPORT_FIELDS, *CONTRADICTIONS, *(codes.staged_label for codes in CODE_LISTS))
+STAGED_COLUMNS = (LINE_NO, *STAGED_FIELDS)
 CONVERSION_LINES = conversion_lines(STAGING, ALL_DATES + NUMBERS)
 
 
@@ -101,11 +103,11 @@ def stage_rows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def build_staging(export: DataFrame, codes: CodeBook, settings: Settings = DEFAULTS) -> DataFrame:
     """The staging table: one typed and labelled row per distinct record."""
     labelled = codes.label(stage_rows(distinct_records(export), settings))
-    return labelled.selectExpr(LINE_NO, *STAGED_FIELDS)
+    return labelled.selectExpr(*STAGED_COLUMNS)
 
 
-def _journal_lines(settings: Settings) -> list[Expressions]:
-    return [
+def _journal(staged: DataFrame, settings: Settings) -> DataFrame:
+    lines = (
         {
             "regle": literal(rule.name),
             "lignes_concernees": f"count_if({rule.name})",
@@ -114,17 +116,13 @@ def _journal_lines(settings: Settings) -> list[Expressions]:
         }
         for step in coherence_rules(settings.extraction_date)
         for rule in step
-    ]
-
-
-def _journal_entries(counted_rules: DataFrame) -> DataFrame:
-    return counted_rules.where("always OR lignes_concernees > 0").drop("always")
+    )
+    return summary_rows(staged, lines).where("always OR lignes_concernees > 0").drop("always")
 
 
 def rule_journal(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How many distinct records each coherence rule nulls or flags."""
-    staged = stage_rows(distinct_records(export), settings)
-    return _journal_entries(summary_rows(staged, _journal_lines(settings)))
+    return _journal(stage_rows(distinct_records(export), settings), settings)
 
 
 def staging_conversions(export: DataFrame) -> DataFrame:
@@ -133,19 +131,22 @@ def staging_conversions(export: DataFrame) -> DataFrame:
 
 
 def run_staging(delivery: Delivery, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace the staging table and its reports, reading the export once."""
-    export, codes = delivery.export(), CodeBook(delivery)
-    tally = Tally(
-        codes.label(stage_rows(distinct_records(export), settings)),
-        journal=_journal_lines(settings),
-        repeats=REPEAT_LINES,
-        conversions=CONVERSION_LINES,
+    """Replace the staging table and its reports, reading the export once.
+
+    Each stored row has an `audit` struct with its copies, the values that could be read and the
+    rules it broke. It costs little space, and the reports need to read nothing wider.
+    """
+    export, codes = together(delivery.export, lambda: CodeBook(delivery))
+    rows = codes.label(stage_rows(distinct_records(export), settings))
+    trail = [name for name in rows.columns if name not in STAGED_COLUMNS]
+    stored = store.table(STAGING).replace(
+        rows.selectExpr(*STAGED_COLUMNS, f"struct({', '.join(trail)}) AS audit")
     )
-    staged = store.table(STAGING).replace(tally.rows.selectExpr(LINE_NO, *STAGED_FIELDS))
+    audit = stored.select("audit.*", *CONTRADICTIONS)
     store.write_reports(
-        staging_journal=_journal_entries(tally.report("journal")),
-        staging_repeats=tally.report("repeats"),
-        staging_conversions=tally.report("conversions"),
-        label_coverage=coverage_of_labels(staged),
+        staging_journal=_journal(audit, settings),
+        staging_repeats=summary_rows(audit, REPEAT_LINES),
+        staging_conversions=summary_rows(audit, CONVERSION_LINES),
+        label_coverage=coverage_of_labels(stored),
     )
-    return staged
+    return stored.drop("audit")

@@ -1,34 +1,48 @@
 """Reading and checking the JSON forms in which customers are submitted for scoring."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from tenura.functions.expressions import derive, first_match, holds, literal
+from tenura.functions.expressions import derive, first_match, literal
 from tenura.plans.features import MODEL_CATEGORIES, MODEL_FEATURES, MODEL_NUMBERS
 
 VALID = "valid"
 VERDICT_COLUMNS = ("request_id", "sent_at", "request_status", "missing_count", "missing_names")
 
 REQUIRED_KEYS = tuple(sorted(name.upper() for name in MODEL_FEATURES))
-# Numbers are read as variants, which remember whether the value stood in quotes.
-FORM_FIELDS = ", ".join(
-    f"{name.upper()}: {'variant' if name in MODEL_NUMBERS else 'string'}" for name in MODEL_FEATURES
-)
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _entries(body: str) -> str:
-    """The body's top-level entries if it is exactly one well-formed JSON object, else null.
+def _texts(json: str, keys: Iterable[str]) -> str:
+    """The last value of each key as text: a string without its quotes, anything else as written."""
+    fields = ", ".join(f"`{key}` string" for key in keys)
+    return f"from_json({json}, {literal(fields)}, {STRICT_JSON})"
+
+
+def _top_level_keys(body: str) -> str:
+    """The body's keys if it is exactly one well-formed JSON object, else null.
 
     Spark stops parsing after the first value. Trailing text cannot fit both an enclosing object
     and an enclosing array, so the body is parsed inside each.
     """
     enclosed = f"""concat('{{"form":', {body}, '}}')"""
     entries = f"from_json({enclosed}, 'form map<string, string>', {STRICT_JSON}).form"
-    return f"if(json_array_length(concat('[', {body}, ']')) = 1, {entries}, NULL)"
+    return f"if(json_array_length(concat('[', {body}, ']')) = 1, map_keys({entries}), NULL)"
+
 
+def _number_texts(body: str) -> str:
+    """The numeric features as a struct of texts, in which what stood in quotes starts with a space.
+
+    Spark reads 4 and "4" alike. A space after every quote keeps the JSON valid and marks strings.
+    """
+    marked = _texts(f"""replace({body}, '"', '" ')""", (f" {name.upper()}" for name in MODEL_NUMBERS))
+    return f"cast({marked} AS struct<{', '.join(f'{name}: string' for name in MODEL_NUMBERS)}>)"
 
-def _is_number_or_null(variant: str) -> str:
-    return holds(f"schema_of_variant({variant}) RLIKE '^(VOID|BIGINT|DOUBLE|DECIMAL)'")
+
+def _as_number(text: str) -> str:
+    """One of `_number_texts` as a double. Spark renders one that is too large as "Infinity"."""
+    return f"""if(startswith({text}, ' '), NULL, try_cast(btrim({text}, '"') AS DOUBLE))"""
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -40,23 +54,27 @@ def read_forms(requests: DataFrame) -> DataFrame:
     """Each request's verdict and, if it is valid, its model features. No body can make this fail."""
     parsed = derive(
         requests,
-        keys=f"map_keys({_entries('body')})",
-        form=f"from_json(body, 'struct<{FORM_FIELDS}>', {STRICT_JSON})",
+        keys=_top_level_keys("body"),
+        numbers=_number_texts("body"),
+        categories=_texts("body", map(str.upper, MODEL_CATEGORIES)),
     )
     required = f"array({', '.join(map(literal, REQUIRED_KEYS))})"
-    examined = derive(parsed, absent=f"if(array_size(keys) > 0, array_except({required}, keys), NULL)")
-    numbers_fit = " AND ".join(_is_number_or_null(f"form.{name.upper()}") for name in MODEL_NUMBERS)
+    examined = derive(
+        parsed,
+        absent=f"if(array_size(keys) > 0, array_except({required}, keys), NULL)",
+        **{name: _as_number(f"numbers.{name}") for name in MODEL_NUMBERS},
+        **{name: f"categories.{name.upper()}" for name in MODEL_CATEGORIES},
+    )
+    unfit = " OR ".join(f"{name} IS NULL AND numbers.{name} IS NOT NULL" for name in MODEL_NUMBERS)
     faults = [
         ("absent IS NULL", "bad_body"),
         ("array_size(absent) > 0", "missing_features"),
-        (f"NOT ({numbers_fit})", "bad_value"),
+        (unfit, "bad_value"),
     ]
     judged = derive(
         examined,
         request_status=first_match(faults, VALID),
         missing_count="array_size(absent)",
         missing_names="array_join(absent, ',')",
-        **{name: f"try_cast(form.{name.upper()} AS DOUBLE)" for name in MODEL_NUMBERS},
-        **{name: f"form.{name.upper()}" for name in MODEL_CATEGORIES},
     )
     return judged.select(*VERDICT_COLUMNS, *MODEL_FEATURES)

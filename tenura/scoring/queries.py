@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.plans.staging import stage_rows
 from tenura.plans.target import build_target
-from tenura.scoring import feed, forms, metrics, ranking, risk
+from tenura.scoring import feed, forms, metrics, monitoring, ranking, risk
 from tenura.sources.delivery import Delivery
 from tenura.sources.store import Store
 
@@ -68,6 +68,21 @@ def approx_ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.estimated_areas(_cases(spark, folder))
 
 
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's predicted against observed churn, per tenth of the probability scale."""
+    return monitoring.calibration(_cases(spark, folder))
+
+
+def retention_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """The churners that a campaign reaches by calling each model's riskiest tenths."""
+    return monitoring.cumulative_gains(_cases(spark, folder))
+
+
+def risk_level_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How customers moved between risk levels from their first score in the feed to their latest."""
+    return monitoring.level_migration(Delivery(spark, folder).read("score_feed"))
+
+
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each submitted form can be scored, and what is wrong with it if not."""
     requests = forms.distinct_requests(Delivery(spark, folder).read("score_requests"))

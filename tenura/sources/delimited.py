@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.errors import UnsupportedFormatError
-from tenura.functions.expressions import derive, holds, literal, one_of
+from tenura.functions.expressions import derive, literal
 from tenura.functions.text import trimmed, unless_missing
 from tenura.operators.checks import require_names
-from tenura.sources.schemas import LINE_NO
+from tenura.operators.cleaning import map_columns
+from tenura.sources.schemas import LINE_NO, ddl
 
 # Accepted encodings and the names that the JVM has for them.
 ENCODINGS = {"utf-8": "UTF-8", "latin-1": "ISO-8859-1"}
@@ -24,54 +25,57 @@ QUOTING = {
 
 # A UTF-8 byte-order mark as it reads in either encoding, and the quotes it shields from the parser.
 HEADER_NOISE = "|".join([*(f"^{BOM_UTF8.decode(encoding)}" for encoding in ENCODINGS), '"'])
+CARRIAGE_RETURN = literal("\r")
 
 
-def _as_column_name(cell: str) -> str:
-    bare = f"regexp_replace({cell}, {literal(HEADER_NOISE)}, '')"
-    return f"lower({trimmed(bare)})"
+def _column_names(cells: Sequence[str]) -> str:
+    """The cells of a header line as an array of trimmed, lower-case names."""
+    bare = f"regexp_replace(cell, {literal(HEADER_NOISE)}, '')"
+    return f"transform(array({', '.join(cells)}), cell -> lower({trimmed(bare)}))"
 
 
-def _as_header(cells: Sequence[str]) -> str:
-    return f"transform(array({', '.join(cells)}), cell -> {_as_column_name('cell')})"
-
-
-def _without_headers(lines: DataFrame, names: Sequence[str | None]) -> DataFrame:
-    """Drop the header of every file, failing on one that lists other names or another order."""
+def _numbered_lines(lines: DataFrame, names: Sequence[str | None]) -> DataFrame:
+    """The lines that carry a number. Any other must be blank or the same header, padded at will."""
     cells = lines.columns
-    is_header = holds(one_of(_as_column_name(cells[0]), names))
-    matches = f"{_as_header(cells)} <=> array({', '.join(map(literal, names))})"
-    complaint = f"concat('files differ in their header: ', concat_ws(';', {', '.join(cells)}))"
-    return lines.where(
-        f"CASE WHEN NOT {is_header} THEN true WHEN {matches} THEN false"
+    is_header = f"{_column_names(cells)} <=> array({', '.join(map(literal, names))})"
+    content = f"concat_ws(';', {', '.join(cells)})"
+    complaint = f"concat('neither a readable {LINE_NO} nor the expected header: ', {content})"
+    return derive(lines, line_no=f"try_cast({cells[names.index(LINE_NO)]} AS BIGINT)").where(
+        f"CASE WHEN {LINE_NO} IS NOT NULL THEN true"
+        f" WHEN {is_header} OR {content} = {CARRIAGE_RETURN} THEN false"
         f" ELSE raise_error({complaint}) END"
     )
 
 
+def _without_line_end(last_cell: str) -> str:
+    shortened = f"substr({last_cell}, 1, length({last_cell}) - 1)"
+    return f"if(endswith({last_cell}, {CARRIAGE_RETURN}), {shortened}, {last_cell})"
+
+
 def read_delimited(
     spark: SparkSession, path: str, required: Sequence[str], encoding: str = "utf-8"
 ) -> DataFrame:
     """Read delimited files as text, with lower-case column names and real nulls.
 
-    No type is inferred, so leading zeros and padding survive. Values may hold line breaks, which
-    makes the file the unit of parallelism: deliver a large export as many files. Files without a
-    `line_no` column get one that ascends through each file.
+    No type is inferred, so leading zeros and padding survive. All files must have the same header.
+    Values may hold line breaks, which makes the file the unit of parallelism: deliver a large
+    export as many files. Files without a `line_no` column get one that ascends through each file.
     """
     if encoding.lower() not in ENCODINGS:
         raise UnsupportedFormatError(f"encoding {encoding} is not one of {', '.join(ENCODINGS)}")
-    options = {**QUOTING, "sep": ";", "encoding": ENCODINGS[encoding.lower()]}
-    lines = spark.read.options(**options).csv(path)
-    cells = lines.columns
-    names = lines.selectExpr(_as_header(cells)).first()[0] if cells else []
+    # Left to detect CRLF line ends itself, the parser would also rewrite those inside values.
+    options = {**QUOTING, "sep": ";", "lineSep": "\n", "encoding": ENCODINGS[encoding.lower()]}
+    sample = spark.read.csv(path, **options)
+    cells = sample.columns
+    names = sample.selectExpr(_column_names(cells)).first()[0] if cells else []
     require_names(names, [name for name in required if name != LINE_NO], path)
 
-    cell_of = {name: cell for name, cell in zip(names, cells) if name}
-    fields = {name: unless_missing(cell) for name, cell in cell_of.items() if name != LINE_NO}
-    rows = _without_headers(lines, names)
-    if LINE_NO in cell_of:
-        cell = cell_of[LINE_NO]
-        complaint = f"concat_ws(' ', 'unreadable {LINE_NO}:', {cell})"
-        position = f"coalesce(try_cast({cell} AS BIGINT), raise_error({complaint}))"
+    if LINE_NO in names:
+        declared = ddl(dict.fromkeys(cells, "string"))
+        rows = _numbered_lines(spark.read.csv(path, declared, **options), names)
     else:
-        position = "monotonically_increasing_id() + 1"
-    numbered = derive(rows, line_no=position)
-    return numbered.selectExpr(LINE_NO, *fields.values()).toDF(LINE_NO, *fields)
+        unnumbered = spark.read.csv(path, header=True, enforceSchema=False, **options).toDF(*cells)
+        rows = derive(unnumbered, line_no="monotonically_increasing_id() + 1")
+    fields = {name: unless_missing(cell) for name, cell in zip(names, cells) if name and name != LINE_NO}
+    values = map_columns(rows, cells[-1:], _without_line_end).selectExpr(LINE_NO, *fields.values())
+    return values.toDF(LINE_NO, *fields)

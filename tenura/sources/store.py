@@ -22,7 +22,10 @@ from tenura.sources.files import Location
 from tenura.sources.literals import literal_frame
 from tenura.sources.scratch import scratch_folder
 
-FORMAT_OPTIONS = {"parquet": {}, "csv": {**QUOTING, "header": "true"}}
+WRITE_OPTIONS = {"parquet": {}, "csv": {**QUOTING, "header": "true"}}
+# A null is written as nothing and an empty text as "". Reading keeps them apart only if the
+# null marker is not the empty text.
+READ_OPTIONS = {"parquet": {}, "csv": {**WRITE_OPTIONS["csv"], "nullValue": "\0"}}
 
 Check = Callable[[DataFrame], object]
 
@@ -100,10 +103,10 @@ class StoredTable(Published):
         spark, paths = self.location.spark, [(self.location / name).path for name in folders]
         if not paths:
             return literal_frame(spark, [], schema)
-        return spark.read.load(paths, self.file_format, schema, **FORMAT_OPTIONS[self.file_format])
+        return spark.read.load(paths, self.file_format, schema, **READ_OPTIONS[self.file_format])
 
     def _save(self, rows: DataFrame, partition_by: str | None, folder: str) -> dict[str, str]:
-        target, options = self.location / folder, FORMAT_OPTIONS[self.file_format]
+        target, options = self.location / folder, WRITE_OPTIONS[self.file_format]
         if partition_by is None:
             rows.write.save(target.path, self.file_format, **options)
             return {folder: folder}

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tenura import Store
+from tenura import Delivery, Store
+from tenura.refresh import run_full_refresh
 from tenura.session import build_session
 from tests.messy_delivery import write_messy_delivery
 
@@ -50,3 +51,11 @@ def tiny_folder():
 def messy_folder(tmp_path_factory):
     """A generated delivery in which faults and edge values are the rule."""
     return write_messy_delivery(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def refreshed(spark, sample_folder, tmp_path_factory):
+    """A store after a full refresh of the sample delivery, with its trained model. Read only."""
+    filled = Store(spark, tmp_path_factory.mktemp("refreshed"))
+    run_full_refresh(Delivery(spark, sample_folder), filled)
+    return filled
