@@ -8,10 +8,10 @@ from tenura.analytics.profiles import look_up_profiles
 from tenura.analytics.rates import headline_figures
 from tenura.operators.summaries import union_labelled
 from tenura.plans import snapshot
-from tenura.plans.clean import fill_words, filled_rows, typed_rows
 from tenura.plans.features import NUMERIC_FEATURES
 from tenura.plans.leakage import screen_features
 from tenura.plans.modelling import modelling_from_export
+from tenura.plans.target import target_from_export
 from tenura.scoring.feed import active_scores, latest_scores
 from tenura.sources.delivery import Delivery
 from tenura.sources.scratch import materialize
@@ -25,9 +25,9 @@ def _modelling(spark: SparkSession, folder: str) -> DataFrame:
 
 def _status_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled extraction-day features, without the few for which repeats must be removed."""
-    features = snapshot.snapshot_features(filled_rows(Delivery(spark, folder).export()))
+    rows = snapshot.customer_rows(Delivery(spark, folder).export(), snapshot.SNAPSHOT_FIELDS)
     weighed = (f"main_{name}" for name in snapshot.RELATIONSHIP_CODES)
-    return snapshot.add_status_label(features.drop(*weighed))
+    return snapshot.add_status_label(snapshot.snapshot_features(rows).drop(*weighed))
 
 
 def _active_scores(delivery: Delivery) -> DataFrame:
@@ -80,7 +80,8 @@ def status_churn_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_churn_by_quintile(spark: SparkSession, folder: str) -> DataFrame:
     """Status-based churn across balance and salary quintiles."""
-    profiles = snapshot.financial_profiles(filled_rows(Delivery(spark, folder).export()))
+    rows = snapshot.customer_rows(Delivery(spark, folder).export(), snapshot.FINANCIAL_FIELDS)
+    profiles = snapshot.financial_profiles(rows)
     return status.quintile_report(snapshot.add_status_label(profiles), ["total_balance", "salary"])
 
 
@@ -102,10 +103,11 @@ def leakage_screen(spark: SparkSession, folder: str) -> DataFrame:
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, churners and churn rate under each of the two churn definitions."""
     export = Delivery(spark, folder).export()
-    labelled = snapshot.add_status_label(snapshot.financial_profiles(fill_words(typed_rows(export))))
+    rows = snapshot.customer_rows(export, snapshot.PORTFOLIO_FIELDS)
+    labelled = snapshot.add_status_label(snapshot.account_portfolios(rows, ["account_status"]))
     return union_labelled(
         "dataset",
-        point_in_time=headline_figures(modelling_from_export(export), "churn"),
+        point_in_time=headline_figures(target_from_export(export), "churn"),
         status=headline_figures(labelled, status.LABEL),
     )
 

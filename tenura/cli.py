@@ -16,7 +16,7 @@ from tenura.governance import registry, tracking
 from tenura.models import serving, training
 from tenura.models.classifiers import BOOSTED
 from tenura.plans import modelling, snapshot
-from tenura.plans.clean import CLEAN, run_clean_export
+from tenura.plans.clean import run_clean_export
 from tenura.plans.labels import CodeBook
 from tenura.plans.landing import land_export
 from tenura.plans.staging import run_staging
@@ -130,7 +130,7 @@ def _clean(call: Invocation) -> None:
 @_job
 def _snapshot(call: Invocation) -> DataFrame:
     """build extraction-day features from the clean export and report status churn"""
-    snapshot.run_snapshot(call.store.table(CLEAN).read(), call.store, call.settings)
+    snapshot.run_snapshot(call.store, call.settings)
     return run_status_analysis(snapshot.run_status_target(call.store), call.store)
 
 

@@ -25,6 +25,15 @@ def years_between(start: str, end: str) -> str:
     return f"(datediff({end}, {start}) / {literal(DAYS_PER_YEAR)})"
 
 
+def rounded_years(start: str, end: str, decimals: int) -> str:
+    """`years_between`, rounded. No whole number of days is a tie, so plain doubles are exact enough.
+
+    That spares the decimal arithmetic of `round`. Adding zero turns -0.0 into 0.0.
+    """
+    scale = 10**decimals
+    return f"(rint({years_between(start, end)} * {scale}) / {scale} + 0)"
+
+
 def date_key(day: str) -> str:
     """The day as the integer YYYYMMDD."""
     return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"

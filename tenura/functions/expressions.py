@@ -74,4 +74,6 @@ def named(**expressions: str) -> list[Column]:
 
 def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns in one projection; every expression sees the incoming values."""
+    if not expressions:
+        return frame
     return frame.withColumns({name: F.expr(text) for name, text in expressions.items()})

@@ -11,8 +11,7 @@ from tenura.models.classifiers import BOOSTED
 from tenura.models.split import assign_split, describe_split
 from tenura.operators.concurrency import together
 from tenura.plans.modelling import MODELLING, modelling_from_export
-from tenura.plans.staging import stage_rows
-from tenura.plans.target import build_target
+from tenura.plans.target import target_from_export
 from tenura.sources.delivery import EXPORT, Delivery
 from tenura.sources.scratch import materialize
 from tenura.sources.store import Published, Store
@@ -49,7 +48,7 @@ def _explained(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Customers split 80/20 within each class, reproducibly, with the class weights."""
-    target = build_target(stage_rows(Delivery(spark, folder).export()))
+    target = target_from_export(Delivery(spark, folder).export())
     return describe_split(materialize(assign_split(materialize(target.select("customer_no", "churn")))))
 
 

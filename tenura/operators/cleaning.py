@@ -1,23 +1,60 @@
-"""Cleaning the text and the column names of delivered tables."""
+"""Cleaning the text, the column names and the repeated rows of delivered tables."""
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenura.functions.expressions import derive, named
-from tenura.functions.text import MISSING_SPELLINGS, trimmed, unless_one_of, without_point_zero
+from tenura.functions.text import (
+    MISSING_SPELLINGS,
+    trimmed,
+    unless_missing,
+    unless_one_of,
+    without_point_zero,
+)
 
+ColumnRule = Callable[[str], str]
 
-def map_columns(frame: DataFrame, names: Iterable[str], rule: Callable[[str], str]) -> DataFrame:
+# Work on WIDE columns leaves little room in a generated method, and it can hold the cleaning of
+# COLUMNS_PER_METHOD; see `code_break`.
+WIDE, COLUMNS_PER_METHOD = 11, 17
+
+
+def code_break(frame: DataFrame) -> DataFrame:
+    """The same rows, but Spark generates the code that follows into a method of its own.
+
+    A chain of projections becomes one method, which the JVM leaves uncompiled beyond 8,000 bytes.
+    Wide rows then take over twice as long. A one-column unpivot ends the method at no cost per row.
+    It does keep Spark from sharing shuffles between two uses of a frame, so it is for wide rows only.
+    """
+    return frame.unpivot(["*"], [F.lit(0)], "break_name", "break_value").drop("break_name", "break_value")
+
+
+def map_columns(frame: DataFrame, names: Iterable[str], rule: ColumnRule) -> DataFrame:
     """Replace each named column by an expression of itself."""
     return derive(frame, **{name: rule(name) for name in names})
 
 
+def _map_in_batches(frame: DataFrame, names: Sequence[str], *rules: ColumnRule) -> DataFrame:
+    for start in range(0, len(names), COLUMNS_PER_METHOD):
+        batch = names[start : start + COLUMNS_PER_METHOD]
+        for rule in rules:
+            frame = map_columns(frame, batch, rule)
+        if len(batch) >= WIDE:
+            frame = code_break(frame)
+    return frame
+
+
+def null_missing(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn every spelling of a missing value into null, and leave all else as delivered."""
+    return _map_in_batches(frame, names, unless_missing)
+
+
 def clean_text(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Trim the named columns and turn missing values into nulls. Case is kept."""
-    without_padding = map_columns(frame, names, trimmed)
-    return map_columns(without_padding, names, lambda name: unless_one_of(name, MISSING_SPELLINGS))
+    return _map_in_batches(frame, names, trimmed, lambda name: unless_one_of(name, MISSING_SPELLINGS))
 
 
 def normalise_ids(frame: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -40,6 +77,20 @@ def resolve_aliases(frame: DataFrame, aliases: Mapping[str, Sequence[str]]) -> D
     return derive(frame, **{name: f"string({source})" for name, source in sources.items()})
 
 
-def collapse_repeats(frame: DataFrame, fields: Sequence[str], position: str) -> DataFrame:
-    """One row per distinct record, with its first position and its number of `copies`."""
-    return frame.groupBy(*fields).agg(*named(**{position: f"min({position})"}, copies="count(*)"))
+def record_digest(fields: Sequence[str]) -> str:
+    """The 32 bytes of a record's SHA-256, which stand for it however long its texts are."""
+    return f"unhex(sha2(to_json(array({', '.join(f'string({name})' for name in fields)})), 256))"
+
+
+def collapse_repeats(
+    frame: DataFrame, fields: Sequence[str], position: str, kept: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per distinct record, with its first position and its number of `copies`.
+
+    If only some fields are `kept`, the others cross the shuffle as a digest.
+    """
+    keys = list(fields if kept is None else kept)
+    dropped = [name for name in fields if name not in keys]
+    digest = named(digest=record_digest(dropped)) if dropped else []
+    counts = named(**{position: f"min({position})"}, copies="count(*)")
+    return frame.groupBy(*keys, *digest).agg(*counts).drop("digest")

@@ -11,6 +11,9 @@ from tenura.operators.summaries import fan_out
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.schemas import LINE_NO
 
+# The export fields that every account row is built from.
+ACCOUNT_FIELDS = ("account_no", "customer_no", "acct_close_date")
+
 # A day is unusual, at any size of bank, with this many times the median day's closings.
 UNUSUAL_FACTOR = 10
 # Account attributes that the core system tends to erase once an account is closed.

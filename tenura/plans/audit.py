@@ -1,11 +1,13 @@
 """Report lines that both cleaning jobs keep about their own losses."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from tenura.functions.expressions import Expressions, derive, literal
 from tenura.functions.numbers import or_zero, percent
+from tenura.operators.cleaning import WIDE, ColumnRule, code_break
+from tenura.sources.delivery import present_fields
 
 # Over rows that `collapse_repeats` has reduced.
 REPEAT_LINES = [
@@ -17,14 +19,16 @@ REPEAT_LINES = [
 ]
 
 
-def convert(text: DataFrame, readers: Mapping[str, Callable[[str], str]]) -> DataFrame:
-    """Type text columns, noting per cell whether it held a value and whether that could be read."""
+def convert(text: DataFrame, readers: Mapping[str, ColumnRule]) -> DataFrame:
+    """Type those of the columns that exist, noting which cells held a value and could be read."""
+    names = present_fields(text, readers)
     typed = derive(
         text,
-        **{name: read(name) for name, read in readers.items()},
-        **{f"{name}_present": f"{name} IS NOT NULL" for name in readers},
+        **{name: readers[name](name) for name in names},
+        **{f"{name}_present": f"{name} IS NOT NULL" for name in names},
     )
-    return derive(typed, **{f"{name}_converted": f"{name} IS NOT NULL" for name in readers})
+    noted = derive(typed, **{f"{name}_converted": f"{name} IS NOT NULL" for name in names})
+    return code_break(noted) if len(text.columns) >= WIDE else noted
 
 
 def conversion_lines(job_name: str, names: Iterable[str]) -> list[Expressions]:

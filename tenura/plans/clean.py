@@ -3,11 +3,13 @@
 Unlike staging, it fills gaps, and it compares rows only after trimming and filling them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tenura.errors import DataCheckError
 from tenura.functions.dates import read_date
-from tenura.functions.expressions import Expressions, derive, double, literal
+from tenura.functions.expressions import Expressions, double, literal
 from tenura.functions.numbers import or_zero, percent, read_number
 from tenura.functions.text import without_point_zero
 from tenura.operators.cleaning import clean_text, collapse_repeats, map_columns
@@ -15,7 +17,7 @@ from tenura.operators.concurrency import for_each, together
 from tenura.operators.quantiles import exact_medians
 from tenura.operators.summaries import summary_reports, summary_rows
 from tenura.plans.audit import REPEAT_LINES, conversion_lines, convert
-from tenura.sources.delivery import Delivery
+from tenura.sources.delivery import Delivery, present_fields
 from tenura.sources.schemas import EXPORT_FIELDS, LINE_NO, NUMBERS, STANDARD_DATES
 from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
@@ -54,32 +56,34 @@ def _read_plausible_date(text: str) -> str:
 
 
 def typed_rows(export: DataFrame) -> DataFrame:
-    """Trimmed rows with normalised ids, numbers and the six standard dates; nothing is filled."""
-    text = clean_text(export, EXPORT_FIELDS)
-    keyed = map_columns(text, ["customer_no", "account_no"], without_point_zero)
-    dates = dict.fromkeys(STANDARD_DATES, _read_plausible_date)
-    return convert(keyed, dates | dict.fromkeys(NUMBERS, read_number))
-
-
-def fill_words(rows: DataFrame) -> DataFrame:
-    """Fill the gaps in categorical fields."""
-    return map_columns(rows, FILL_WORDS, lambda name: f"coalesce({name}, {literal(FILL_WORDS[name])})")
-
-
-def fill_salary(rows: DataFrame) -> DataFrame:
-    """Fill unknown salaries with the exact median of the known ones, which is computed at once."""
-    median = exact_medians(materialize(rows.select("salary")), ["salary"])["salary"]
-    return derive(rows, salary=f"coalesce(salary, {double(median)})")
-
-
-def filled_rows(export: DataFrame) -> DataFrame:
-    """Every export row typed and filled. Repeats are still there."""
-    return fill_salary(fill_words(typed_rows(export)))
+    """Whichever export fields the rows have, trimmed, with ids normalised and values typed."""
+    text = clean_text(export, present_fields(export))
+    ids = present_fields(export, ["customer_no", "account_no"])
+    readers = dict.fromkeys(STANDARD_DATES, _read_plausible_date) | dict.fromkeys(NUMBERS, read_number)
+    return convert(map_columns(text, ids, without_point_zero), readers)
+
+
+def median_salary(export: DataFrame) -> float | None:
+    """The exact median of all readable salaries, repeats included; None if there is none."""
+    salaries = typed_rows(export.select("salary")).select("salary")
+    return exact_medians(materialize(salaries), ["salary"])["salary"]
+
+
+def filled_rows(export: DataFrame, salary: float | None = None) -> DataFrame:
+    """Export rows typed and filled, with the given salary for unknown ones. Repeats stay."""
+    fillings = {name: literal(word) for name, word in FILL_WORDS.items()} | {"salary": double(salary)}
+    return map_columns(
+        typed_rows(export),
+        present_fields(export, fillings),
+        lambda name: f"coalesce({name}, {fillings[name]})",
+    )
 
 
-def clean_records(export: DataFrame) -> DataFrame:
-    """The clean export, with the number of `copies` that each row stands for."""
-    return collapse_repeats(filled_rows(export), EXPORT_FIELDS, LINE_NO)
+def clean_records(
+    export: DataFrame, salary: float | None, kept: Sequence[str] = EXPORT_FIELDS
+) -> DataFrame:
+    """The `kept` fields of the clean export, with the `copies` that each row stands for."""
+    return collapse_repeats(filled_rows(export, salary), EXPORT_FIELDS, LINE_NO, kept)
 
 
 def _filling_line(name: str) -> Expressions:
@@ -110,11 +114,12 @@ def filling_report(export: DataFrame) -> DataFrame:
 
 def clean_conversions(export: DataFrame) -> DataFrame:
     """How many standard dates are unreadable or implausible, over all export rows."""
-    return summary_rows(typed_rows(export), CONVERSION_LINES)
+    return summary_rows(typed_rows(export.select(*STANDARD_DATES)), CONVERSION_LINES)
 
 
-def _write_verified(export: DataFrame, store: Store) -> DataFrame:
-    records = store.table(CLEAN).replace(clean_records(export))
+def _write_verified(delivery: Delivery, store: Store) -> DataFrame:
+    salary = median_salary(delivery.export())
+    records = store.table(CLEAN).replace(clean_records(delivery.parallel_export(), salary))
 
     def verify(read_back: DataFrame) -> None:
         found, meant = for_each([read_back, records], lambda rows: rows.selectExpr(*DIGEST).first())
@@ -130,13 +135,9 @@ def _write_verified(export: DataFrame, store: Store) -> DataFrame:
 
 def run_clean_export(delivery: Delivery, store: Store) -> DataFrame:
     """Store the clean export, copy it to CSV files that are verified, and report what it changed."""
-    export = delivery.export()
+    reports = {"clean_conversions": CONVERSION_LINES, "clean_filling": FILLING_LINES}
     stored, _ = together(
-        lambda: _write_verified(export, store),
-        lambda: store.write_reports(
-            **summary_reports(
-                typed_rows(export), clean_conversions=CONVERSION_LINES, clean_filling=FILLING_LINES
-            )
-        ),
+        lambda: _write_verified(delivery, store),
+        lambda: store.write_reports(**summary_reports(typed_rows(delivery.export()), **reports)),
     )
     return stored

@@ -2,14 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from tenura.functions.expressions import derive, holds, literal, named
+from tenura.functions.expressions import holds, literal, named
 from tenura.operators.grouping import dominant_values
 from tenura.operators.joins import assemble, semi_join_spread
 from tenura.plans.accounts import account_rows
-from tenura.plans.target import ACCOUNT_ATTRIBUTES, ChurnWindow, customer_histories, opened_by
+from tenura.plans.labels import CodeBook
+from tenura.plans.target import (
+    ACCOUNT_ATTRIBUTES,
+    TARGET_FIELDS,
+    ChurnWindow,
+    customer_histories,
+    opened_by,
+)
 from tenura.settings import DEFAULTS, Settings
 
-ACCOUNT_CODES = ("account_category", "currency", "branch", "lib_zone")
+# The export fields that each of the two views is built from.
+ACCOUNT_HOLDING_FIELDS = (*TARGET_FIELDS, "account_category", "currency", "branch", "acct_balance")
+PRODUCT_HOLDING_FIELDS = (*TARGET_FIELDS, "product", "product_line", "startdate")
+
+ACCOUNT_CODES = ("account_category", "currency", "branch")
 # Ownership flags and the product lines behind them.
 PRODUCT_LINES = {
     "has_credit": "LENDING",
@@ -24,7 +35,7 @@ def _target_customers(accounts: DataFrame, settings: Settings) -> DataFrame:
     return histories.where(ChurnWindow.of(settings).kept).select("customer_no")
 
 
-def account_holdings(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def account_holdings(staged: DataFrame, zones: CodeBook, settings: Settings = DEFAULTS) -> DataFrame:
     """Counts, balances, age and main branch of each target customer's accounts.
 
     Balances stay null where none is known: a closed account has lost its balance, not its money.
@@ -43,8 +54,8 @@ def account_holdings(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFr
             first_opening="min(acct_opening_date)",
         )
     )
-    codes = dominant_values(held, "customer_no", ACCOUNT_CODES)
-    return assemble("customer_no", _target_customers(accounts, settings), totals, codes).selectExpr(
+    mains = dominant_values(zones.label(held), "customer_no", [*ACCOUNT_CODES, "lib_zone"])
+    return assemble("customer_no", _target_customers(accounts, settings), totals, mains).selectExpr(
         "customer_no",
         "nb_comptes",
         "nb_ouverts_a_t",

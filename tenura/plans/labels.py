@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tenura.functions.expressions import derive, literal, named
+from tenura.functions.expressions import literal, named
 from tenura.functions.numbers import or_zero, percent
 from tenura.operators.cleaning import clean_text
 from tenura.operators.concurrency import for_each

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tenura.errors import DataCheckError
 from tenura.functions.banding import Bands
-from tenura.functions.dates import years_between
+from tenura.functions.dates import rounded_years
 from tenura.functions.expressions import derive, either, holds, literal, named, one_of
 from tenura.functions.numbers import percent
 from tenura.operators.checks import asserting, checked_class_sizes, forbid_columns
@@ -19,8 +19,9 @@ from tenura.operators.grouping import first_known
 from tenura.plans.features import FEATURES, HIGH_RISK_KYC, HOME_COUNTRY
 from tenura.plans.leakage import FORBIDDEN_COLUMNS, guard_against_leakage
 from tenura.plans.staging import MAX_AGE, MIN_AGE, STAGING, stage_rows
-from tenura.plans.target import TARGET, build_target
+from tenura.plans.target import TARGET, target_from_export
 from tenura.settings import DEFAULTS, Settings
+from tenura.sources.delivery import with_fields
 from tenura.sources.schemas import LINE_NO
 from tenura.sources.store import Store
 
@@ -59,8 +60,8 @@ def add_demographics(profiles: DataFrame, reference_date: date) -> DataFrame:
     then, home = literal(reference_date), literal(HOME_COUNTRY)
     described = derive(
         profiles,
-        age=f"bround({years_between('date_of_birth', then)}, 1)",
-        anciennete_client_annees=f"bround({years_between('cust_opening_date', then)}, 1)",
+        age=rounded_years("date_of_birth", then, decimals=1),
+        anciennete_client_annees=rounded_years("cust_opening_date", then, decimals=1),
         salaire="salary",
         has_salaire="salary IS NOT NULL",
         est_tunisien=holds(f"nationality = {home}"),
@@ -103,10 +104,15 @@ def build_modelling(
     return described.selectExpr("customer_no", "churn", *FEATURES)
 
 
+def profile_rows(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The staged rows of the raw export, as far as `build_modelling` reads them."""
+    return stage_rows(with_fields(export, ["customer_no", *PROFILE_ATTRIBUTES]), settings)
+
+
 def modelling_from_export(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The modelling rows as one plan over the raw export, with no table stored on the way."""
-    staged = stage_rows(export, settings)
-    return build_modelling(staged, build_target(staged, settings), settings)
+    target = target_from_export(export, settings)
+    return build_modelling(profile_rows(export, settings), target, settings)
 
 
 def run_modelling(store: Store, settings: Settings = DEFAULTS) -> DataFrame:

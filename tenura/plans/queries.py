@@ -1,16 +1,15 @@
 """The chain's results for one delivery folder. Tables written on the way go to scratch space."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenura.operators.summaries import union_all
 from tenura.plans import accounts, clean, holdings, modelling, snapshot, staging, target
 from tenura.plans.labels import CodeBook, coverage_of_labels
 from tenura.settings import DEFAULTS
-from tenura.sources.delivery import Delivery
-from tenura.sources.schemas import BRANCHES
+from tenura.sources.delivery import Delivery, with_fields
+from tenura.sources.schemas import BRANCHES, CODE_LISTS
 from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
 
@@ -18,28 +17,39 @@ BACKTEST_YEARS = 5
 BACKTEST_HORIZONS = (6, 12)
 
 
-def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_rows(Delivery(spark, folder).export())
+def _staged(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+    return staging.stage_rows(Delivery(spark, folder).export(fields))
 
 
-def _unfilled_salaries(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean rows for the features that depend neither on repeats nor on the median salary."""
-    return clean.fill_words(clean.typed_rows(Delivery(spark, folder).export()))
+def _clean_rows(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+    return snapshot.customer_rows(Delivery(spark, folder).export(), fields)
 
 
-def _store_with_staging(spark: SparkSession, folder: str, columns: Iterable[str]) -> Store:
-    """A scratch store whose staging table has just the columns that the next jobs read."""
-    store = Store.scratch(spark)
-    store.table(staging.STAGING).replace(_staged(spark, folder).selectExpr(*dict.fromkeys(columns)))
+def _store_with_staging(spark: SparkSession, folder: str, fields: Sequence[str]) -> Store:
+    """A scratch store whose staging table has just the fields that the next jobs read."""
+    store, export = Store.scratch(spark), Delivery(spark, folder).parallel_export(fields)
+    store.table(staging.STAGING).replace(with_fields(staging.stage_rows(export), fields))
     return store
 
 
 def _store_with_target(spark: SparkSession, folder: str) -> Store:
-    store = _store_with_staging(spark, folder, target.TARGET_INPUTS + modelling.PROFILE_ATTRIBUTES)
+    store = _store_with_staging(spark, folder, target.TARGET_FIELDS + modelling.PROFILE_ATTRIBUTES)
     store.table(target.TARGET).replace(target.build_target(store.table(staging.STAGING).read()))
     return store
 
 
+def _store_with_snapshot(spark: SparkSession, folder: str) -> Store:
+    store, delivery = Store.scratch(spark), Delivery(spark, folder)
+    store.table(clean.CLEAN).replace(snapshot.customer_records(delivery, snapshot.SNAPSHOT_FIELDS))
+    snapshot.run_snapshot(store)
+    return store
+
+
+def _target_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    staged = _staged(spark, folder, target.TARGET_FIELDS)
+    return accounts.account_rows(staged, target.ACCOUNT_ATTRIBUTES)
+
+
 def staging_build(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table: repeats removed, values typed, dates checked and codes labelled."""
     return staging.run_staging(Delivery(spark, folder), Store.scratch(spark))
@@ -47,41 +57,45 @@ def staging_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_journal(spark: SparkSession, folder: str) -> DataFrame:
     """For auditors, the number of staged rows that each coherence rule nulled or flagged."""
-    journal = staging.rule_journal(Delivery(spark, folder).export())
+    journal = staging.rule_journal(Delivery(spark, folder).parallel_export())
     return Store.scratch(spark).report("staging_journal").replace(journal)
 
 
 def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the staging table each code list manages to label."""
     delivery = Delivery(spark, folder)
-    return coverage_of_labels(staging.build_staging(delivery.export(), CodeBook(delivery)))
+    fields = [codes.export_field for codes in CODE_LISTS]
+    coded = staging.distinct_records(delivery.parallel_export(), fields)
+    return coverage_of_labels(CodeBook(delivery).label(staging.stage_rows(coded)))
 
 
 def conversion_report(spark: SparkSession, folder: str) -> DataFrame:
     """The dates and numbers that staging and the clean export lose when they type the raw text."""
-    export = Delivery(spark, folder).export()
-    return union_all([staging.staging_conversions(export), clean.clean_conversions(export)])
+    delivery = Delivery(spark, folder)
+    of_staging = staging.staging_conversions(delivery.parallel_export())
+    return of_staging.unionByName(clean.clean_conversions(delivery.export()))
 
 
 def mass_closure_days(spark: SparkSession, folder: str) -> DataFrame:
     """Account closings per day, with bulk closings told from ordinary days."""
-    return accounts.closure_calendar(_staged(spark, folder))
+    return accounts.closure_calendar(_staged(spark, folder, accounts.ACCOUNT_FIELDS))
 
 
 def missingness_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Account attributes whose absence betrays a closing, and which the models must not see."""
-    return accounts.missingness_by_closing_year(_staged(spark, folder))
+    staged = _staged(spark, folder, accounts.ACCOUNT_FIELDS + accounts.ERASED_ON_CLOSING)
+    return accounts.missingness_by_closing_year(staged)
 
 
 def churn_target(spark: SparkSession, folder: str) -> DataFrame:
     """Customers present on the reference date, labelled by whether they left within the horizon."""
-    store = _store_with_staging(spark, folder, target.TARGET_INPUTS)
+    store = _store_with_staging(spark, folder, target.TARGET_FIELDS)
     return target.run_target(store).select(*target.TARGET_COLUMNS)
 
 
 def churn_target_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each labelling rule keeps or removes, and whether the final rate is plausible."""
-    rows = accounts.account_rows(_staged(spark, folder), target.ACCOUNT_ATTRIBUTES)
+    rows = _target_accounts(spark, folder)
     report = materialize(target.construction_report(rows, target.customer_histories(rows)))
     Store.scratch(spark).write_reports(target_construction=target.as_indicators(report))
     return report
@@ -95,13 +109,13 @@ def churn_target_backtest(spark: SparkSession, folder: str) -> DataFrame:
         for back in reversed(range(BACKTEST_YEARS))
         for months in BACKTEST_HORIZONS
     ]
-    rows = accounts.account_rows(_staged(spark, folder), target.ACCOUNT_ATTRIBUTES)
+    rows = _target_accounts(spark, folder)
     return target.backtest(target.customer_histories(rows), windows)
 
 
 def churn_rate_by_nature(spark: SparkSession, folder: str) -> DataFrame:
     """The target's churn rate for each kind of customer that is numerous enough to judge."""
-    return target.rate_by_nature(target.build_target(_staged(spark, folder)))
+    return target.rate_by_nature(target.target_from_export(Delivery(spark, folder).export()))
 
 
 def modelling_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,13 +133,13 @@ def modelling_dataset_validation(spark: SparkSession, folder: str) -> DataFrame:
 def account_portfolio_at_reference(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that each target customer held on the reference date."""
     delivery = Delivery(spark, folder)
-    zoned = CodeBook(delivery, [BRANCHES]).label(staging.stage_rows(delivery.export()))
-    return holdings.account_holdings(zoned)
+    staged = staging.stage_rows(delivery.export(holdings.ACCOUNT_HOLDING_FIELDS))
+    return holdings.account_holdings(staged, CodeBook(delivery, [BRANCHES]))
 
 
 def product_holding_at_reference(spark: SparkSession, folder: str) -> DataFrame:
     """The products and product lines that each target customer held on the reference date."""
-    return holdings.product_holdings(_staged(spark, folder))
+    return holdings.product_holdings(_staged(spark, folder, holdings.PRODUCT_HOLDING_FIELDS))
 
 
 def clean_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,45 +154,42 @@ def missing_before_after(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's age, tenure, origin and segment on the extraction day."""
-    base = snapshot.customer_base(_unfilled_salaries(spark, folder))
-    return snapshot.add_demographics(base).select("customer_no", *snapshot.DEMOGRAPHIC_COLUMNS)
+    return snapshot.demographics(_clean_rows(spark, folder, snapshot.DEMOGRAPHIC_FIELDS))
 
 
 def snapshot_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's accounts and balances on the extraction day."""
-    return snapshot.account_portfolios(_unfilled_salaries(spark, folder))
+    return snapshot.account_portfolios(_clean_rows(spark, folder, snapshot.PORTFOLIO_FIELDS))
 
 
 def snapshot_financials(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's salary and balance classes, with high-value customers marked."""
-    profiles = snapshot.financial_profiles(clean.filled_rows(Delivery(spark, folder).export()))
+    profiles = snapshot.financial_profiles(_clean_rows(spark, folder, snapshot.FINANCIAL_FIELDS))
     return profiles.select("customer_no", *snapshot.FINANCIAL_COLUMNS)
 
 
 def snapshot_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's product counts, and who has loans, savings, deposits or current accounts."""
-    return snapshot.product_ownership(_unfilled_salaries(spark, folder))
+    return snapshot.product_ownership(_clean_rows(spark, folder, snapshot.PRODUCT_TEXTS))
 
 
 def snapshot_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's compliance risk, and whose review is overdue or soon due."""
-    base = snapshot.customer_base(_unfilled_salaries(spark, folder))
-    return snapshot.add_compliance(base).select("customer_no", *snapshot.COMPLIANCE_COLUMNS)
+    return snapshot.compliance(_clean_rows(spark, folder, snapshot.COMPLIANCE_FIELDS))
 
 
 def snapshot_relationship(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's main branch, industry, line of business and currency."""
-    return snapshot.relationships(clean.clean_records(Delivery(spark, folder).export()))
+    records = snapshot.customer_records(Delivery(spark, folder), snapshot.RELATIONSHIP_CODES)
+    return snapshot.relationships(records)
 
 
 def customer_snapshot_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every extraction-day feature, one row per customer."""
-    records = clean.clean_records(Delivery(spark, folder).export())
-    return snapshot.run_snapshot(records, Store.scratch(spark))
+    return _store_with_snapshot(spark, folder).table(snapshot.SNAPSHOT).read()
 
 
 def status_churn_target(spark: SparkSession, folder: str) -> DataFrame:
     """Customers who are closed and hold no active account; for description, never for training."""
-    store = Store.scratch(spark)
-    snapshot.run_snapshot(clean.clean_records(Delivery(spark, folder).export()), store)
-    return snapshot.run_status_target(store).select("customer_no", *snapshot.STATUS_COLUMNS)
+    labelled = snapshot.run_status_target(_store_with_snapshot(spark, folder))
+    return labelled.select("customer_no", *snapshot.STATUS_COLUMNS)

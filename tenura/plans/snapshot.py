@@ -4,10 +4,12 @@ Each block reduces rows to one per customer, so blocks join one to one. Only the
 of `relationships` weigh rows; every other column is the same with or without repeats.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tenura.functions.banding import Bands
-from tenura.functions.dates import years_between
+from tenura.functions.dates import rounded_years
 from tenura.functions.expressions import derive, flag, literal, named, one_of
 from tenura.functions.numbers import is_finite, or_zero, ratio
 from tenura.functions.text import contains_any, unless_one_of
@@ -16,12 +18,19 @@ from tenura.operators.cleaning import map_columns
 from tenura.operators.concurrency import together
 from tenura.operators.grouping import dominant_values, first_known
 from tenura.operators.joins import assemble
-from tenura.plans.clean import NOT_APPLICABLE, UNKNOWN
+from tenura.plans.clean import (
+    CLEAN,
+    NOT_APPLICABLE,
+    UNKNOWN,
+    clean_records,
+    filled_rows,
+    median_salary,
+)
 from tenura.plans.features import HIGH_RISK_KYC, HOME_COUNTRY
-from tenura.plans.modelling import PROFILE_ATTRIBUTES, class_distribution
+from tenura.plans.modelling import class_distribution
 from tenura.settings import DEFAULTS, Settings
+from tenura.sources.delivery import Delivery, with_fields
 from tenura.sources.schemas import LINE_NO
-from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
 
 SNAPSHOT = "customer_snapshot_features"
@@ -54,28 +63,22 @@ RELATIONSHIP_CODES = ("branch", "industry", "lob", "currency")
 # Texts that stand in for an absent code.
 PLACEHOLDERS = (UNKNOWN, NOT_APPLICABLE, "<NA>")
 
-# The columns of the clean export that the features are built from.
-SNAPSHOT_INPUTS = (
-    LINE_NO,
-    "customer_no",
-    "account_no",
-    "account_status",
-    "account_category",
-    "acct_balance",
-    *PROFILE_ATTRIBUTES,
-    *PRODUCT_TEXTS,
-    *RELATIONSHIP_CODES,
+# The fields of the clean export that each block is built from, besides the customer number.
+DEMOGRAPHIC_FIELDS = (
+    "date_of_birth",
+    "cust_opening_date",
+    "nationality",
+    "residence",
+    "partyclass",
+    "marital_status",
 )
-
-DEMOGRAPHIC_COLUMNS = (
-    "age",
-    "age_group",
-    "customer_tenure_years",
-    "is_tunisian",
-    "is_resident",
-    "customer_segment",
-    "marital_status_group",
+COMPLIANCE_FIELDS = ("score_kyc", "completed_file", "last_review_date", "next__review_date")
+PORTFOLIO_FIELDS = ("account_no", "account_status", "account_category", "acct_balance")
+FINANCIAL_FIELDS = (*PORTFOLIO_FIELDS, "salary")
+SNAPSHOT_FIELDS = (
+    DEMOGRAPHIC_FIELDS + COMPLIANCE_FIELDS + FINANCIAL_FIELDS + PRODUCT_TEXTS + RELATIONSHIP_CODES
 )
+
 FINANCIAL_COLUMNS = (
     "salary",
     "total_balance",
@@ -89,20 +92,6 @@ FINANCIAL_COLUMNS = (
     "balance_level",
     "balance_to_salary_ratio",
 )
-COMPLIANCE_COLUMNS = (
-    "kyc_risk_level",
-    "file_completed_flag",
-    "low_kyc_risk",
-    "medium_kyc_risk",
-    "high_kyc_risk",
-    "very_high_kyc_risk",
-    "days_since_last_review",
-    "days_to_next_review",
-    "review_overdue",
-    "has_review_history",
-    "has_next_review_date",
-    "review_status",
-)
 STATUS_COLUMNS = ("account_status", "has_active_account", "target_churn")
 
 
@@ -110,16 +99,23 @@ def _of_customers(rows: DataFrame) -> DataFrame:
     return rows.where("customer_no IS NOT NULL")
 
 
-def customer_base(rows: DataFrame) -> DataFrame:
-    """Per customer, the first known value of each profile attribute and of the account status."""
-    firsts = {name: first_known(name, LINE_NO) for name in (*PROFILE_ATTRIBUTES, "account_status")}
-    return _of_customers(rows).groupBy("customer_no").agg(*named(**firsts))
+def customer_rows(export: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Clean rows for the blocks that repeats cannot change, without the cost of removing them."""
+    salary = median_salary(export) if "salary" in fields else None
+    return filled_rows(with_fields(export, ["customer_no", *fields]), salary)
+
+
+def customer_records(delivery: Delivery, fields: Sequence[str]) -> DataFrame:
+    """Just these fields of the clean export, for the blocks that weigh rows."""
+    salary = median_salary(delivery.export())
+    return clean_records(delivery.parallel_export(), salary, ["customer_no", *fields])
 
 
-def account_portfolios(rows: DataFrame) -> DataFrame:
+def account_portfolios(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Counts and balances of each customer's accounts; zeros for a customer without any.
 
-    Product rows are first reduced to accounts, so that a balance counts once.
+    Product rows are first reduced to accounts, so that a balance counts once. The `carried` fields
+    come along from the customer's first row.
     """
     real = "account_no IS NOT NULL"
     accounts = (
@@ -131,6 +127,8 @@ def account_portfolios(rows: DataFrame) -> DataFrame:
                 closed=f"{real} AND count_if(account_status = 'Closed') > 0",
                 balance=f"if({real}, {first_known('acct_balance', LINE_NO)}, NULL)",
                 category=f"if({real}, {first_known('account_category', LINE_NO)}, NULL)",
+                first_line=f"min({LINE_NO})",
+                **{name: f"min_by({name}, {LINE_NO})" for name in carried},
             )
         )
     )
@@ -144,6 +142,7 @@ def account_portfolios(rows: DataFrame) -> DataFrame:
             max_balance=or_zero("max(balance)"),
             min_balance=or_zero("min(balance)"),
             account_diversity="count(DISTINCT category)",
+            **{name: f"min_by({name}, first_line)" for name in carried},
         )
     )
     consistent = asserting(
@@ -182,7 +181,7 @@ def product_ownership(rows: DataFrame) -> DataFrame:
     return marked.groupBy("customer_no").agg(*measures)
 
 
-def main_codes(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+def main_codes(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per customer and code field, the code on most rows, or UNKNOWN, and the number of codes."""
     coded = map_columns(_of_customers(rows), names, lambda name: unless_one_of(name, PLACEHOLDERS))
     mains = [f"main_{name}" for name in names]
@@ -204,49 +203,62 @@ def relationships(rows: DataFrame) -> DataFrame:
     )
 
 
-def add_demographics(base: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add age, tenure and origin on the extraction day to `customer_base` rows."""
+def _from_first_values(rows: DataFrame, fields: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    """Columns computed from each customer's first known value of every field."""
+    firsts = named(**{name: first_known(name, LINE_NO) for name in fields})
+    customers = _of_customers(rows).groupBy("customer_no").agg(*firsts)
+    return customers.select("customer_no", *named(**columns))
+
+
+def _demographic_columns(settings: Settings) -> dict[str, str]:
     today, home = literal(settings.extraction_date), literal(HOME_COUNTRY)
-    aged = derive(base, age=f"bround({years_between('date_of_birth', today)})")
-    return derive(
-        aged,
-        age_group=AGE_GROUPS.label("age"),
-        customer_tenure_years=f"bround({years_between('cust_opening_date', today)}, 1)",
-        is_tunisian=flag(f"nationality = {home}"),
-        is_resident=flag(f"residence = {home}"),
-        customer_segment="partyclass",
-        marital_status_group="marital_status",
-    )
+    age = rounded_years("date_of_birth", today, decimals=0)
+    return {
+        "age": age,
+        "age_group": AGE_GROUPS.label(age),
+        "customer_tenure_years": rounded_years("cust_opening_date", today, decimals=1),
+        "is_tunisian": flag(f"nationality = {home}"),
+        "is_resident": flag(f"residence = {home}"),
+        "customer_segment": "partyclass",
+        "marital_status_group": "marital_status",
+    }
 
 
-def add_compliance(base: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add compliance risk flags and the state of the next review to `customer_base` rows."""
-    today = literal(settings.extraction_date)
-    dated = derive(
-        base,
-        kyc_risk_level="upper(score_kyc)",
-        days_since_last_review=f"datediff({today}, last_review_date)",
-        days_to_next_review=f"datediff(next__review_date, {today})",
-    )
-    return derive(
-        dated,
-        file_completed_flag=flag("upper(completed_file) = 'YES'"),
-        low_kyc_risk=flag("kyc_risk_level = 'LR'"),
-        medium_kyc_risk=flag("kyc_risk_level = 'MR'"),
-        high_kyc_risk=flag(one_of("kyc_risk_level", HIGH_RISK_KYC)),
-        very_high_kyc_risk=flag(one_of("kyc_risk_level", VERY_HIGH_RISK_KYC)),
-        review_overdue=flag("days_to_next_review < 0"),
-        has_review_history=flag("last_review_date IS NOT NULL"),
-        has_next_review_date=flag("next__review_date IS NOT NULL"),
-        review_status=f"coalesce({REVIEW_STATES.label('days_to_next_review')}, {literal(UNKNOWN)})",
-    )
+def _compliance_columns(settings: Settings) -> dict[str, str]:
+    today, level = literal(settings.extraction_date), "upper(score_kyc)"
+    due_in = f"datediff(next__review_date, {today})"
+    return {
+        "kyc_risk_level": level,
+        "file_completed_flag": flag("upper(completed_file) = 'YES'"),
+        "low_kyc_risk": flag(f"{level} = 'LR'"),
+        "medium_kyc_risk": flag(f"{level} = 'MR'"),
+        "high_kyc_risk": flag(one_of(level, HIGH_RISK_KYC)),
+        "very_high_kyc_risk": flag(one_of(level, VERY_HIGH_RISK_KYC)),
+        "days_since_last_review": f"datediff({today}, last_review_date)",
+        "days_to_next_review": due_in,
+        "review_overdue": flag(f"{due_in} < 0"),
+        "has_review_history": flag("last_review_date IS NOT NULL"),
+        "has_next_review_date": flag("next__review_date IS NOT NULL"),
+        "review_status": f"coalesce({REVIEW_STATES.label(due_in)}, {literal(UNKNOWN)})",
+    }
+
+
+def demographics(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each customer's age, tenure, origin and segment on the extraction day."""
+    return _from_first_values(rows, DEMOGRAPHIC_FIELDS, _demographic_columns(settings))
+
 
+def compliance(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each customer's compliance risk flags and the state of their next review."""
+    return _from_first_values(rows, COMPLIANCE_FIELDS, _compliance_columns(settings))
 
-def add_financials(customers: DataFrame) -> DataFrame:
-    """Add salary and balance classes to rows that have the base and portfolio columns."""
+
+def financial_profiles(rows: DataFrame) -> DataFrame:
+    """Each customer's portfolio and first status, with salary and balance classes."""
+    portfolios = account_portfolios(rows, carried=["salary", "account_status"])
     relative = ratio("total_balance", "salary")
     return derive(
-        derive(customers, salary=or_zero("salary")),
+        derive(portfolios, salary=or_zero("salary")),
         has_positive_salary=flag("salary > 0"),
         has_positive_balance=flag("total_balance > 0"),
         has_negative_balance=flag("min_balance < 0"),
@@ -260,18 +272,16 @@ def add_financials(customers: DataFrame) -> DataFrame:
     )
 
 
-def financial_profiles(rows: DataFrame) -> DataFrame:
-    """Each customer's base, portfolio and financial columns."""
-    return add_financials(assemble("customer_no", customer_base(rows), account_portfolios(rows)))
-
-
 def snapshot_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per customer with every extraction-day feature."""
-    blocks = assemble(
-        "customer_no", financial_profiles(rows), product_ownership(rows), relationships(rows)
+    personal = _demographic_columns(settings) | _compliance_columns(settings)
+    return assemble(
+        "customer_no",
+        _from_first_values(rows, DEMOGRAPHIC_FIELDS + COMPLIANCE_FIELDS, personal),
+        financial_profiles(rows),
+        product_ownership(rows),
+        relationships(rows),
     )
-    described = add_compliance(add_demographics(blocks, settings), settings)
-    return described.drop(*(name for name in PROFILE_ATTRIBUTES if name != "salary"))
 
 
 def add_status_label(features: DataFrame) -> DataFrame:
@@ -283,10 +293,9 @@ def add_status_label(features: DataFrame) -> DataFrame:
     return derive(features, target_churn=flag(gone))
 
 
-def run_snapshot(clean: DataFrame, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace the table of extraction-day features, given the clean export."""
-    rows = materialize(clean.selectExpr(*SNAPSHOT_INPUTS))
-    return store.table(SNAPSHOT).replace(snapshot_features(rows, settings))
+def run_snapshot(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replace the table of extraction-day features from the stored clean export."""
+    return store.table(SNAPSHOT).replace(snapshot_features(store.table(CLEAN).read(), settings))
 
 
 def run_status_target(store: Store) -> DataFrame:

@@ -4,6 +4,7 @@ Staging never guesses and never drops a distinct record. An impossible date beco
 that contradict each other are flagged, and a journal tells auditors how often each rule applied.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -12,14 +13,13 @@ from pyspark.sql import DataFrame
 from tenura.functions.dates import read_date, with_century, years_between
 from tenura.functions.expressions import derive, holds, literal
 from tenura.functions.numbers import read_number
-from tenura.functions.text import unless_missing
-from tenura.operators.cleaning import clean_text, collapse_repeats, map_columns
+from tenura.operators.cleaning import clean_text, collapse_repeats, null_missing
 from tenura.operators.concurrency import together
 from tenura.operators.summaries import summary_rows
 from tenura.plans.audit import REPEAT_LINES, conversion_lines, convert
 from tenura.plans.labels import CodeBook, coverage_of_labels
 from tenura.settings import DEFAULTS, Settings
-from tenura.sources.delivery import Delivery
+from tenura.sources.delivery import Delivery, present_fields
 from tenura.sources.schemas import (
     ALL_DATES,
     CODE_LISTS,
@@ -33,15 +33,16 @@ from tenura.sources.store import Store
 
 STAGING = "staging_build"
 
+NULLED, FLAGGED = "nulled", "flagged"
 EARLIEST_DATE = date(1900, 1, 1)
 MIN_AGE, MAX_AGE = 15, 100
 # Dates of events that must have happened by the day of the export.
 PAST_EVENTS = ("acct_opening_date", "acct_close_date", "cust_opening_date")
-# Flag columns and the contradictions they mark.
+# Flag columns, each set when the first of its dates lies before the second.
 CONTRADICTIONS = {
-    "flag_cloture_avant_ouverture": "acct_close_date < acct_opening_date",
-    "flag_compte_avant_client": "acct_opening_date < cust_opening_date",
-    "flag_echeance_incoherente": "maturitydate < startdate",
+    "flag_cloture_avant_ouverture": ("acct_close_date", "acct_opening_date"),
+    "flag_compte_avant_client": ("acct_opening_date", "cust_opening_date"),
+    "flag_echeance_incoherente": ("maturitydate", "startdate"),
 }
 
 STAGED_FIELDS = (*EXPORT_FIELDS, *CONTRADICTIONS, *(codes.staged_label for codes in CODE_LISTS))
@@ -50,53 +51,59 @@ CONVERSION_LINES = conversion_lines(STAGING, ALL_DATES + NUMBERS)
 
 
 class Rule(NamedTuple):
-    """A coherence rule. A boolean column of its name records the rows that broke it."""
+    """A coherence rule on some fields. A boolean column of its name marks the rows that broke it."""
 
     name: str
     broken: str
-    nulls: str | None = None
-    always_journalled: bool = True
+    fields: tuple[str, ...]
+    action: str = NULLED
+    always_journalled: bool = False
 
 
 def coherence_rules(extraction_date: date) -> list[list[Rule]]:
     """The rules in steps. Each step sees the values as the steps before it left them."""
     floor, extraction = literal(EARLIEST_DATE), literal(extraction_date)
     age = years_between("date_of_birth", extraction)
+    odd_age = f"{age} < {MIN_AGE} OR {age} > {MAX_AGE}"
     return [
-        [Rule(f"{day}_before_1900", f"{day} < {floor}", day, False) for day in STANDARD_DATES],
-        [Rule("age_out_of_range", f"{age} < {MIN_AGE} OR {age} > {MAX_AGE}", "date_of_birth")],
-        [Rule(name, broken) for name, broken in CONTRADICTIONS.items()],
-        [Rule(f"{day}_after_extraction", f"{day} > {extraction}", day, False) for day in PAST_EVENTS],
+        [Rule(f"{day}_before_1900", f"{day} < {floor}", (day,)) for day in STANDARD_DATES],
+        [Rule("age_out_of_range", odd_age, ("date_of_birth",), always_journalled=True)],
+        [Rule(flag, " < ".join(days), days, FLAGGED, True) for flag, days in CONTRADICTIONS.items()],
+        [Rule(f"{day}_after_extraction", f"{day} > {extraction}", (day,)) for day in PAST_EVENTS],
     ]
 
 
-def with_real_nulls(export: DataFrame) -> DataFrame:
-    """The export with every spelling of a missing value as null, and all else as delivered."""
-    return map_columns(export, EXPORT_FIELDS, unless_missing)
-
-
-def distinct_records(export: DataFrame) -> DataFrame:
+def distinct_records(export: DataFrame, kept: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
     """The first delivery of each record. Rows that differ in padding are different records."""
-    return collapse_repeats(with_real_nulls(export), EXPORT_FIELDS, LINE_NO)
+    return collapse_repeats(null_missing(export, EXPORT_FIELDS), EXPORT_FIELDS, LINE_NO, kept)
 
 
 def _typed(rows: DataFrame) -> DataFrame:
-    text = map_columns(clean_text(rows, EXPORT_FIELDS), PRODUCT_DATES, with_century)
-    typed = convert(text, dict.fromkeys(ALL_DATES, read_date) | dict.fromkeys(NUMBERS, read_number))
-    return derive(typed, completed_file=holds("completed_file = 'YES'"))
+    fields = present_fields(rows)
+    respelled = {name: with_century(name) for name in PRODUCT_DATES}
+    respelled["completed_file"] = holds("completed_file = 'YES'")
+    text = derive(
+        clean_text(rows, fields), **{name: respelled[name] for name in fields if name in respelled}
+    )
+    return convert(text, dict.fromkeys(ALL_DATES, read_date) | dict.fromkeys(NUMBERS, read_number))
 
 
 def stage_rows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Trim and type export rows and apply the coherence rules, row by row and without a shuffle.
+    """Trim, type and check whichever export fields the rows have, without a shuffle.
 
     A repeat always comes after its original. Work that takes first values or counts distinct
-    ones can therefore start here, read only its own columns and skip `distinct_records`.
+    ones can therefore start here, read only its own fields and skip `distinct_records`.
     """
-    staged = _typed(rows)
+    staged, fields = _typed(rows), set(rows.columns)
     for step in coherence_rules(settings.extraction_date):
-        staged = derive(staged, **{rule.name: holds(rule.broken) for rule in step})
-        nulled = {rule.nulls: f"if({rule.name}, NULL, {rule.nulls})" for rule in step if rule.nulls}
-        staged = derive(staged, **nulled)
+        rules = [rule for rule in step if fields.issuperset(rule.fields)]
+        nulled = {
+            field: f"if({rule.broken}, NULL, {field})"
+            for rule in rules
+            for field in rule.fields
+            if rule.action == NULLED
+        }
+        staged = derive(staged, **nulled, **{rule.name: holds(rule.broken) for rule in rules})
     return staged
 
 
@@ -111,7 +118,7 @@ def _journal(staged: DataFrame, settings: Settings) -> DataFrame:
         {
             "regle": literal(rule.name),
             "lignes_concernees": f"count_if({rule.name})",
-            "action": literal("nulled" if rule.nulls else "flagged"),
+            "action": literal(rule.action),
             "always": literal(rule.always_journalled),
         }
         for step in coherence_rules(settings.extraction_date)
@@ -122,12 +129,12 @@ def _journal(staged: DataFrame, settings: Settings) -> DataFrame:
 
 def rule_journal(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How many distinct records each coherence rule nulls or flags."""
-    return _journal(stage_rows(distinct_records(export), settings), settings)
+    return _journal(stage_rows(distinct_records(export, ALL_DATES), settings), settings)
 
 
 def staging_conversions(export: DataFrame) -> DataFrame:
     """How many dates and numbers of the distinct records cannot be read."""
-    return summary_rows(_typed(distinct_records(export)), CONVERSION_LINES)
+    return summary_rows(_typed(distinct_records(export, ALL_DATES + NUMBERS)), CONVERSION_LINES)
 
 
 def run_staging(delivery: Delivery, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
@@ -136,7 +143,7 @@ def run_staging(delivery: Delivery, store: Store, settings: Settings = DEFAULTS)
     Each stored row has an `audit` struct with its copies, the values that could be read and the
     rules it broke. It costs little space, and the reports need to read nothing wider.
     """
-    export, codes = together(delivery.export, lambda: CodeBook(delivery))
+    export, codes = together(delivery.parallel_export, lambda: CodeBook(delivery))
     rows = codes.label(stage_rows(distinct_records(export), settings))
     trail = [name for name in rows.columns if name not in STAGED_COLUMNS]
     stored = store.table(STAGING).replace(

@@ -18,10 +18,10 @@ from tenura.functions.numbers import or_zero, percent
 from tenura.operators.concurrency import together
 from tenura.operators.grouping import first_known
 from tenura.operators.summaries import fan_out, side_by_side, summary_rows
-from tenura.plans.accounts import account_rows, daily_closures
-from tenura.plans.staging import STAGING
+from tenura.plans.accounts import ACCOUNT_FIELDS, account_rows, daily_closures
+from tenura.plans.staging import STAGING, stage_rows
 from tenura.settings import DEFAULTS, Settings
-from tenura.sources.schemas import LINE_NO
+from tenura.sources.delivery import with_fields
 from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
 
@@ -40,8 +40,8 @@ TARGET_COLUMNS = (
     "flag_date_ouverture_manquante",
 )
 ACCOUNT_ATTRIBUTES = ("acct_opening_date", "nature_client", "partyclass")
-# The staged columns that the label is built from.
-TARGET_INPUTS = (LINE_NO, "account_no", "customer_no", "acct_close_date", *ACCOUNT_ATTRIBUTES)
+# The export fields that the label is built from.
+TARGET_FIELDS = ACCOUNT_FIELDS + ACCOUNT_ATTRIBUTES
 
 # Churn rates, in percent, that are usual in retail banking.
 PLAUSIBLE_RATES = (2, 20)
@@ -148,6 +148,11 @@ def build_target(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return label_customers(customer_histories(accounts, settings), settings)
 
 
+def target_from_export(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The labelled population as one plan over the raw export, with no table stored on the way."""
+    return build_target(stage_rows(with_fields(export, TARGET_FIELDS), settings), settings)
+
+
 def construction_report(
     accounts: DataFrame, histories: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tenura.functions.expressions import flag, literal, named
-from tenura.functions.numbers import or_zero, ratio
-from tenura.functions.text import unless_missing
-from tenura.operators.cleaning import clean_text, collapse_repeats, map_columns
+from tenura.functions.expressions import derive, flag, literal, named
+from tenura.functions.numbers import or_zero, ratio, total
+from tenura.operators.cleaning import clean_text, collapse_repeats, null_missing
 from tenura.operators.grouping import top_rows, value_counts
 from tenura.operators.summaries import side_by_side
 from tenura.sources.schemas import LINE_NO
@@ -16,13 +15,14 @@ from tenura.sources.schemas import LINE_NO
 def take_stock(rows: DataFrame) -> DataFrame:
     """One row with the size, missing cells and repeated rows of a raw text dataset."""
     fields = [name for name in rows.columns if name != LINE_NO]
-    distinct = collapse_repeats(map_columns(rows, fields, unless_missing), fields, LINE_NO)
-    gaps = " + ".join(flag(f"{name} IS NULL") for name in fields)
+    gaps = total([flag(f"{name} IS NULL") for name in fields])
+    records = derive(null_missing(rows, fields), gaps=gaps)
+    distinct = collapse_repeats(records, fields, LINE_NO, kept=["gaps"])
     return distinct.agg(
         *named(
             row_count=or_zero("sum(copies)"),
             column_count=literal(len(fields)),
-            missing_cells=or_zero(f"sum(copies * ({gaps}))"),
+            missing_cells=or_zero("sum(copies * gaps)"),
             duplicate_rows=or_zero("sum(copies - 1)"),
         )
     )

@@ -27,7 +27,7 @@ PENALTIES = {
 def run_inventory(delivery: Delivery, store: Store) -> DataFrame:
     """Report size, gaps and repeats of the export and the code lists, and profile the export."""
     export, lists = delivery.export(), [codes.dataset for codes in CODE_LISTS]
-    datasets = {EXPORT: export, **dict(zip(lists, for_each(lists, delivery.read)))}
+    datasets = {EXPORT: delivery.parallel_export(), **dict(zip(lists, for_each(lists, delivery.read)))}
     stock = union_labelled("dataset", **{name: take_stock(rows) for name, rows in datasets.items()})
     reports = store.write_reports(
         dataset_inventory=stock, column_dictionary=text_dictionary(export, EXPORT_FIELDS)
@@ -63,8 +63,8 @@ def run_quality_assessment(
     delivery: Delivery, store: Store, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Report the export's grade and rank its fields by missing values."""
-    export = delivery.export()
-    ranking = text_dictionary(export, EXPORT_FIELDS).select(
+    export = delivery.parallel_export()
+    ranking = text_dictionary(delivery.export(), EXPORT_FIELDS).select(
         "missing_rank", "column_name", "missing_values", "missing_pct"
     )
     grade, _ = together(

@@ -6,7 +6,7 @@ from tenura.plans.modelling import modelling_from_export
 from tenura.plans.queries import customer_snapshot_features
 from tenura.plans.staging import distinct_records, stage_rows
 from tenura.profiling import columns, distributions, features, grain, quality
-from tenura.sources.delivery import EXPORT, Delivery
+from tenura.sources.delivery import Delivery
 from tenura.sources.schemas import ALL_DATES, EXPORT_FIELDS, NUMBERS
 from tenura.sources.store import Store
 
@@ -47,17 +47,17 @@ def approx_column_distincts(spark: SparkSession, folder: str) -> DataFrame:
 
 def categorical_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent values of each main categorical field."""
-    return columns.frequent_values(Delivery(spark, folder).read(EXPORT), MAIN_CATEGORIES)
+    return columns.frequent_values(Delivery(spark, folder).export(), MAIN_CATEGORIES)
 
 
 def export_grain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How rows repeat, and how often accounts have several owners or statuses."""
-    return grain.audit_grain(Delivery(spark, folder).export())
+    return grain.audit_grain(Delivery(spark, folder).parallel_export())
 
 
 def key_multiplicity_top(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty customers and the twenty accounts with the most export rows."""
-    return grain.busiest_keys(Delivery(spark, folder).read(EXPORT), ["customer_no", "account_no"])
+    return grain.busiest_keys(Delivery(spark, folder).export(), ["customer_no", "account_no"])
 
 
 def raw_date_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def raw_date_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The span and the gaps of each date field once staging has typed and checked it."""
-    staged = stage_rows(distinct_records(Delivery(spark, folder).export()))
+    staged = stage_rows(distinct_records(Delivery(spark, folder).parallel_export(), ALL_DATES))
     return distributions.date_ranges(staged, ALL_DATES)
 
 

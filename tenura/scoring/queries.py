@@ -4,15 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenura.plans.staging import stage_rows
-from tenura.plans.target import build_target
+from tenura.plans.target import target_from_export
 from tenura.scoring import feed, forms, metrics, monitoring, ranking, risk
 from tenura.sources.delivery import Delivery
 from tenura.sources.store import Store
 
 
 def _cases(spark: SparkSession, folder: str) -> DataFrame:
-    target = build_target(stage_rows(Delivery(spark, folder).export()))
+    target = target_from_export(Delivery(spark, folder).export())
     return feed.labelled_cases(current_scores(spark, folder), target)
 
 

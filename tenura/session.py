@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoint files are released together with the DataFrame that owns them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A full refresh generates far more than the hundred classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.errors import UnsupportedFormatError
 from tenura.functions.expressions import derive, literal
-from tenura.functions.text import trimmed, unless_missing
+from tenura.functions.text import trimmed
 from tenura.operators.checks import require_names
-from tenura.operators.cleaning import map_columns
+from tenura.operators.cleaning import map_columns, null_missing
 from tenura.sources.schemas import LINE_NO, ddl
 
 # Accepted encodings and the names that the JVM has for them.
@@ -76,6 +76,6 @@ def read_delimited(
     else:
         unnumbered = spark.read.csv(path, header=True, enforceSchema=False, **options).toDF(*cells)
         rows = derive(unnumbered, line_no="monotonically_increasing_id() + 1")
-    fields = {name: unless_missing(cell) for name, cell in zip(names, cells) if name and name != LINE_NO}
-    values = map_columns(rows, cells[-1:], _without_line_end).selectExpr(LINE_NO, *fields.values())
-    return values.toDF(LINE_NO, *fields)
+    fields = {name: cell for name, cell in zip(names, cells) if name and name != LINE_NO}
+    values = null_missing(map_columns(rows, cells[-1:], _without_line_end), list(fields.values()))
+    return values.selectExpr(LINE_NO, *fields.values()).toDF(LINE_NO, *fields)

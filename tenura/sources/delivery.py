@@ -1,18 +1,20 @@
 """The folder of datasets that the bank's systems hand over."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.errors import MissingInputError, UnsupportedFormatError
 from tenura.operators.checks import require_columns
 from tenura.sources.delimited import read_delimited
 from tenura.sources.files import Location
-from tenura.sources.schemas import LAYOUTS, LINE_NO
+from tenura.sources.schemas import EXPORT_FIELDS, LAYOUTS, LINE_NO
 
 EXPORT = "account_export"
 
-# Compressed bytes that one task typically has to read in one piece, and that are worth a task.
-UNSPLITTABLE_BYTES = 32 << 20
+# Compressed bytes that are worth a task, and the size of export from which reading is parallel enough.
 TASK_BYTES = 768 << 10
+LARGE_EXPORT_BYTES = 512 << 20
 
 
 class Delivery:
@@ -46,19 +48,36 @@ class Delivery:
                 frame = read_delimited(self.spark, path, required, self.encoding)
             else:
                 frame = self.spark.read.parquet(path)
-                frame = frame.toDF(*(name.strip().lower() for name in frame.columns))
+                names = [name.strip().lower() for name in frame.columns]
+                frame = frame if names == frame.columns else frame.toDF(*names)
             require_columns(frame, required, dataset)
             self._opened[dataset] = frame
         return self._opened[dataset]
 
-    def export(self) -> DataFrame:
-        """The core-banking export, for jobs that trim and type many of its fields.
+    def export(self, fields: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
+        """The numbered rows of the core-banking export, with just these fields."""
+        return with_fields(self.read(EXPORT), fields)
+
+    def parallel_export(self, fields: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
+        """As `export`, for jobs that do much work on every row before their first shuffle.
 
-        An export so small that most cores would get no piece of it is dealt out to them first.
-        Any larger one is read in place, without a shuffle.
+        A small export that comes in too few pieces to occupy the cores is dealt out to them first.
+        Any other is read in place.
         """
-        export = self.read(EXPORT).select(*LAYOUTS[EXPORT])
-        files, size = self.locate(EXPORT).extent()
-        pieces = max(files, size // UNSPLITTABLE_BYTES)
+        export, location = self.export(fields), self.locate(EXPORT)
+        files, size = location.extent()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // TASK_BYTES)
-        return export.repartition(tasks, LINE_NO) if tasks > 2 * pieces else export
+        if size > LARGE_EXPORT_BYTES or tasks <= 2 * files or tasks <= 2 * location.row_groups():
+            return export
+        return export.repartition(tasks, LINE_NO)
+
+
+def with_fields(export: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Export rows narrowed to some fields, which keeps the plans built on them small."""
+    return export.selectExpr(LINE_NO, *dict.fromkeys(fields))
+
+
+def present_fields(rows: DataFrame, fields: Iterable[str] = EXPORT_FIELDS) -> list[str]:
+    """Those of the fields that the rows have."""
+    present = set(rows.columns)
+    return [name for name in fields if name in present]

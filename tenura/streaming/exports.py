@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tenura.functions.expressions import derive
+from tenura.operators.cleaning import null_missing, record_digest
 from tenura.plans.accounts import daily_closures
 from tenura.plans.labels import CodeBook
-from tenura.plans.staging import STAGED_FIELDS, stage_rows, with_real_nulls
+from tenura.plans.staging import STAGED_FIELDS, stage_rows
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.delivery import EXPORT
 from tenura.sources.schemas import EXPORT_FIELDS
@@ -16,16 +17,13 @@ from tenura.streaming.runtime import Inbox, start, start_appending
 STREAMED_STAGING = "streamed_staging"
 DAILY_CLOSURES = "daily_closures"
 
-# 32 bytes stand for a record in the state, however long its texts are.
-RECORD_DIGEST = f"unhex(sha2(to_json(array({', '.join(EXPORT_FIELDS)})), 256))"
-
 
 def start_export_staging(
     inbox: Inbox, codes: CodeBook, store: Store, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Stage each record the first time it arrives, by the rules of the batch job."""
-    rows = with_real_nulls(inbox.read(store.spark, EXPORT))
-    unseen = derive(rows, digest=RECORD_DIGEST).dropDuplicates(["digest"])
+    rows = null_missing(inbox.read(store.spark, EXPORT), EXPORT_FIELDS)
+    unseen = derive(rows, digest=record_digest(EXPORT_FIELDS)).dropDuplicates(["digest"])
     staged = codes.label(stage_rows(unseen, settings)).selectExpr(*STAGED_FIELDS)
     return start_appending(staged, inbox, store, STREAMED_STAGING)
 
@@ -37,12 +35,9 @@ def start_daily_closures(
 
     The table has one row per calendar day, so each batch replaces it whole.
     """
-    closings = (
-        stage_rows(inbox.read(store.spark, EXPORT), settings)
-        .select("account_no", "acct_close_date")
-        .dropna()
-        .distinct()
-    )
+    fields = ["account_no", "acct_close_date"]
+    staged = stage_rows(inbox.read(store.spark, EXPORT).select(*fields), settings)
+    closings = staged.select(*fields).dropna().distinct()
 
     def publish(days: DataFrame, batch_id: int) -> None:
         store.table(DAILY_CLOSURES).replace(days)

@@ -9,10 +9,11 @@ from tenura.functions.expressions import derive
 from tenura.operators.concurrency import together
 from tenura.plans.modelling import modelling_from_export
 from tenura.plans.staging import stage_rows
-from tenura.plans.target import build_target
+from tenura.plans.target import target_from_export
 from tenura.scoring.feed import active_scores, latest_scores
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.delivery import Delivery
+from tenura.sources.schemas import STANDARD_DATES
 from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
 from tenura.warehouse import dimensions, facts, inputs
@@ -46,12 +47,11 @@ def _take_over(delivery: Delivery) -> Store:
 
 def _ready_for_facts(delivery: Delivery, settings: Settings) -> tuple[Store, DataFrame]:
     """A warehouse with its customers and branches loaded, and the snapshot rows to go with them."""
-    export = delivery.export()
     store, branches, modelling, features = together(
         lambda: _take_over(delivery),
         lambda: materialize(inputs.delivered_branches(delivery)),
-        lambda: materialize(modelling_from_export(export, settings)),
-        lambda: materialize(inputs.fact_features(export)),
+        lambda: materialize(modelling_from_export(delivery.export(), settings)),
+        lambda: materialize(inputs.fact_features(delivery)),
     )
     snapshot, *_ = together(
         lambda: materialize(facts.snapshot_rows(modelling, features)),
@@ -87,7 +87,7 @@ def dim_date_load(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     """The default calendar, extended to cover the staged dates and two years ahead."""
     store = Store.scratch(spark)
     before = dimensions.start_calendar(store, settings.as_of).selectExpr("date_key", "true AS known")
-    staged = stage_rows(Delivery(spark, folder).export(), settings)
+    staged = stage_rows(Delivery(spark, folder).export(STANDARD_DATES), settings)
     after = dimensions.extend_calendar(store, staged, settings.as_of)
     return derive(after.join(before, "date_key", "left"), newly_added="known IS NULL").drop("known")
 
@@ -118,7 +118,7 @@ def dim_model_load(spark: SparkSession, folder: str) -> DataFrame:
     """The model dimension: each model's metrics, and the active model's operating threshold."""
     delivery = Delivery(spark, folder)
     scores = latest_scores(delivery.read("score_feed"))
-    target = build_target(stage_rows(delivery.export()))
+    target = target_from_export(delivery.export())
     return _merged_twice(DIM_MODEL, inputs.models_in_service(scores, target))
 
 

@@ -13,7 +13,7 @@ from tenura.scoring.feed import newest_per
 from tenura.statements import statement
 from tenura.streaming import exports, scores
 from tenura.streaming.runtime import STATE_SETTINGS, Inbox, appended_rows
-from tests.support import assert_same_rows, keyed, sql_rows, write_text_dataset
+from tests.support import assert_same_rows, sql_rows, write_text_dataset
 
 
 def deliver_in_shuffled_batches(folder, dataset, inbox_folder, start):
