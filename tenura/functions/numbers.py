@@ -12,9 +12,12 @@ def is_finite(number: str) -> str:
 
 
 def read_number(text: str) -> str:
-    """Trimmed text as a finite double, else null. A plain cast would accept `950d` and `NaN`."""
+    """Trimmed text as a finite double, else null. A plain cast would accept `950d` and `NaN`.
+
+    Adding zero reads `-0` as 0, so that equal numbers are equal bit for bit.
+    """
     number = f"try_cast({text} AS DOUBLE)"
-    return f"if({text} RLIKE '{DECIMAL_PATTERN}' AND {is_finite(number)}, {number}, NULL)"
+    return f"if({text} RLIKE '{DECIMAL_PATTERN}' AND {is_finite(number)}, {number} + 0, NULL)"
 
 
 def ratio(part: str, whole: str) -> str:

@@ -12,13 +12,13 @@ from tenura.models.preparation import Preparation
 from tenura.models.split import ClassSizes
 from tenura.sources.files import Location
 from tenura.sources.scratch import materialize
-from tenura.sources.store import Published
 
 LOGISTIC = "logistic_regression"
 TREE = "decision_tree"
 FOREST = "random_forest"
 BOOSTED = "boosted_trees"
 
+CLASSIFIER_FOLDER, KIND_FILE = "classifier", "classifier_kind.txt"
 MODEL_CLASSES = {
     kind.__name__: kind
     for kind in (
@@ -45,7 +45,10 @@ def _tree(sizes: ClassSizes, seed: int) -> Estimator:
 
 
 def _forest(sizes: ClassSizes, seed: int) -> Estimator:
-    return ml.RandomForestClassifier(numTrees=300, maxDepth=12, minInstancesPerNode=10, seed=seed)
+    # Remembering each row's nodes spares sending the growing forest to every task at every level.
+    return ml.RandomForestClassifier(
+        numTrees=300, maxDepth=12, minInstancesPerNode=10, cacheNodeIds=True, seed=seed
+    )
 
 
 def _boosted(sizes: ClassSizes, seed: int) -> Estimator:
@@ -70,7 +73,7 @@ class Recipe:
 
     estimator: Callable[[ClassSizes, int], Estimator]
     weight: Callable[[ClassSizes], str]
-    rows_per_task: int = 15_000
+    rows_per_task: int = 7_500
 
 
 RECIPES = {
@@ -94,14 +97,10 @@ def _without_summary(classifier: Model) -> Model:
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted classifier with the preparation of its inputs. The two are saved and loaded as one.
-
-    A loaded model remembers the `folder` it came from.
-    """
+    """A fitted classifier with the preparation of its inputs. The two are saved and loaded as one."""
 
     preparation: Preparation
     classifier: Model
-    folder: Location | None = None
 
     @classmethod
     def fit(
@@ -121,31 +120,19 @@ class ChurnModel:
         return cls(preparation, _without_summary(estimator.fit(materialize(matrix))))
 
     @classmethod
-    def load(cls, place: Published) -> "ChurnModel":
-        """The model last saved in that place. Fails if there is none."""
-        pointer = place.pointer()
-        folder = place.location / pointer["folder"]
-        classifier = MODEL_CLASSES[pointer["kind"]].load(classifier_folder(folder).path)
-        return cls(Preparation.load(folder), classifier, folder)
-
-    def save(self, place: Published) -> None:
-        """Make this the current model in that place."""
+    def load(cls, folder: Location) -> "ChurnModel":
+        """Read a model that `save` put into the folder."""
+        kind = MODEL_CLASSES[(folder / KIND_FILE).read_text()]
+        return cls(Preparation.load(folder), kind.load((folder / CLASSIFIER_FOLDER).path))
 
-        def write(name: str) -> dict:
-            folder = place.location / name
-            self.classifier.save(classifier_folder(folder).path)
-            self.preparation.save(folder)
-            return {"folder": name, "kind": type(self.classifier).__name__}
-
-        place.publish(write)
+    def save(self, folder: Location) -> None:
+        """Write classifier and preparation into a new folder."""
+        self.classifier.save((folder / CLASSIFIER_FOLDER).path)
+        self.preparation.save(folder)
+        folder.create_text(KIND_FILE, type(self.classifier).__name__)
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add `churn_probability` to rows that have the model features. Fails on absent ones."""
         scored = self.classifier.transform(self.preparation.encode(customers))
         probability = vector_to_array("probability")[1].alias("churn_probability")
         return scored.select(*customers.columns, probability)
-
-
-def classifier_folder(model_folder: Location) -> Location:
-    """Where Spark ML keeps the classifier of a saved model."""
-    return model_folder / "classifier"

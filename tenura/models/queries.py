@@ -14,7 +14,7 @@ from tenura.plans.modelling import MODELLING, modelling_from_export
 from tenura.plans.target import target_from_export
 from tenura.sources.delivery import EXPORT, Delivery
 from tenura.sources.scratch import materialize
-from tenura.sources.store import Published, Store
+from tenura.sources.store import Store, StoredModel
 
 
 def _modelling(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _model_store(spark: SparkSession, folder: str) -> Store:
     return Store.scratch(spark, f"model-{Delivery(spark, folder).locate(EXPORT).stamp()}")
 
 
-def saved_boosted_model(spark: SparkSession, folder: str) -> Published:
+def saved_boosted_model(spark: SparkSession, folder: str) -> StoredModel:
     """The place of the boosted model for this delivery's export, trained now if need be."""
     saved = _model_store(spark, folder).model(BOOSTED)
     if not saved.exists():
@@ -40,7 +40,7 @@ def saved_boosted_model(spark: SparkSession, folder: str) -> Published:
 
 def _explained(spark: SparkSession, folder: str) -> DataFrame:
     explainer, customers = together(
-        lambda: explanation.BoostedExplainer.load(saved_boosted_model(spark, folder)),
+        lambda: explanation.BoostedExplainer.load(saved_boosted_model(spark, folder).current()),
         lambda: materialize(_modelling(spark, folder)),
     )
     return explainer.explain(customers)

@@ -19,13 +19,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tenura.sources.files import Location
 
 # Spark's boosted classifier turns a margin m into the probability 1 / (1 + exp(-2m)).
 LOG_ODDS_PER_MARGIN = 2
+# The tables in which Spark ML saves the nodes and the weights of an ensemble.
+SAVED_PARTS = ("data", "treesMetadata")
 
 
 class _Condition(NamedTuple):
@@ -40,7 +42,7 @@ def _leaves(
     nodes: Mapping[int, Row], node: Row, path: dict[int, _Condition]
 ) -> Iterator[tuple[float, dict[int, _Condition]]]:
     if node.left < 0:
-        yield node.value, path
+        yield LOG_ODDS_PER_MARGIN * node.tree_weight * node.value, path
         return
     left, right = nodes[node.left], nodes[node.right]
     above, at_most, share = path.get(node.input, _Condition())
@@ -63,22 +65,25 @@ def _shapley_table(shares: np.ndarray) -> np.ndarray:
     return (fits - shares[:, None]) * np.tensordot(weights / 2, others, axes=1)
 
 
-def _read_trees(folder: Location) -> dict[int, dict[int, Row]]:
-    """The saved nodes by tree and id. Their number is bounded by the trees' count and depth."""
-    rows = folder.spark.read.parquet((folder / "data").path).selectExpr(
+def saved_nodes(classifier: Location) -> DataFrame:
+    """The nodes of the boosted classifier that Spark ML saved in a folder.
+
+    Their number is bounded by the count and depth of the trees, whatever the size of the data.
+    """
+    nodes, trees = (classifier.spark.read.parquet((classifier / part).path) for part in SAVED_PARTS)
+    weights = trees.toDF("treeID", "metadata", "tree_weight")
+    return nodes.join(weights, "treeID").selectExpr(
         "treeID AS tree",
+        "tree_weight",
         "nodeData.id AS id",
         "nodeData.prediction AS value",
         "nodeData.impurityStats[0] AS weight",
+        "nodeData.gain AS gain",
         "nodeData.leftChild AS left",
         "nodeData.rightChild AS right",
         "nodeData.split.featureIndex AS input",
         "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
     )
-    trees = defaultdict(dict)
-    for node in rows.collect():
-        trees[node.tree][node.id] = node
-    return trees
 
 
 @dataclass(frozen=True)
@@ -94,12 +99,13 @@ class TreeExplainer:
     tables: dict[tuple, np.ndarray]
 
     @classmethod
-    def load(cls, folder: Location, tree_weights: Sequence[float]) -> "TreeExplainer":
+    def load(cls, classifier: Location) -> "TreeExplainer":
         """Tabulate the classifier that Spark ML saved in the folder."""
-        trees, base_value, tables = _read_trees(folder), 0.0, {}
-        for tree, tree_weight in enumerate(tree_weights):
-            for leaf_value, path in _leaves(trees[tree], trees[tree][0], {}):
-                value = LOG_ODDS_PER_MARGIN * tree_weight * leaf_value
+        trees, base_value, tables = defaultdict(dict), 0.0, {}
+        for node in saved_nodes(classifier).collect():
+            trees[node.tree][node.id] = node
+        for _, nodes in sorted(trees.items()):
+            for value, path in _leaves(nodes, nodes[0], {}):
                 conditions = sorted(path.items())
                 shares = np.array([condition.share for _, condition in conditions])
                 base_value += value * shares.prod()

@@ -1,26 +1,34 @@
-"""The accounts and products that target customers held on the reference date."""
+"""The accounts and products that target customers held on the reference date.
+
+These features describe customers well but must stay out of the models: the core system erases
+their sources when an account closes. `leak_through_gaps` measures how much that gives away.
+"""
 
 from pyspark.sql import DataFrame
 
-from tenura.functions.expressions import holds, literal, named
+from tenura.functions.expressions import derive, holds, literal, named
+from tenura.functions.numbers import percent
 from tenura.operators.grouping import dominant_values
 from tenura.operators.joins import assemble, semi_join_spread
+from tenura.operators.summaries import summary_rows
 from tenura.plans.accounts import account_rows
 from tenura.plans.labels import CodeBook
 from tenura.plans.target import (
     ACCOUNT_ATTRIBUTES,
     TARGET_FIELDS,
-    ChurnWindow,
     customer_histories,
+    label_customers,
     opened_by,
 )
 from tenura.settings import DEFAULTS, Settings
+from tenura.sources.scratch import materialize
 
+ACCOUNT_CODES = ("account_category", "currency", "branch")
 # The export fields that each of the two views is built from.
-ACCOUNT_HOLDING_FIELDS = (*TARGET_FIELDS, "account_category", "currency", "branch", "acct_balance")
+ACCOUNT_HOLDING_FIELDS = (*TARGET_FIELDS, *ACCOUNT_CODES, "acct_balance")
 PRODUCT_HOLDING_FIELDS = (*TARGET_FIELDS, "product", "product_line", "startdate")
 
-ACCOUNT_CODES = ("account_category", "currency", "branch")
+PRODUCT_COUNTS = {"nb_produits": "product", "nb_lignes_produit": "product_line"}
 # Ownership flags and the product lines behind them.
 PRODUCT_LINES = {
     "has_credit": "LENDING",
@@ -28,20 +36,30 @@ PRODUCT_LINES = {
     "has_compte_courant": "ACCOUNTS",
     "has_coffre": "SAFE.DEPOSIT.BOX",
 }
+# How each feature shows that its source is blank on all of a customer's accounts.
+GAPS = {
+    "solde_total": "solde_total IS NULL",
+    "anciennete_compte_jours": "anciennete_compte_jours IS NULL",
+    "agence_principale": "agence_principale IS NULL",
+    "zone": "zone IS NULL",
+    "nb_categories_compte": "nb_categories_compte = 0",
+    "nb_devises": "nb_devises = 0",
+    "nb_produits": "nb_produits = 0",
+    "nb_lignes_produit": "nb_lignes_produit = 0",
+}
 
 
 def _target_customers(accounts: DataFrame, settings: Settings) -> DataFrame:
-    histories = customer_histories(accounts, settings)
-    return histories.where(ChurnWindow.of(settings).kept).select("customer_no")
+    return label_customers(customer_histories(accounts, settings), settings).select("customer_no")
 
 
 def account_holdings(staged: DataFrame, zones: CodeBook, settings: Settings = DEFAULTS) -> DataFrame:
     """Counts, balances, age and main branch of each target customer's accounts.
 
-    Balances stay null where none is known: a closed account has lost its balance, not its money.
+    Balances stay null where none is known: an erased balance is not a balance of zero.
     """
     then = literal(settings.reference_date)
-    accounts = account_rows(staged, (*ACCOUNT_ATTRIBUTES, *ACCOUNT_CODES, "acct_balance"))
+    accounts = materialize(account_rows(staged, (*ACCOUNT_ATTRIBUTES, *ACCOUNT_CODES, "acct_balance")))
     held = accounts.where(opened_by(settings.reference_date))
     totals = held.groupBy("customer_no").agg(
         *named(
@@ -76,19 +94,38 @@ def account_holdings(staged: DataFrame, zones: CodeBook, settings: Settings = DE
 
 
 def product_holdings(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The products that had started, on any target customer's held account, by the reference date."""
-    accounts = account_rows(staged, ACCOUNT_ATTRIBUTES)
+    """Each target customer's products that had started on a held account by the reference date."""
+    accounts = materialize(account_rows(staged, ACCOUNT_ATTRIBUTES))
     customers = _target_customers(accounts, settings)
-    held = semi_join_spread(
-        accounts.where(opened_by(settings.reference_date)), customers, "customer_no", "account_no"
+    opened = accounts.where(opened_by(settings.reference_date))
+    held = semi_join_spread(opened, customers, "customer_no", "account_no").select("account_no")
+    # Distinct first, so that an account with very many rows meets its match as a few.
+    started = (
+        staged.where(f"coalesce(startdate <= {literal(settings.reference_date)}, true)")
+        .select("customer_no", "account_no", "product", "product_line")
+        .distinct()
     )
-    started = staged.where(f"coalesce(startdate <= {literal(settings.reference_date)}, true)")
-    counts = {"nb_produits": "count(DISTINCT product)", "nb_lignes_produit": "count(DISTINCT product_line)"}
+    counts = {name: f"count(DISTINCT {field})" for name, field in PRODUCT_COUNTS.items()}
     flags = {name: f"any(product_line = {literal(line)})" for name, line in PRODUCT_LINES.items()}
-    products = (
-        started.join(held.select("account_no"), "account_no", "left_semi")
-        .groupBy("customer_no")
-        .agg(*named(**counts, **flags))
-    )
+    products = started.join(held, "account_no").groupBy("customer_no").agg(*named(**counts, **flags))
     defaults = dict.fromkeys(counts, 0) | dict.fromkeys(flags, False)
     return assemble("customer_no", customers, products).fillna(defaults)
+
+
+def leak_through_gaps(target: DataFrame, accounts: DataFrame, products: DataFrame) -> DataFrame:
+    """Per holding feature, how much more often it is blank for churners than for other customers."""
+    customers = assemble("customer_no", target.select("customer_no", "churn"), accounts, products)
+
+    def share(gap: str, churn: int) -> str:
+        return percent(f"count_if({gap} AND churn = {churn})", f"count_if(churn = {churn})")
+
+    lines = (
+        {
+            "feature": literal(feature),
+            "blank_customers": f"count_if({gap})",
+            "churner_blank_pct": share(gap, 1),
+            "other_blank_pct": share(gap, 0),
+        }
+        for feature, gap in GAPS.items()
+    )
+    return derive(summary_rows(customers, lines), gap_points="churner_blank_pct - other_blank_pct")

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenura.operators.concurrency import together
 from tenura.plans import accounts, clean, holdings, modelling, snapshot, staging, target
 from tenura.plans.labels import CodeBook, coverage_of_labels
 from tenura.settings import DEFAULTS
@@ -142,6 +143,16 @@ def product_holding_at_reference(spark: SparkSession, folder: str) -> DataFrame:
     return holdings.product_holdings(_staged(spark, folder, holdings.PRODUCT_HOLDING_FIELDS))
 
 
+def holding_leakage_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Why account and product features stay out of the models: churners' are blank far more often."""
+    held_accounts, held_products = together(
+        lambda: account_portfolio_at_reference(spark, folder),
+        lambda: product_holding_at_reference(spark, folder),
+    )
+    labelled = target.target_from_export(Delivery(spark, folder).export())
+    return holdings.leak_through_gaps(labelled, held_accounts, held_products)
+
+
 def clean_export(spark: SparkSession, folder: str) -> DataFrame:
     """The filled, repeat-free copy of the export on which the extraction-day features are built."""
     return clean.run_clean_export(Delivery(spark, folder), Store.scratch(spark))

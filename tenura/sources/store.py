@@ -59,6 +59,23 @@ class Published:
         self.location.create_text(f"_v{version:09d}.json", json.dumps(pointer))
 
 
+class StoredModel(Published):
+    """A fitted model, each version in a folder of its own."""
+
+    def current(self) -> Location:
+        """The folder of the version saved last. Fails if there is none."""
+        return self.location / self.pointer()["folder"]
+
+    def save(self, fill: Callable[[Location], object]) -> None:
+        """Let `fill` write a new version into the folder it is given, then make that current."""
+
+        def write(folder: str) -> dict:
+            fill(self.location / folder)
+            return {"folder": folder}
+
+        self.publish(write)
+
+
 class StoredTable(Published):
     """A Parquet or CSV table. Every write returns the table as a reader now finds it."""
 
@@ -159,9 +176,9 @@ class Store:
         """A CSV report for people."""
         return StoredTable(self.folder / "reports" / name, "csv")
 
-    def model(self, name: str) -> Published:
+    def model(self, name: str) -> StoredModel:
         """The place of a fitted model."""
-        return Published(self.folder / "models" / name)
+        return StoredModel(self.folder / "models" / name)
 
     def write_reports(self, **reports: DataFrame) -> dict[str, DataFrame]:
         """Write several reports at the same time and return them as stored."""

@@ -11,7 +11,7 @@ from tenura.scoring.feed import SCORE_COLUMNS, newest_per, valid_scores
 from tenura.scoring.forms import distinct_requests, read_forms
 from tenura.scoring.risk import RISK_LEVELS, add_decisions
 from tenura.settings import DEFAULTS, Settings
-from tenura.sources.store import Published, Store
+from tenura.sources.store import Store, StoredModel
 from tenura.streaming.runtime import Inbox, start, start_appending
 
 DAILY_SCORES = "daily_scores"
@@ -45,11 +45,11 @@ def start_score_upsert(inbox: Inbox, store: Store) -> StreamingQuery:
 
 
 def start_request_scoring(
-    inbox: Inbox, saved: Published, store: Store, settings: Settings = DEFAULTS
+    inbox: Inbox, saved: StoredModel, store: Store, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Answer each form once, with the saved model's score or with the reason for rejecting it."""
     forms = read_forms(distinct_requests(inbox.read(store.spark, "score_requests")))
-    scored = derive(ChurnModel.load(saved).score(forms), churn_probability=if_valid("churn_probability"))
+    scored = derive(ChurnModel.load(saved.current()).score(forms), churn_probability=if_valid("churn_probability"))
     answers = add_decisions(scored, settings).selectExpr(
         "request_id",
         "sent_at",

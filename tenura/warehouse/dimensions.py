@@ -55,10 +55,12 @@ CUSTOMER_ATTRIBUTES: Expressions = {
 }
 
 
-def _insert_days(store: Store, span: DataFrame) -> DataFrame:
-    """Append the absent days from `first_day` to `last_day`, the columns of a one-row frame."""
-    days = span.where("first_day <= last_day").selectExpr(
-        "explode(sequence(unix_date(first_day), unix_date(last_day))) AS day_no"
+def _insert_days(store: Store, spans: DataFrame) -> DataFrame:
+    """Append the days that the calendar lacks from each row's `first_day` to its `last_day`."""
+    days = (
+        spans.where("first_day <= last_day")
+        .selectExpr("explode(sequence(unix_date(first_day), unix_date(last_day))) AS day_no")
+        .distinct()
     )
     rows = days.selectExpr("date_from_unix_date(day_no) AS full_date").select(
         *named(
@@ -78,20 +80,24 @@ def _insert_days(store: Store, span: DataFrame) -> DataFrame:
     return calendar.append(absent_from(stored, rows, DIM_DATE.keys))
 
 
+def _default_span(store: Store, as_of: date) -> DataFrame:
+    span = (min(DEFAULT_CALENDAR_START, as_of), as_of)
+    return literal_frame(store.spark, [span], "first_day date, last_day date")
+
+
 def start_calendar(store: Store, as_of: date) -> DataFrame:
     """Make the calendar cover the days from its default start to the as-of date."""
-    span = [(DEFAULT_CALENDAR_START, as_of)]
-    return _insert_days(store, literal_frame(store.spark, span, "first_day date, last_day date"))
+    return _insert_days(store, _default_span(store, as_of))
 
 
 def extend_calendar(store: Store, staged: DataFrame, as_of: date) -> DataFrame:
-    """Make the calendar run from the earliest staged date to two years after the as-of date."""
+    """Cover the default days and all from the earliest staged date to two years ahead."""
     earliest = f"min(least({', '.join(STANDARD_DATES)}))"
     span = named(
-        first_day=f"least(coalesce({earliest}, {literal(FALLBACK_CALENDAR_START)}), {literal(as_of)})",
+        first_day=f"coalesce({earliest}, {literal(FALLBACK_CALENDAR_START)})",
         last_day=f"add_months({literal(as_of)}, {CALENDAR_MONTHS_AHEAD})",
     )
-    return _insert_days(store, staged.agg(*span))
+    return _insert_days(store, staged.agg(*span).union(_default_span(store, as_of)))
 
 
 def branch_rows(staged: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def test_tabulated_values_equal_the_definition(spark, store):
             for coalition in combinations(others, size)
         )
 
-    explainer = TreeExplainer.load(folder, weights)
+    explainer = TreeExplainer.load(folder)
     on_thresholds, endless = [2.5] * INPUTS, [math.inf, -math.inf] * 3
     probes = literal_frame(spark, zip([*x[:4].tolist(), on_thresholds, endless]), "encoded array<double>")
     explained = probes.select("encoded", explainer.contributions("encoded", range(INPUTS), INPUTS))

@@ -78,7 +78,8 @@ def test_the_preparation_is_learned_from_the_training_side_alone(store, modellin
     ]
     assert set(prepared.indicators.map(len)) == {11, 12}
     assert set(prepared.encoded_width) == {expected.shape[1]}
-    assert {term.name for term in training.saved_preparation(store).inputs} == set(expected.columns)
+    saved = Preparation.load(store.model(training.PREPARATION).current())
+    assert {term.name for term in saved.inputs} == set(expected.columns)
 
 
 def test_features_without_any_value_and_tied_categories(modelling):
@@ -105,13 +106,13 @@ def test_baselines_reach_their_accuracy_and_the_forest_is_kept(store, modelling)
         assert (own.predicted_churn == (own.churn_probability >= 0.5)).all()
         assert floor <= roc_auc(own[own.split == "test"]) == pytest.approx(metrics[name])
 
-    reloaded = as_pandas(ChurnModel.load(store.model(FOREST)).score(modelling))
+    reloaded = as_pandas(ChurnModel.load(store.model(FOREST).current()).score(modelling))
     forest = predictions[predictions.model_name == FOREST]
     assert np.allclose(reloaded.churn_probability, forest.churn_probability, rtol=0, atol=1e-12)
 
 
 def test_the_boosted_model_reaches_its_accuracy_after_reloading(refreshed, modelling):
-    model = ChurnModel.load(refreshed.model(BOOSTED))
+    model = ChurnModel.load(refreshed.model(BOOSTED).current())
     scored = as_pandas(model.score(assign_split(modelling)))
     recorded = training.ranked_comparison(refreshed).first().roc_auc
     assert model.classifier.getNumTrees == 500
@@ -120,9 +121,9 @@ def test_the_boosted_model_reaches_its_accuracy_after_reloading(refreshed, model
 
 def test_scoring_needs_a_model_and_all_its_features(store, refreshed, modelling):
     with pytest.raises(MissingInputError):
-        ChurnModel.load(store.model(BOOSTED))
+        ChurnModel.load(store.model(BOOSTED).current())
     with pytest.raises(MissingInputError, match="age, segment"):
-        ChurnModel.load(refreshed.model(BOOSTED)).score(modelling.drop("age", "segment"))
+        ChurnModel.load(refreshed.model(BOOSTED).current()).score(modelling.drop("age", "segment"))
 
 
 def test_training_needs_churners(store, modelling):
