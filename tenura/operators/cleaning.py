@@ -62,6 +62,15 @@ def normalise_ids(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return map_columns(clean_text(frame, names), names, without_point_zero)
 
 
+def complete_rows(frame: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The rows that have a value in each required column, for columns that are costly to compute.
+
+    Spark would push a filter below their projections and compute them again for every mention.
+    """
+    known = " AND ".join(f"{name} IS NOT NULL" for name in required)
+    return frame.selectExpr("*", f"explode(if({known}, array(true), NULL)) AS complete").drop("complete")
+
+
 def normalise_column_names(frame: DataFrame) -> DataFrame:
     """Trim and lower-case column names, with underscores for spaces, hyphens and slashes."""
     return frame.toDF(*(re.sub("[ /-]", "_", name.strip().lower()) for name in frame.columns))

@@ -75,5 +75,6 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
             pearson="try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))",
         )
     )
-    exact = "CASE WHEN feature_a = feature_b THEN 1D WHEN abs(pearson) > 1 THEN sign(pearson) ELSE pearson END"
+    # Rounding can leave a perfect correlation just beside 1.
+    exact = "if(feature_a = feature_b OR abs(pearson) > 1, sign(pearson), pearson)"
     return derive(moments, correlation=f"if(varies, {exact}, NULL)").drop("varies", "pearson")

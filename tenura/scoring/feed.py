@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tenura.operators.cleaning import clean_text, normalise_ids
+from tenura.operators.cleaning import clean_text, complete_rows, normalise_ids
 from tenura.operators.grouping import last_row
 from tenura.scoring.risk import add_decisions
 from tenura.settings import DEFAULTS, Settings
@@ -19,7 +19,7 @@ def valid_scores(feed: DataFrame) -> DataFrame:
     """The feed's rows that name a customer and a model and hold a real probability."""
     probable = feed.where("churn_probability >= 0 AND churn_probability <= 1")
     named = clean_text(normalise_ids(probable, ["customer_no"]), ["model_name"])
-    return named.where("customer_no IS NOT NULL AND model_name IS NOT NULL")
+    return complete_rows(named, ["customer_no", "model_name"])
 
 
 def newest_per(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tenura.functions.expressions import derive
-from tenura.operators.cleaning import null_missing, record_digest
+from tenura.operators.cleaning import complete_rows, null_missing, record_digest
 from tenura.plans.accounts import daily_closures
 from tenura.plans.labels import CodeBook
 from tenura.plans.staging import STAGED_FIELDS, stage_rows
@@ -37,7 +37,7 @@ def start_daily_closures(
     """
     fields = ["account_no", "acct_close_date"]
     staged = stage_rows(inbox.read(store.spark, EXPORT).select(*fields), settings)
-    closings = staged.select(*fields).dropna().distinct()
+    closings = complete_rows(staged.select(*fields), fields).distinct()
 
     def publish(days: DataFrame, batch_id: int) -> None:
         store.table(DAILY_CLOSURES).replace(days)

@@ -49,7 +49,8 @@ def start_request_scoring(
 ) -> StreamingQuery:
     """Answer each form once, with the saved model's score or with the reason for rejecting it."""
     forms = read_forms(distinct_requests(inbox.read(store.spark, "score_requests")))
-    scored = derive(ChurnModel.load(saved.current()).score(forms), churn_probability=if_valid("churn_probability"))
+    model = ChurnModel.load(saved.current())
+    scored = derive(model.score(forms), churn_probability=if_valid("churn_probability"))
     answers = add_decisions(scored, settings).selectExpr(
         "request_id",
         "sent_at",

@@ -85,5 +85,6 @@ def assert_same_rows(found: pa.Table, wanted: pa.Table) -> None:
 
 
 def executed_plan(frame: DataFrame) -> str:
-    """The physical plan of a frame, as text."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+    """The physical plan with which a frame ran, as text."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

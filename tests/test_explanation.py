@@ -69,7 +69,8 @@ def test_tabulated_values_equal_the_definition(spark, store):
 
 def test_every_customers_contributions_add_up_to_their_score(store, refreshed):
     modelling, saved = refreshed.table(MODELLING).read(), refreshed.model(BOOSTED)
-    rows = contribution_rows(BoostedExplainer.load(saved).explain(modelling)).toArrow().to_pandas()
+    explained = BoostedExplainer.load(saved.current()).explain(modelling)
+    rows = contribution_rows(explained).toArrow().to_pandas()
     totals = rows.groupby("customer_no").agg({"contribution": "sum", "log_odds": "max", "feature": "nunique"})
     extract = keyed(refreshed.table(serving.EXTRACT).read(), "customer_no", "churn_probability")
     assert set(totals.feature) == {17} and rows.base_value.nunique() == 1

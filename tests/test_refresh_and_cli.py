@@ -18,21 +18,21 @@ def test_the_refreshed_outputs_agree_with_each_other_and_with_sql(refreshed, sam
     totals = keyed(refreshed.report("refresh_reconciliation").read(), "output_name")
     for output in ("staging_build", "clean_export", "customer_snapshot_features"):
         assert totals[output]["row_count"] == sql_rows(sample_folder, statement(output)).num_rows
-    assert totals["dim_customer"]["customers"] == sql_rows(sample_folder, statement("dim_customer_load")).num_rows
+    members = sql_rows(sample_folder, statement("dim_customer_load"))
+    assert totals["dim_customer"]["customers"] == members.num_rows
 
     labels = sql_rows(sample_folder, statement("churn_target"))["churn"].to_pylist()
     for output in POPULATION_OUTPUTS:
         assert (totals[output]["row_count"], totals[output]["churners"]) == (len(labels), sum(labels))
     mean = totals["bi_extract"]["mean_probability"]
     assert 0 < mean < 1 and mean == pytest.approx(totals["fact_churn_scoring"]["mean_probability"])
-    assert RunLog(refreshed).runs().select("execution_status", "rows_loaded").collect() == [("SUCCESS", len(labels))]
+    [run] = RunLog(refreshed).runs().collect()
+    assert (run.execution_status, run.rows_loaded) == ("SUCCESS", len(labels))
 
 
 def test_a_failed_check_stops_the_refresh_before_anything_is_published(spark, store, tmp_path):
-    leaking = [
-        {"customer_no": f"{n}", "account_no": f"{n}", "salary": f"{n % 2}", "acct_close_date": "20250601" * (n % 2)}
-        for n in range(1000)
-    ]
+    outcomes = [{"salary": "0"}, {"salary": "1", "acct_close_date": "20250601"}]
+    leaking = [{"customer_no": str(n), "account_no": str(n), **outcomes[n % 2]} for n in range(1000)]
     with pytest.raises(DataCheckError, match="salaire"):
         run_full_refresh(Delivery(spark, write_delivery(tmp_path, leaking)), store)
     assert not store.table(EXTRACT).exists() and not store.table(DIM_CUSTOMER.name).exists()

@@ -56,8 +56,9 @@ def test_the_split_is_exact_per_class_and_ignores_row_order(spark):
     assert described.loc["4"].iloc[2:].tolist() == [728, 182, 809 / 1456, 1]
 
     reordered = customers.orderBy("id", ascending=False).repartition(5)
-    assert keyed(assign_split(reordered), "customer_no", "split") == described.split.to_dict()
-    assert keyed(assign_split(customers, Settings(seed=1)), "customer_no", "split") != described.split.to_dict()
+    sides = described.split.to_dict()
+    assert keyed(assign_split(reordered), "customer_no", "split") == sides
+    assert keyed(assign_split(customers, Settings(seed=1)), "customer_no", "split") != sides
 
 
 def test_the_preparation_is_learned_from_the_training_side_alone(store, modelling):

@@ -39,8 +39,8 @@ def test_a_dimension_merge_keeps_keys_and_creation_times(spark, store):
 
     before = merge(("5", "North"), ("7", "South"))
     after = merge(("5", None), ("1", "East"))
-    assert {code: row["merge_action"] for code, row in after.items()} == {"5": "updated", "7": "kept", "1": "inserted"}
-    assert {code: row["branch_key"] for code, row in after.items()} == {"5": 1, "7": 2, "1": 3}
+    outcome = {code: (row["branch_key"], row["merge_action"]) for code, row in after.items()}
+    assert outcome == {"5": (1, "updated"), "7": (2, "kept"), "1": (3, "inserted")}
     assert after["7"] == before["7"] | {"merge_action": "kept"}
     assert (after["5"]["zone"], after["5"]["created_at"]) == (None, before["5"]["created_at"])
     assert after["5"]["updated_at"] > before["5"]["updated_at"]
