@@ -20,7 +20,7 @@ def fits_broadcast(frame: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     return frame.agg(*named(size=size)).first().size <= limit
 
 
-def look_up(frame: DataFrame, entries: DataFrame, key: str, broadcast: bool) -> DataFrame:
+def look_up(frame: DataFrame, entries: DataFrame, key: str | list[str], broadcast: bool) -> DataFrame:
     """Left join to entries that are unique by key.
 
     Unless they are broadcast, this is a shuffle join whose hot keys adaptive execution splits.

@@ -57,13 +57,13 @@ class _Histogram:
         return self._spans[index], rank - self._starts[index]
 
 
-def _histograms(frame: DataFrame, spans: Sequence[_Span]) -> dict[_Span, _Histogram]:
+def _histograms(frame: DataFrame, copies: str, spans: Sequence[_Span]) -> dict[_Span, _Histogram]:
     entries = ", ".join(f"{n}, {span.cell()}, double({span.column})" for n, span in enumerate(spans))
     counted = (
-        frame.selectExpr(f"stack({len(spans)}, {entries}) AS (span_no, cell, value)")
+        frame.selectExpr(f"stack({len(spans)}, {entries}) AS (span_no, cell, value)", f"{copies} AS n")
         .where("cell IS NOT NULL")
         .groupBy("span_no", "cell")
-        .agg(*named(low="min(value)", high="max(value)", size="count(*)"))
+        .agg(*named(low="min(value)", high="max(value)", size="sum(n)"))
     )
     cells = defaultdict(list)
     for span_no, _, low, high, size in counted.collect():
@@ -71,10 +71,12 @@ def _histograms(frame: DataFrame, spans: Sequence[_Span]) -> dict[_Span, _Histog
     return {span: _Histogram(span.column, cells[n]) for n, span in enumerate(spans)}
 
 
-def _zoom_in(frame: DataFrame, searches: dict[tuple, tuple[_Span, int]]) -> dict[tuple, float]:
+def _zoom_in(
+    frame: DataFrame, copies: str, searches: dict[tuple, tuple[_Span, int]]
+) -> dict[tuple, float]:
     """Narrow each (span, rank within it) down to the value at that rank."""
     while unsettled := sorted({span for span, _ in searches.values() if span.low < span.high}):
-        closer = _histograms(frame, unsettled)
+        closer = _histograms(frame, copies, unsettled)
         searches = {
             wanted: closer[span].locate(rank) if span in closer else (span, rank)
             for wanted, (span, rank) in searches.items()
@@ -91,15 +93,16 @@ def _interpolate(low: float, high: float, weight: Fraction) -> float:
 
 
 def exact_quantiles(
-    frame: DataFrame, names: Sequence[str], fractions: Sequence[float]
+    frame: DataFrame, names: Sequence[str], fractions: Sequence[float], copies: str = "1"
 ) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles per column, ignoring null and NaN; None without values.
 
-    The frame is read once per pass, so materialize it first if it is costly to compute.
+    Each row counts `copies` times. The frame is read once per pass, so materialize it first if it
+    is costly to compute.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError("quantile fractions must lie between 0 and 1")
-    overview = _histograms(frame, [_Span(name) for name in names])
+    overview = _histograms(frame, copies, [_Span(name) for name in names])
     positions = {
         (span.column, fraction): Fraction(str(fraction)) * (histogram.size - 1)
         for span, histogram in overview.items()
@@ -108,6 +111,7 @@ def exact_quantiles(
     }
     values = _zoom_in(
         frame,
+        copies,
         {
             (name, rank): overview[_Span(name)].locate(rank)
             for (name, _), position in positions.items()
@@ -121,6 +125,6 @@ def exact_quantiles(
     return {name: [quantiles.get((name, fraction)) for fraction in fractions] for name in names}
 
 
-def exact_medians(frame: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
+def exact_medians(frame: DataFrame, names: Sequence[str], copies: str = "1") -> dict[str, float | None]:
     """The exact median per column: the mean of the middle two for an even count."""
-    return {name: found[0] for name, found in exact_quantiles(frame, names, [0.5]).items()}
+    return {name: found[0] for name, found in exact_quantiles(frame, names, [0.5], copies).items()}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tenura.errors import DataCheckError
 from tenura.functions.dates import read_date
-from tenura.functions.expressions import Expressions, double, literal
+from tenura.functions.expressions import Expressions, double, literal, named
 from tenura.functions.numbers import or_zero, percent, read_number
 from tenura.functions.text import without_point_zero
 from tenura.operators.cleaning import clean_text, collapse_repeats, map_columns
@@ -65,11 +65,12 @@ def typed_rows(export: DataFrame) -> DataFrame:
 
 def median_salary(export: DataFrame) -> float | None:
     """The exact median of all readable salaries, repeats included; None if there is none."""
-    salaries = typed_rows(export.select("salary")).select("salary")
-    return exact_medians(materialize(salaries), ["salary"])["salary"]
+    spellings = export.groupBy("salary").agg(*named(copies="count(*)"))
+    salaries = materialize(typed_rows(spellings).select("salary", "copies"))
+    return exact_medians(salaries, ["salary"], "copies")["salary"]
 
 
-def filled_rows(export: DataFrame, salary: float | None = None) -> DataFrame:
+def filled_rows(export: DataFrame, salary: float | None) -> DataFrame:
     """Export rows typed and filled, with the given salary for unknown ones. Repeats stay."""
     fillings = {name: literal(word) for name, word in FILL_WORDS.items()} | {"salary": double(salary)}
     return map_columns(

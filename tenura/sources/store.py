@@ -96,6 +96,10 @@ class StoredTable(Published):
         """As `read`, but a table that does not exist yet is empty and has the given schema."""
         return self.read(parts) if self.exists() else self._load([], schema)
 
+    def stored_bytes(self) -> int:
+        """The size of the current files."""
+        return sum((self.location / name).extent()[1] for name in self._current_folders().values())
+
     def replace(
         self, rows: DataFrame, partition_by: str | None = None, check: Check | None = None
     ) -> DataFrame:

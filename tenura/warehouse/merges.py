@@ -1,15 +1,19 @@
-"""Merging rows into the stored dimensions and facts."""
+"""Merging rows into the stored dimensions and facts, and reading them."""
 
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from tenura.functions.expressions import derive, first_match, literal, named
+from tenura.operators.joins import look_up
 from tenura.operators.merging import absent_from, conform, next_keys, uniquely_keyed, update, upsert
 from tenura.sources.schemas import ddl
 from tenura.sources.store import Store
 from tenura.warehouse.schema import Dimension, Fact
 
+# A dimension whose files are no larger than this is copied to every executor.
+BROADCAST_FILE_BYTES = 4 << 20
+
 
 def day_number(day: date) -> int:
     """The key of a day in the calendar dimension."""
@@ -39,6 +43,24 @@ def merge_dimension(store: Store, dimension: Dimension, rows: DataFrame) -> Data
     return derive(table.replace(merged), merge_action=first_match(actions, "kept"))
 
 
+def with_surrogate_key(rows: DataFrame, store: Store, dimension: Dimension) -> DataFrame:
+    """Replace a natural key by its surrogate key, which is null if the dimension lacks it.
+
+    Should an adopted dimension list a member twice, its older key counts and no row is doubled.
+    """
+    table, key = store.table(dimension.name), dimension.surrogate_key
+    members = table.read().groupBy(*dimension.keys).agg(*named(**{key: f"min({key})"}))
+    small = table.stored_bytes() <= BROADCAST_FILE_BYTES
+    return look_up(rows, members, list(dimension.keys), small).drop(*dimension.keys)
+
+
+def with_attributes(rows: DataFrame, store: Store, dimension: Dimension, *attributes: str) -> DataFrame:
+    """Add attributes of the member that each row's surrogate key points to."""
+    table, key = store.table(dimension.name), dimension.surrogate_key
+    members = table.read().selectExpr(key, *attributes)
+    return look_up(rows, members, key, table.stored_bytes() <= BROADCAST_FILE_BYTES)
+
+
 def read_fact(store: Store, fact: Fact, day: date) -> DataFrame:
     """One day of a fact, read from that day's partition alone."""
     return store.table(fact.name).read_or_empty(ddl(fact.columns), [day_number(day)])

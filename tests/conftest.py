@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,14 @@ import pytest
 from tenura import Delivery, Store
 from tenura.refresh import run_full_refresh
 from tenura.session import build_session
+from tenura.statements import statement
 from tests.messy_delivery import write_messy_delivery
+from tests.support import sql_rows
+
+
+def pytest_collection_modifyitems(items):
+    """The comparisons with SQL go last, by when `both_results` has computed most of them."""
+    items.sort(key=lambda item: "stated_query" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +67,26 @@ def refreshed(spark, sample_folder, tmp_path_factory):
     filled = Store(spark, tmp_path_factory.mktemp("refreshed"))
     run_full_refresh(Delivery(spark, sample_folder), filled)
     return filled
+
+
+@pytest.fixture(scope="session", autouse=True)
+def both_results(request, spark):
+    """Spark's and DuckDB's result for each selected comparison, computed in the background.
+
+    A test on small data leaves most cores idle.
+    """
+
+    def compute(query, folder):
+        return query(spark, folder).toArrow(), sql_rows(folder, statement(query.__name__))
+
+    cases = [
+        (item.callspec.params["stated_query"], item.callspec.params["delivery"])
+        for item in request.session.items
+        if "stated_query" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(2)
+    yield {
+        (query, delivery): pool.submit(compute, query, request.getfixturevalue(delivery))
+        for query, delivery in cases
+    }
+    pool.shutdown(cancel_futures=True)

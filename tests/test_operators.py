@@ -60,6 +60,12 @@ def test_quantiles_ignore_null_and_nan(spark):
     }
 
 
+def test_a_row_can_stand_for_several_copies(spark):
+    frame = literal_frame(spark, [(1.0, 3), (2.0, 1), (10.0, 4)], "value double, n int")
+    expected = np.quantile([1, 1, 1, 2, 10, 10, 10, 10], FRACTIONS)
+    assert exact_quantiles(frame, ["value"], FRACTIONS, "n")["value"] == pytest.approx(expected)
+
+
 def test_running_totals_cross_slices_and_restart_per_key(spark, many_slices):
     draw = random.Random(2)
     rows = [(draw.choice("aaab"), place, draw.randrange(5)) for place in range(600)]
