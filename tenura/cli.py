@@ -18,7 +18,7 @@ from tenura.models.classifiers import BOOSTED
 from tenura.plans import modelling, snapshot
 from tenura.plans.clean import run_clean_export
 from tenura.plans.labels import CodeBook
-from tenura.plans.landing import land_export
+from tenura.plans.landing import land_export, with_landed_export
 from tenura.plans.staging import run_staging
 from tenura.plans.target import run_target
 from tenura.profiling.quality import run_inventory, run_quality_assessment
@@ -28,7 +28,7 @@ from tenura.session import build_session
 from tenura.settings import Settings
 from tenura.sources.delimited import ENCODINGS
 from tenura.sources.delivery import EXPORT, Delivery
-from tenura.sources.store import Store
+from tenura.sources.store import Store, StoredModel
 from tenura.streaming import exports, scores
 from tenura.streaming.runtime import Inbox
 from tenura.warehouse.customer_feed import run_customer_feed_load
@@ -56,7 +56,8 @@ class Invocation:
     @property
     def delivery(self) -> Delivery:
         """The delivered datasets."""
-        return Delivery(self.store.spark, self.required("input"), self.options.encoding)
+        delivery = Delivery(self.store.spark, self.required("input"), self.options.encoding)
+        return with_landed_export(delivery, self.store) if self.options.landed else delivery
 
     @property
     def inbox(self) -> Inbox:
@@ -65,8 +66,14 @@ class Invocation:
 
     @property
     def modelling(self) -> DataFrame:
-        """The stored modelling table."""
-        return self.store.table(modelling.MODELLING).read()
+        """The modelling table to report on or to score."""
+        source = Store(self.store.spark, self.options.customers_from or self.options.output)
+        return source.table(modelling.MODELLING).read()
+
+    @property
+    def model(self) -> StoredModel:
+        """The saved boosted model to score with."""
+        return Store(self.store.spark, self.options.model_from or self.options.output).model(BOOSTED)
 
 
 Job = Callable[[Invocation], DataFrame | None]
@@ -157,28 +164,28 @@ def _boost(call: Invocation) -> DataFrame:
 @_job
 def _score(call: Invocation) -> None:
     """score the portfolio into risk tiers"""
-    serving.run_risk_scoring(call.modelling, call.store.model(BOOSTED), call.store, call.settings)
+    serving.run_risk_scoring(call.modelling, call.model, call.store, call.settings)
 
 
 @_job
 def _explain(call: Invocation) -> DataFrame:
     """rank the model's inputs and store each customer's main risk factors"""
-    serving.run_importance(call.store.model(BOOSTED), call.store)
-    return serving.run_explanations(call.modelling, call.store.model(BOOSTED), call.store)
+    serving.run_importance(call.model, call.store)
+    return serving.run_explanations(call.modelling, call.model, call.store)
 
 
 @_job
 def _extract(call: Invocation) -> None:
     """publish the dashboard extract"""
-    saved, control = call.store.model(BOOSTED), call.options.control_customer
-    serving.run_extract(call.modelling, saved, call.store, call.settings, control)
+    control = call.options.control_customer
+    serving.run_extract(call.modelling, call.model, call.store, call.settings, control)
 
 
 @_job
 def _answer(call: Invocation) -> None:
     """score the delivered forms"""
-    requests, saved = call.delivery.read("score_requests"), call.store.model(BOOSTED)
-    call.store.table("form_answers").replace(serving.answer_requests(requests, saved, call.settings))
+    answers = serving.answer_requests(call.delivery.read("score_requests"), call.model, call.settings)
+    call.store.table("form_answers").replace(answers)
 
 
 @_job
@@ -270,8 +277,7 @@ def _stream_scores(call: Invocation) -> None:
 @_job
 def _stream_forms(call: Invocation) -> None:
     """answer scoring forms as they arrive"""
-    saved = call.store.model(BOOSTED)
-    scores.start_request_scoring(call.inbox, saved, call.store, call.settings).awaitTermination()
+    scores.start_request_scoring(call.inbox, call.model, call.store, call.settings).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -285,6 +291,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--input", help="folder of the delivered datasets")
     parser.add_argument("--output", required=True, help="folder of tables, reports and models")
     parser.add_argument("--encoding", choices=ENCODINGS, default="utf-8", help="of delimited files")
+    parser.add_argument("--landed", action="store_true", help="use the export that `land` stored")
+    parser.add_argument("--customers-from", help="output folder of the run whose customers to score")
+    parser.add_argument("--model-from", help="output folder of the run whose model to score with")
     parser.add_argument("--inbox", help="folder that a stream follows")
     parser.add_argument("--interval", help="keep a stream running at this pace, like '1 minute'")
     parser.add_argument("--control-customer", help="customer whose score the extract reports")

@@ -10,6 +10,8 @@ from tenura.functions.expressions import Expressions, derive, literal, named, re
 from tenura.sources.literals import literal_frame
 from tenura.sources.scratch import materialize
 
+MAX_PARTIAL_SKETCHES = 8192
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
@@ -41,6 +43,14 @@ def summary_rows(
     return frame.groupBy(*keys).agg(*named(lines=records(lines))).select(*keys, F.inline("lines"))
 
 
+def sketch_rows(frame: DataFrame, lines: Iterable[Expressions]) -> DataFrame:
+    """`summary_rows` for aggregates with a bulky state, such as sketches.
+
+    One task merges them all, so their number is bounded rather than growing with the input.
+    """
+    return summary_rows(frame.coalesce(MAX_PARTIAL_SKETCHES), lines)
+
+
 def summary_reports(frame: DataFrame, /, **reports: Iterable[Expressions]) -> dict[str, DataFrame]:
     """Several sets of `summary_rows`, computed at once in a shared pass."""
     measures = named(**{name: records(lines) for name, lines in reports.items()})

@@ -8,7 +8,7 @@ from tenura.functions.expressions import Expressions, derive, double, literal
 from tenura.functions.numbers import percent, read_number
 from tenura.operators.cleaning import clean_text, map_columns
 from tenura.operators.quantiles import QUARTILES, exact_quantiles
-from tenura.operators.summaries import summary_rows
+from tenura.operators.summaries import sketch_rows, summary_rows
 from tenura.plans.staging import EARLIEST_DATE
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.scratch import materialize
@@ -67,7 +67,7 @@ def sketched_quantiles(
         for name in names
         for index, point in enumerate(percent_points)
     )
-    return summary_rows(readable_numbers(rows, names), lines)
+    return sketch_rows(readable_numbers(rows, names), lines)
 
 
 def screen_raw_dates(

@@ -1,6 +1,6 @@
 """The folder of datasets that the bank's systems hand over."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,20 +18,32 @@ LARGE_EXPORT_BYTES = 512 << 20
 
 
 class Delivery:
-    """Datasets stored in one folder as `<name>.parquet` or `<name>.csv`, each a file or folder."""
-
-    def __init__(self, spark: SparkSession, folder: str, encoding: str = "utf-8") -> None:
+    """Datasets stored in one folder as `<name>.parquet` or `<name>.csv`, each a file or folder.
+
+    Datasets named in `elsewhere` are taken from there instead.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        encoding: str = "utf-8",
+        elsewhere: Mapping[str, Location] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = Location(spark, str(folder))
         self.encoding = encoding
+        self._elsewhere = elsewhere or {}
         self._opened: dict[str, DataFrame] = {}
 
     def has(self, dataset: str) -> bool:
         """Whether the dataset was delivered, in whatever format."""
-        return self.folder.last_name(f"{dataset}.*") is not None
+        return dataset in self._elsewhere or self.folder.last_name(f"{dataset}.*") is not None
 
     def locate(self, dataset: str) -> Location:
         """Where the dataset lies. Fails if it is absent or in a format that cannot be read."""
+        if dataset in self._elsewhere:
+            return self._elsewhere[dataset]
         for extension in ("parquet", "csv"):
             candidate = self.folder / f"{dataset}.{extension}"
             if candidate.exists():

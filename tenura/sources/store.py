@@ -96,9 +96,13 @@ class StoredTable(Published):
         """As `read`, but a table that does not exist yet is empty and has the given schema."""
         return self.read(parts) if self.exists() else self._load([], schema)
 
+    def folders(self) -> list[Location]:
+        """Where the current files lie, for readers that take plain paths. Fails if there are none."""
+        return [self.location / name for name in self.pointer()["folders"].values()]
+
     def stored_bytes(self) -> int:
         """The size of the current files."""
-        return sum((self.location / name).extent()[1] for name in self._current_folders().values())
+        return sum(folder.extent()[1] for folder in self.folders())
 
     def replace(
         self, rows: DataFrame, partition_by: str | None = None, check: Check | None = None

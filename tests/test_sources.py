@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from tenura import Delivery
 from tenura.errors import DataCheckError, MissingInputError, UnsupportedFormatError
 from tenura.functions.expressions import derive
-from tenura.plans.landing import land_export
+from tenura.plans.landing import land_export, with_landed_export
 from tenura.sources.delimited import read_delimited
 from tenura.sources.literals import literal_frame
 from tenura.sources.schemas import EXPORT_FIELDS
@@ -72,6 +72,8 @@ def test_landing_names_absent_columns_and_replaces_the_table(store, tmp_path):
     for customer in ("1", "2"):
         write_file(files / "a.csv", [EXPORT_FIELDS, [customer] * len(EXPORT_FIELDS)])
         assert [row.customer_no for row in land_export(str(files), store).collect()] == [customer]
+    landed = with_landed_export(Delivery(store.spark, tmp_path), store)
+    assert landed.parallel_export().first().customer_no == "2"
 
 
 def test_a_delivery_reads_both_formats_and_explains_what_it_cannot(spark, tmp_path):
