@@ -19,7 +19,8 @@ FROM (
     UNPIVOT (
         SELECT
             churn, age, anciennete_client_annees, nb_comptes, tranche_age,
-            coalesce(COLUMNS('type_client|segment|score_kyc|revue_en_retard|has_salaire')::VARCHAR, 'UNKNOWN'),
+            coalesce(COLUMNS('type_client|segment|score_kyc|revue_en_retard|has_salaire')::VARCHAR,
+                'UNKNOWN'),
             CASE
                 WHEN anciennete_client_annees > 20 THEN '20+ Years'
                 WHEN anciennete_client_annees > 10 THEN '10-20 Years'

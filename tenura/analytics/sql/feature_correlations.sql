@@ -9,7 +9,8 @@ SELECT
 FROM (
     WITH cells AS (
         SELECT *
-        FROM (SELECT customer_no, COLUMNS('^(churn|age|anciennete|salaire|jours|nb_)')::DOUBLE FROM modelling_dataset)
+        FROM (SELECT customer_no, COLUMNS('^(churn|age|anciennete|salaire|jours|nb_)')::DOUBLE
+            FROM modelling_dataset)
             UNPIVOT INCLUDE NULLS (number FOR feature IN (COLUMNS(* EXCLUDE customer_no)))
     )
     SELECT

@@ -7,7 +7,8 @@ SELECT
 FROM (
     UNPIVOT (
         SELECT
-            target_churn, age_group, customer_segment, kyc_risk_level, review_status, balance_level, salary_level,
+            target_churn, age_group, customer_segment, kyc_risk_level, review_status, balance_level,
+                salary_level,
             CASE
                 WHEN nb_accounts > 5 THEN '>5 Accounts' WHEN nb_accounts > 3 THEN '4-5 Accounts'
                 WHEN nb_accounts > 1 THEN '2-3 Accounts' ELSE nb_accounts || ' Account'

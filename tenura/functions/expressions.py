@@ -61,6 +61,11 @@ def first_match(branches: Iterable[tuple[str, Scalar]], default: Scalar = None)
     return f"CASE {cases} ELSE {literal(default)} END" if cases else literal(default)
 
 
+def nth(constants: Iterable[Scalar], index: str) -> str:
+    """The constant at a zero-based index. Rows can so be grouped by a number and named afterwards."""
+    return f"array({', '.join(map(literal, constants))})[{index}]"
+
+
 def records(rows: Iterable[Expressions]) -> str:
     """An array with one struct per mapping of field names to expressions."""
     structs = (", ".join(f"{literal(name)}, {value}" for name, value in row.items()) for row in rows)

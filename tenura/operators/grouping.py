@@ -7,9 +7,8 @@ table sends only a few rows per task into the shuffle.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tenura.functions.expressions import derive, literal, named
+from tenura.functions.expressions import derive, literal, named, nth
 
 
 def _one_row(
@@ -60,9 +59,10 @@ def top_rows(frame: DataFrame, keys: Sequence[str], order: str, limit: int, rank
 
 def value_counts(frame: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """`occurrences` per `column_name` and `value`, null included, in one shuffle for all columns."""
-    cells = ", ".join(f"{literal(name)}, {name}" for name in names)
-    stacked = frame.select(*keys, F.expr(f"stack({len(names)}, {cells}) AS (column_name, value)"))
-    return stacked.groupBy(*keys, "column_name", "value").agg(*named(occurrences="count(*)"))
+    cells = ", ".join(f"{place}, {name}" for place, name in enumerate(names))
+    stacked = frame.selectExpr(*keys, f"stack({len(names)}, {cells}) AS (place, value)")
+    counts = stacked.groupBy(*keys, "place", "value").agg(*named(occurrences="count(*)"))
+    return counts.selectExpr(*keys, f"{nth(names, 'place')} AS column_name", "value", "occurrences")
 
 
 def dominant_values(frame: DataFrame, key: str, names: Sequence[str]) -> DataFrame:

@@ -2,26 +2,25 @@
 
 Spark's exact `percentile` gathers every distinct value in one task. Here a histogram tells which
 cell holds a wanted rank, and further passes zoom into that cell until it holds a single value.
-Each pass is a map-side aggregation into a fixed number of cells; two to four passes are usual.
+Each pass aggregates on the map side into a bounded number of cells and returns only those that
+were asked for. Two or three passes are usual.
 """
 
 import math
-from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from tenura.functions.expressions import double, named
+from tenura.functions.expressions import derive, double, named
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# The first pass needs no range: logarithmic cells cover all doubles with under 100,000 of them.
-CELLS_PER_LOG_UNIT = 64
-ZOOM_CELLS = 16_384
+# The first pass needs no range: logarithmic cells cover all doubles with under 200,000 of them.
+CELLS_PER_LOG_UNIT = 128
+ZOOM_CELLS = 1 << 17
 
 
 class _Span(NamedTuple):
@@ -42,46 +41,58 @@ class _Span(NamedTuple):
         return f"if({value} >= {low} AND {value} <= {high}, floor({scaled}), NULL)"
 
 
-class _Histogram:
-    """The occupied cells of a span, in ascending order."""
+class _Search(NamedTuple):
+    """The value at a zero-based rank within a span."""
 
-    def __init__(self, column: str, cells: Sequence[tuple[float, float, int]]) -> None:
-        ordered = sorted(cells)
-        self._spans = [_Span(column, low, high) for low, high, _ in ordered]
-        self._starts = [0, *accumulate(size for _, _, size in ordered)]
-        self.size = self._starts[-1]
+    span: _Span
+    rank: int
 
-    def locate(self, rank: int) -> tuple[_Span, int]:
-        """The cell that holds a zero-based rank, and the rank within that cell."""
-        index = bisect_right(self._starts, rank) - 1
-        return self._spans[index], rank - self._starts[index]
+    def narrowed(self, cells: Sequence[Row]) -> "_Search":
+        """The same search, within the one of the span's cells that holds the rank."""
+        [cell] = [cell for cell in cells if cell.start <= self.rank < cell.start + cell.size]
+        return _Search(_Span(self.span.column, cell.low, cell.high), self.rank - cell.start)
 
 
-def _histograms(frame: DataFrame, copies: str, spans: Sequence[_Span]) -> dict[_Span, _Histogram]:
+def _cells_around(
+    frame: DataFrame, copies: str, positions: Mapping[_Span, Sequence[str]]
+) -> dict[_Span, list[Row]]:
+    """Per span, the cells within one rank of each position. Positions may use the span's `total`."""
+    spans = list(positions)
     entries = ", ".join(f"{n}, {span.cell()}, double({span.column})" for n, span in enumerate(spans))
-    counted = (
+    histograms = (
         frame.selectExpr(f"stack({len(spans)}, {entries}) AS (span_no, cell, value)", f"{copies} AS n")
         .where("cell IS NOT NULL")
         .groupBy("span_no", "cell")
         .agg(*named(low="min(value)", high="max(value)", size="sum(n)"))
     )
+    placed = derive(
+        histograms,
+        start="sum(size) OVER (PARTITION BY span_no ORDER BY cell) - size",
+        total="sum(size) OVER (PARTITION BY span_no)",
+    )
+    near = (
+        f"span_no = {n} AND start <= {at} + 1 AND start + size >= {at}"
+        for n, span in enumerate(spans)
+        for at in positions[span]
+    )
     cells = defaultdict(list)
-    for span_no, _, low, high, size in counted.collect():
-        cells[span_no].append((low, high, size))
-    return {span: _Histogram(span.column, cells[n]) for n, span in enumerate(spans)}
-
-
-def _zoom_in(
-    frame: DataFrame, copies: str, searches: dict[tuple, tuple[_Span, int]]
-) -> dict[tuple, float]:
-    """Narrow each (span, rank within it) down to the value at that rank."""
-    while unsettled := sorted({span for span, _ in searches.values() if span.low < span.high}):
-        closer = _histograms(frame, copies, unsettled)
+    for cell in placed.where(" OR ".join(near)).collect():
+        cells[spans[cell.span_no]].append(cell)
+    return dict(cells)
+
+
+def _zoom_in(frame: DataFrame, copies: str, searches: dict[tuple, _Search]) -> dict[tuple, float]:
+    """Narrow all searches together until each is down to a single value."""
+    while unsettled := {search for search in searches.values() if search.span.low < search.span.high}:
+        ranks = defaultdict(list)
+        for span, rank in sorted(unsettled):
+            ranks[span].append(f"{rank}L")
+        cells = _cells_around(frame, copies, ranks)
         searches = {
-            wanted: closer[span].locate(rank) if span in closer else (span, rank)
-            for wanted, (span, rank) in searches.items()
+            key: search.narrowed(cells[search.span]) if search in unsettled else search
+            for key, search in searches.items()
         }
-    return {wanted: span.low for wanted, (span, _) in searches.items()}
+    return {key: search.span.low for key, search in searches.items()}
 
 
 def _interpolate(low: float, high: float, weight: Fraction) -> float:
@@ -97,27 +108,24 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles per column, ignoring null and NaN; None without values.
 
-    Each row counts `copies` times. The frame is read once per pass, so materialize it first if it
-    is costly to compute.
+    Each row counts `copies` times. The frame is read once per pass and must give the same rows
+    each time, so materialize it first unless it is a plain scan.
     """
-    if not all(0 <= fraction <= 1 for fraction in fractions):
-        raise ValueError("quantile fractions must lie between 0 and 1")
-    overview = _histograms(frame, copies, [_Span(name) for name in names])
+    if not fractions or not all(0 <= fraction <= 1 for fraction in fractions):
+        raise ValueError("quantiles need fractions between 0 and 1")
+    rough = [f"{double(fraction)} * (total - 1)" for fraction in fractions]
+    overview = _cells_around(frame, copies, {_Span(name): rough for name in names})
     positions = {
-        (span.column, fraction): Fraction(str(fraction)) * (histogram.size - 1)
-        for span, histogram in overview.items()
+        (span.column, fraction): Fraction(str(fraction)) * (cells[0].total - 1)
+        for span, cells in overview.items()
         for fraction in fractions
-        if histogram.size
     }
-    values = _zoom_in(
-        frame,
-        copies,
-        {
-            (name, rank): overview[_Span(name)].locate(rank)
-            for (name, _), position in positions.items()
-            for rank in (math.floor(position), math.ceil(position))
-        },
-    )
+    searches = {
+        (name, rank): _Search(_Span(name), rank).narrowed(overview[_Span(name)])
+        for (name, _), at in positions.items()
+        for rank in (math.floor(at), math.ceil(at))
+    }
+    values = _zoom_in(frame, copies, searches)
     quantiles = {
         (name, fraction): _interpolate(values[name, math.floor(at)], values[name, math.ceil(at)], at % 1)
         for (name, fraction), at in positions.items()

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenura.functions.expressions import Expressions, derive, literal, named, records
+from tenura.functions.expressions import Expressions, derive, literal, named, nth, records
 from tenura.sources.literals import literal_frame
 from tenura.sources.scratch import materialize
 
@@ -65,21 +65,19 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     """
     # A row of nulls keeps every pair in the result, even for an empty frame.
     padded = frame.union(literal_frame(frame.sparkSession, [[None] * len(frame.columns)], frame.schema))
-    points = fan_out(
-        padded,
-        [],
-        (
-            {
-                "feature_a": literal(a),
-                "feature_b": literal(b),
-                "x": f"if({b} IS NULL, NULL, double({a}))",
-                "y": f"if({a} IS NULL, NULL, double({b}))",
-            }
-            for a, b in pairs
-        ),
+    lines = (
+        {
+            "pair": literal(place),
+            "x": f"if({b} IS NULL, NULL, double({a}))",
+            "y": f"if({a} IS NULL, NULL, double({b}))",
+        }
+        for place, (a, b) in enumerate(pairs)
     )
-    moments = points.groupBy("feature_a", "feature_b").agg(
+    points = fan_out(padded, [], lines)
+    moments = points.groupBy("pair").agg(
         *named(
+            feature_a=nth((a for a, _ in pairs), "pair"),
+            feature_b=nth((b for _, b in pairs), "pair"),
             complete_rows="count(x)",
             varies="min(x) < max(x) AND min(y) < max(y)",
             pearson="try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))",
@@ -87,4 +85,4 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     )
     # Rounding can leave a perfect correlation just beside 1.
     exact = "if(feature_a = feature_b OR abs(pearson) > 1, sign(pearson), pearson)"
-    return derive(moments, correlation=f"if(varies, {exact}, NULL)").drop("varies", "pearson")
+    return derive(moments, correlation=f"if(varies, {exact}, NULL)").drop("pair", "varies", "pearson")

@@ -7,7 +7,8 @@ SELECT
         AS coverage_pct
 FROM (
     SELECT
-        unnest(['account_category', 'currency', 'industry', 'lob', 'closure_reason', 'branch']) AS code_column,
+        unnest(['account_category', 'currency', 'industry', 'lob', 'closure_reason', 'branch'])
+            AS code_column,
         unnest([account_category, currency, industry, lob, closure_reason, branch]) AS code,
         unnest([lib_category, lib_currency, lib_industry, lib_lob, lib_closure, lib_zone]) AS label
     FROM staging_build

@@ -4,7 +4,8 @@ SELECT
         WHEN column_name = 'salary' THEN 'MEDIAN'
         WHEN column_name IN ('marital_status', 'nature_client', 'score_kyc', 'completed_file') THEN 'UNKNOWN'
         WHEN column_name LIKE 'product%'
-            OR column_name IN ('account_status', 'account_type_desc', 'accountnature', 'currency', 'closure_reason')
+            OR column_name IN ('account_status', 'account_type_desc', 'accountnature', 'currency',
+                'closure_reason')
             THEN 'NOT_APPLICABLE'
         ELSE 'NONE'
     END AS treatment,

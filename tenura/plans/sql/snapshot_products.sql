@@ -9,7 +9,8 @@ SELECT
     bool_or(regexp_matches(words, 'DEPOT|DEPOSIT|PLACEMENT'))::INT AS has_deposit,
     bool_or(regexp_matches(words, 'COMPTE COURANT|CURRENT\.ACCT|CUR\.ACCT'))::INT AS has_current_account
 FROM (
-    SELECT *, upper(concat_ws(' ', product, product_group, product_line, account_type_desc, accountnature)) AS words
+    SELECT *, upper(concat_ws(' ', product, product_group, product_line, account_type_desc,
+        accountnature)) AS words
     FROM clean_export
 )
 WHERE customer_no IS NOT NULL

@@ -7,7 +7,8 @@ SELECT
 FROM (
     SELECT
         dataset,
-        [if(regexp_full_match(cell, '[\t-\r\x85\pZ]*(NULL)?[\t-\r\x85\pZ]*'), NULL, cell) FOR cell IN raw] AS cells
+        [if(regexp_full_match(cell, '[\t-\r\x85\pZ]*(NULL)?[\t-\r\x85\pZ]*'), NULL, cell)
+            FOR cell IN raw] AS cells
     FROM (
         SELECT 'account_export', [*COLUMNS(* EXCLUDE line_no)] FROM account_export
         UNION ALL SELECT 'ref_category', [*COLUMNS(* EXCLUDE line_no)] FROM ref_category

@@ -1,6 +1,7 @@
 SELECT
     feature,
-    if(regexp_matches(feature, '^(age|anciennete|salaire|jours|nb_)'), 'Numerical', 'Categorical') AS feature_kind,
+    if(regexp_matches(feature, '^(age|anciennete|salaire|jours|nb_)'), 'Numerical', 'Categorical')
+        AS feature_kind,
     feature != 'jours_depuis_revue' AS used_by_models,
     count(*) - count(cell) AS missing_values,
     100 * missing_values / count(*) AS missing_pct,

@@ -1,4 +1,5 @@
-SELECT *, row_number() OVER (ORDER BY recall_score DESC, roc_auc DESC NULLS LAST, model_name)::INT AS model_rank
+SELECT *, row_number() OVER (ORDER BY recall_score DESC, roc_auc DESC NULLS LAST, model_name)::INT
+    AS model_rank
 FROM (
     SELECT
         model_name,
@@ -8,7 +9,8 @@ FROM (
         avg((churn = predicted_churn)::INT) AS accuracy,
         coalesce(avg(churn) FILTER (predicted_churn = 1), 0) AS precision_score,
         coalesce(avg(predicted_churn) FILTER (churn = 1), 0) AS recall_score,
-        coalesce(2 * precision_score * recall_score / nullif(precision_score + recall_score, 0), 0) AS f1_score,
+        coalesce(2 * precision_score * recall_score / nullif(precision_score + recall_score, 0), 0)
+            AS f1_score,
         (sum(churn * mean_rank) - churners * (churners + 1) / 2) / nullif(churners * (cases - churners), 0)
             AS roc_auc,
         avg(precision_here) FILTER (churn = 1) AS pr_auc

@@ -7,4 +7,5 @@ SELECT DISTINCT
     sum(1 - churn) OVER at_or_above / nullif(sum(1 - churn) OVER whole, 0) AS false_positive_rate,
     sum(churn) OVER at_or_above / count(*) OVER at_or_above AS precision_score
 FROM labelled_cases
-WINDOW whole AS (PARTITION BY model_name), at_or_above AS (PARTITION BY model_name ORDER BY churn_probability DESC)
+WINDOW whole AS (PARTITION BY model_name),
+    at_or_above AS (PARTITION BY model_name ORDER BY churn_probability DESC)

@@ -6,7 +6,8 @@ SELECT
         WHEN len(absent) > 0 THEN 'missing_features'
         WHEN list_has_all(
             ['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'],
-            json_type(form, ['AGE', 'ANCIENNETE_CLIENT_ANNEES', 'SALAIRE', 'JOURS_AVANT_PROCHAINE_REVUE', 'NB_COMPTES'])
+            json_type(form, ['AGE', 'ANCIENNETE_CLIENT_ANNEES', 'SALAIRE', 'JOURS_AVANT_PROCHAINE_REVUE',
+                'NB_COMPTES'])
         ) THEN 'valid'
         ELSE 'bad_value'
     END AS request_status,
@@ -18,7 +19,8 @@ FROM (
         CASE WHEN len(json_keys(form)) > 0 THEN [
             name FOR name IN [
                 'AGE', 'TRANCHE_AGE', 'ANCIENNETE_CLIENT_ANNEES', 'SALAIRE', 'HAS_SALAIRE', 'EST_TUNISIEN',
-                'EST_RESIDENT', 'SITUATION_FAMILIALE', 'TYPE_CLIENT', 'SEGMENT', 'DOSSIER_COMPLET', 'SCORE_KYC',
+                'EST_RESIDENT', 'SITUATION_FAMILIALE', 'TYPE_CLIENT', 'SEGMENT', 'DOSSIER_COMPLET',
+                    'SCORE_KYC',
                 'KYC_RISQUE_ELEVE', 'JOURS_AVANT_PROCHAINE_REVUE', 'REVUE_EN_RETARD', 'A_HISTORIQUE_REVUE',
                 'NB_COMPTES'
             ] IF NOT list_contains(json_keys(form), name)

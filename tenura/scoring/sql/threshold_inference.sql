@@ -1,4 +1,5 @@
-SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY agreeing_customers DESC, threshold) = 1 AS chosen
+SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY agreeing_customers DESC, threshold) = 1
+    AS chosen
 FROM (
     SELECT
         model_name,

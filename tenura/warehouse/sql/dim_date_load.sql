@@ -13,5 +13,6 @@ FROM (
     SELECT unnest(generate_series(DATE '2020-01-01', DATE '2026-02-19', INTERVAL 1 DAY))::DATE AS full_date
     UNION
     SELECT unnest(generate_series(first_day, DATE '2028-02-19', INTERVAL 1 DAY))::DATE
-    FROM (SELECT coalesce(min(least(*COLUMNS('_date|date_'))), DATE '2000-01-01') AS first_day FROM staging_build)
+    FROM (SELECT coalesce(min(least(*COLUMNS('_date|date_'))), DATE '2000-01-01') AS first_day
+        FROM staging_build)
 )

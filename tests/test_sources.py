@@ -2,6 +2,8 @@
 
 import csv
 from datetime import date
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -135,3 +137,23 @@ def test_the_later_of_two_writers_is_refused(spark, store):
 
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark)
+
+
+def session_without_checkpoint_folder(master, **settings):
+    session = Mock(conf=settings)
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_only_a_local_session_falls_back_to_a_temporary_folder():
+    with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):
+        scratch_folder(session_without_checkpoint_folder("yarn"))
+
+    configured = session_without_checkpoint_folder("yarn", **{"spark.checkpoint.dir": "hdfs:///shared"})
+    scratch_folder(configured)
+    configured.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+    local = session_without_checkpoint_folder("local[2]")
+    scratch_folder(local)
+    assert Path(*local.sparkContext.setCheckpointDir.call_args.args).is_dir()

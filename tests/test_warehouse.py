@@ -16,7 +16,7 @@ from tenura.warehouse.customer_feed import read_feed, run_customer_feed_load
 from tenura.warehouse.inputs import feed_inputs
 from tenura.warehouse.integrity import stored_key_report
 from tenura.warehouse.load import run_warehouse_load
-from tenura.warehouse.merges import merge_dimension, merge_fact
+from tenura.warehouse.merges import merge_dimension, merge_fact, with_surrogate_key
 from tenura.warehouse.run_log import RunLog
 from tenura.warehouse.schema import (
     DIM_BRANCH,
@@ -46,6 +46,15 @@ def test_a_dimension_merge_keeps_keys_and_creation_times(spark, store):
     assert after["5"]["updated_at"] > before["5"]["updated_at"]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
+def test_a_member_listed_twice_doubles_no_row(spark, store, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tenura.warehouse.merges.BROADCAST_FILE_BYTES", broadcast_limit)
+    members = literal_frame(spark, [(8, "a"), (3, "a")], "customer_key long, customer_id string")
+    store.table(DIM_CUSTOMER.name).replace(members)
+    rows = literal_frame(spark, [(1, "a"), (2, "b")], "n int, customer_id string")
+    assert keyed(with_surrogate_key(rows, store, DIM_CUSTOMER), "n", "customer_key") == {1: 3, 2: None}
+
+
 def test_a_fact_merge_spares_other_days_and_protected_columns(spark, store):
     def merge(day, *rows):
         schema = "customer_key long, model_key long, churn_probability double, top_risk_factor string"
