@@ -69,11 +69,15 @@ class Location:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
+        """Add a small UTF-8 file to this folder."""
+        self.create_file(name, content.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a small file to this folder. It appears complete or not at all."""
         draft, final = self / f".draft-{uuid4().hex}", self / name
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if final.exists() or not self._system.rename(draft._path, final._path):
