@@ -42,7 +42,9 @@ class Vocabulary:
     end_id: int
 
     @classmethod
-    def of_counts(cls, counts: np.ndarray, begins_word: np.ndarray, end_id: int, shape: Architecture) -> "Vocabulary":
+    def of_counts(
+        cls, counts: np.ndarray, begins_word: np.ndarray, end_id: int, shape: Architecture
+    ) -> "Vocabulary":
         """Cut the ids into classes of equal mass, word beginnings apart from the rest and by frequency.
 
         Rare ids share the embedding of their class.
@@ -79,8 +81,8 @@ class Windows:
     def batches(self, order: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Embedding rows, target classes and the mask of the positions that count, in batches."""
         for first in range(0, len(order), size):
-            some = order[first : first + size]
-            counted = (self._positions >= self._overlaps[some, None]) & (self._positions < self._ends[some, None])
+            some, positions = order[first : first + size], self._positions
+            counted = (positions >= self._overlaps[some, None]) & (positions < self._ends[some, None])
             yield self._inputs[self._starts[some]], self._targets[self._starts[some]], counted
 
 
@@ -103,10 +105,11 @@ class Weights:
 
     def __init__(self, shape: Architecture, flat: np.ndarray | None = None) -> None:
         width, classes = shape.width, shape.classes
-        sizes = [(classes + shape.own_embeddings, width), (width, width), (width, width), (shape.context,), (width, classes), (classes,)]
+        attention = [(width, width), (width, width), (shape.context,)]
+        sizes = [(classes + shape.own_embeddings, width), *attention, (width, classes), (classes,)]
         offsets = offsets_of([prod(size) for size in sizes])
         self.flat = np.zeros(offsets[-1], np.float32) if flat is None else flat
-        parts = (self.flat[start:stop].reshape(size) for start, stop, size in zip(offsets, offsets[1:], sizes))
+        parts = map(np.reshape, np.split(self.flat, offsets[1:-1]), sizes)
         self.embeddings, self.query_key, self.value, self.distance_bias, self.output, self.output_bias = parts
 
 
@@ -174,7 +177,8 @@ class Layer:
         """The flat gradient of the mean loss at the counted positions. The next call overwrites it."""
         weights, slopes = self._weights, self._slopes
         embedded, queries, attention, attended, hidden, d_logits = self._forward(inputs)
-        rows, share = embedded.reshape(hidden.shape), (counted / counted.sum()).astype(hidden.dtype).reshape(-1, 1)
+        rows = embedded.reshape(hidden.shape)
+        share = (counted / counted.sum()).astype(hidden.dtype).reshape(-1, 1)
         d_logits *= share / _row_sums(d_logits)
         d_logits.ravel()[np.arange(0, d_logits.size, d_logits.shape[1]) + targets.ravel()] -= share.ravel()
         slopes.output[:], slopes.output_bias[:] = hidden.T @ d_logits, _column_sums(d_logits)
@@ -193,7 +197,8 @@ class Layer:
         d_rows += (attention.mT @ d_attended).reshape(rows.shape)
         d_rows += (d_scores.mT @ queries).reshape(rows.shape)
         slopes.embeddings[:] = 0
-        np.add.at(slopes.embeddings.ravel(), self._embedding_cells.take(inputs, axis=0).ravel(), d_rows.ravel())
+        cells = self._embedding_cells.take(inputs, axis=0)
+        np.add.at(slopes.embeddings.ravel(), cells.ravel(), d_rows.ravel())
         return slopes.flat
 
 

@@ -35,7 +35,7 @@ def _require_supported(description: dict) -> None:
     needs = {
         "a byte-level splitter": splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True),
         "no added leading space": not splitter.get("add_prefix_space"),
-        "no normalisation, truncation or padding": not any(map(description.get, ("normalizer", "truncation", "padding"))),
+        **{f"no {step}": not description.get(step) for step in ("normalizer", "truncation", "padding")},
         "no dropout": not description["model"].get("dropout"),
         "added tokens of visible ASCII that leave their surroundings alone": all(
             all("!" <= character <= "~" for character in token["content"])
@@ -69,11 +69,13 @@ class BytePairEncoder:
         begins = ~_safe_cuts(words.values)[words.offsets[:-1]]
         begins[::WORDS_PER_CALL] = True
         phrases = words.joined(np.append(np.flatnonzero(begins), len(words))).to_binary().tolist()
-        encodings = (self._tokenizer.encode_batch_fast([phrase.decode()], add_special_tokens=False) for phrase in phrases)
         kind = np.min_scalar_type(len(self._token_bytes))
-        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), kind)
+        ids = np.fromiter(chain.from_iterable(map(self._phrase_ids, phrases)), kind)
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets))
 
+    def _phrase_ids(self, phrase: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([phrase.decode()], add_special_tokens=False)[0].ids
+
 
 @lru_cache(maxsize=1)
 def byte_pair_encoder(tokenizer_json: str) -> BytePairEncoder:

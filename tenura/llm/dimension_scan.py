@@ -25,7 +25,7 @@ class Columns:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, block: int) -> None:
         self.ids, self.vectors = ids, vectors
-        self.blocks = [vectors @ rotation[:, first : first + block] for first in range(0, len(rotation), block)]
+        self.blocks = [vectors @ part for part in np.hsplit(rotation, range(block, len(rotation), block))]
         self.squares = np.cumsum([np.einsum("ij,ij->i", part, part) for part in self.blocks], axis=0)
 
 
@@ -63,16 +63,17 @@ class Scan:
         reach = np.add.outer(queries.squares[-1, asking], candidates.squares[-1, members]) * (1 + ROUNDING)
         reach -= 2 * self._floors[asking, None]
         products = queries.blocks[0][asking] @ candidates.blocks[0][members].T
-        partial = np.add.outer(queries.squares[0, asking], candidates.squares[0, members]) - 2 * products
+        squares = np.add.outer(queries.squares[0, asking], candidates.squares[0, members])
         self.blocks_read += products.size
-        alive = np.flatnonzero(partial <= reach * self._shares[0])
+        alive = np.flatnonzero(squares - 2 * products <= reach * self._shares[0])
         asking, members = asking[alive // len(members)], members[alive % len(members)]
         for block, share in enumerate(self._shares[1:], 1):
             self.blocks_read += len(alive)
-            left, right = queries.blocks[block].take(asking, axis=0), candidates.blocks[block].take(members, axis=0)
+            left = queries.blocks[block].take(asking, axis=0)
+            right = candidates.blocks[block].take(members, axis=0)
             products, reach = products.take(alive) + np.einsum("ij,ij->i", left, right), reach.take(alive)
-            partial = queries.squares[block].take(asking) + candidates.squares[block].take(members) - 2 * products
-            alive = np.flatnonzero(partial <= reach * share)
+            squares = queries.squares[block].take(asking) + candidates.squares[block].take(members)
+            alive = np.flatnonzero(squares - 2 * products <= reach * share)
             asking, members = asking.take(alive), members.take(alive)
         return asking, members
 

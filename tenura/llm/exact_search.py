@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tenura.llm.frames import ship_library
 from tenura.llm.ragged import run_offsets
 from tenura.llm.vectors import (
+    HIT_KEYS,
     as_queries,
     best_per_query,
     block_count,
@@ -66,7 +67,9 @@ def _accumulate(queries: _Postings, candidates: _Postings) -> np.ndarray:
         factors = np.zeros(queries.rows, kind)
         factors[asking] = _integers(query_weights, kind)
         scores[rows] += np.multiply.outer(_integers(weights, kind), factors)
-    return (scores.clip(-LARGEST_SCORE, LARGEST_SCORE) if kind is object else scores).T.astype(np.int64, order="C")
+    if kind is object:
+        scores = scores.clip(-LARGEST_SCORE, LARGEST_SCORE)
+    return scores.T.astype(np.int64, order="C")
 
 
 def _select(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +112,9 @@ def exact_top_k(
             hits.append(hits_table(few, asking, ids[found], scores[asking, found]))
         return pa.concat_tables(hits)
 
-    asked = queries.withColumns({"row": own_block(query_blocks, "query_id", "query_key"), "column": every_block(candidate_blocks)})
-    offered = candidates.withColumns({"row": every_block(query_blocks), "column": own_block(candidate_blocks, "vec_id", "embedding")})
+    query_block = own_block(query_blocks, "query_id", "query_key")
+    candidate_block = own_block(candidate_blocks, "vec_id", "embedding")
+    asked = queries.withColumns({"row": query_block, "column": every_block(candidate_blocks)})
+    offered = candidates.withColumns({"row": every_block(query_blocks), "column": candidate_block})
     tiles = asked.groupBy("row", "column").cogroup(offered.groupBy("row", "column"))
-    return merge_hits(tiles.applyInArrow(search_blocks, "query_id long, query_key long, vec_id long, score long"), k)
+    return merge_hits(tiles.applyInArrow(search_blocks, f"{HIT_KEYS}, score long"), k)

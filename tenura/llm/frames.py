@@ -3,8 +3,10 @@
 import io
 import threading
 import zipfile
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Within a task, rows of megabytes as dictionaries, one at a time."""
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
 def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
     """Documents narrowed to `doc_id` and `text`, so that no other column can clash with a result."""
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)

@@ -50,8 +50,8 @@ class Grammar:
         while len(symbols):
             found[places] = symbols
             compound = np.flatnonzero(symbols >= terminals)
-            halves, places = self.rules.take(symbols.take(compound) - terminals, axis=0), places.take(compound)
-            symbols = halves.T.ravel()
+            halves = self.rules.take(symbols.take(compound) - terminals, axis=0)
+            symbols, places = halves.T.ravel(), places.take(compound)
             places = np.concatenate([places, places + self._spans.take(halves[:, 0])])
         return self.terminals.take(found[start - origin : stop - origin])
 

@@ -5,7 +5,7 @@ same weights, learn from their share of the texts, and the results are averaged
 unigram model with exact corpus counts gives each text a base score to compare with.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,15 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.llm.attention import SMOOTHING, Architecture, AttentionModel, Learner, Vocabulary
-from tenura.llm.frames import ship_library, shuffle_partitions
+from tenura.llm.frames import each_row, ship_library, shuffle_partitions
 from tenura.llm.pieces import piece_codec, read_piece_model
 from tenura.llm.ragged import Ragged
-from tenura.llm.word_blocks import BLOCK_BYTES, WordBlock, corpus_counts, counts_by_entry, each_row, word_blocks
+from tenura.llm.word_blocks import BLOCK_BYTES, WordBlock, corpus_counts, counts_by_entry, word_blocks
 from tenura.sources.scratch import materialize
 
 SPELLED_TEXTS = ("held_out", "text_words", "stream", "spelling_sizes", "spelling_ids")
 GOLDEN_RATIO = (5**0.5 - 1) / 2
 VECTOR_PARTS = 32
+SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
+    " base_score double, score double, n_subwords long"
+)
 
 
 @dataclass(frozen=True)
@@ -35,24 +39,34 @@ class Training:
     block_bytes: int = BLOCK_BYTES
 
 
-def _vector_parts(vector: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": range(VECTOR_PARTS), "values": np.array_split(vector.astype(np.float64), VECTOR_PARTS)})
+@dataclass(frozen=True)
+class _Totals:
+    """The training tokens: how many are ends, how many there are in all, and how many are distinct."""
+
+    ends: int
+    tokens: int
+    distinct: int
 
 
-def _sum_over_tasks(blocks: DataFrame, contribute, size: int) -> np.ndarray:
+def _sum_over_tasks(
+    blocks: DataFrame, contribute: Callable[[Iterator[WordBlock]], np.ndarray], size: int
+) -> np.ndarray:
     """The sum of the vectors that `contribute` makes of each task's blocks, added up part by part."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (vector := contribute(map(WordBlock, each_row(batches)))).any():
-            yield _vector_parts(vector)
+        vector = contribute(map(WordBlock, each_row(batches)))
+        if vector.any():
+            parts = np.array_split(vector, VECTOR_PARTS)
+            yield pa.record_batch({"part": range(VECTOR_PARTS), "values": parts})
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(Ragged.of_lists(batch["values"]).values.reshape(len(batch), -1).sum(axis=0) for batch in batches)
-        yield pa.record_batch({"part": [key[0]], "values": [total]})
+        matrices = (Ragged.of_lists(batch["values"]).values.reshape(len(batch), -1) for batch in batches)
+        yield pa.record_batch({"part": [key[0]], "values": [sum(each.sum(axis=0) for each in matrices)]})
 
     schema = "part long, values array<double>"
-    parts = blocks.mapInArrow(scatter, schema).groupBy("part").applyInArrow(add, schema).toArrow().sort_by("part")
-    return Ragged.of_lists(parts["values"].combine_chunks()).values if len(parts) else np.zeros(size)
+    summed = blocks.mapInArrow(scatter, schema).groupBy("part").applyInArrow(add, schema).toArrow()
+    in_order = summed.sort_by("part")["values"].combine_chunks()
+    return Ragged.of_lists(in_order).values if len(summed) else np.zeros(size)
 
 
 def _vocabulary(blocks: DataFrame, model_file: bytes, shape: Architecture) -> tuple[Vocabulary, int]:
@@ -63,15 +77,19 @@ def _vocabulary(blocks: DataFrame, model_file: bytes, shape: Architecture) -> tu
     def count_ids(own: Iterator[WordBlock]) -> np.ndarray:
         counts = np.zeros(size)
         for block in own:
-            counts += np.bincount(block.spellings.values, np.repeat(block.word_counts, block.spellings.lengths), size)
+            uses = np.repeat(block.word_counts, block.spellings.lengths)
+            counts += np.bincount(block.spellings.values, uses, size)
             counts[end_id] += np.count_nonzero(~block.held_out)
         return counts
 
-    counts = _sum_over_tasks(blocks.select("held_out", "spelling_sizes", "spelling_ids", "word_counts"), count_ids, size)
+    dictionaries = blocks.select("held_out", "spelling_sizes", "spelling_ids", "word_counts")
+    counts = _sum_over_tasks(dictionaries, count_ids, size)
     return Vocabulary.of_counts(counts, codec.begins_word, end_id, shape), int(counts[end_id])
 
 
-def _train_phase(blocks: DataFrame, model: AttentionModel, done: float, goal: float, rate: float, seed: int) -> AttentionModel:
+def _train_phase(
+    blocks: DataFrame, model: AttentionModel, done: float, goal: float, rate: float, seed: int
+) -> AttentionModel:
     """Learn from the texts whose turn lies between `done` and `goal`; tasks weigh as much as they saw."""
 
     def learn(own: Iterator[WordBlock]) -> np.ndarray:
@@ -88,7 +106,33 @@ def _train_phase(blocks: DataFrame, model: AttentionModel, done: float, goal: fl
     return replace(model, flat=(total[:-1] / total[-1]).astype(np.float32)) if total[-1] else model
 
 
-def score_texts(documents: DataFrame, held_out: Column, model_path: str, training: Training = Training()) -> DataFrame:
+def _scored_block(stored: pa.Table, answers: pa.Table, model: AttentionModel, totals: _Totals) -> pa.Table:
+    block, counts = WordBlock(stored.to_pylist()[0]), np.append(counts_by_entry(answers), totals.ends)
+    tokens = Ragged(block.texts.values.astype(np.int32), block.texts.offsets).append(len(counts) - 1)
+    shares = (counts + SMOOTHING) / (totals.tokens + SMOOTHING * (totals.distinct + 1))
+    spelled = block.subwords(np.arange(len(tokens)), model.vocabulary.end_id)
+    scores, subwords = zip(*((model.log10_probabilities(ids), ids.lengths) for ids in spelled))
+
+    def summed(by_entry: np.ndarray) -> np.ndarray:
+        return Ragged(by_entry.take(tokens.values), tokens.offsets).sums()
+
+    return pa.table(
+        {
+            "doc_id": stored["doc_ids"][0].values,
+            "held_out": block.held_out,
+            "n_tokens": tokens.lengths,
+            "n_known": summed(counts > 0).astype(np.int64),
+            "train_tokens": np.full(len(tokens), totals.tokens),
+            "base_score": summed(np.log10(shares)),
+            "score": np.concatenate(scores),
+            "n_subwords": np.concatenate(subwords),
+        }
+    )
+
+
+def score_texts(
+    documents: DataFrame, held_out: Column, model_path: str, training: Training = Training()
+) -> DataFrame:
     """Learn from the documents for which `held_out` is not true, and score all of them.
 
     Texts are lower-cased in A-Z and split at ASCII white space; their tokens are the words and one
@@ -108,39 +152,19 @@ def score_texts(documents: DataFrame, held_out: Column, model_path: str, trainin
     blocks = materialize(word_blocks(documents, held_out, model_file, training.block_bytes))
     counts = materialize(corpus_counts(blocks))
     buckets = counts.select("bucket", "bucket_words", "bucket_tokens").distinct()
-    words, word_tokens = (total or 0 for total in buckets.agg(F.sum("bucket_words"), F.sum("bucket_tokens")).first())
+    words, word_tokens = buckets.agg(F.sum("bucket_words"), F.sum("bucket_tokens")).fillna(0).first()
     vocabulary, ends = _vocabulary(blocks, model_file, training.shape)
-    train_tokens, distinct_tokens = word_tokens + ends, words + (ends > 0)
-    log_total = np.log10(train_tokens + SMOOTHING * (distinct_tokens + 1))
+    totals = _Totals(ends, word_tokens + ends, words + (ends > 0))
 
     model, done = AttentionModel.untrained(training.shape, vocabulary, training.seed), 0.0
     for goal, rate in training.phases:
         model, done = _train_phase(blocks, model, done, goal, rate, training.seed), goal
 
     def score_block(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block, known = WordBlock(stored.to_pylist()[0]), np.append(counts_by_entry(answers), ends)
-        tokens = Ragged(block.texts.values.astype(np.int32), block.texts.offsets).append(len(known) - 1)
-        scored = [(model.log10_probabilities(ids), ids.lengths) for ids in block.subwords(np.arange(len(tokens)), vocabulary.end_id)]
-        scores, subwords = map(np.concatenate, zip(*scored))
-        return pa.table(
-            {
-                "doc_id": stored["doc_ids"][0].values,
-                "held_out": block.held_out,
-                "n_tokens": tokens.lengths,
-                "n_known": Ragged((known > 0).take(tokens.values), tokens.offsets).sums().astype(np.int64),
-                "train_tokens": np.full(len(tokens), train_tokens),
-                "base_score": Ragged((np.log10(known + SMOOTHING) - log_total).take(tokens.values), tokens.offsets).sums(),
-                "score": scores,
-                "n_subwords": subwords,
-            }
-        )
+        return _scored_block(stored, answers, model, totals)
 
     # Blocks are small for the work that they cause, so their partitions are kept from being merged.
     tasks = shuffle_partitions(spark)
-    stored = blocks.select("block", "doc_ids", *SPELLED_TEXTS).repartition(tasks, "block").groupBy("block")
-    answers = counts.select("block", "entry_gaps", "corpus_counts").repartition(tasks, "block").groupBy("block")
-    return stored.cogroup(answers).applyInArrow(
-        score_block,
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
-        " base_score double, score double, n_subwords long",
-    )
+    stored = blocks.select("block", "doc_ids", *SPELLED_TEXTS).repartition(tasks, "block")
+    answers = counts.select("block", "entry_gaps", "corpus_counts").repartition(tasks, "block")
+    return stored.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, SCORES)

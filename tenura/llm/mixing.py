@@ -7,7 +7,7 @@ that a cell may leave undecided meet in the cells of the next level, until one c
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,19 +57,24 @@ def _source_targets(sized: DataFrame, weights: DataFrame, share: float, max_epoc
             F.sum(F.when(~is_full, F.col("weight"))).alias("weight_left"),
         ).first()
         if state.full <= full or not state.weight_left:
-            return sources.withColumn("target", F.least(cap, F.col("weight") * words_per_weight)).drop("weight")
+            target = F.least(cap, F.col("weight") * words_per_weight)
+            return sources.withColumn("target", target).drop("weight")
         full, words_per_weight = state.full, state.words_left / state.weight_left
 
 
-def _draw_cell(units: pa.Table, seed: tuple[int, ...]) -> pa.Table:
-    """Fly one cell, and land it if it is its source's last. The draws follow from the rows alone."""
-    units = units.sort_by(UNIT_ORDER)
-    random = np.random.default_rng([*seed, *units["row_key"][0].as_py().encode()])
-    sizes = units["size"].to_numpy()
-    chances = cube.fly(units["chance"].to_numpy(), sizes, random)
-    if units["cells"][0].as_py() == 1:
-        chances = cube.land(chances, sizes)
-    return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances))
+def _draw_cells(celled: DataFrame, seed: tuple[int, ...]) -> DataFrame:
+    """Fly each cell, and land it if it is its source's last. The draws follow from the rows alone."""
+
+    def draw(units: pa.Table) -> pa.Table:
+        units = units.sort_by(UNIT_ORDER)
+        random = np.random.default_rng([*seed, *units["row_key"][0].as_py().encode()])
+        sizes = units["size"].to_numpy()
+        chances = cube.fly(units["chance"].to_numpy(), sizes, random)
+        if units["cells"][0].as_py() == 1:
+            chances = cube.land(chances, sizes)
+        return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances))
+
+    return celled.groupBy("source_key", "cell").applyInArrow(draw, celled.schema)
 
 
 def _draw_levels(units: DataFrame, most_units: int, cell_rows: int, seed: int) -> DataFrame:
@@ -77,8 +82,7 @@ def _draw_levels(units: DataFrame, most_units: int, cell_rows: int, seed: int) -
     while True:
         cell = F.pmod(F.xxhash64("serial", F.lit(len(decided))), "cells")
         celled = units.withColumn("cells", F.ceil(F.col("units") / cell_rows)).withColumn("cell", cell)
-        draw = partial(_draw_cell, seed=(seed, len(decided)))
-        flown = celled.groupBy("source_key", "cell").applyInArrow(lambda table: draw(table), celled.schema)
+        flown = _draw_cells(celled, (seed, len(decided)))
         if most_units <= cell_rows:
             return reduce(DataFrame.unionByName, decided, flown)
         flown = materialize(flown)

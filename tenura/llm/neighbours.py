@@ -18,6 +18,7 @@ from tenura.llm.dimension_scan import Columns, Scan, plausible_shares
 from tenura.llm.frames import bounded_sample, ship_library
 from tenura.llm.ragged import Ragged, offsets_of, run_offsets
 from tenura.llm.vectors import (
+    HIT_KEYS,
     as_matrix,
     as_queries,
     block_count,
@@ -104,29 +105,37 @@ class _Layout:
     probes: int
     settings: Indexing
 
-    def route(self, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-        """Repeat each query for every cell that it must visit, with the lists to probe there."""
-        sizes, lists = np.diff(self.list_offsets), len(self.centroids)
-        first_cell, last_cell = np.array([self.list_offsets[:-1], self.list_offsets[1:] - 1]) // self.settings.cell_rows
-        cells = Ragged.of_spans(np.arange(last_cell[-1] + 1), first_cell, (last_cell - first_cell + 1) * (sizes > 0))
-        for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches for first in range(0, len(whole), ROWS_AT_ONCE)):
-            nearest = _nearest_lists(as_matrix(batch["query"], len(self.rotation)), self.centroids, lists)
-            # Probing goes on beyond the usual number of lists until they hold enough candidates.
-            met_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
-            asking, turns = np.nonzero((np.arange(lists) < self.probes) | (met_before <= 2 * k))
-            visits = cells.take(nearest[asking, turns])
-            stops = visits.values * len(batch) + asking[visits.owners()]
-            order = np.argsort(stops, kind="stable")
-            probed = Ragged(nearest[asking, turns][visits.owners()][order], run_offsets(stops[order]))
-            cell, row = np.divmod(stops[order][probed.offsets[:-1]], len(batch))
-            yield batch.take(row).append_column("cell", pa.array(cell)).append_column("lists", probed.to_lists())
+    def route(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Repeat each query for every `cell` that it must visit, with the `lists` to probe there."""
+        sizes, turns = np.diff(self.list_offsets), np.arange(len(self.centroids))
+        nearest = _nearest_lists(as_matrix(queries["query"], len(self.rotation)), self.centroids, len(turns))
+        # Probing goes on beyond the usual number of lists until they hold enough candidates.
+        met_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
+        is_probed = (turns < self.probes) | (met_before <= 2 * k)
+        visits = self._cells_of_lists().take(nearest[is_probed])
+        asking, lists = np.nonzero(is_probed)[0][visits.owners()], nearest[is_probed][visits.owners()]
+
+        stops = visits.values * len(queries) + asking
+        order = np.argsort(stops, kind="stable")
+        probed = Ragged(lists[order], run_offsets(stops[order]))
+        cells, rows = np.divmod(stops[order][probed.offsets[:-1]], len(queries))
+        routed = queries.take(rows).append_column("cell", pa.array(cells))
+        return routed.append_column("lists", probed.to_lists())
+
+    def _cells_of_lists(self) -> Ragged:
+        starts, ends = self.list_offsets[:-1], self.list_offsets[1:]
+        first, last = starts // self.settings.cell_rows, (ends - 1) // self.settings.cell_rows
+        return Ragged.of_spans(np.arange(last[-1] + 1), first, (last - first + 1) * (ends > starts))
 
     def scan(self, asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
         """The best hits of some queries within one cell."""
-        width, block = len(self.rotation), self.settings.block_dimensions
-        stored = stored.sort_by("vec_id")
-        queries = Columns(asked["query_id"].to_numpy(), as_matrix(asked["query"], width), self.rotation, block)
-        members = Columns(stored["vec_id"].to_numpy(), as_matrix(stored["embedding"], width), self.rotation, block)
+        width, block, stored = len(self.rotation), self.settings.block_dimensions, stored.sort_by("vec_id")
+
+        def columns(ids: pa.ChunkedArray, vectors: pa.ChunkedArray) -> Columns:
+            return Columns(ids.to_numpy(), as_matrix(vectors, width), self.rotation, block)
+
+        queries = columns(asked["query_id"], asked["query"])
+        members = columns(stored["vec_id"], stored["embedding"])
         scan = Scan(queries, members, plausible_shares(width, block, self.settings.deviations), k)
         lists, probed = stored["list"].to_numpy(), Ragged.of_lists(asked["lists"].combine_chunks())
         askers = probed.owners()
@@ -153,7 +162,8 @@ class NeighbourIndex:
         ship_library(vectors.sparkSession)
         vectors = _searchable(vectors)
         width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-        sample = as_matrix(bounded_sample(vectors, settings.sample_rows, settings.seed).toArrow()["embedding"], width)
+        sampled = bounded_sample(vectors, settings.sample_rows, settings.seed).toArrow()
+        sample = as_matrix(sampled["embedding"], width)
         centroids = _fit_centroids(sample)
 
         @F.arrow_udf("int")
@@ -177,12 +187,17 @@ class NeighbourIndex:
         """
         layout, queries = self.layout, materialize(as_queries(_searchable(queries)))
         blocks = block_count(queries.count(), layout.settings.query_rows)
-        routed = queries.mapInArrow(
-            lambda batches: layout.route(batches, k), f"{queries.schema.toDDL()}, cell long, lists array<int>"
-        )
-        asked = routed.withColumn("block", own_block(blocks, "query_id", "query_key")).groupBy("cell", "block")
-        stored = self.rows.withColumn("block", every_block(blocks)).groupBy("cell", "block")
-        hits = asked.cogroup(stored).applyInArrow(
-            lambda left, right: layout.scan(left, right, k), "query_id long, query_key long, vec_id long, score double"
-        )
-        return merge_hits(hits, k)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, len(batch), ROWS_AT_ONCE):
+                    yield layout.route(batch.slice(first, ROWS_AT_ONCE), k)
+
+        def scan(asked: pa.Table, stored: pa.Table) -> pa.Table:
+            return layout.scan(asked, stored, k)
+
+        routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell long, lists array<int>")
+        asked = routed.withColumn("block", own_block(blocks, "query_id", "query_key"))
+        stored = self.rows.withColumn("block", every_block(blocks))
+        meetings = asked.groupBy("cell", "block").cogroup(stored.groupBy("cell", "block"))
+        return merge_hits(meetings.applyInArrow(scan, f"{HIT_KEYS}, score double"), k)

@@ -35,7 +35,7 @@ def _require_supported(model: ModelProto, pieces: dict[str, int]) -> None:
         "byte fallback": trainer.byte_fallback,
         "no normalisation": not (normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces),
         "a leading space mark": normalizer.add_dummy_prefix and not trainer.treat_whitespace_as_suffix,
-        "only learnt pieces": all(piece.type not in (Kind.USER_DEFINED, Kind.UNUSED) for piece in model.pieces),
+        "only learnt pieces": not {Kind.USER_DEFINED, Kind.UNUSED} & {piece.type for piece in model.pieces},
         "pieces within words": all(" " not in piece.lstrip(" ") for piece in pieces),
         "a piece for each character of a piece": set("".join(pieces)) <= pieces.keys(),
     }
@@ -49,7 +49,8 @@ def _as_strings(content: Ragged) -> pa.Array:
     try:
         return rows.cast(pa.string())
     except pa.ArrowInvalid:
-        return pa.array([row.decode(errors="surrogateescape").translate(BROKEN_BYTES) for row in rows.tolist()])
+        escaped = (row.decode(errors="surrogateescape") for row in rows.tolist())
+        return pa.array([text.translate(BROKEN_BYTES) for text in escaped])
 
 
 class PieceCodec:
@@ -149,7 +150,8 @@ def encode_pieces(documents: DataFrame, model_path: str, round_trip: bool = Fals
                 yield pa.record_batch({"doc_id": rows["doc_id"][first:end], "ids": ids.to_lists(), **decoded})
 
     texts = id_and_text(documents).withColumn("text", F.make_valid_utf8("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>" + (", decoded string" if round_trip else ""))
+    schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
+    return texts.mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

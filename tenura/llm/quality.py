@@ -116,7 +116,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, settings: Boostin
     """Learn `labels` (doc_id, quality) from at most `settings.sample_rows` labelled documents.
 
     Labels without an id, without a document, or other than 0 and 1 are ignored; several labels of
-    one id are averaged. Repeated documents count once. With nothing to learn from, every text scores 0.5.
+    one id are averaged. Repeated documents count once. With nothing to learn from, all texts score 0.5.
     """
     ship_library(documents.sparkSession)
 
@@ -125,7 +125,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, settings: Boostin
         rows = text_statistics(texts)
         return Ragged(rows.ravel(), np.arange(len(rows) + 1) * len(STATISTICS)).to_lists()
 
-    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     described = id_and_text(documents).select("doc_id", statistics("text").alias("statistics"))
     sample = bounded_sample(described.distinct().join(verdicts, "doc_id"), settings.sample_rows).toArrow()
     rows = Ragged.of_lists(sample["statistics"].combine_chunks()).values.astype(np.float64)

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenura.functions.expressions import named
 from tenura.llm.frames import id_and_text, shuffle_partitions
 from tenura.operators.ordering import SLICE, accumulate_slices
 from tenura.sources.scratch import materialize
@@ -36,7 +37,7 @@ def _deal(rows: DataFrame, shards: int, lanes: int) -> DataFrame:
     content = [F.col(name) for name in rows.columns]
     draw = F.xxhash64(*content)
     # Identical rows take a run of numbers together, so a much repeated row burdens no task.
-    distinct = rows.groupBy(*content).agg(F.count("*").alias("repeats")).withColumn(SLICE, F.pmod(draw, lanes))
+    distinct = rows.groupBy(*content).agg(F.count("*").alias("repeats"), F.pmod(draw, lanes).alias(SLICE))
     runs = accumulate_slices(distinct, [draw, *content], {"end": "repeats"})
     nodes = runs.select(*content, F.explode(F.expr("sequence(end - repeats, end - 1)")).alias("node"))
     return nodes.withColumn("shard", (F.col("node") % shards).cast("int"))
@@ -61,15 +62,14 @@ def _wishes(links: DataFrame, labels: DataFrame) -> DataFrame:
     tallies = (
         votes.union(labels.selectExpr("node", "shard", "0", "false", "true"))
         .groupBy("node", "shard")
-        .agg(F.sum("votes").alias("votes"), F.bool_or("follows").alias("follows"), F.bool_or("own").alias("own"))
+        .agg(*named(votes="sum(votes)", follows="any(follows)", own="any(own)"))
     )
-    best = F.expr("max(struct(votes, follows, -shard AS lowest_first)) AS best")
-    here = F.expr("max(struct(votes, shard)) FILTER (WHERE own) AS here")
-    return (
-        tallies.groupBy("node")
-        .agg(best, here)
-        .selectExpr("node", "here.shard", "-best.lowest_first AS wanted", "best.votes - here.votes AS gain", "best.follows")
+    choices = named(
+        best="max(struct(votes, follows, -shard AS lowest_first))",
+        here="max(struct(votes, shard)) FILTER (WHERE own)",
     )
+    wish = named(wanted="-best.lowest_first", gain="best.votes - here.votes")
+    return tallies.groupBy("node").agg(*choices).select("node", "here.shard", *wish, "best.follows")
 
 
 def grant_quotas(asked: Routes, room: list[int]) -> Routes:
@@ -105,17 +105,21 @@ def _moved(wishes: DataFrame, capacities: list[int], lanes: int) -> DataFrame |
     else:
         return None
 
-    route, asks = F.col("shard") * shards + F.col("wanted"), (F.col("gain") > 0) & (F.col("follows") == follows)
-    rationed = {a * shards + b: granted[a, b] for (a, b), movers in asked[follows].items() if granted[a, b] < movers}
-    queued = asks & route.isin(list(rationed))
-    labels = wishes.where(~queued).select("node", F.when(asks, F.col("wanted")).otherwise(F.col("shard")).alias("shard"))
-    if not rationed:
+    quotas = {
+        origin * shards + goal: granted[origin, goal]
+        for (origin, goal), movers in asked[follows].items()
+        if granted[origin, goal] < movers
+    }
+    asks, route = f"gain > 0 AND follows = {follows}", f"shard * {shards} + wanted"
+    queued = F.expr(asks) & F.expr(route).isin(list(quotas))
+    labels = wishes.where(~queued).selectExpr("node", f"if({asks}, wanted, shard) AS shard")
+    if not quotas:
         return labels
     # On a rationed route the greatest gains go first.
     slices = F.pmod("node", lanes) - F.col("gain") * lanes
     queue = _places(wishes.where(queued), slices, [F.col("node")], ["shard", "wanted"])
-    quota = F.expr(f"map({', '.join(f'{key}, {movers}L' for key, movers in rationed.items())})")[route]
-    return labels.union(queue.select("node", F.when(F.col("place") < quota, F.col("wanted")).otherwise(F.col("shard"))))
+    quota = f"map({', '.join(f'{key}, {movers}L' for key, movers in quotas.items())})[{route}]"
+    return labels.union(queue.selectExpr("node", f"if(place < {quota}, wanted, shard)"))
 
 
 def _fill(nodes: DataFrame, labels: DataFrame, capacities: list[int], lanes: int) -> DataFrame:
@@ -134,7 +138,8 @@ def _fill(nodes: DataFrame, labels: DataFrame, capacities: list[int], lanes: int
     beyond = F.col("place") - _entry(capacities, F.col("shard"))
     vacancy = F.when(beyond >= 0, beyond + _entry(overflow_starts, F.col("shard")))
     refuge = F.expr(f"size(filter(array({', '.join(map(str, vacancy_ends))}), bound -> bound <= vacancy))")
-    slot = F.col("vacancy") + _entry([size - end for size, end in zip(capacities, vacancy_ends)], F.col("shard"))
+    slot_shifts = [capacity - end for capacity, end in zip(capacities, vacancy_ends)]
+    slot = F.col("vacancy") + _entry(slot_shifts, F.col("shard"))
     return (
         _places(placed, slices, [F.col("node")], ["shard"])
         .withColumn("vacancy", vacancy)
@@ -143,7 +148,9 @@ def _fill(nodes: DataFrame, labels: DataFrame, capacities: list[int], lanes: int
     )
 
 
-def balanced_shards(rows: DataFrame, link_keys: Column, kept: list[Column], shards: int, max_steps: int = MAX_STEPS) -> DataFrame:
+def balanced_shards(
+    rows: DataFrame, link_keys: Column, kept: list[Column], shards: int, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """The `kept` columns of every row with its `shard` and its `slot` there, which counts from 0.
 
     Shards differ by at most one row, and rows that share an element of the array `link_keys` are

@@ -35,7 +35,8 @@ def _shingle_hashes(texts: Ragged, shingle_words: int) -> Ragged:
     shingle_counts = np.maximum(word_counts - shingle_words + 1, word_counts > 0)
     first = Ragged.of_spans(np.arange(len(words)), offsets[:-1], shingle_counts).values
     end = first + np.repeat(np.minimum(word_counts, shingle_words), shingle_counts)
-    content, spans = words.values.tobytes(), zip((words.offsets[first] + 1).tolist(), words.offsets[end].tolist())
+    content = words.values.tobytes()
+    spans = zip((words.offsets[first] + 1).tolist(), words.offsets[end].tolist())
     hashes = np.array([xxh64_intdigest(content[start:stop], HASH_SEED) for start, stop in spans], "<u8")
     return Ragged(hashes, offsets_of(shingle_counts))
 
@@ -43,7 +44,8 @@ def _shingle_hashes(texts: Ragged, shingle_words: int) -> Ragged:
 def _majority_bits(hashes: Ragged) -> np.ndarray:
     first_cells, votes = hashes.owners() * 256, []
     for byte in hashes.values.view(np.uint8).reshape(-1, 8).T:
-        votes.append(np.bincount(first_cells + byte, minlength=256 * len(hashes)).reshape(-1, 256) @ BITS_OF_BYTE)
+        counts = np.bincount(first_cells + byte, minlength=256 * len(hashes))
+        votes.append(counts.reshape(-1, 256) @ BITS_OF_BYTE)
     majority = 2 * np.hstack(votes) > hashes.lengths[:, None]
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
@@ -78,10 +80,11 @@ def _buckets(keyed: DataFrame, slice_rows: int) -> DataFrame:
     crowded = materialize(sizes.where("slices > 2"))
     own = F.pmod(F.xxhash64("fingerprint"), "slices")
     partners = F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), own)
+    bucket = F.xxhash64("key", F.least(own, "partner"), F.greatest(own, "partner"))
     return (
         look_up(keyed, crowded, "key", fits_broadcast(crowded))
         .withColumn("partner", F.explode_outer(partners))
-        .select(F.xxhash64("key", F.least(own, "partner"), F.greatest(own, "partner")).alias("bucket"), "fingerprint")
+        .select(bucket.alias("bucket"), "fingerprint")
     )
 
 
@@ -113,7 +116,9 @@ def _verified(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[
     yield _spanning_links(buckets, fingerprints, max_distance)
 
 
-def with_components(rows: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def with_components(
+    rows: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Add `root` to rows with a `fingerprint`: the smallest fingerprint that links lead to.
 
     Fingerprints link when at most `max_distance` bits differ, which can be up to three. No link is
@@ -124,7 +129,8 @@ def with_components(rows: DataFrame, max_distance: int = MAX_DISTANCE, slice_row
     ship_library(rows.sparkSession)
     rows = materialize(rows)
     # A fingerprint turns into some fifty rows, so its partitions are kept from being merged.
-    distinct = rows.select("fingerprint").distinct().repartition(shuffle_partitions(rows.sparkSession), "fingerprint")
+    tasks = shuffle_partitions(rows.sparkSession)
+    distinct = rows.select("fingerprint").distinct().repartition(tasks, "fingerprint")
     keyed = materialize(distinct).mapInArrow(_keyed, "key long, fingerprint long")
     bucketed = _buckets(keyed, slice_rows).repartition("bucket").sortWithinPartitions("bucket")
     links = bucketed.mapInArrow(partial(_verified, max_distance=max_distance), "node long, root long")

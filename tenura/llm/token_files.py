@@ -9,6 +9,7 @@ folder with an index is complete.
 
 import os
 from collections.abc import Iterator
+from dataclasses import fields
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenura.llm.byte_pairs import byte_pair_encoder
-from tenura.llm.frames import id_and_text, ship_library
+from tenura.llm.frames import each_row, id_and_text, ship_library
 from tenura.llm.grammar import Grammar, compress
 from tenura.llm.ragged import Ragged, offsets_of, portions
 from tenura.llm.words import text_portions
@@ -50,18 +51,33 @@ def _shard_row(number: int, doc_ids: pa.Array, ids: Ragged) -> pa.RecordBatch:
             "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
             "doc_tokens": [ids.lengths],
             "symbol_bytes": [grammar.sequence.itemsize],
-            **{part: [getattr(grammar, part).tobytes()] for part in ("terminals", "rules", "lengths", "sequence")},
+            **{part.name: [getattr(grammar, part.name).tobytes()] for part in fields(grammar)},
         }
     )
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:
-    for batch in batches:
-        for row in range(len(batch)):
-            (shard,) = batch.slice(row, 1).to_pylist()
-            terminals, lengths = (np.frombuffer(shard[part], "<u4") for part in ("terminals", "lengths"))
-            rules, sequence = (np.frombuffer(shard[part], f"<u{shard['symbol_bytes']}") for part in ("rules", "sequence"))
-            yield shard, Grammar(terminals, rules.reshape(-1, 2), lengths, sequence)
+def _grammar(shard: dict) -> Grammar:
+    symbol = f"<u{shard['symbol_bytes']}"
+    return Grammar(
+        terminals=np.frombuffer(shard["terminals"], "<u4"),
+        rules=np.frombuffer(shard["rules"], symbol).reshape(-1, 2),
+        lengths=np.frombuffer(shard["lengths"], "<u4"),
+        sequence=np.frombuffer(shard["sequence"], symbol),
+    )
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in each_row(batches):
+        grammar, offsets = _grammar(shard), offsets_of(shard["doc_tokens"])
+        for first, end in portions(offsets, IDS_AT_ONCE):
+            own = offsets[first : end + 1]
+            yield pa.record_batch(
+                {
+                    "doc_id": pa.array(shard["doc_ids"][first:end], pa.int64()),
+                    "start": shard["start"] + own[:-1],
+                    "ids": Ragged(grammar.expand(own[0], own[-1]), own - own[0]).to_binary().cast("binary"),
+                }
+            )
 
 
 class TokenFiles:
@@ -72,7 +88,7 @@ class TokenFiles:
         self._spark, self._shards, self._index = spark, f"{folder}/shards", f"{folder}/index"
 
     def write(
-        self, documents: DataFrame, tokenizer_path: str, end_id: int = 0, shard_text_bytes: int = SHARD_TEXT_BYTES
+        self, documents: DataFrame, tokenizer_path: str, end_id: int = 0, shard_bytes: int = SHARD_TEXT_BYTES
     ) -> None:
         """Encode all documents, each followed by `end_id`, in ascending `doc_id` order. Never overwrites.
 
@@ -85,45 +101,39 @@ class TokenFiles:
         def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A task owns one core, so the library must not start threads of its own.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            for count, (rows, texts) in enumerate(text_portions(batches, shard_text_bytes)):
+            for count, (rows, texts) in enumerate(text_portions(batches, shard_bytes)):
                 ids = byte_pair_encoder(tokenizer_json).encode(texts).append(end_id)
                 yield _shard_row(rows["task"][0].as_py() << TASK_SHIFT | count, rows["doc_id"], ids)
 
         order = [F.asc_nulls_last("doc_id"), F.asc("text_hash")]
         texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        numbered = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"), F.spark_partition_id().alias("task"))
+        numbered = ordered.withColumns({"text": F.make_valid_utf8("text"), "task": F.spark_partition_id()})
         numbered.mapInArrow(build_shards, SHARDS).write.options(**WIDE_ROWS).parquet(self._shards)
 
-        sizes = self._read(self._shards, SHARDS).select("shard", "tokens", F.shiftright("shard", TASK_SHIFT).alias(SLICE))
+        task = F.shiftright("shard", TASK_SHIFT).alias(SLICE)
+        sizes = self._read(self._shards, SHARDS).select("shard", "tokens", task)
         index = accumulate_slices(sizes, [F.col("shard")], {"stop": "tokens"})
         index.selectExpr("shard", "stop - tokens AS start", "stop").write.parquet(self._index)
 
     def documents(self) -> DataFrame:
         """One row (doc_id, start, ids) per document; `start` counts the ids of all documents before it."""
-
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, grammar in _opened(batches):
-                doc_ids, offsets = pa.array(shard["doc_ids"], pa.int64()), offsets_of(shard["doc_tokens"])
-                for first, end in portions(offsets, IDS_AT_ONCE):
-                    ids = Ragged(grammar.expand(offsets[first], offsets[end]).view("<i4"), offsets[first : end + 1] - offsets[first])
-                    starts = shard["start"] + offsets[first:end]
-                    yield pa.record_batch({"doc_id": doc_ids[first:end], "start": starts, "ids": ids.to_binary().cast(pa.binary())})
-
         shards = self._located(self._read(self._shards, SHARDS), self._read(self._index, INDEX))
-        return shards.mapInArrow(expand, "doc_id long, start long, ids binary")
+        return shards.mapInArrow(_documents, "doc_id long, start long, ids binary")
 
     def span(self, start: int, stop: int) -> DataFrame:
         """The ids from position `start` up to `stop`, as one row (start, ids) per shard that holds some."""
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, grammar in _opened(batches):
+            for shard in each_row(batches):
                 first, end = max(start, shard["start"]), min(stop, shard["stop"])
-                ids = grammar.expand(first - shard["start"], end - shard["start"])
+                ids = _grammar(shard).expand(first - shard["start"], end - shard["start"])
                 yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
 
-        index = self._read(self._index, INDEX).where(F.greatest("start", F.lit(start)) < F.least("stop", F.lit(stop)))
-        shards = self._read(self._shards, SHARDS).where(F.col("shard").between(*index.agg(F.min("shard"), F.max("shard")).first()))
+        overlaps = F.greatest("start", F.lit(start)) < F.least("stop", F.lit(stop))
+        index = self._read(self._index, INDEX).where(overlaps)
+        wanted = F.col("shard").between(*index.agg(F.min("shard"), F.max("shard")).first())
+        shards = self._read(self._shards, SHARDS).where(wanted)
         return self._located(shards, index).mapInArrow(expand, "start long, ids binary")
 
     def _read(self, path: str, schema: str) -> DataFrame:

@@ -92,7 +92,8 @@ def _ruling(rules: Sequence[Rule]) -> Column:
     found = []
     for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name)):
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
-        found.append(F.when(fits, F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))))
+        ruling = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
+        found.append(F.when(fits, ruling))
     return F.coalesce(*found, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
@@ -127,5 +128,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: Forest, threshold
     score = F.expr(f"transform(array({FEATURE_ARRAY}), x -> {model.probability_sql('x')})[0]")
     scored = _parsed(pages, F.col("page_id")).withColumns({"ruling": _ruling(rules), "block_score": score})
     learnt = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
-    verdict = F.coalesce("ruling.verdict", learnt).alias("verdict")
-    return scored.select("page_id", "host", "path", F.col("ruling.name").alias("rule"), verdict, "block_score")
+    rule, verdict = F.col("ruling.name").alias("rule"), F.coalesce("ruling.verdict", learnt).alias("verdict")
+    return scored.select("page_id", "host", "path", rule, verdict, "block_score")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tenura.llm.ragged import Ragged
 
+HIT_KEYS = "query_id long, query_key long, vec_id long"
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """Rows (vec_id, embedding) with an id and a vector whose components are all finite."""
@@ -16,7 +18,8 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 def as_queries(vectors: DataFrame) -> DataFrame:
     """Distinct rows (query_id, query_key, query). The key tells apart vectors under one id."""
-    return vectors.selectExpr("vec_id AS query_id", "xxhash64(embedding) AS query_key", "embedding AS query").distinct()
+    columns = ("vec_id AS query_id", "xxhash64(embedding) AS query_key", "embedding AS query")
+    return vectors.selectExpr(*columns).distinct()
 
 
 def block_count(rows: int, block_rows: int) -> int:

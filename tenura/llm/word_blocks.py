@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from tenura.llm.frames import id_and_text
+from tenura.llm.frames import each_row, id_and_text
 from tenura.llm.pieces import piece_codec
 from tenura.llm.ragged import Ragged, offsets_of, portions, run_offsets
 from tenura.llm.words import distinct_words, split_words, text_portions
@@ -23,7 +23,7 @@ from tenura.llm.words import distinct_words, split_words, text_portions
 BLOCK_BYTES = 6 << 20
 WORDS_AT_ONCE = 1 << 18
 PACKED = ("text_words", "stream", "word_sizes", "word_bytes", "spelling_sizes", "spelling_ids", "word_counts")
-BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, " + ", ".join(f"{part} binary" for part in PACKED)
+BLOCKS = f"block long, doc_ids array<long>, held_out array<boolean>, {' binary, '.join(PACKED)} binary"
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -39,11 +39,6 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.column_stack(np.split(content, width)).view(f"<u{width}").ravel()
 
 
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Wide rows as dictionaries, one at a time."""
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-
-
 def _ragged(row: dict, sizes: str, values: str) -> Ragged:
     return Ragged(unpack(row[values]), offsets_of(unpack(row[sizes])))
 
@@ -81,7 +76,7 @@ class WordBlock:
             yield self.spellings.take(texts.values).joined(texts.offsets).append(end_id)
 
 
-def word_blocks(documents: DataFrame, held_out: Column, model_file: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def word_blocks(documents: DataFrame, held_out: Column, model_file: bytes, block_bytes: int) -> DataFrame:
     """The documents as `BLOCKS`, spelled with a SentencePiece model. Store them before reading twice."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,19 +85,26 @@ def word_blocks(documents: DataFrame, held_out: Column, model_file: bytes, block
             dictionary, stream = distinct_words(words)
             spellings = piece_codec(model_file).spell(dictionary)
             training = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), np.diff(offsets))
-            counts = np.bincount(stream[training], minlength=len(dictionary))
-            parts = (np.diff(offsets), stream, dictionary.lengths, dictionary.values, spellings.lengths, spellings.values, counts)
+            parts = {
+                "text_words": np.diff(offsets),
+                "stream": stream,
+                "word_sizes": dictionary.lengths,
+                "word_bytes": dictionary.values,
+                "spelling_sizes": spellings.lengths,
+                "spelling_ids": spellings.values,
+                "word_counts": np.bincount(stream[training], minlength=len(dictionary)),
+            }
             yield pa.record_batch(
                 {
                     "block": rows["serial"][:1],
                     "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
                     "held_out": pa.ListArray.from_arrays([0, len(rows)], rows["held_out"]),
-                    **{name: [pack(part)] for name, part in zip(PACKED, parts)},
+                    **{name: [pack(part)] for name, part in parts.items()},
                 }
             )
 
-    marked = id_and_text(documents, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    prepared = marked.withColumns({"text": F.make_valid_utf8("text"), "serial": F.monotonically_increasing_id()})
+    marks = (held_out.eqNullSafe(True).alias("held_out"), F.monotonically_increasing_id().alias("serial"))
+    prepared = id_and_text(documents, *marks).withColumn("text", F.make_valid_utf8("text"))
     return prepared.mapInArrow(build, BLOCKS)
 
 
