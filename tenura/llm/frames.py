@@ -15,6 +15,7 @@ from tenura.sources.scratch import materialize, scratch_folder
 
 ARCHIVE = "tenura-tasks.zip"
 DRAWS = 1 << 53
+REPEATS_AT_ONCE = 1 << 16
 
 _shipping = threading.Lock()
 
@@ -63,6 +64,16 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
     return rows.where(draw < share * DRAWS).orderBy(draw).limit(limit)
 
 
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive `times` column says, with `repeat` counting from 0.
+
+    Counting in two steps keeps the arrays small, however large that number is.
+    """
+    in_steps = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {REPEATS_AT_ONCE}L)) AS repeat")
+    within_step = f"explode(sequence(repeat, least(repeat + {REPEATS_AT_ONCE}, {times}) - 1))"
+    return in_steps.withColumn("repeat", F.expr(within_step))
+
+
 def row_key(*more: Column) -> Column:
     """A short text, never null, that rows share when they agree in `doc_id`, `text` and these columns."""
     return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"), *more))

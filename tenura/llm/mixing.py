@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.llm import cube
-from tenura.llm.frames import id_and_text, repeat_documents, row_key, ship_library
+from tenura.llm.frames import id_and_text, repeat_documents, repeated, row_key, ship_library
 from tenura.llm.words import WORD_PATTERN
 from tenura.operators.joins import fits_broadcast, look_up
 from tenura.operators.ordering import numbered
@@ -119,7 +119,7 @@ def plan_mix(
     targets = _source_targets(sized, weights, share, max_epochs)
     # Numbering the repeats of a row spreads them over the cells.
     serial = F.xxhash64("row_key", "repeat")
-    repeats = sized.groupBy(*sized.columns).count().withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    repeats = repeated(sized.groupBy(*sized.columns).count(), "count")
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = (
         look_up(repeats, targets, "source_key", fits_broadcast(targets))

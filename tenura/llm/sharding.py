@@ -6,14 +6,14 @@ their neighbours, and quotas grant as many wishes as fit the shards' capacities.
 nothing by moving, so they make way and fill the remaining places at the end.
 """
 
-from collections import Counter
+from collections import Counter, deque
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.expressions import named
-from tenura.llm.frames import id_and_text, shuffle_partitions
+from tenura.llm.frames import id_and_text, repeated, shuffle_partitions
 from tenura.operators.ordering import SLICE, accumulate_slices
 from tenura.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def _deal(rows: DataFrame, shards: int, lanes: int) -> DataFrame:
     # Identical rows take a run of numbers together, so a much repeated row burdens no task.
     distinct = rows.groupBy(*content).agg(F.count("*").alias("repeats"), F.pmod(draw, lanes).alias(SLICE))
     runs = accumulate_slices(distinct, [draw, *content], {"end": "repeats"})
-    nodes = runs.select(*content, F.explode(F.expr("sequence(end - repeats, end - 1)")).alias("node"))
+    nodes = repeated(runs, "repeats").select(*content, F.expr("end - repeats + repeat AS node"))
     return nodes.withColumn("shard", (F.col("node") % shards).cast("int"))
 
 
@@ -72,23 +72,35 @@ def _wishes(links: DataFrame, labels: DataFrame) -> DataFrame:
     return tallies.groupBy("node").agg(*choices).select("node", "here.shard", *wish, "best.follows")
 
 
+def _way_back(granted: Routes, free: list[int], goal: int) -> list[tuple[int, int]]:
+    """The shortest chain of granted routes that leads to `goal` from a shard with room."""
+    chains, queue = {goal: []}, deque([goal])
+    while free[shard := queue.popleft()] <= 0:
+        for origin in range(len(free)):
+            if origin not in chains and granted[origin, shard]:
+                chains[origin] = [(origin, shard), *chains[shard]]
+                queue.append(origin)
+    return chains[shard]
+
+
 def grant_quotas(asked: Routes, room: list[int]) -> Routes:
     """How many may move on each route (from, to) so that no shard gains more than its room.
 
-    Departures make room too, which lets full shards trade. An overbooked shard turns away arrivals,
-    from the most crowded route first; that takes room from their home, which is looked at again.
+    Departures make room too, which lets full shards trade. An overbooked shard turns arrivals away,
+    and their home in turn its own arrivals, back to a shard that has room for those who stay.
     """
     granted, free = Counter(asked), list(room)
     for (origin, goal), movers in granted.items():
         free[origin] += movers
         free[goal] -= movers
-    while min(free) < 0:
-        goal = free.index(min(free))
-        origin = max(range(len(free)), key=lambda shard: (granted[shard, goal] > 0 < free[shard], granted[shard, goal]))
-        refused = min(granted[origin, goal], -free[goal])
-        granted[origin, goal] -= refused
-        free[origin] -= refused
-        free[goal] += refused
+    for goal in range(len(free)):
+        while free[goal] < 0:
+            chain = _way_back(granted, free, goal)
+            origin = chain[0][0]
+            refused = min(-free[goal], free[origin], *(granted[route] for route in chain))
+            granted.subtract(dict.fromkeys(chain, refused))
+            free[origin] -= refused
+            free[goal] += refused
     return +granted
 
 
