@@ -32,6 +32,22 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 
+# The result of `exact_neighbours` restated in DuckDB SQL, as an independent check.
+EXACT_NEIGHBOURS_SQL = """
+WITH weighted AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS weights
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.weights, c.weights)::BIGINT AS score
+    FROM weighted AS q JOIN weighted AS c ON q.vec_id % 50 = 0 AND q.vec_id != c.vec_id
+)
+QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's Parquet tables."""
