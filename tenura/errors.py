@@ -15,3 +15,11 @@ class UnsupportedFormatError(JobError):
 
 class DataCheckError(JobError):
     """The data breaks a rule that later jobs rely on."""
+
+
+class KeyViolationError(DataCheckError):
+    """Rows break a key of a warehouse table, which therefore stays as it was."""
+
+    def __init__(self, table: str, rule: str, rows: int) -> None:
+        super().__init__(f"{table} refuses the load: {rule} in {rows} rows")
+        self.table, self.rule, self.rows = table, rule, rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenura.functions.expressions import derive, named
 from tenura.functions.numbers import or_zero
+from tenura.operators.checks import asserting
 
 BROADCAST_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 64
@@ -28,9 +29,19 @@ def look_up(frame: DataFrame, entries: DataFrame, key: str | list[str], broadcas
     return frame.join(F.broadcast(entries) if broadcast else entries, key, "left")
 
 
+def _one_per_key(block: DataFrame, key: str) -> DataFrame:
+    values = {name: f"first({name})" for name in block.columns if name != key}
+    counted = block.groupBy(key).agg(*named(**values, key_rows="count(*)"))
+    return asserting(counted, "key_rows = 1", f"a one-to-one join found a repeated {key}").drop("key_rows")
+
+
 def assemble(key: str, base: DataFrame, *blocks: DataFrame) -> DataFrame:
-    """Left join blocks of columns that have one row per key, keeping every row of the base."""
-    return reduce(lambda joined, block: joined.join(block, key, "left"), blocks, base)
+    """Left join blocks of columns one to one. Any action fails if the base or a block repeats a key.
+
+    The check needs the partitioning that the join needs, so it adds neither a shuffle nor a scan.
+    """
+    checked = (_one_per_key(block, key) for block in (base, *blocks))
+    return reduce(lambda joined, block: joined.join(block, key, "left"), checked)
 
 
 def semi_join_spread(frame: DataFrame, wanted: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -120,7 +120,7 @@ def clean_conversions(export: DataFrame) -> DataFrame:
 
 def _write_verified(delivery: Delivery, store: Store) -> DataFrame:
     salary = median_salary(delivery.export())
-    records = store.table(CLEAN).replace(clean_records(delivery.parallel_export(), salary))
+    records = store.table(CLEAN).replace(clean_records(delivery.export(), salary))
 
     def verify(read_back: DataFrame) -> None:
         found, meant = for_each([read_back, records], lambda rows: rows.selectExpr(*DIGEST).first())

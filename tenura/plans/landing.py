@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tenura.sources.delimited import read_delimited
+from tenura.sources.delimited import Dialect, read_delimited
 from tenura.sources.delivery import EXPORT, Delivery
 from tenura.sources.schemas import EXPORT_FIELDS, LINE_NO
 from tenura.sources.store import Store
@@ -10,13 +10,13 @@ from tenura.sources.store import Store
 LANDED = "landed_export"
 
 
-def land_export(files: str, store: Store, encoding: str = "utf-8") -> DataFrame:
+def land_export(files: str, store: Store, dialect: Dialect = Dialect()) -> DataFrame:
     """Replace the landed table by the rows of the export files, repeats included."""
-    rows = read_delimited(store.spark, files, EXPORT_FIELDS, encoding)
+    rows = read_delimited(store.spark, files, EXPORT_FIELDS, dialect)
     return store.table(LANDED).replace(rows.select(LINE_NO, *EXPORT_FIELDS))
 
 
 def with_landed_export(delivery: Delivery, store: Store) -> Delivery:
     """The delivery with the landed table for its export, so that jobs read only their columns."""
     [landed] = store.table(LANDED).folders()
-    return Delivery(delivery.spark, delivery.folder.path, delivery.encoding, {EXPORT: landed})
+    return Delivery(delivery.spark, delivery.folder.path, delivery.dialect, {EXPORT: landed})

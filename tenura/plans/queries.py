@@ -9,7 +9,7 @@ from tenura.operators.concurrency import together
 from tenura.plans import accounts, clean, holdings, modelling, snapshot, staging, target
 from tenura.plans.labels import CodeBook, coverage_of_labels
 from tenura.settings import DEFAULTS
-from tenura.sources.delivery import Delivery, with_fields
+from tenura.sources.delivery import Delivery
 from tenura.sources.schemas import BRANCHES, CODE_LISTS
 from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
@@ -26,22 +26,17 @@ def _clean_rows(spark: SparkSession, folder: str, fields: Sequence[str]) -> Data
     return snapshot.customer_rows(Delivery(spark, folder).export(), fields)
 
 
-def _store_with_staging(spark: SparkSession, folder: str, fields: Sequence[str]) -> Store:
-    """A scratch store whose staging table has just the fields that the next jobs read."""
-    store, export = Store.scratch(spark), Delivery(spark, folder).parallel_export(fields)
-    store.table(staging.STAGING).replace(with_fields(staging.stage_rows(export), fields))
-    return store
-
-
-def _store_with_target(spark: SparkSession, folder: str) -> Store:
-    store = _store_with_staging(spark, folder, target.TARGET_FIELDS + modelling.PROFILE_ATTRIBUTES)
-    store.table(target.TARGET).replace(target.build_target(store.table(staging.STAGING).read()))
+def store_with_target(spark: SparkSession, folder: str) -> Store:
+    """A scratch store in which the staging job and the target job have run."""
+    store = Store.scratch(spark)
+    staging.run_staging(Delivery(spark, folder), store)
+    target.run_target(store)
     return store
 
 
 def _store_with_snapshot(spark: SparkSession, folder: str) -> Store:
-    store, delivery = Store.scratch(spark), Delivery(spark, folder)
-    store.table(clean.CLEAN).replace(snapshot.customer_records(delivery, snapshot.SNAPSHOT_FIELDS))
+    store = Store.scratch(spark)
+    clean.run_clean_export(Delivery(spark, folder), store)
     snapshot.run_snapshot(store)
     return store
 
@@ -58,7 +53,7 @@ def staging_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_journal(spark: SparkSession, folder: str) -> DataFrame:
     """For auditors, the number of staged rows that each coherence rule nulled or flagged."""
-    journal = staging.rule_journal(Delivery(spark, folder).parallel_export())
+    journal = staging.rule_journal(Delivery(spark, folder).export())
     return Store.scratch(spark).report("staging_journal").replace(journal)
 
 
@@ -66,14 +61,14 @@ def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the staging table each code list manages to label."""
     delivery = Delivery(spark, folder)
     fields = [codes.export_field for codes in CODE_LISTS]
-    coded = staging.distinct_records(delivery.parallel_export(), fields)
+    coded = staging.distinct_records(delivery.export(), fields)
     return coverage_of_labels(CodeBook(delivery).label(staging.stage_rows(coded)))
 
 
 def conversion_report(spark: SparkSession, folder: str) -> DataFrame:
     """The dates and numbers that staging and the clean export lose when they type the raw text."""
     delivery = Delivery(spark, folder)
-    of_staging = staging.staging_conversions(delivery.parallel_export())
+    of_staging = staging.staging_conversions(delivery.export())
     return of_staging.unionByName(clean.clean_conversions(delivery.export()))
 
 
@@ -90,8 +85,7 @@ def missingness_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_target(spark: SparkSession, folder: str) -> DataFrame:
     """Customers present on the reference date, labelled by whether they left within the horizon."""
-    store = _store_with_staging(spark, folder, target.TARGET_FIELDS)
-    return target.run_target(store).select(*target.TARGET_COLUMNS)
+    return store_with_target(spark, folder).table(target.TARGET).read().select(*target.TARGET_COLUMNS)
 
 
 def churn_target_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,12 +115,12 @@ def churn_rate_by_nature(spark: SparkSession, folder: str) -> DataFrame:
 
 def modelling_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The label and eighteen features as of the reference date, guarded against leakage."""
-    return modelling.run_modelling(_store_with_target(spark, folder))
+    return modelling.run_modelling(store_with_target(spark, folder))
 
 
 def modelling_dataset_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The class distribution of the stored modelling table, once it has passed its checks."""
-    store = _store_with_target(spark, folder)
+    store = store_with_target(spark, folder)
     modelling.run_modelling(store)
     return modelling.certify_modelling(store)
 

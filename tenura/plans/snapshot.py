@@ -108,7 +108,7 @@ def customer_rows(export: DataFrame, fields: Sequence[str]) -> DataFrame:
 def customer_records(delivery: Delivery, fields: Sequence[str]) -> DataFrame:
     """Just these fields of the clean export, for the blocks that weigh rows."""
     salary = median_salary(delivery.export())
-    return clean_records(delivery.parallel_export(), salary, ["customer_no", *fields])
+    return clean_records(delivery.export(), salary, ["customer_no", *fields])
 
 
 def account_portfolios(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from codecs import BOM_UTF8
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.errors import UnsupportedFormatError
-from tenura.functions.expressions import derive, literal
+from tenura.functions.expressions import derive, holds, literal, named, one_of
 from tenura.functions.text import trimmed
 from tenura.operators.checks import require_names
-from tenura.operators.cleaning import map_columns, null_missing
+from tenura.operators.cleaning import null_missing
+from tenura.operators.joins import fits_broadcast, look_up
 from tenura.sources.schemas import LINE_NO, ddl
+from tenura.sources.scratch import materialize
 
 # Accepted encodings and the names that the JVM has for them.
 ENCODINGS = {"utf-8": "UTF-8", "latin-1": "ISO-8859-1"}
@@ -25,7 +28,27 @@ QUOTING = {
 
 # A UTF-8 byte-order mark as it reads in either encoding, and the quotes it shields from the parser.
 HEADER_NOISE = "|".join([*(f"^{BOM_UTF8.decode(encoding)}" for encoding in ENCODINGS), '"'])
-CARRIAGE_RETURN = literal("\r")
+CARRIAGE_RETURN, LINE_FEED = literal("\r"), literal("\n")
+
+# Every record is parsed whole, and one with too many or too few cells or a stray quote stops the read.
+STRICT = {"mode": "FAILFAST", "columnPruning": "false", "unescapedQuoteHandling": "RAISE_ERROR"}
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """What the sender says about its files.
+
+    Attributes:
+        encoding: one of `ENCODINGS`.
+        line_breaks: whether values may hold line breaks. If not, many tasks can parse one file.
+    """
+
+    encoding: str = "utf-8"
+    line_breaks: bool = True
+
+    def __post_init__(self) -> None:
+        if self.encoding.lower() not in ENCODINGS:
+            raise UnsupportedFormatError(f"encoding {self.encoding} is not one of {', '.join(ENCODINGS)}")
 
 
 def _column_names(cells: Sequence[str]) -> str:
@@ -34,48 +57,78 @@ def _column_names(cells: Sequence[str]) -> str:
     return f"transform(array({', '.join(cells)}), cell -> lower({trimmed(bare)}))"
 
 
-def _numbered_lines(lines: DataFrame, names: Sequence[str | None]) -> DataFrame:
-    """The lines that carry a number. Any other must be blank or the same header, padded at will."""
-    cells = lines.columns
-    is_header = f"{_column_names(cells)} <=> array({', '.join(map(literal, names))})"
-    content = f"concat_ws(';', {', '.join(cells)})"
-    complaint = f"concat('neither a readable {LINE_NO} nor the expected header: ', {content})"
-    return derive(lines, line_no=f"try_cast({cells[names.index(LINE_NO)]} AS BIGINT)").where(
-        f"CASE WHEN {LINE_NO} IS NOT NULL THEN true"
-        f" WHEN {is_header} OR {content} = {CARRIAGE_RETURN} THEN false"
-        f" ELSE raise_error({complaint}) END"
-    )
+def _line_end(text: DataFrame) -> str:
+    header = text.selectExpr(f"endswith(value, {CARRIAGE_RETURN})").first()
+    return "\r\n" if header and header[0] else "\n"
+
 
+def _without_open_quotes(lines: DataFrame, last_cell: str, text: DataFrame) -> DataFrame:
+    """Fail where a last cell spans lines in a file whose quotes do not pair up.
 
-def _without_line_end(last_cell: str) -> str:
-    shortened = f"substr({last_cell}, 1, length({last_cell}) - 1)"
-    return f"if(endswith({last_cell}, {CARRIAGE_RETURN}), {shortened}, {last_cell})"
+    A quote left open there swallows the rest of the file and still gives the right number of cells.
+    """
+    quotes = "sum(octet_length(value) - octet_length(replace(value, '\"')))"
+    unpaired = text.groupBy("_metadata.file_path").agg(*named(quotes=quotes)).where("quotes % 2 = 1")
+    suspects = [row.file_path for row in unpaired.collect()]
+    if not suspects:
+        return lines
+    swallows = holds(f"{one_of('file', suspects)} AND contains({last_cell}, {LINE_FEED})")
+    return lines.where(f"assert_true(NOT {swallows}, concat(file, ': a quote is never closed')) IS NULL")
+
+
+def _numbered_in_file_order(lines: DataFrame) -> DataFrame:
+    """Number the records from 1 by file name and then position. Each file's first line gets null."""
+    pieces = lines.groupBy("file", "offset").agg(
+        *named(start="min(position) + int(offset = 0)", records="count(*) - int(offset = 0)")
+    )
+    # The window runs over one row per piece of a file.
+    pieces = materialize(derive(pieces, earlier="sum(records) OVER (ORDER BY file, offset) - records"))
+    placed = look_up(lines, pieces, ["file", "offset"], fits_broadcast(pieces))
+    return derive(placed, line_no="if(position < start, NULL, earlier + position - start + 1)")
+
+
+def _records(lines: DataFrame, cells: Sequence[str], names: Sequence[str | None]) -> DataFrame:
+    """The lines that have a number. Any other must be the same header, padded at will."""
+    same_names = f"{_column_names(cells)} <=> array({', '.join(map(literal, names))})"
+    same_end = f"NOT coalesce(endswith({cells[-1]}, {CARRIAGE_RETURN}), false)"
+    fault = literal(f": neither a readable {LINE_NO} nor the expected header and line end: ")
+    return lines.where(
+        f"CASE WHEN {LINE_NO} IS NOT NULL THEN true WHEN {same_names} AND {same_end} THEN false"
+        f" ELSE raise_error(concat(file, {fault}, concat_ws(';', {', '.join(cells)}))) END"
+    )
 
 
 def read_delimited(
-    spark: SparkSession, path: str, required: Sequence[str], encoding: str = "utf-8"
+    spark: SparkSession, path: str, required: Sequence[str], dialect: Dialect = Dialect()
 ) -> DataFrame:
     """Read delimited files as text, with lower-case column names and real nulls.
 
-    No type is inferred, so leading zeros and padding survive. All files must have the same header.
-    Values may hold line breaks, which makes the file the unit of parallelism: deliver a large
-    export as many files. Files without a `line_no` column get one that ascends through each file.
+    No type is inferred, so leading zeros and padding survive. All files must have the same header and
+    the same line ends, and a damaged file stops the read with its name. Files without a `line_no`
+    column are numbered in the order of their names. Where values may hold line breaks, one task has
+    to parse a whole file; it does nothing else and hands the rows on to many.
     """
-    if encoding.lower() not in ENCODINGS:
-        raise UnsupportedFormatError(f"encoding {encoding} is not one of {', '.join(ENCODINGS)}")
+    text = spark.read.text(path, lineSep="\n")
+    reader = spark.read.options(**QUOTING, **STRICT, sep=";", encoding=ENCODINGS[dialect.encoding.lower()])
     # Left to detect CRLF line ends itself, the parser would also rewrite those inside values.
-    options = {**QUOTING, "sep": ";", "lineSep": "\n", "encoding": ENCODINGS[encoding.lower()]}
-    sample = spark.read.csv(path, **options)
+    reader = reader.options(lineSep=_line_end(text), multiLine=dialect.line_breaks)
+    sample = reader.csv(path)
     cells = sample.columns
     names = sample.selectExpr(_column_names(cells)).first()[0] if cells else []
     require_names(names, [name for name in required if name != LINE_NO], path)
 
+    lines = reader.csv(path, ddl(dict.fromkeys(cells, "string"))).selectExpr(
+        *cells,
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS offset",
+        "monotonically_increasing_id() AS position",
+    )
+    if dialect.line_breaks:
+        lines = _without_open_quotes(lines, cells[-1], text).repartition("position")
     if LINE_NO in names:
-        declared = ddl(dict.fromkeys(cells, "string"))
-        rows = _numbered_lines(spark.read.csv(path, declared, **options), names)
+        numbered = derive(lines, line_no=f"try_cast({cells[names.index(LINE_NO)]} AS BIGINT)")
     else:
-        unnumbered = spark.read.csv(path, header=True, enforceSchema=False, **options).toDF(*cells)
-        rows = derive(unnumbered, line_no="monotonically_increasing_id() + 1")
+        numbered = _numbered_in_file_order(materialize(lines))
     fields = {name: cell for name, cell in zip(names, cells) if name and name != LINE_NO}
-    values = null_missing(map_columns(rows, cells[-1:], _without_line_end), list(fields.values()))
+    values = null_missing(_records(numbered, cells, names), list(fields.values()))
     return values.selectExpr(LINE_NO, *fields.values()).toDF(LINE_NO, *fields)

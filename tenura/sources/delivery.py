@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.errors import MissingInputError, UnsupportedFormatError
 from tenura.operators.checks import require_columns
-from tenura.sources.delimited import read_delimited
+from tenura.sources.delimited import Dialect, read_delimited
 from tenura.sources.files import Location
 from tenura.sources.schemas import EXPORT_FIELDS, LAYOUTS, LINE_NO
 
 EXPORT = "account_export"
 
-# Compressed bytes that are worth a task, and the size of export from which reading is parallel enough.
-TASK_BYTES = 768 << 10
-LARGE_EXPORT_BYTES = 512 << 20
-
 
 class Delivery:
     """Datasets stored in one folder as `<name>.parquet` or `<name>.csv`, each a file or folder.
@@ -27,12 +23,12 @@ class Delivery:
         self,
         spark: SparkSession,
         folder: str,
-        encoding: str = "utf-8",
+        dialect: Dialect = Dialect(),
         elsewhere: Mapping[str, Location] | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Location(spark, str(folder))
-        self.encoding = encoding
+        self.dialect = dialect
         self._elsewhere = elsewhere or {}
         self._opened: dict[str, DataFrame] = {}
 
@@ -57,7 +53,7 @@ class Delivery:
         if dataset not in self._opened:
             path, required = self.locate(dataset).path, list(LAYOUTS[dataset])
             if path.endswith(".csv"):
-                frame = read_delimited(self.spark, path, required, self.encoding)
+                frame = read_delimited(self.spark, path, required, self.dialect)
             else:
                 frame = self.spark.read.parquet(path)
                 names = [name.strip().lower() for name in frame.columns]
@@ -70,19 +66,6 @@ class Delivery:
         """The numbered rows of the core-banking export, with just these fields."""
         return with_fields(self.read(EXPORT), fields)
 
-    def parallel_export(self, fields: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
-        """As `export`, for jobs that do much work on every row before their first shuffle.
-
-        A small export that comes in too few pieces to occupy the cores is dealt out to them first.
-        Any other is read in place.
-        """
-        export, location = self.export(fields), self.locate(EXPORT)
-        files, size = location.extent()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // TASK_BYTES)
-        if size > LARGE_EXPORT_BYTES or tasks <= 2 * files or tasks <= 2 * location.row_groups():
-            return export
-        return export.repartition(tasks, LINE_NO)
-
 
 def with_fields(export: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Export rows narrowed to some fields, which keeps the plans built on them small."""

@@ -47,13 +47,6 @@ class Location:
         summary = self._system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
-    def row_groups(self) -> int:
-        """The pieces in which a single Parquet file can be read; 1 for anything else."""
-        if not (self.path.endswith(".parquet") and self._system.getFileStatus(self._path).isFile()):
-            return 1
-        parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        return parquet.readFooter(self._system.getConf(), self._path).getBlocks().size()
-
     def stamp(self) -> str:
         """A digest of path, size and time of change, which differs once the content is replaced."""
         status = self._system.getFileStatus(self._path)

@@ -3,11 +3,12 @@
 Spark's overwrite mode empties a folder before it writes, so a failed job would lose the table,
 and a merge could not read the table it replaces. Here every write goes to a new folder, and a
 small numbered pointer file, added last, names the folders that are current. Nothing is deleted;
-superseded folders are left to the storage's retention rules. A table has one writer at a time.
+`tenura.housekeeping` lists the folders that may go. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -28,13 +29,16 @@ WRITE_OPTIONS = {"parquet": {}, "csv": {**QUOTING, "header": "true"}}
 READ_OPTIONS = {"parquet": {}, "csv": {**WRITE_OPTIONS["csv"], "nullValue": "\0"}}
 
 Check = Callable[[DataFrame], object]
+# Pointers, by the path of their table, that are followed without having been published.
+Held = dict[str, dict]
 
 
 class Published:
     """A folder whose content is switched by adding a pointer file."""
 
-    def __init__(self, location: Location) -> None:
+    def __init__(self, location: Location, held: Held | None = None) -> None:
         self.location = location
+        self._held = held
 
     def version(self) -> int:
         """How often content has been published; 0 if never."""
@@ -43,10 +47,12 @@ class Published:
 
     def exists(self) -> bool:
         """Whether there is content to read."""
-        return self.version() > 0
+        return self.location.path in (self._held or {}) or self.version() > 0
 
     def pointer(self) -> dict:
         """The description of the current content. Fails if there is none."""
+        if self.location.path in (self._held or {}):
+            return self._held[self.location.path]
         version = self.version()
         if version == 0:
             raise MissingInputError(f"nothing has been published at {self.location.path}")
@@ -56,7 +62,11 @@ class Published:
         """Let `write` fill the new subfolder it is given, then switch to what it describes."""
         version = self.version() + 1
         pointer = write(f"v{version:09d}-{uuid4().hex[:8]}")
-        self.location.create_text(f"_v{version:09d}.json", json.dumps(pointer))
+        if self._held is None:
+            self.location.create_text(f"_v{version:09d}.json", json.dumps(pointer))
+        else:
+            self._held.pop(self.location.path, None)
+            self._held[self.location.path] = pointer
 
 
 class StoredModel(Published):
@@ -66,6 +76,10 @@ class StoredModel(Published):
         """The folder of the version saved last. Fails if there is none."""
         return self.location / self.pointer()["folder"]
 
+    def as_of(self, folder: str) -> "StoredModel":
+        """The model as it was while this subfolder was current."""
+        return StoredModel(self.location, {self.location.path: {"folder": folder}})
+
     def save(self, fill: Callable[[Location], object]) -> None:
         """Let `fill` write a new version into the folder it is given, then make that current."""
 
@@ -79,8 +93,8 @@ class StoredModel(Published):
 class StoredTable(Published):
     """A Parquet or CSV table. Every write returns the table as a reader now finds it."""
 
-    def __init__(self, location: Location, file_format: str = "parquet") -> None:
-        super().__init__(location)
+    def __init__(self, location: Location, file_format: str = "parquet", held: Held | None = None) -> None:
+        super().__init__(location, held)
         self.file_format = file_format
 
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
@@ -100,6 +114,10 @@ class StoredTable(Published):
         """Where the current files lie, for readers that take plain paths. Fails if there are none."""
         return [self.location / name for name in self.pointer()["folders"].values()]
 
+    def parts(self) -> list[str]:
+        """The names of the current partitions."""
+        return list(self._current_folders())
+
     def stored_bytes(self) -> int:
         """The size of the current files."""
         return sum(folder.extent()[1] for folder in self.folders())
@@ -113,9 +131,12 @@ class StoredTable(Published):
         """
         return self._write(rows, partition_by, kept={}, check=check)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Replace, all at once, the partitions that have rows here; the others are not touched."""
-        return self._write(rows, partition_by, kept=self._current_folders())
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, check: Check | None = None, dropped: Collection[str] = ()
+    ) -> DataFrame:
+        """Replace, all at once, the partitions that have rows here. Others stay unless `dropped`."""
+        kept = {part: folder for part, folder in self._current_folders().items() if part not in dropped}
+        return self._write(rows, partition_by, kept, check)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting the earlier ones."""
@@ -163,30 +184,42 @@ class StoredTable(Published):
 class Store:
     """The folder under which jobs keep their tables, CSV exports, reports and models."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, held: Held | None = None) -> None:
         self.spark = spark
         self.folder = Location(spark, str(folder))
+        self._held = held
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str | None = None) -> "Store":
         """A store on this application's shared scratch space; a fresh one unless it is named."""
         return cls(spark, f"{scratch_folder(spark)}/store-{name or uuid4().hex}")
 
+    @contextmanager
+    def draft(self) -> Iterator["Store"]:
+        """A view of this store whose writes other readers see only if the block ends without an error.
+
+        They are then published one after the other, in the order in which they were written.
+        """
+        held: Held = {}
+        yield Store(self.spark, self.folder.path, held)
+        for path, pointer in held.items():
+            Published(Location(self.spark, path)).publish(lambda folder, pointer=pointer: pointer)
+
     def table(self, name: str) -> StoredTable:
         """A Parquet table that later jobs read."""
-        return StoredTable(self.folder / "tables" / name)
+        return StoredTable(self.folder / "tables" / name, "parquet", self._held)
 
     def csv(self, name: str) -> StoredTable:
         """A CSV copy of a table for tools outside Spark."""
-        return StoredTable(self.folder / "exports" / name, "csv")
+        return StoredTable(self.folder / "exports" / name, "csv", self._held)
 
     def report(self, name: str) -> StoredTable:
         """A CSV report for people."""
-        return StoredTable(self.folder / "reports" / name, "csv")
+        return StoredTable(self.folder / "reports" / name, "csv", self._held)
 
     def model(self, name: str) -> StoredModel:
         """The place of a fitted model."""
-        return StoredModel(self.folder / "models" / name)
+        return StoredModel(self.folder / "models" / name, self._held)
 
     def write_reports(self, **reports: DataFrame) -> dict[str, DataFrame]:
         """Write several reports at the same time and return them as stored."""

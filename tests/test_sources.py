@@ -7,19 +7,20 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tenura import Delivery
 from tenura.errors import DataCheckError, MissingInputError, UnsupportedFormatError
 from tenura.functions.expressions import derive
 from tenura.plans.landing import land_export, with_landed_export
-from tenura.sources.delimited import read_delimited
+from tenura.sources.delimited import Dialect, read_delimited
 from tenura.sources.literals import literal_frame
 from tenura.sources.schemas import EXPORT_FIELDS
 from tenura.sources.scratch import scratch_folder
 from tests.support import keyed, write_text_dataset
 
 AWKWARD = [" 007 ", "a;b", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "x\ny", "x\r\ny", "x\ry"]
-AWKWARD += ["é", "NA", "null", "#1", "code", "\t."]
+AWKWARD += ["é", "NA", "null", "#1", "code", "\t.", "20250101\r", "ends\r\n"]
 
 
 def write_file(path, rows, encoding="utf-8-sig", line_end="\n", **dialect):
@@ -44,15 +45,51 @@ def test_latin_1_and_quoted_headers(spark, tmp_path):
     write_file(tmp_path / "latin" / "a.csv", rows, "latin-1")
     write_file(tmp_path / "quoted" / "a.csv", rows, quoting=csv.QUOTE_ALL)
     for folder, encoding in (("latin", "latin-1"), ("quoted", "UTF-8")):
-        assert read_delimited(spark, str(tmp_path / folder), [], encoding).collect() == [(1, "Dépôt")]
+        found = read_delimited(spark, str(tmp_path / folder), [], Dialect(encoding))
+        assert found.collect() == [(1, "Dépôt")]
     with pytest.raises(UnsupportedFormatError):
-        read_delimited(spark, str(tmp_path), [], "utf-16")
+        Dialect("utf-16")
 
 
-def test_files_without_line_numbers_are_numbered_in_order(spark, tmp_path):
-    write_file(tmp_path / "a.csv", [["CODE"], ["z"], ["code"], ["a"]])
-    rows = read_delimited(spark, str(tmp_path), ["line_no", "code"]).orderBy("line_no")
-    assert [row.code for row in rows.collect()] == ["z", "code", "a"]
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_unnumbered_files_are_numbered_by_name_and_not_by_size(spark, tmp_path, line_breaks):
+    codes = ["z", "code", *(f"row {number}" for number in range(500))]
+    write_file(tmp_path / "part-1.csv", [["CODE"], *zip(codes[:2])], line_end="\r\n")
+    write_file(tmp_path / "part-2.csv", [[" CODE"], *zip(codes[2:])], line_end="\r\n")
+    rows = read_delimited(spark, str(tmp_path), ["line_no", "code"], Dialect(line_breaks=line_breaks))
+    assert keyed(rows, "line_no", "code") == dict(enumerate(codes, 1))
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_one_large_file_is_handled_by_several_tasks(spark, tmp_path, line_breaks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+    write_file(tmp_path / "a.csv", [["CODE"], *zip(range(1, 150_001))])
+    rows = read_delimited(session, str(tmp_path), ["code"], Dialect(line_breaks=line_breaks))
+    found = derive(rows, task="spark_partition_id()").groupBy("task").agg(F.expr("count_if(line_no = code)"))
+    in_order = [count for _, count in found.collect()]
+    assert len(in_order) > 2 and sum(in_order) == 150_000
+
+
+@pytest.mark.parametrize("first_column", ["LINE_NO", "N"])
+@pytest.mark.parametrize("damaged", ["2;a;b;surplus", "2;short", '2;"open;b', '2;a;"open', '2;"a;b\n3;"c;d'])
+def test_a_damaged_record_stops_the_read_and_names_its_file(spark, tmp_path, first_column, damaged):
+    (tmp_path / "damaged.csv").write_text(f"{first_column};A;B\n1;a;b\n{damaged}\n8;a;b\n9;a;b\n")
+    with pytest.raises(Exception, match="damaged.csv"):
+        read_delimited(spark, str(tmp_path), ["a"]).select("a").collect()
+
+
+def test_a_quote_inside_an_unquoted_value_is_an_ordinary_character(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('LINE_NO;A\n1;5" disk\n2;b\n')
+    assert keyed(read_delimited(spark, str(tmp_path), ["a"]), "line_no", "a") == {1: '5" disk', 2: "b"}
+
+
+def test_files_with_different_line_ends_stop_the_read(spark, tmp_path):
+    write_file(tmp_path / "1.csv", [["LINE_NO", "A"], [1, "a" * 50]])
+    write_file(tmp_path / "2.csv", [["LINE_NO", "A"], [2, "a"]], line_end="\r\n")
+    with pytest.raises(PySparkException, match="2.csv.*line end"):
+        read_delimited(spark, str(tmp_path), ["a"]).collect()
 
 
 @pytest.mark.parametrize(
@@ -75,7 +112,7 @@ def test_landing_names_absent_columns_and_replaces_the_table(store, tmp_path):
         write_file(files / "a.csv", [EXPORT_FIELDS, [customer] * len(EXPORT_FIELDS)])
         assert [row.customer_no for row in land_export(str(files), store).collect()] == [customer]
     landed = with_landed_export(Delivery(store.spark, tmp_path), store)
-    assert landed.parallel_export().first().customer_no == "2"
+    assert landed.export().first().customer_no == "2"
 
 
 def test_a_delivery_reads_both_formats_and_explains_what_it_cannot(spark, tmp_path):
@@ -128,6 +165,17 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, store)
     assert table.read([9]).count() == 0
 
 
+def test_a_draft_shows_its_writes_to_others_only_when_it_succeeds(spark, store):
+    store.table("ids").replace(spark.range(1))
+    with pytest.raises(DataCheckError), store.draft() as draft:
+        assert draft.table("ids").append(spark.range(2)).count() == 3
+        raise DataCheckError("made-up failure")
+    with store.draft() as draft:
+        draft.table("ids").append(draft.table("new").replace(spark.range(4)))
+        assert store.table("ids").read().count() == 1 and not store.table("new").exists()
+    assert [store.table(name).read().count() for name in ("ids", "new")] == [5, 4]
+
+
 def test_the_later_of_two_writers_is_refused(spark, store):
     table = store.table("ids")
     with pytest.raises(FileExistsError):
