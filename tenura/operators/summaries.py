@@ -10,7 +10,8 @@ from tenura.functions.expressions import Expressions, derive, literal, named, nt
 from tenura.sources.literals import literal_frame
 from tenura.sources.scratch import materialize
 
-MAX_PARTIAL_SKETCHES = 8192
+# Sketches are merged in two levels: those of all tasks within this many lanes, and then the lanes.
+SKETCH_LANES = 256
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,12 +44,10 @@ def summary_rows(
     return frame.groupBy(*keys).agg(*named(lines=records(lines))).select(*keys, F.inline("lines"))
 
 
-def sketch_rows(frame: DataFrame, lines: Iterable[Expressions]) -> DataFrame:
-    """`summary_rows` for aggregates with a bulky state, such as sketches.
-
-    One task merges them all, so their number is bounded rather than growing with the input.
-    """
-    return summary_rows(frame.coalesce(MAX_PARTIAL_SKETCHES), lines)
+def lane_summaries(frame: DataFrame, lanes: int, keys: Sequence[str] = (), **measures: str) -> DataFrame:
+    """Aggregates per key and lane of input tasks, so that no single task merges all their sketches."""
+    laned = derive(frame, lane=f"spark_partition_id() % {lanes}")
+    return laned.groupBy(*keys, "lane").agg(*named(**measures)).drop("lane")
 
 
 def summary_reports(frame: DataFrame, /, **reports: Iterable[Expressions]) -> dict[str, DataFrame]:

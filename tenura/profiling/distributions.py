@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tenura.functions.expressions import Expressions, derive, double, literal
-from tenura.functions.numbers import percent, read_number
+from tenura.functions.numbers import or_zero, percent, read_number
 from tenura.operators.cleaning import clean_text, map_columns
 from tenura.operators.quantiles import QUARTILES, exact_quantiles
-from tenura.operators.summaries import sketch_rows, summary_rows
+from tenura.operators.summaries import SKETCH_LANES, lane_summaries, summary_rows
 from tenura.plans.staging import EARLIEST_DATE
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.scratch import materialize
 
 FENCE_FACTOR = 1.5
-# The rank of a sketched quantile is off by at most the number of values divided by this.
-SKETCH_ACCURACY = 2000
+# A lane's sketch is off by one part in the first number, and is handed on as the second number of
+# evenly ranked values. Together they move a quantile's rank by less than a thousandth of all values.
+SKETCH_ACCURACY, SKETCH_POINTS = 4000, 2000
 
 
 def readable_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -53,30 +54,54 @@ def outlier_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def sketched_quantiles(
-    rows: DataFrame, names: Sequence[str], percent_points: Sequence[int]
+    rows: DataFrame, names: Sequence[str], percent_points: Sequence[int], lanes: int = SKETCH_LANES
 ) -> DataFrame:
-    """Approximate quantiles of raw number columns, from one pass and one sketch per column."""
-    fractions = f"array({', '.join(double(point / 100) for point in percent_points)})"
-    lines = (
-        {
+    """Approximate quantiles of raw number columns, from one pass and one sketch per column and task."""
+    fractions = ", ".join(double(point / SKETCH_POINTS) for point in range(1, SKETCH_POINTS + 1))
+    cells = readable_numbers(rows, names).unpivot([], list(names), "column_name", "number")
+    sketches = lane_summaries(
+        cells,
+        lanes,
+        ["column_name"],
+        size="count(number)",
+        points=f"percentile_approx(number, array({fractions}), {SKETCH_ACCURACY})",
+    )
+    ranked = derive(
+        sketches.selectExpr("column_name", "size", "explode(points) AS number"),
+        reached="sum(size) OVER (PARTITION BY column_name ORDER BY number)",
+        whole="sum(size) OVER (PARTITION BY column_name)",
+    )
+
+    def line(name: str, point: int) -> Expressions:
+        own = f"column_name = {literal(name)}"
+        return {
             "column_name": literal(name),
             "percent_point": literal(point),
-            "value_count": f"count({name})",
-            "approx_value": f"percentile_approx({name}, {fractions}, {SKETCH_ACCURACY})[{index}]",
+            "value_count": or_zero(f"max(whole DIV {SKETCH_POINTS}) FILTER (WHERE {own})"),
+            "approx_value": f"min(number) FILTER (WHERE {own} AND reached >= whole * {double(point / 100)})",
         }
-        for name in names
-        for index, point in enumerate(percent_points)
-    )
-    return sketch_rows(readable_numbers(rows, names), lines)
+
+    return summary_rows(ranked, (line(name, point) for name in names for point in percent_points))
+
+
+def with_date_numbers(cleaned: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add each trimmed raw date, taken as a plain YYYYMMDD number, as `<name>_number`."""
+    return derive(cleaned, **{f"{name}_number": read_number(name) for name in names})
+
+
+def implausible_dates(name: str, settings: Settings = DEFAULTS) -> Expressions:
+    """Aggregates over `with_date_numbers`: the values that are too early, and those too late."""
+    return {
+        "before_1900": f"count_if({name}_number < {EARLIEST_DATE.year}0000)",
+        "future_values": f"count_if({name}_number >= {settings.extraction_date.year + 1}0000)",
+    }
 
 
 def screen_raw_dates(
     rows: DataFrame, names: Sequence[str], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Negative, ancient and future values among raw dates, taken as plain YYYYMMDD numbers."""
-    numbers = derive(
-        clean_text(rows, names), **{f"{name}_number": read_number(name) for name in names}
-    )
+    numbers = with_date_numbers(clean_text(rows, names), names)
 
     def line(name: str) -> Expressions:
         number = f"{name}_number"
@@ -87,8 +112,7 @@ def screen_raw_dates(
             "minimum": f"min({number})",
             "maximum": f"max({number})",
             "negative_values": f"count_if({number} < 0)",
-            "before_1900": f"count_if({number} < {EARLIEST_DATE.year}0000)",
-            "future_values": f"count_if({number} >= {settings.extraction_date.year + 1}0000)",
+            **implausible_dates(name, settings),
         }
 
     return summary_rows(numbers, map(line, names))

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from tenura.functions.expressions import either, literal, named
+from tenura.functions.expressions import Expressions, derive, either, literal, named
+from tenura.functions.numbers import or_zero, percent
+from tenura.operators.cleaning import clean_text
 from tenura.operators.concurrency import for_each, together
-from tenura.operators.summaries import fan_out, side_by_side, union_labelled
+from tenura.operators.grouping import row_number
+from tenura.operators.summaries import fan_out, side_by_side, summary_rows, union_labelled
 from tenura.profiling.columns import text_dictionary
-from tenura.profiling.distributions import outlier_profile, screen_raw_dates
+from tenura.profiling.distributions import implausible_dates, outlier_profile, with_date_numbers
 from tenura.profiling.grain import take_stock
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.delivery import EXPORT, Delivery
 from tenura.sources.schemas import ALL_DATES, CODE_LISTS, EXPORT_FIELDS
+from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
 
 MONEY_FIELDS = ("salary", "acct_balance", "amount")
@@ -27,7 +31,7 @@ PENALTIES = {
 def run_inventory(delivery: Delivery, store: Store) -> DataFrame:
     """Report size, gaps and repeats of the export and the code lists, and profile the export."""
     export, lists = delivery.export(), [codes.dataset for codes in CODE_LISTS]
-    datasets = {EXPORT: delivery.parallel_export(), **dict(zip(lists, for_each(lists, delivery.read)))}
+    datasets = {EXPORT: export, **dict(zip(lists, for_each(lists, delivery.read)))}
     stock = union_labelled("dataset", **{name: take_stock(rows) for name, rows in datasets.items()})
     reports = store.write_reports(
         dataset_inventory=stock, column_dictionary=text_dictionary(export, EXPORT_FIELDS)
@@ -35,13 +39,29 @@ def run_inventory(delivery: Delivery, store: Store) -> DataFrame:
     return reports["dataset_inventory"]
 
 
-def grade_export(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Findings and penalty per quality dimension, and the score that the penalties leave."""
+def field_faults(export: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each field's missing cells and implausible dates, counted on the map side in a single scan."""
+
+    def line(name: str) -> Expressions:
+        missing = f"count(*) - count({name})"
+        implausible = implausible_dates(name, settings).values() if name in ALL_DATES else ["0L"]
+        return {
+            "column_name": literal(name),
+            "missing_values": missing,
+            "missing_pct": or_zero(percent(missing, "count(*)")),
+            "invalid_dates": " + ".join(implausible),
+        }
+
+    cells = with_date_numbers(clean_text(export, EXPORT_FIELDS), ALL_DATES)
+    faults = summary_rows(cells, map(line, EXPORT_FIELDS))
+    return derive(faults, missing_rank=row_number("missing_values DESC, column_name"))
+
+
+def grade_export(export: DataFrame, faults: DataFrame) -> DataFrame:
+    """From an export and its `field_faults`: findings and penalty per dimension, and the score left."""
     findings = side_by_side(
         take_stock(export).selectExpr("missing_cells AS missing_values", "duplicate_rows"),
-        screen_raw_dates(export, ALL_DATES, settings).agg(
-            *named(invalid_dates="sum(before_1900 + future_values)")
-        ),
+        faults.agg(*named(invalid_dates="sum(invalid_dates)")),
         outlier_profile(export, MONEY_FIELDS).agg(*named(outliers="sum(outliers)")),
     )
     lost = {name: either(f"{name} > 0", points, 0) for name, (_, points) in PENALTIES.items()}
@@ -63,12 +83,11 @@ def run_quality_assessment(
     delivery: Delivery, store: Store, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Report the export's grade and rank its fields by missing values."""
-    export = delivery.parallel_export()
-    ranking = text_dictionary(delivery.export(), EXPORT_FIELDS).select(
-        "missing_rank", "column_name", "missing_values", "missing_pct"
-    )
+    export = delivery.export()
+    faults = materialize(field_faults(export, settings))
+    ranking = faults.select("missing_rank", "column_name", "missing_values", "missing_pct")
     grade, _ = together(
-        lambda: store.report("quality_assessment").replace(grade_export(export, settings)),
+        lambda: store.report("quality_assessment").replace(grade_export(export, faults)),
         lambda: store.report("missing_value_ranking").replace(ranking),
     )
     return grade

@@ -52,7 +52,7 @@ def categorical_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_grain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How rows repeat, and how often accounts have several owners or statuses."""
-    return grain.audit_grain(Delivery(spark, folder).parallel_export())
+    return grain.audit_grain(Delivery(spark, folder).export())
 
 
 def key_multiplicity_top(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def raw_date_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The span and the gaps of each date field once staging has typed and checked it."""
-    staged = stage_rows(distinct_records(Delivery(spark, folder).parallel_export(), ALL_DATES))
+    staged = stage_rows(distinct_records(Delivery(spark, folder).export(), ALL_DATES))
     return distributions.date_ranges(staged, ALL_DATES)
 
 

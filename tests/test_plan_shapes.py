@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tenura import Delivery
 from tenura.analytics import queries as analytics
+from tenura.operators.joins import assemble, look_up
 from tenura.plans import labels
 from tenura.plans import queries as plans
-from tenura.plans.staging import build_staging
+from tenura.plans.staging import STAGING, build_staging
 from tenura.plans.target import TARGET_FIELDS, target_from_export
+from tenura.profiling.quality import field_faults
 from tenura.scoring import queries as scoring
 from tenura.statements import statement
 from tests.support import assert_same_rows, executed_plan, sql_rows
@@ -69,3 +72,32 @@ def test_the_code_generated_for_staging_is_small_enough_to_be_compiled(at_scale,
     execution = build_staging(delivery.export(), labels.CodeBook(delivery))._jdf.queryExecution()
     report = at_scale._jvm.PythonSQLUtils.explainString(execution, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", report))) <= JIT_LIMIT_BYTES
+
+
+def test_missing_cells_are_counted_in_one_scan_without_shuffling_values(at_scale, messy_folder):
+    plan = executed_plan(field_faults(Delivery(at_scale, messy_folder).export()))
+    assert plan.count("FileScan") == 1 and re.findall(r"Exchange (\w+)", plan) == ["SinglePartition"]
+
+
+def test_a_one_to_one_join_is_checked_without_a_further_shuffle(at_scale):
+    def block(name):
+        return at_scale.range(20).selectExpr("id % 5 AS key").groupBy("key").count().toDF("key", name)
+
+    assert executed_plan(assemble("key", block("a"), block("b"))).count("ShuffleQueryStage") == 2
+    for sides in ([block("a").union(block("a")), block("b")], [block("a"), block("b").union(block("b"))]):
+        with pytest.raises(PySparkException, match="repeated key"):
+            assemble("key", *sides).collect()
+
+
+def test_a_lookup_that_is_not_broadcast_splits_a_hot_key(at_scale):
+    at_scale.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    at_scale.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    at_scale.conf.set("spark.sql.shuffle.partitions", "40")
+    rows = at_scale.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    plan = executed_plan(look_up(rows, at_scale.range(60_000).selectExpr("id AS key", "-id"), "key", False))
+    assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_the_target_queries_start_from_the_real_staging_table(spark, messy_folder):
+    stored = plans.store_with_target(spark, messy_folder).table(STAGING).read().drop("audit")
+    assert_same_rows(stored.toArrow(), sql_rows(messy_folder, statement("staging_build")))

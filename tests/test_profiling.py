@@ -8,7 +8,7 @@ from tenura.profiling import queries
 from tenura.profiling.columns import sketched_dictionary, text_dictionary, typed_dictionary
 from tenura.profiling.distributions import outlier_profile, sketched_quantiles
 from tenura.profiling.features import document_snapshot_features
-from tenura.profiling.quality import grade_export
+from tenura.profiling.quality import field_faults, grade_export
 from tenura.sources.literals import literal_frame
 from tenura.statements import statement
 from tests.support import export_frame, keyed, rows_of, sql_rows
@@ -47,7 +47,7 @@ def test_an_empty_export_is_profiled_without_error(spark):
     assert sketched_dictionary(empty, ["lob"]).collect() == [("lob", 0, 0)]
     assert sketched_quantiles(empty, ["salary"], [50]).collect() == [("salary", 50, 0, None)]
     assert outlier_profile(empty, ["salary"]).collect() == [("salary", 0, *[None] * 9, 0, None)]
-    assert {line.quality_score for line in grade_export(empty).collect()} == {100}
+    assert {line.quality_score for line in grade_export(empty, field_faults(empty)).collect()} == {100}
 
 
 def test_both_zeros_are_one_value(spark):
