@@ -8,7 +8,7 @@ were asked for. Two or three passes are usual.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -103,20 +103,34 @@ def _interpolate(low: float, high: float, weight: Fraction) -> float:
     return float(Fraction(low) + (Fraction(high) - Fraction(low)) * weight)
 
 
+def between_ranks(fraction: Fraction, size: int) -> Fraction:
+    """The position of a linearly interpolated quantile."""
+    return fraction * (size - 1)
+
+
+def nearest_rank(fraction: Fraction, size: int) -> Fraction:
+    """The position of the smallest value that has at least this fraction of all at or below it."""
+    return Fraction(max(math.ceil(fraction * size) - 1, 0))
+
+
 def exact_quantiles(
-    frame: DataFrame, names: Sequence[str], fractions: Sequence[float], copies: str = "1"
+    frame: DataFrame,
+    names: Sequence[str],
+    fractions: Sequence[float],
+    copies: str = "1",
+    position: Callable[[Fraction, int], Fraction] = between_ranks,
 ) -> dict[str, list[float | None]]:
-    """Linearly interpolated quantiles per column, ignoring null and NaN; None without values.
+    """Quantiles per column, `between_ranks` or at the `nearest_rank`; None without values.
 
-    Each row counts `copies` times. The frame is read once per pass and must give the same rows
-    each time, so materialize it first unless it is a plain scan.
+    Null and NaN are ignored. Each row counts `copies` times. The frame is read once per pass and must
+    give the same rows each time, so materialize it first unless it is a plain scan.
     """
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError("quantiles need fractions between 0 and 1")
     rough = [f"{double(fraction)} * (total - 1)" for fraction in fractions]
     overview = _cells_around(frame, copies, {_Span(name): rough for name in names})
     positions = {
-        (span.column, fraction): Fraction(str(fraction)) * (cells[0].total - 1)
+        (span.column, fraction): position(Fraction(str(fraction)), cells[0].total)
         for span, cells in overview.items()
         for fraction in fractions
     }

@@ -1,6 +1,6 @@
 """Reading and checking the JSON forms in which customers are submitted for scoring."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +8,7 @@ from tenura.functions.expressions import derive, first_match, literal
 from tenura.plans.features import MODEL_CATEGORIES, MODEL_FEATURES, MODEL_NUMBERS
 
 VALID = "valid"
+IS_VALID = f"(request_status = {literal(VALID)})"
 VERDICT_COLUMNS = ("request_id", "sent_at", "request_status", "missing_count", "missing_names")
 
 REQUIRED_KEYS = tuple(sorted(name.upper() for name in MODEL_FEATURES))
@@ -31,17 +32,22 @@ def _top_level_keys(body: str) -> str:
     return f"if(json_array_length(concat('[', {body}, ']')) = 1, map_keys({entries}), NULL)"
 
 
-def _number_texts(body: str) -> str:
-    """The numeric features as a struct of texts, in which what stood in quotes starts with a space.
+def _marked_texts(body: str, names: Sequence[str]) -> str:
+    """Features as a struct of texts, in which what stood in quotes starts with a space.
 
     Spark reads 4 and "4" alike. A space after every quote keeps the JSON valid and marks strings.
     """
-    marked = _texts(f"""replace({body}, '"', '" ')""", (f" {name.upper()}" for name in MODEL_NUMBERS))
-    return f"cast({marked} AS struct<{', '.join(f'{name}: string' for name in MODEL_NUMBERS)}>)"
+    marked = _texts(f"""replace({body}, '"', '" ')""", (f" {name.upper()}" for name in names))
+    return f"cast({marked} AS struct<{', '.join(f'{name}: string' for name in names)}>)"
+
+
+def was_quoted(name: str) -> str:
+    """Whether a categorical feature was submitted as a JSON string; needs the `marked` column."""
+    return f"startswith(marked.{name}, ' ')"
 
 
 def _as_number(text: str) -> str:
-    """One of `_number_texts` as a double. Spark renders one that is too large as "Infinity"."""
+    """One of `_marked_texts` as a double. Spark renders one that is too large as "Infinity"."""
     return f"""if(startswith({text}, ' '), NULL, try_cast(btrim({text}, '"') AS DOUBLE))"""
 
 
@@ -50,12 +56,15 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def read_forms(requests: DataFrame) -> DataFrame:
-    """Each request's verdict and, if it is valid, its model features. No body can make this fail."""
+def read_forms(requests: DataFrame, marked: bool = False) -> DataFrame:
+    """Each request's verdict and, if it is valid, its model features. No body can make this fail.
+
+    Categorical features come as text, whatever their JSON type. `marked` adds what `was_quoted` needs.
+    """
     parsed = derive(
         requests,
         keys=_top_level_keys("body"),
-        numbers=_number_texts("body"),
+        numbers=_marked_texts("body", MODEL_NUMBERS),
         categories=_texts("body", map(str.upper, MODEL_CATEGORIES)),
     )
     required = f"array({', '.join(map(literal, REQUIRED_KEYS))})"
@@ -77,4 +86,5 @@ def read_forms(requests: DataFrame) -> DataFrame:
         missing_count="array_size(absent)",
         missing_names="array_join(absent, ',')",
     )
-    return judged.select(*VERDICT_COLUMNS, *MODEL_FEATURES)
+    extra = [f"{_marked_texts('body', MODEL_CATEGORIES)} AS marked"] if marked else []
+    return judged.selectExpr(*VERDICT_COLUMNS, *MODEL_FEATURES, *extra)

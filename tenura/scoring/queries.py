@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenura.plans.modelling import modelling_from_export
 from tenura.plans.target import target_from_export
-from tenura.scoring import feed, forms, metrics, monitoring, ranking, risk
+from tenura.scoring import drift, feed, forms, metrics, monitoring, ranking, risk
 from tenura.sources.delivery import Delivery
 from tenura.sources.store import Store
 
@@ -86,3 +87,9 @@ def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each submitted form can be scored, and what is wrong with it if not."""
     requests = forms.distinct_requests(Delivery(spark, folder).read("score_requests"))
     return forms.read_forms(requests).select(*forms.VERDICT_COLUMNS)
+
+
+def request_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature by feature, how far the submitted forms have moved from the modelled customers."""
+    delivery = Delivery(spark, folder)
+    return drift.feature_drift(modelling_from_export(delivery.export()), delivery.read("score_requests"))
