@@ -1,5 +1,6 @@
 """The four churn classifiers and the model that pairs one with its preparation."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenura.models.preparation import Preparation
 from tenura.models.split import ClassSizes
+from tenura.settings import DEFAULTS, Settings
 from tenura.sources.files import Location
 from tenura.sources.scratch import materialize
 
@@ -29,61 +31,62 @@ MODEL_CLASSES = {
     )
 }
 
-# Small tables get a task per `Recipe.rows_per_task`, up to this many; large ones one per block.
-SMALL_TABLE_TASKS = 8
-BLOCK_ROWS = 200_000
 
-
-def _logistic(sizes: ClassSizes, seed: int) -> Estimator:
+def _logistic(sizes: ClassSizes, settings: Settings) -> Estimator:
     # Spark averages the loss over the total weight, so this equals a penalty of half the squared
     # coefficients on the summed loss.
     return ml.LogisticRegression(regParam=1 / sizes.total, standardization=False, maxIter=3000)
 
 
-def _tree(sizes: ClassSizes, seed: int) -> Estimator:
-    return ml.DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=20, seed=seed)
+def _tree(sizes: ClassSizes, settings: Settings) -> Estimator:
+    return ml.DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=20, seed=settings.model_seed)
 
 
-def _forest(sizes: ClassSizes, seed: int) -> Estimator:
+def _forest(sizes: ClassSizes, settings: Settings) -> Estimator:
     # Remembering each row's nodes spares sending the growing forest to every task at every level.
     return ml.RandomForestClassifier(
-        numTrees=300, maxDepth=12, minInstancesPerNode=10, cacheNodeIds=True, seed=seed
+        numTrees=300, maxDepth=12, minInstancesPerNode=10, cacheNodeIds=True, seed=settings.model_seed
     )
 
 
-def _boosted(sizes: ClassSizes, seed: int) -> Estimator:
-    # Spark has no penalty on leaf values. Splits are held back instead: they must leave sizeable
-    # leaves and gain more than chance tends to, which shrinks with the number of churners.
+def _boosted(sizes: ClassSizes, settings: Settings) -> Estimator:
     return ml.GBTClassifier(
-        maxIter=500,
+        maxIter=settings.boosting_rounds,
         stepSize=0.05,
         maxDepth=5,
         subsamplingRate=0.8,
         featureSubsetStrategy="0.8",
-        minInstancesPerNode=min(100, sizes.total // 20 + 1),
-        minInfoGain=min(0.05, 4 / sizes.churners),
+        minWeightFractionPerNode=settings.least_leaf_share,
         checkpointInterval=20,
-        seed=seed,
+        seed=settings.model_seed,
     )
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How one kind of classifier is configured and how its rows are weighted and partitioned."""
+    """How one kind of classifier is configured and how its rows are weighted."""
 
-    estimator: Callable[[ClassSizes, int], Estimator]
+    estimator: Callable[[ClassSizes, Settings], Estimator]
     weight: Callable[[ClassSizes], str]
-    rows_per_task: int = 15_000
 
 
 RECIPES = {
     LOGISTIC: Recipe(_logistic, lambda sizes: sizes.balanced_weight),
     TREE: Recipe(_tree, lambda sizes: "1D"),
-    FOREST: Recipe(_forest, lambda sizes: sizes.balanced_weight, rows_per_task=750),
+    FOREST: Recipe(_forest, lambda sizes: sizes.balanced_weight),
     BOOSTED: Recipe(_boosted, lambda sizes: sizes.ratio_weight),
 }
 
 
+def training_tasks(rows: int, settings: Settings = DEFAULTS) -> int:
+    """The number of tasks in which any classifier is fitted on so many rows.
+
+    Each step of a fit scans a task's rows and then merges one summary per task. The square root keeps
+    those two costs in the same proportion at every size.
+    """
+    return math.ceil(math.sqrt(rows / settings.training_grain))
+
+
 def _without_summary(classifier: Model) -> Model:
     """Drop the training summary, for which Spark has no Python call.
 
@@ -104,19 +107,23 @@ class ChurnModel:
 
     @classmethod
     def fit(
-        cls, recipe: Recipe, rows: DataFrame, preparation: Preparation, sizes: ClassSizes, seed: int
+        cls,
+        recipe: Recipe,
+        rows: DataFrame,
+        preparation: Preparation,
+        sizes: ClassSizes,
+        settings: Settings = DEFAULTS,
     ) -> "ChurnModel":
         """Train on labelled rows with the given class sizes. Fails if a class is absent."""
         sizes.require_both()
         # Spark draws rows by their place in a partition. A layout that follows from the rows alone
         # gives the same model on any cluster, and the checkpoint keeps it when executors are lost.
-        small = min(sizes.total // recipe.rows_per_task, SMALL_TABLE_TASKS)
-        tasks = max(1, small, sizes.total // BLOCK_ROWS)
+        tasks = training_tasks(sizes.total, settings)
         arranged = rows.repartition(tasks, "customer_no").sortWithinPartitions("customer_no")
         matrix = preparation.encode(arranged).selectExpr(
             "features", "double(churn) AS label", f"{recipe.weight(sizes)} AS weight"
         )
-        estimator = recipe.estimator(sizes, seed).setWeightCol("weight")
+        estimator = recipe.estimator(sizes, settings).setWeightCol("weight")
         return cls(preparation, _without_summary(estimator.fit(materialize(matrix))))
 
     @classmethod
@@ -131,8 +138,8 @@ class ChurnModel:
         self.preparation.save(folder)
         folder.create_text(KIND_FILE, type(self.classifier).__name__)
 
-    def score(self, customers: DataFrame) -> DataFrame:
-        """Add `churn_probability` to rows that have the model features. Fails on absent ones."""
+    def score(self, customers: DataFrame, *encoded: str) -> DataFrame:
+        """Add `churn_probability`, and the named columns of the encoding. Fails on absent features."""
         scored = self.classifier.transform(self.preparation.encode(customers))
         probability = vector_to_array("probability")[1].alias("churn_probability")
-        return scored.select(*customers.columns, probability)
+        return scored.select(*customers.columns, *encoded, probability)

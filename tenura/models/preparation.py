@@ -1,14 +1,18 @@
-"""Imputation and category encoding, fitted on training rows and applied to any customer."""
+"""Imputation and category encoding, fitted on training rows and applied to any customer.
+
+A category costs one hash lookup and one slot of a sparse vector, however many values it has.
+"""
 
 import json
 from collections import defaultdict
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
-from tenura.errors import DataCheckError
 from tenura.functions.expressions import derive, double, literal
 from tenura.operators.checks import require_columns
 from tenura.operators.concurrency import together
@@ -17,8 +21,6 @@ from tenura.operators.quantiles import exact_medians
 from tenura.plans.features import MODEL_CATEGORIES, MODEL_FEATURES, MODEL_NUMBERS
 from tenura.sources.files import Location
 
-# Beyond this, a category column holds identifiers or free text, and fitting refuses it.
-MAX_INDICATORS = 10_000
 FILE_NAME = "preparation.json"
 
 
@@ -37,11 +39,8 @@ class EncodedInput(NamedTuple):
 def _category_counts(training: DataFrame) -> dict[str, dict[str, int]]:
     texts = training.selectExpr(*(f"string({name}) AS {name}" for name in MODEL_CATEGORIES))
     known = value_counts(texts, MODEL_CATEGORIES).where("value IS NOT NULL")
-    rows = known.limit(MAX_INDICATORS + 1).collect()
-    if len(rows) > MAX_INDICATORS:
-        raise DataCheckError(f"the categorical features hold over {MAX_INDICATORS} distinct values")
     counts = defaultdict(dict)
-    for name, value, occurrences in sorted(rows):
+    for name, value, occurrences in sorted(known.collect()):
         counts[name][value] = occurrences
     return counts
 
@@ -93,31 +92,72 @@ class Preparation:
             return f"coalesce(nanvl(double({name}), NULL), {double(self.medians[name])})"
         return f"coalesce(string({name}), {literal(self.modes[name])})"
 
-    def encoded_value(self, encoded: EncodedInput) -> str:
-        """An input's value for a row of model features. An unseen category sets no indicator."""
-        imputed = self._imputed(encoded.feature)
-        if encoded.category is None:
-            return imputed
-        return f"if({imputed} = {literal(encoded.category)}, 1D, 0D)"
+    def _imputed_rows(self, customers: DataFrame) -> DataFrame:
+        return derive(customers, **{name: self._imputed(name) for name in MODEL_FEATURES})
 
-    def encode(self, customers: DataFrame) -> DataFrame:
-        """Add the inputs as array `encoded` and as vector `features`; other columns are unchanged."""
+    def _indicator(self, name: str) -> str:
+        return f"concat({literal(f'{name}_')}, {self._imputed(name)})"
+
+    @property
+    def _indexed(self) -> list[str]:
+        """The categorical features that had any value in training."""
+        return [name for name in MODEL_CATEGORIES if self.categories[name]]
+
+    @cached_property
+    def _indexers(self) -> PipelineModel:
+        def indexer(name: str) -> StringIndexerModel:
+            labels = [EncodedInput(name, value).name for value in self.categories[name]]
+            return StringIndexerModel.from_labels(labels, f"{name}_indicator", f"{name}_code", "keep")
+
+        return PipelineModel(list(map(indexer, self._indexed)))
+
+    def _coded(self, customers: DataFrame) -> DataFrame:
+        """Add `<feature>_code`: the imputed number, or the category's place, past the end if unseen."""
         require_columns(customers, MODEL_FEATURES, "the table to score")
-        values = ", ".join(map(self.encoded_value, self.inputs))
-        return derive(customers, encoded=f"array({values})").withColumn(
-            "features", array_to_vector("encoded")
+        prepared = derive(
+            customers,
+            **{f"{name}_code": self._imputed(name) for name in MODEL_NUMBERS},
+            **{f"{name}_code": "0D" for name in MODEL_CATEGORIES if not self.categories[name]},
+            **{f"{name}_indicator": self._indicator(name) for name in self._indexed},
         )
+        return self._indexers.transform(prepared)
+
+    def encode(self, customers: DataFrame) -> DataFrame:
+        """Add the `inputs` as the sparse vector `features`, and each model feature's code as `codes`.
+
+        An unseen category sets no indicator. Other columns are unchanged.
+        """
+        coded, slots = self._coded(customers), [f"{name}_slots" for name in self._indexed]
+        if slots:
+            # The slot that the encoder drops, the last, is that of unseen values. Fitting reads no rows.
+            encoder = OneHotEncoder(inputCols=[f"{name}_code" for name in self._indexed], outputCols=slots)
+            coded = encoder.fit(coded).transform(coded)
+        parts = [*(f"{name}_code" for name in MODEL_NUMBERS), *slots]
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(coded)
+        codes = f"array({', '.join(f'{name}_code' for name in MODEL_FEATURES)}) AS codes"
+        # Without its metadata, trees split an indicator at a threshold like any other input.
+        return assembled.selectExpr(*customers.columns, codes, "features").withMetadata("features", {})
+
+    def input_means(self, customers: DataFrame) -> list[float]:
+        """The mean of each of the `inputs` over these customers, of whom there must be some."""
+        imputed = self._imputed_rows(customers)
+        (size, *means), counts = together(
+            lambda: imputed.selectExpr("count(*)", *(f"avg({name})" for name in MODEL_NUMBERS)).first(),
+            lambda: _category_counts(imputed),
+        )
+        indicators = self.inputs[len(means) :]
+        return [*means, *(counts[name].get(value, 0) / size for name, value in indicators)]
 
     def readable(self, customers: DataFrame) -> DataFrame:
         """The encoding for people: numbers imputed in place, and the names of active indicators."""
-        names = [
-            f"if({self.encoded_value(encoded)} = 1, {literal(encoded.name)}, NULL)"
-            for encoded in self.inputs
-            if encoded.category is not None
-        ]
-        return derive(
-            customers,
+        names = (
+            f"if({name}_code < {len(self.categories[name])}, {self._indicator(name)}, NULL)"
+            for name in MODEL_CATEGORIES
+        )
+        described = derive(
+            self._coded(customers),
             **{name: self._imputed(name) for name in MODEL_NUMBERS},
-            indicators=f"sort_array(array_compact(cast(array({', '.join(names)}) AS ARRAY<STRING>)))",
+            indicators=f"sort_array(array_compact(array({', '.join(names)})))",
             encoded_width=literal(len(self.inputs)),
         )
+        return described.select(*customers.columns, "indicators", "encoded_width")

@@ -30,12 +30,17 @@ def _model_store(spark: SparkSession, folder: str) -> Store:
     return Store.scratch(spark, f"model-{Delivery(spark, folder).locate(EXPORT).stamp()}")
 
 
-def saved_boosted_model(spark: SparkSession, folder: str) -> StoredModel:
-    """The place of the boosted model for this delivery's export, trained now if need be."""
-    saved = _model_store(spark, folder).model(BOOSTED)
-    if not saved.exists():
+def trained_store(spark: SparkSession, folder: str) -> Store:
+    """The store with this export's modelling table, boosted model and metrics, trained now if need be."""
+    store = _model_store(spark, folder)
+    if not (store.model(BOOSTED).exists() and store.table(training.TRAINED_COMPARISON).exists()):
         boosted_model(spark, folder)
-    return saved
+    return store
+
+
+def saved_boosted_model(spark: SparkSession, folder: str) -> StoredModel:
+    """The boosted model of the `trained_store`."""
+    return trained_store(spark, folder).model(BOOSTED)
 
 
 def _explained(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,22 +114,30 @@ class TreeExplainer:
                     tables[key] = tables.get(key, 0) + value * _shapley_table(shares)
         return cls(float(base_value), tables)
 
-    def contributions(self, encoded: str, groups: Sequence[int], group_count: int) -> Column:
-        """For an array column of inputs, the array of Shapley values summed by each input's group."""
-        tables, width = self.tables, len(groups)
+    def contributions(self, codes: str, sources: Sequence[tuple[int, int | None]], width: int) -> Column:
+        """For an array column of `width` feature codes, the Shapley values summed per feature.
+
+        `sources` gives each input's feature and, for an indicator, the code that sets it.
+        """
+        tables = self.tables
+        tested = {index: sources[index] for path in tables for index, _, _ in path}
 
         @F.arrow_udf("array<double>")
         def look_up(batch: pa.Array) -> pa.Array:
             values = np.nan_to_num(batch.flatten().to_numpy(zero_copy_only=False))
-            inputs = np.ascontiguousarray(values.reshape(-1, width).T)
-            sums = np.zeros((group_count, len(batch)))
+            features = np.ascontiguousarray(values.reshape(-1, width).T)
+            inputs = {
+                index: features[feature] if code is None else (features[feature] == code).astype(float)
+                for index, (feature, code) in tested.items()
+            }
+            sums = np.zeros((width, len(batch)))
             for path, table in tables.items():
                 pattern = np.zeros(len(batch), dtype=np.intp)
                 for bit, (index, above, at_most) in enumerate(path):
                     pattern += ((inputs[index] > above) & (inputs[index] <= at_most)) * (1 << bit)
                 for (index, _, _), by_pattern in zip(path, table):
-                    sums[groups[index]] += by_pattern[pattern]
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * group_count
+                    sums[tested[index][0]] += by_pattern[pattern]
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * width
             return pa.ListArray.from_arrays(offsets, sums.T.ravel())
 
-        return look_up(encoded)
+        return look_up(codes)

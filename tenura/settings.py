@@ -15,7 +15,13 @@ class Settings:
         campaign_threshold: a day with more closings than this is an administrative campaign.
         as_of: day under which the warehouse files its facts.
         decision_threshold: probability from which a customer is predicted to churn.
-        seed: seed of the train/test draw and of the models.
+        seed: seed of the train/test draw.
+        model_seed: seed of the rows and features that trees draw.
+        boosting_rounds: number of trees in the boosted model.
+        least_leaf_share: share of the training weight that each of their leaves must carry. It stands
+            in for a penalty on leaf values, which Spark lacks, and asks the same of a table of any size.
+        training_grain: a fit on n rows runs in sqrt(n / training_grain) tasks, rounded up. Like the
+            seed it decides which rows a tree draws, so keep it fixed to reproduce a model.
     """
 
     extraction_date: date = date(2026, 2, 19)
@@ -25,10 +31,17 @@ class Settings:
     as_of: date = date(2026, 2, 19)
     decision_threshold: float = 0.5
     seed: int = 42
+    model_seed: int = 42
+    boosting_rounds: int = 500
+    least_leaf_share: float = 0.05
+    training_grain: int = 1000
 
     def __post_init__(self) -> None:
-        if self.horizon_months < 1:
-            raise ValueError("horizon_months must be at least 1")
+        for name in ("horizon_months", "boosting_rounds", "training_grain"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
+        if not 0 <= self.least_leaf_share < 0.5:
+            raise ValueError("least_leaf_share must be at least 0 and below 0.5")
         if not 0 <= self.decision_threshold <= 1:
             raise ValueError("decision_threshold must lie between 0 and 1")
 

@@ -60,7 +60,8 @@ def test_tabulated_values_equal_the_definition(spark, store):
     explainer = TreeExplainer.load(folder)
     on_thresholds, endless = [2.5] * INPUTS, [math.inf, -math.inf] * 3
     probes = literal_frame(spark, zip([*x[:4].tolist(), on_thresholds, endless]), "encoded array<double>")
-    explained = probes.select("encoded", explainer.contributions("encoded", range(INPUTS), INPUTS))
+    sources = [(index, None) for index in range(INPUTS)]
+    explained = probes.select("encoded", explainer.contributions("encoded", sources, INPUTS))
     assert explainer.base_value == pytest.approx(worth(None, ()))
     for values, found in explained.collect():
         assert found == pytest.approx([shapley(values, index) for index in range(INPUTS)], abs=1e-12)
@@ -80,6 +81,7 @@ def test_every_customers_contributions_add_up_to_their_score(store, refreshed):
     summary = keyed(serving.run_explanations(modelling, saved, store), "feature", "mean_abs_contribution")
     rows["strength"] = rows.contribution.abs()
     assert summary == pytest.approx(rows.groupby("feature").strength.mean().to_dict())
+    assert "dossier_complet" in sorted(summary, key=summary.get)[-6:]
     strongest = rows.sort_values(["customer_no", "strength", "feature"], ascending=[True, False, True])
     stored = store.table(serving.RISK_FACTORS).read().orderBy("customer_no", "driver_rank").toArrow()
     assert stored["feature"].to_pylist() == strongest.groupby("customer_no").head(5).feature.tolist()
@@ -103,4 +105,5 @@ def test_importances_cover_every_input_and_sum_to_one(store, refreshed):
     assert set(ranking.source_feature) == set(MODEL_FEATURES)
     assert ranking.importance.is_monotonic_decreasing and ranking.importance.min() >= 0
     assert ranking.importance.sum() == pytest.approx(1)
+    assert {"age", "dossier_complet"} <= set(ranking[ranking.importance > 0].source_feature)
     assert store.report("feature_importance_top_10").read().count() == 10

@@ -12,8 +12,8 @@ from tenura import Settings
 from tenura.errors import DataCheckError, MissingInputError
 from tenura.functions.expressions import derive
 from tenura.models import training
-from tenura.models.classifiers import BOOSTED, FOREST, LOGISTIC, TREE, ChurnModel
-from tenura.models.explanation import LinearModel, contribution_rows
+from tenura.models.classifiers import BOOSTED, FOREST, LOGISTIC, TREE, ChurnModel, training_tasks
+from tenura.models.explanation import BoostedExplainer, LinearModel, contribution_rows
 from tenura.models.preparation import Preparation
 from tenura.models.split import assign_split, describe_split
 from tenura.plans.features import MODEL_CATEGORIES, MODEL_FEATURES, MODEL_NUMBERS
@@ -93,7 +93,34 @@ def test_features_without_any_value_and_tied_categories(modelling):
     preparation = Preparation.fit(rows)
     assert preparation.medians["age"] == 0
     assert (preparation.categories["segment"], preparation.modes["score_kyc"]) == ([], "a")
-    assert not any(map(math.isnan, preparation.encode(rows).first().encoded))
+    assert not any(map(math.isnan, preparation.encode(rows).first().features.toArray()))
+
+
+def test_a_feature_with_over_ten_thousand_values_is_fitted_scored_and_explained(spark, store):
+    customers = derive(
+        spark.range(15_000),
+        **dict.fromkeys(MODEL_NUMBERS, "double(id % 7)")
+        | dict.fromkeys(MODEL_CATEGORIES, "'same'")
+        | {"segment": "if(id % 10 = 0, 'leaving', string(id))"},
+        customer_no="string(id)",
+        churn="int(id % 10 = 0)",
+    )
+    store.table(MODELLING).replace(customers)
+    training.run_boosting(store, Settings(boosting_rounds=1))
+    boosted, linear = BoostedExplainer.load(store.model(BOOSTED).current()), LinearModel.fit(customers)
+    probes = derive(customers.where("id IN (10, 11)"), segment="if(id = 10, segment, 'unseen')")
+    vectors = [row.features for row in boosted.model.preparation.encode(probes).orderBy("id").collect()]
+    assert vectors[0].size > 10_000 and [len(vector.indices) for vector in vectors] == [17, 16]
+
+    for explainer in (boosted, linear):
+        explained, scored = as_pandas(explainer.explain(probes)), as_pandas(explainer.model.score(probes))
+        margins = explained.contributions.map(sum) + explained.base_value
+        assert np.allclose(1 / (1 + np.exp(-margins)), scored.churn_probability)
+        assert (scored.churn_probability > 0.5).tolist() == [True, False]
+
+
+def test_one_rule_gives_the_number_of_training_tasks():
+    assert [training_tasks(rows) for rows in (1, 4000, 4001, 10**7, 10**11)] == [1, 2, 3, 100, 10_000]
 
 
 def test_baselines_reach_their_accuracy_and_the_forest_is_kept(store, modelling):
@@ -116,7 +143,7 @@ def test_the_boosted_model_reaches_its_accuracy_after_reloading(refreshed, model
     model = ChurnModel.load(refreshed.model(BOOSTED).current())
     scored = as_pandas(model.score(assign_split(modelling)))
     recorded = training.ranked_comparison(refreshed).first().roc_auc
-    assert model.classifier.getNumTrees == 500
+    assert [tree.depth > 0 for tree in model.classifier.trees] == [True] * 500
     assert 0.62 <= roc_auc(scored[scored.split == "test"]) == pytest.approx(recorded)
 
 
