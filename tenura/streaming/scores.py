@@ -1,14 +1,15 @@
 """Streams over arriving scores and scoring forms."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tenura.functions.dates import date_key, utc_clock
-from tenura.functions.expressions import derive
+from tenura.functions.expressions import derive, literal
 from tenura.models.classifiers import ChurnModel
-from tenura.models.serving import if_valid
 from tenura.scoring.feed import SCORE_COLUMNS, newest_per, valid_scores
-from tenura.scoring.forms import distinct_requests, read_forms
+from tenura.scoring.forms import IS_VALID, distinct_requests, read_forms
 from tenura.scoring.risk import RISK_LEVELS, add_decisions
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.store import Store, StoredModel
@@ -19,28 +20,50 @@ REQUEST_ANSWERS = "request_answers"
 
 DAY = "scoring_date_key"
 DAILY_KEYS = ("customer_no", DAY, "model_name")
+# A day that has gathered this many parts is rewritten as one by the next batch that touches it.
+PARTS_PER_DAY = 32
+
+
+def _day_of(part: str) -> int:
+    return int(part.partition("_")[0])
 
 
-def merge_scores(store: Store, feed: DataFrame) -> None:
-    """Merge feed rows into the daily scoring table, rewriting only the days that they touch.
+def merge_scores(store: Store, feed: DataFrame, batch: str, parts_per_day: int = PARTS_PER_DAY) -> None:
+    """Add a batch's newest score per key to the daily scoring table, as one part per day.
 
-    The newest score of a key wins wherever it comes from, so neither a late nor a replayed batch
-    can undo a newer one.
+    What is written follows the size of the batch, not of the table, and the newest score of a key wins
+    when the table is read. A batch whose parts are already there writes nothing.
     """
+    table = store.table(DAILY_SCORES)
+    parts = table.parts()
+    if any(part.partition("_")[2] == batch for part in parts):
+        return
     dated = derive(valid_scores(feed), **{DAY: date_key(utc_clock("scored_at"))})
     arrived = dated.select(*DAILY_KEYS, *SCORE_COLUMNS)
-    days = [row[DAY] for row in arrived.select(DAY).distinct().collect()]
-    table = store.table(DAILY_SCORES)
-    stored = table.read_or_empty(arrived.schema, days).select(*arrived.columns)
-    merged = newest_per(stored.union(arrived), DAILY_KEYS)
-    table.replace_partitions(derive(merged, risk_level=RISK_LEVELS.label("churn_probability")), DAY)
+    crowded = {day for day, count in Counter(map(_day_of, parts)).items() if count >= parts_per_day}
+    if crowded:
+        crowded &= {row[DAY] for row in arrived.select(DAY).distinct().collect()}
+    absorbed = {part for part in parts if _day_of(part) in crowded}
+    earlier = table.read_or_empty(arrived.schema, absorbed).select(*arrived.columns)
+    winners = newest_per(earlier.union(arrived), DAILY_KEYS)
+    table.replace_partitions(winners, f"concat(string({DAY}), {literal(f'_{batch}')})", dropped=absorbed)
+
+
+def daily_scores(store: Store) -> DataFrame:
+    """Each customer's newest score per UTC day and model. Filters on those keys reach the files."""
+    stored = store.table(DAILY_SCORES).read()
+    return derive(newest_per(stored, DAILY_KEYS), risk_level=RISK_LEVELS.label("churn_probability"))
 
 
 def start_score_upsert(inbox: Inbox, store: Store) -> StreamingQuery:
-    """Keep each customer's newest score per UTC day and model as the feed arrives."""
-    writer = inbox.read(store.spark, "score_feed").writeStream.foreachBatch(
-        lambda batch, batch_id: merge_scores(store, batch)
-    )
+    """Keep the `daily_scores` up to date as the feed arrives."""
+
+    def merge(feed: DataFrame, batch_id: int) -> None:
+        # Batch numbers start again with a new checkpoint, and the stream's id changes with them.
+        stream_id = feed.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_scores(store, feed, f"{stream_id}-{batch_id}")
+
+    writer = inbox.read(store.spark, "score_feed").writeStream.foreachBatch(merge)
     return start(writer, inbox, store, DAILY_SCORES)
 
 
@@ -50,7 +73,7 @@ def start_request_scoring(
     """Answer each form once, with the saved model's score or with the reason for rejecting it."""
     forms = read_forms(distinct_requests(inbox.read(store.spark, "score_requests")))
     model = ChurnModel.load(saved.current())
-    scored = derive(model.score(forms), churn_probability=if_valid("churn_probability"))
+    scored = derive(model.score(forms), churn_probability=f"if({IS_VALID}, churn_probability, NULL)")
     answers = add_decisions(scored, settings).selectExpr(
         "request_id",
         "sent_at",

@@ -4,8 +4,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 
 from tenura import Delivery, Settings
+from tenura.functions.expressions import derive
 from tenura.models.classifiers import BOOSTED
 from tenura.models.serving import answer_requests
 from tenura.plans.labels import CodeBook
@@ -59,13 +62,42 @@ def test_late_and_replayed_scores_never_overwrite_newer_ones(spark, store, messy
     deliver_in_shuffled_batches(
         messy_folder, "score_feed", tmp_path / "inbox", lambda inbox: scores.start_score_upsert(inbox, store)
     )
-    daily = store.table(scores.DAILY_SCORES).read()
+    daily = scores.daily_scores(store)
     newest = newest_per(daily, ["customer_no", "model_name"]).toArrow()
     assert_same_rows(newest, sql_rows(messy_folder, statement("current_scores")).select(newest.column_names))
     assert set(daily.toArrow()["scoring_date_key"].to_pylist()) == {20260209, 20260210}
 
-    scores.merge_scores(store, spark.read.parquet(str(tmp_path / "inbox" / "0.parquet")))
-    assert_same_rows(store.table(scores.DAILY_SCORES).read().toArrow(), daily.toArrow())
+    scores.merge_scores(store, spark.read.parquet(str(tmp_path / "inbox" / "0.parquet")), "sent-again")
+    assert_same_rows(scores.daily_scores(store).toArrow(), daily.toArrow())
+    assert not any("None" in part for part in store.table(scores.DAILY_SCORES).parts())
+
+
+def test_a_batch_writes_only_its_own_winners_until_its_day_is_compacted(spark, store):
+    table = store.table(scores.DAILY_SCORES)
+
+    def merge(batch, customers, hour, probability):
+        """The number of rows that merging these scores writes."""
+        feed = derive(
+            spark.range(customers),
+            score_id=f"id + {hour} * 1000",
+            customer_no="string(id)",
+            model_name="'boosted_trees'",
+            scored_at=f"timestamp_seconds({hour} * 3600)",
+            churn_probability=probability,
+            flagged="1",
+        )
+        before = set(table.parts())
+        scores.merge_scores(store, feed, batch, parts_per_day=3)
+        return table.read(set(table.parts()) - before).count()
+
+    assert [merge("a", 100, 5, "0.1D"), merge("b", 1, 9, "0.9D"), merge("c", 2, 1, "0.4D")] == [100, 1, 2]
+    assert merge("c", 2, 1, "0.4D") == 0 and table.version() == 3
+    with pytest.raises(PySparkException):
+        merge("d", 50, 12, "if(id < 49, 0.4D, raise_error('made-up failure'))")
+    assert [merge("next-day", 1, 30, "0.4D"), merge("d", 1, 7, "0.4D")] == [1, 100]
+    assert sorted(table.parts()) == ["19700101_d", "19700102_next-day"]
+    levels = scores.daily_scores(store).groupBy("risk_level").count()
+    assert dict(levels.collect()) == {"LOW": 99, "HIGH": 1, "MEDIUM": 1}
 
 
 def test_streamed_answers_equal_batch_answers(spark, store, refreshed, messy_folder, tmp_path):
