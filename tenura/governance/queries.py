@@ -1,14 +1,23 @@
 """Run tracking and registration for one delivery folder, on a scratch store."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tenura.functions.expressions import literal
+from tenura.functions.expressions import double, literal
 from tenura.governance import registry, tracking
+from tenura.models.classifiers import BOOSTED, ChurnModel
+from tenura.models.queries import trained_store
+from tenura.models.split import assign_split
+from tenura.models.training import TRAINED_COMPARISON, run_boosting
 from tenura.operators.concurrency import together
-from tenura.operators.summaries import fan_out
+from tenura.operators.summaries import fan_out, union_all
+from tenura.plans.modelling import MODELLING
 from tenura.scoring.queries import model_comparison
+from tenura.settings import DEFAULTS
 from tenura.sources.delivery import Delivery
 from tenura.sources.schemas import RUN_METRICS
+from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
 
 
@@ -43,3 +52,30 @@ def governance_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Which run and version are current, and how well that run performed."""
     runs = Delivery(spark, folder).read(tracking.RUNS)
     return registry.summarise_governance(runs, registry.recorded_versions(runs))
+
+
+def _scored_by_version(customers: DataFrame, store: Store, release_no: int, version: int) -> DataFrame:
+    run = registry.registered_runs(store).where(f"model_version = {version}").first()
+    model = ChurnModel.load(registry.registered_model(store, version).current())
+    return model.score(customers).selectExpr(
+        f"{release_no} AS release_no",
+        *(f"{literal(run[name])} AS {name}" for name in ("model_version", "run_id", "model_uri")),
+        *("customer_no", "churn", "split", "churn_probability"),
+        f"{double(run.metrics.roc_auc)} AS logged_roc_auc",
+    )
+
+
+def registered_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Release the boosted model, retrain with the next seed and release again; score with both versions."""
+    trained, store = trained_store(spark, folder), Store.scratch(spark)
+    modelling, *_ = together(
+        lambda: store.table(MODELLING).replace(trained.table(MODELLING).read()),
+        lambda: store.table(TRAINED_COMPARISON).replace(trained.table(TRAINED_COMPARISON).read()),
+        lambda: store.model(BOOSTED).save(ChurnModel.load(trained.model(BOOSTED).current()).save),
+        lambda: tracking.adopt_runs(Delivery(spark, folder), store),
+    )
+    first, reseeded = registry.release_model(store), replace(DEFAULTS, model_seed=DEFAULTS.model_seed + 1)
+    run_boosting(store, reseeded)
+    releases = enumerate([first, registry.release_model(store, reseeded)], 1)
+    customers = materialize(assign_split(modelling))
+    return union_all(_scored_by_version(customers, store, *release) for release in releases)

@@ -6,12 +6,13 @@ from tenura.errors import MissingInputError
 from tenura.functions.dates import utc_clock
 from tenura.functions.expressions import derive, double, literal, named
 from tenura.functions.numbers import or_zero
-from tenura.governance.tracking import EXPERIMENT, FINISHED
-from tenura.scoring.feed import ACTIVE_MODEL
+from tenura.governance.tracking import EXPERIMENT, FINISHED, RUNS, track_runs
+from tenura.models.training import TRAINED_COMPARISON
+from tenura.scoring.feed import ACTIVE_MODEL, of_active_model
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.literals import literal_frame
 from tenura.sources.schemas import RUN_METRICS
-from tenura.sources.store import Store
+from tenura.sources.store import Store, StoredModel
 
 REGISTRY = "model_registry"
 MODEL_URI = "concat('runs:/', run_id, '/model')"
@@ -42,12 +43,12 @@ def _highest_version(entries: DataFrame) -> int | None:
     return entries.agg(*named(version="max(model_version)")).first().version
 
 
-def register_model(store: Store, runs: DataFrame) -> DataFrame:
-    """Add the current run as the next version; return all entries, with `is_new` on that one.
+def register_model(store: Store, runs: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Add this run, or else the current one, as the next version; return all entries with `is_new`.
 
     A store without a registry starts from the versions that the runs record.
     """
-    run_id, registry = current_run_id(runs), store.table(REGISTRY)
+    run_id, registry = run_id or current_run_id(runs), store.table(REGISTRY)
     entries = registry.read() if registry.exists() else registry.replace(recorded_versions(runs))
     version = (_highest_version(entries) or 0) + 1
     entry = literal_frame(store.spark, [(version, run_id)], "model_version int, run_id string")
@@ -55,6 +56,30 @@ def register_model(store: Store, runs: DataFrame) -> DataFrame:
     return derive(extended, is_new=f"model_version = {version}")
 
 
+def release_model(store: Store, settings: Settings = DEFAULTS) -> int:
+    """Record the saved boosted model and its test metrics as a run, register it, and return its version."""
+    run = track_runs(store, of_active_model(store.table(TRAINED_COMPARISON).read()), settings).first()
+    if run is None or run.model_folder is None:
+        raise MissingInputError(f"no {ACTIVE_MODEL} model has been trained in {store.folder.path}")
+    return _highest_version(register_model(store, store.table(RUNS).read(), run.run_id))
+
+
+def registered_runs(store: Store) -> DataFrame:
+    """Every registry entry with the columns of its run."""
+    return store.table(REGISTRY).read().join(store.table(RUNS).read(), "run_id", "left")
+
+
+def registered_model(store: Store, version: int) -> StoredModel:
+    """The model of a registered version. Fails if the version is unknown or its run owns no model."""
+    entries = registered_runs(store).where(f"model_version = {literal(version)}")
+    run = entries.orderBy("model_folder", ascending=False).first()
+    if run is None:
+        raise MissingInputError(f"the registry has no version {version}")
+    if run.model_folder is None:
+        raise MissingInputError(f"run {run.run_id} of version {version} holds no model")
+    return store.model(run.run_name).as_of(run.model_folder)
+
+
 def summarise_governance(
     runs: DataFrame, entries: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
