@@ -13,6 +13,7 @@ from tenura.analytics.segments import run_segment_analysis
 from tenura.analytics.status import run_status_analysis
 from tenura.errors import JobError, MissingInputError
 from tenura.governance import registry, tracking
+from tenura.housekeeping import superseded_folders
 from tenura.models import serving, training
 from tenura.models.classifiers import BOOSTED
 from tenura.plans import modelling, snapshot
@@ -23,15 +24,18 @@ from tenura.plans.staging import run_staging
 from tenura.plans.target import run_target
 from tenura.profiling.quality import run_inventory, run_quality_assessment
 from tenura.refresh import run_full_refresh
+from tenura.scoring.drift import feature_drift
 from tenura.scoring.monitoring import run_score_monitoring
 from tenura.session import build_session
 from tenura.settings import Settings
-from tenura.sources.delimited import ENCODINGS
+from tenura.sources.delimited import ENCODINGS, Dialect
 from tenura.sources.delivery import EXPORT, Delivery
 from tenura.sources.store import Store, StoredModel
 from tenura.streaming import exports, scores
 from tenura.streaming.runtime import Inbox
 from tenura.warehouse.customer_feed import run_customer_feed_load
+from tenura.warehouse.factors import run_factor_backfill
+from tenura.warehouse.history import customer_movements
 from tenura.warehouse.integrity import incoming_key_report
 from tenura.warehouse.load import run_warehouse_load
 from tenura.warehouse.run_log import RunLog
@@ -46,7 +50,7 @@ class Invocation:
     store: Store
     settings: Settings
 
-    def required(self, option: str) -> str:
+    def required(self, option: str) -> str | date:
         """The value of an option that this job cannot do without."""
         value = getattr(self.options, option)
         if value is None:
@@ -56,7 +60,8 @@ class Invocation:
     @property
     def delivery(self) -> Delivery:
         """The delivered datasets."""
-        delivery = Delivery(self.store.spark, self.required("input"), self.options.encoding)
+        dialect = Dialect(self.options.encoding, line_breaks=not self.options.single_line)
+        delivery = Delivery(self.store.spark, self.required("input"), dialect)
         return with_landed_export(delivery, self.store) if self.options.landed else delivery
 
     @property
@@ -72,8 +77,10 @@ class Invocation:
 
     @property
     def model(self) -> StoredModel:
-        """The saved boosted model to score with."""
-        return Store(self.store.spark, self.options.model_from or self.options.output).model(BOOSTED)
+        """The boosted model to score with: a registered version, or else the one saved last."""
+        source = Store(self.store.spark, self.options.model_from or self.options.output)
+        version = self.options.model_version
+        return source.model(BOOSTED) if version is None else registry.registered_model(source, version)
 
 
 Job = Callable[[Invocation], DataFrame | None]
@@ -88,7 +95,7 @@ def _job(run: Job) -> Job:
 @_job
 def _land(call: Invocation) -> None:
     """turn the delimited export into a columnar table"""
-    land_export(call.delivery.locate(EXPORT).path, call.store, call.options.encoding)
+    land_export(call.delivery.locate(EXPORT).path, call.store, call.delivery.dialect)
 
 
 @_job
@@ -194,6 +201,13 @@ def _monitor(call: Invocation) -> DataFrame:
     return run_score_monitoring(call.delivery, call.store, call.settings)
 
 
+@_job
+def _drift(call: Invocation) -> DataFrame:
+    """measure how far the delivered forms have moved from the modelled customers"""
+    drift = feature_drift(call.modelling, call.delivery.read("score_requests"))
+    return call.store.report("request_feature_drift").replace(drift)
+
+
 @_job
 def _track(call: Invocation) -> DataFrame:
     """record the trained models as runs"""
@@ -228,7 +242,20 @@ def _upgrade(call: Invocation) -> None:
 @_job
 def _warehouse(call: Invocation) -> DataFrame:
     """load the star schema with the scores of the models in service"""
-    return run_warehouse_load(call.delivery, call.store, call.settings)
+    return run_warehouse_load(call.delivery, call.store, call.settings, call.options.scored_until)
+
+
+@_job
+def _factors(call: Invocation) -> None:
+    """fill the scoring fact's explanation columns for the as-of date"""
+    run_factor_backfill(call.modelling, call.model, call.store, call.settings.as_of)
+
+
+@_job
+def _movements(call: Invocation) -> DataFrame:
+    """store who entered, stayed or left between an earlier date and the as-of date"""
+    movements = customer_movements(call.store, call.required("since"), call.settings.as_of)
+    return call.store.table("customer_movements").replace(movements).groupBy("date_key", "movement").count()
 
 
 @_job
@@ -255,6 +282,12 @@ def _runs(call: Invocation) -> DataFrame:
     return RunLog(call.store).runs().orderBy("run_no", ascending=False)
 
 
+@_job
+def _superseded(call: Invocation) -> DataFrame:
+    """list the stored folders that may be deleted"""
+    return call.store.report("superseded_folders").replace(superseded_folders(call.store))
+
+
 @_job
 def _stream_staging(call: Invocation) -> None:
     """stage export files as they arrive"""
@@ -291,9 +324,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--input", help="folder of the delivered datasets")
     parser.add_argument("--output", required=True, help="folder of tables, reports and models")
     parser.add_argument("--encoding", choices=ENCODINGS, default="utf-8", help="of delimited files")
+    parser.add_argument("--single-line", action="store_true", help="no delimited value holds a line break")
     parser.add_argument("--landed", action="store_true", help="use the export that `land` stored")
     parser.add_argument("--customers-from", help="output folder of the run whose customers to score")
     parser.add_argument("--model-from", help="output folder of the run whose model to score with")
+    parser.add_argument("--model-version", type=int, help="registered version to score with")
+    parser.add_argument("--scored-until", type=date.fromisoformat, help="last UTC day of scores to load")
+    parser.add_argument("--since", type=date.fromisoformat, help="earlier date that `movements` compares")
     parser.add_argument("--inbox", help="folder that a stream follows")
     parser.add_argument("--interval", help="keep a stream running at this pace, like '1 minute'")
     parser.add_argument("--control-customer", help="customer whose score the extract reports")

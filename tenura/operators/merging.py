@@ -56,11 +56,18 @@ def update(
     return _overlay(stored, incoming, keys, overwrite, "left")
 
 
+def update_or_add(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], overwrite: Sequence[str]
+) -> DataFrame:
+    """As `update`, but incoming rows without a match are added. Null and repeated keys pass through."""
+    return _overlay(stored, incoming, keys, overwrite, "full")
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], overwrite: Sequence[str]
 ) -> DataFrame:
-    """As `update`, but incoming rows without a match are added. Their keys must be unique."""
-    return _overlay(stored, uniquely_keyed(incoming, keys), keys, overwrite, "full")
+    """As `update_or_add`, but any action fails if an incoming key is null or repeated."""
+    return update_or_add(stored, uniquely_keyed(incoming, keys), keys, overwrite)
 
 
 def next_keys(natural_key: Sequence[str], highest: int, lanes: int) -> str:

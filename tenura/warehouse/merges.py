@@ -1,15 +1,26 @@
-"""Merging rows into the stored dimensions and facts, and reading them."""
+"""Merging rows into the stored dimensions and facts, and reading them.
 
+Plain files cannot enforce keys. So a merge checks what it has written before any reader can see it,
+and refuses the whole load if a single row breaks a key.
+"""
+
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from tenura.errors import KeyViolationError
 from tenura.functions.expressions import derive, first_match, literal, named
+from tenura.operators.checks import unique_key_violations
+from tenura.operators.concurrency import for_each, together
 from tenura.operators.joins import look_up
-from tenura.operators.merging import absent_from, conform, next_keys, uniquely_keyed, update, upsert
+from tenura.operators.merging import absent_from, conform, next_keys, update, update_or_add
 from tenura.sources.schemas import ddl
 from tenura.sources.store import Store
-from tenura.warehouse.schema import Dimension, Fact
+from tenura.warehouse.run_log import RunLog
+from tenura.warehouse.schema import AUDIT_COLUMNS, Dimension, Fact
+
+NULL_KEY, REPEATED_KEY, UNKNOWN_REFERENCE = "null_key", "repeated_key", "unknown_reference"
 
 # A dimension whose files are no larger than this is copied to every executor.
 BROADCAST_FILE_BYTES = 4 << 20
@@ -20,17 +31,27 @@ def day_number(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
+def require_unique(rows: DataFrame, table: str, *unique_keys: Sequence[str]) -> None:
+    """Fail on the first of the keys that is null in some row or occurs twice."""
+    for found in for_each(unique_keys, lambda keys: unique_key_violations(rows, keys).first()):
+        if found.null_rows:
+            raise KeyViolationError(table, NULL_KEY, found.null_rows)
+        if found.violating_rows:
+            raise KeyViolationError(table, REPEATED_KEY, found.violating_rows)
+
+
 def merge_dimension(store: Store, dimension: Dimension, rows: DataFrame) -> DataFrame:
     """Merge rows on the natural key and return the dimension with each row's `merge_action`.
 
     Known members get the delivered columns, nulls included, and keep their surrogate key and
-    `created_at`. New members get keys above all earlier ones. Members not delivered stay.
+    `created_at`. New members get keys above all earlier ones. Members not delivered stay. Fails if a
+    natural or surrogate key is null or repeated, be it among the new rows or the stored ones.
     """
     table, now = store.table(dimension.name), literal(datetime.now(UTC))
     stored = table.read_or_empty(ddl(dimension.columns))
     highest = stored.agg(*named(key=f"max({dimension.surrogate_key})")).first().key or 0
 
-    incoming = derive(uniquely_keyed(rows, dimension.keys), created_at=now, updated_at=now)
+    incoming = derive(rows, created_at=now, updated_at=now)
     overwritten = [name for name in rows.columns if name not in dimension.keys] + ["updated_at"]
     newcomers = derive(
         absent_from(stored, incoming, dimension.keys),
@@ -39,8 +60,10 @@ def merge_dimension(store: Store, dimension: Dimension, rows: DataFrame) -> Data
     merged = update(stored, incoming, dimension.keys, overwritten).union(
         conform(newcomers, dict(stored.dtypes))
     )
+    keys = (dimension.keys, [dimension.surrogate_key])
+    published = table.replace(merged, check=lambda written: require_unique(written, dimension.name, *keys))
     actions = [(f"created_at = {now}", "inserted"), (f"updated_at = {now}", "updated")]
-    return derive(table.replace(merged), merge_action=first_match(actions, "kept"))
+    return derive(published, merge_action=first_match(actions, "kept"))
 
 
 def with_surrogate_key(rows: DataFrame, store: Store, dimension: Dimension) -> DataFrame:
@@ -66,9 +89,46 @@ def read_fact(store: Store, fact: Fact, day: date) -> DataFrame:
     return store.table(fact.name).read_or_empty(ddl(fact.columns), [day_number(day)])
 
 
-def merge_fact(store: Store, fact: Fact, rows: DataFrame, day: date) -> None:
-    """Merge one day's rows on the fact's key. Other days are neither read nor rewritten."""
-    incoming = derive(rows, **{fact.day_key: literal(day_number(day))})
+def orphans(rows: DataFrame, store: Store, fact: Fact) -> DataFrame:
+    """The fact rows with a filled key that its dimension lacks."""
+    keys = {column: dimension.surrogate_key for column, dimension in fact.references.items()}
+    rows = rows.withColumnsRenamed(keys)
+    for dimension in fact.references.values():
+        rows = with_attributes(rows, store, dimension, f"true AS {dimension.surrogate_key}_known")
+    return rows.where(" OR ".join(f"({key} IS NOT NULL AND {key}_known IS NULL)" for key in keys.values()))
+
+
+def _merge_days(store: Store, fact: Fact, rows: DataFrame, days: Iterable[int]) -> None:
+    def require_keys(written: DataFrame) -> None:
+        _, dangling = together(
+            lambda: require_unique(written, fact.name, fact.keys),
+            lambda: orphans(written, store, fact).count(),
+        )
+        if dangling:
+            raise KeyViolationError(fact.name, UNKNOWN_REFERENCE, dangling)
+
+    table = store.table(fact.name)
     overwritten = [name for name in rows.columns if name not in fact.keys + fact.protected]
-    merged = upsert(read_fact(store, fact, day), incoming, fact.keys, overwritten)
-    store.table(fact.name).replace_partitions(merged, fact.day_key)
+    merged = update_or_add(table.read_or_empty(ddl(fact.columns), days), rows, fact.keys, overwritten)
+    table.replace_partitions(merged, fact.day_key, check=require_keys)
+
+
+def merge_fact(store: Store, fact: Fact, rows: DataFrame, day: date) -> None:
+    """Merge one day's rows on the fact's key. Other days are neither read nor rewritten.
+
+    Fails if that key is null or repeated, or if a filled reference is not in its dimension.
+    """
+    _merge_days(store, fact, derive(rows, **{fact.day_key: literal(day_number(day))}), [day_number(day)])
+
+
+def run_table_merge(store: Store, table: Dimension | Fact, rows: DataFrame) -> None:
+    """Merge ready-made rows into one table as a logged run. Fact rows name their own days."""
+    with RunLog(store).run(f"merge_{table.name}") as counts:
+        if isinstance(table, Fact):
+            sizes = dict(rows.groupBy(table.day_key).count().collect())
+            _merge_days(store, table, rows, sizes)
+            offered = sum(sizes.values())
+        else:
+            merge_dimension(store, table, rows.drop(table.surrogate_key, *AUDIT_COLUMNS))
+            offered = rows.count()
+        counts.rows_extracted = counts.rows_transformed = counts.rows_loaded = offered

@@ -3,11 +3,19 @@
 Several of them load twice and return the second state, which shows that a rerun adds nothing.
 """
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.functions.expressions import derive
+from tenura.housekeeping import superseded_folders
+from tenura.models.classifiers import BOOSTED
+from tenura.models.queries import trained_store
+from tenura.models.serving import run_extract
+from tenura.models.training import TRAINED_COMPARISON
 from tenura.operators.concurrency import together
-from tenura.plans.modelling import modelling_from_export
+from tenura.plans.modelling import MODELLING, modelling_from_export
 from tenura.plans.staging import stage_rows
 from tenura.plans.target import target_from_export
 from tenura.scoring.feed import active_scores, latest_scores
@@ -18,6 +26,8 @@ from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
 from tenura.warehouse import dimensions, facts, inputs
 from tenura.warehouse.customer_feed import run_customer_feed_load
+from tenura.warehouse.factors import run_factor_backfill
+from tenura.warehouse.history import customer_movements
 from tenura.warehouse.integrity import incoming_key_report
 from tenura.warehouse.load import run_warehouse_load
 from tenura.warehouse.merges import merge_dimension
@@ -29,7 +39,14 @@ from tenura.warehouse.schema import (
     DIM_RISK,
     Dimension,
 )
-from tenura.warehouse.upgrade import adopt_customers, upgrade_schema
+from tenura.warehouse.upgrade import EARLIER_CUSTOMERS, adopt_customers, upgrade_schema
+
+# The reporting date a week before the default one, whose target and features lie a year further back.
+PREVIOUS_REPORT = replace(
+    DEFAULTS,
+    as_of=DEFAULTS.as_of - timedelta(weeks=1),
+    reference_date=DEFAULTS.reference_date.replace(year=DEFAULTS.reference_date.year - 1),
+)
 
 
 def _merged_twice(dimension: Dimension, rows: DataFrame) -> DataFrame:
@@ -46,7 +63,7 @@ def _take_over(delivery: Delivery) -> Store:
 
 
 def _ready_for_facts(delivery: Delivery, settings: Settings) -> tuple[Store, DataFrame]:
-    """A warehouse with its customers and branches loaded, and the snapshot rows to go with them."""
+    """A warehouse with customers, branches and days loaded, and the snapshot rows to go with them."""
     store, branches, modelling, features = together(
         lambda: _take_over(delivery),
         lambda: materialize(inputs.delivered_branches(delivery)),
@@ -57,10 +74,18 @@ def _ready_for_facts(delivery: Delivery, settings: Settings) -> tuple[Store, Dat
         lambda: materialize(facts.snapshot_rows(modelling, features)),
         lambda: merge_dimension(store, DIM_CUSTOMER, dimensions.customer_rows(modelling)),
         lambda: merge_dimension(store, DIM_BRANCH, branches),
+        lambda: dimensions.start_calendar(store, settings.as_of),
     )
     return store, snapshot
 
 
+def _loaded_for_two_dates(spark: SparkSession, folder: str) -> Store:
+    store = Store.scratch(spark)
+    run_warehouse_load(Delivery(spark, folder), store, PREVIOUS_REPORT, scored_until=PREVIOUS_REPORT.as_of)
+    run_warehouse_load(Delivery(spark, folder), store)
+    return store
+
+
 def key_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Before loading, the incoming rows that would break the warehouse's unique and foreign keys."""
     return incoming_key_report(Delivery(spark, folder))
@@ -73,8 +98,10 @@ def warehouse_load(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 
 def warehouse_schema_upgrade(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered customer dimension after two upgrades to the current schema."""
-    store = _take_over(Delivery(spark, folder))
-    upgrade_schema(store)
+    store = Store.scratch(spark)
+    store.table(DIM_CUSTOMER.name).replace(Delivery(spark, folder).read(EARLIER_CUSTOMERS))
+    for _ in range(2):
+        upgrade_schema(store)
     return store.table(DIM_CUSTOMER.name).read()
 
 
@@ -146,3 +173,31 @@ def fact_scoring_load(spark: SparkSession, folder: str, settings: Settings = DEF
     for _ in range(2):
         facts.load_scoring(store, snapshot, active, settings.as_of)
     return facts.read_scoring(store, settings.as_of)
+
+
+def scoring_factor_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosted model's scoring fact, its factor columns filled and the scores then loaded again."""
+    trained, day = trained_store(spark, folder), DEFAULTS.as_of
+    modelling, saved = trained.table(MODELLING).read(), trained.model(BOOSTED)
+    store, snapshot = _ready_for_facts(Delivery(spark, folder), DEFAULTS)
+    scores = inputs.extract_scores(run_extract(modelling, saved, store))
+    models = dimensions.model_rows(trained.table(TRAINED_COMPARISON).read(), DEFAULTS.decision_threshold)
+    together(
+        lambda: merge_dimension(store, DIM_RISK, dimensions.risk_rows(scores)),
+        lambda: merge_dimension(store, DIM_MODEL, models),
+    )
+    facts.load_scoring(store, snapshot, scores, day)
+    run_factor_backfill(modelling, saved, store, day)
+    facts.load_scoring(store, snapshot, scores, day)
+    unreported = ("branch_code", "churn_score", "predicted_churn", "decision_threshold")
+    return facts.read_scoring(store, day).drop(*unreported)
+
+
+def warehouse_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load last week's reporting date and then this week's; show who entered, stayed or left."""
+    return customer_movements(_loaded_for_two_dates(spark, folder), PREVIOUS_REPORT.as_of, DEFAULTS.as_of)
+
+
+def superseded_storage_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The folders that may expire after the loads of two reporting dates. No fact day is among them."""
+    return superseded_folders(_loaded_for_two_dates(spark, folder))

@@ -1,19 +1,25 @@
 """The whole chain, and the command line that starts its jobs."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
-from tenura import Delivery
+from tenura import Delivery, Settings, refresh
 from tenura.cli import main
 from tenura.errors import DataCheckError
-from tenura.models.serving import EXTRACT
 from tenura.plans.target import TARGET
 from tenura.refresh import POPULATION_OUTPUTS, run_full_refresh
 from tenura.statements import statement
+from tenura.warehouse.inputs import extract_scores
 from tenura.warehouse.run_log import RunLog
-from tenura.warehouse.schema import DIM_CUSTOMER
 from tests.support import keyed, sql_rows, write_delivery
 
 
+def published_versions(store):
+    return set(Path(store.folder.path).rglob("_v*.json"))
+
+
 def test_the_refreshed_outputs_agree_with_each_other_and_with_sql(refreshed, sample_folder):
     totals = keyed(refreshed.report("refresh_reconciliation").read(), "output_name")
     for output in ("staging_build", "clean_export", "customer_snapshot_features"):
@@ -35,10 +41,26 @@ def test_a_failed_check_stops_the_refresh_before_anything_is_published(spark, st
     leaking = [{"customer_no": str(n), "account_no": str(n), **outcomes[n % 2]} for n in range(1000)]
     with pytest.raises(DataCheckError, match="salaire"):
         run_full_refresh(Delivery(spark, write_delivery(tmp_path, leaking)), store)
-    assert not store.table(EXTRACT).exists() and not store.table(DIM_CUSTOMER.name).exists()
+    assert not published_versions(store)
     assert RunLog(store).runs().first().execution_status == "FAILED"
 
 
+def test_a_population_mismatch_leaves_the_earlier_outputs_current(spark, store, tiny_folder, monkeypatch):
+    def totals():
+        report = run_full_refresh(Delivery(spark, tiny_folder), store, Settings(boosting_rounds=2))
+        return sorted(report.drop("mean_probability").collect())
+
+    first, current = totals(), published_versions(store)
+    with monkeypatch.context() as patched, pytest.raises(DataCheckError, match="outputs disagree"):
+        patched.setattr(refresh, "extract_scores", lambda extract: extract_scores(extract).limit(5))
+        next_day = Settings(boosting_rounds=1, as_of=date(2026, 2, 20))
+        run_full_refresh(Delivery(spark, tiny_folder), store, next_day)
+    assert published_versions(store) == current
+    assert totals() == first
+    statuses = keyed(RunLog(store).runs(), "run_no", "execution_status")
+    assert statuses == {1: "SUCCESS", 2: "FAILED", 3: "SUCCESS"}
+
+
 def test_jobs_chain_through_the_output_folder(store, tiny_folder, capsys):
     common = ["--output", store.folder.path, "--reference-date", "2022-12-31", "--horizon-months", "6"]
     assert main(["stage", "--input", tiny_folder, *common]) == 0

@@ -2,21 +2,27 @@
 
 from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from tenura import Delivery, Settings
 from tenura.analytics.dashboards import run_dashboards
-from tenura.errors import MissingInputError
+from tenura.errors import KeyViolationError, MissingInputError
 from tenura.functions.expressions import derive
+from tenura.housekeeping import superseded_folders
+from tenura.plans.labels import CodeBook
+from tenura.plans.staging import build_staging
 from tenura.sources.literals import literal_frame
 from tenura.statements import statement
 from tenura.warehouse import dimensions, facts
 from tenura.warehouse.customer_feed import read_feed, run_customer_feed_load
+from tenura.warehouse.history import customer_movements
 from tenura.warehouse.inputs import feed_inputs
 from tenura.warehouse.integrity import stored_key_report
-from tenura.warehouse.load import run_warehouse_load
-from tenura.warehouse.merges import merge_dimension, merge_fact, with_surrogate_key
+from tenura.warehouse.load import load_tables, run_warehouse_load
+from tenura.warehouse.merges import merge_dimension, merge_fact, run_table_merge, with_surrogate_key
+from tenura.warehouse.queries import PREVIOUS_REPORT
 from tenura.warehouse.run_log import RunLog
 from tenura.warehouse.schema import (
     DIM_BRANCH,
@@ -26,12 +32,21 @@ from tenura.warehouse.schema import (
     FACT_SCORING,
     FACT_SNAPSHOT,
 )
-from tenura.warehouse.upgrade import upgrade_schema
+from tenura.warehouse.upgrade import adopt_customers, upgrade_schema
 from tests.support import assert_same_rows, keyed, rows_of, sql_rows, write_text_dataset
 
 AS_OF = Settings().as_of
 
 
+@pytest.fixture
+def keyed_store(spark, store):
+    """A store whose dimensions hold the keys 1 and 2, and the first two days of 2026."""
+    for dimension in DIMENSIONS:
+        first = 20260101 if dimension is DIM_DATE else 1
+        store.table(dimension.name).replace(spark.range(first, first + 2, 1, 1).toDF(dimension.surrogate_key))
+    return store
+
+
 def test_a_dimension_merge_keeps_keys_and_creation_times(spark, store):
     def merge(*rows):
         incoming = literal_frame(spark, rows, "branch_code string, zone string")
@@ -55,7 +70,44 @@ def test_a_member_listed_twice_doubles_no_row(spark, store, monkeypatch, broadca
     assert keyed(with_surrogate_key(rows, store, DIM_CUSTOMER), "n", "customer_key") == {1: 3, 2: None}
 
 
-def test_a_fact_merge_spares_other_days_and_protected_columns(spark, store):
+@pytest.mark.parametrize(
+    ("stored", "delivered", "rule", "rows"),
+    [
+        ([(1, "a")], ["a", "a", "b", "b", "b"], "repeated_key", 3),
+        ([(1, "a")], ["b", "b", None], "null_key", 1),
+        ([(1, "a"), (2, "a")], ["b"], "repeated_key", 1),
+        ([(1, "a"), (1, "b")], [], "repeated_key", 1),
+    ],
+)
+def test_a_dimension_refuses_broken_keys_and_stays_as_it_was(spark, store, stored, delivered, rule, rows):
+    table = store.table(DIM_BRANCH.name)
+    members = literal_frame(spark, stored, "branch_key long, branch_code string")
+    table.replace(derive(members, created_at="now()", updated_at="now()"))
+    with pytest.raises(KeyViolationError, match=f"dim_branch refuses the load: {rule} in {rows} rows"):
+        merge_dimension(store, DIM_BRANCH, literal_frame(spark, zip(delivered), "branch_code string"))
+    assert table.version() == 1
+
+
+def test_a_fact_refuses_a_whole_delivery_and_accepts_its_correction(spark, keyed_store):
+    def merge(*rows):
+        delivery = literal_frame(spark, rows, "customer_key long, date_key int, branch_key long")
+        run_table_merge(keyed_store, FACT_SNAPSHOT, delivery)
+
+    sound = [(1, 20260101, None), (1, 20260102, 2)]
+    faults = {"null_key": (2, None, 9), "repeated_key": sound[0], "unknown_reference": (3, 20260101, 9)}
+    for rule, row in faults.items():
+        with pytest.raises(KeyViolationError, match=f"{rule} in 1 rows"):
+            merge(*sound, row)
+    assert not keyed_store.table(FACT_SNAPSHOT.name).exists()
+    merge(*sound)
+    assert keyed_store.table(FACT_SNAPSHOT.name).read().count() == 2
+    assert keyed(RunLog(keyed_store).runs(), "error_message", "execution_status") == {
+        **{f"fact_customer_snapshot refuses the load: {rule} in 1 rows": "FAILED" for rule in faults},
+        None: "SUCCESS",
+    }
+
+
+def test_a_fact_merge_spares_other_days_and_protected_columns(spark, store, keyed_store):
     def merge(day, *rows):
         schema = "customer_key long, model_key long, churn_probability double, top_risk_factor string"
         merge_fact(store, FACT_SCORING, literal_frame(spark, rows, schema), date(2026, 1, day))
@@ -117,6 +169,21 @@ def test_a_second_feed_load_changes_nothing_but_the_log(spark, store, tmp_path):
     assert sorted(logged.collect()) == [(1, "SUCCESS", 1, 1), (2, "SUCCESS", 1, 1)]
 
 
+@pytest.mark.parametrize("upgrade_first", [True, False])
+def test_feed_and_upgrade_leave_the_same_tenure_in_either_order(spark, store, tmp_path, upgrade_first):
+    schema = "customer_key long, customer_id string, tenure int, tenure_group string"
+    earlier = literal_frame(spark, [(1, "1", 4, "4-5")], schema)
+    store.table(DIM_CUSTOMER.name).replace(derive(earlier, created_at="now()", updated_at="now()"))
+    row = {"customer_no": "1", "tenure": "5.004"}
+    write_text_dataset(tmp_path / "customer_feed.parquet", row, [row])
+    if upgrade_first:
+        upgrade_schema(store)
+    run_customer_feed_load(Delivery(spark, tmp_path), store)
+    upgrade_schema(store)
+    found = store.table(DIM_CUSTOMER.name).read().select("tenure", "tenure_group")
+    assert found.collect() == [(Decimal("5.00"), "6-10")]
+
+
 def test_the_log_shows_a_run_while_it_runs_and_cuts_long_messages(store):
     log = RunLog(store)
     with pytest.raises(RuntimeError), log.run("load"):
@@ -137,8 +204,10 @@ def test_a_stopped_load_is_completed_by_the_next_one(spark, store, tiny_folder):
     delivery = Delivery(spark, tiny_folder)
     inputs = feed_inputs(delivery)
     no_active_model = replace(inputs, models=derive(inputs.models, model_status="'CANDIDATE'"))
-    with pytest.raises(MissingInputError, match="no active model"):
-        run_warehouse_load(delivery, store, inputs=no_active_model)
+    staged = build_staging(delivery.export(), CodeBook(delivery))
+    adopt_customers(delivery, store)
+    with pytest.raises(MissingInputError, match="no active model"), RunLog(store).run("load") as counts:
+        load_tables(store, staged, lambda: no_active_model, counts)
     assert store.table(FACT_SNAPSHOT.name).exists() and not store.table(FACT_SCORING.name).exists()
     keys_after_stop = surrogate_keys()
 
@@ -164,3 +233,30 @@ def test_a_stopped_load_is_completed_by_the_next_one(spark, store, tiny_folder):
     faults = keyed(stored_key_report(store), "table_name")
     assert faults[DIM_DATE.name]["duplicate_keys"] == 365
     assert faults[FACT_SCORING.name]["orphan_rows"] == sizes[FACT_SCORING.name]
+
+
+def test_a_later_load_keeps_the_earlier_day_and_only_old_copies_may_expire(spark, store, tiny_folder):
+    delivery, earlier = Delivery(spark, tiny_folder), PREVIOUS_REPORT.as_of
+    run_warehouse_load(delivery, store, PREVIOUS_REPORT, scored_until=earlier)
+    before = facts.read_snapshot(store, earlier).drop("customer_segment").toArrow()
+    run_warehouse_load(delivery, store)
+    assert_same_rows(facts.read_snapshot(store, earlier).drop("customer_segment").toArrow(), before)
+
+    then = set(before["customer_id"].to_pylist())
+    now = set(sql_rows(tiny_folder, statement("churn_target"))["customer_no"].to_pylist())
+    rows = rows_of(customer_movements(store, earlier, AS_OF))
+    assert then - now and now - then and len(rows) == len(then) + len(now)
+    assert {(row["customer_id"], row["date_key"], row["movement"]) for row in rows} == {
+        *((customer, 20260212, "stayed" if customer in now else "left") for customer in then),
+        *((customer, 20260219, "stayed" if customer in then else "entered") for customer in now),
+    }
+    until_then = "FROM score_feed WHERE epoch(scored_at) < epoch(DATE '2026-02-13')"
+    scored = sql_rows(tiny_folder, statement("current_scores").replace("FROM score_feed", until_then))
+    active = [row for row in scored.to_pylist() if row["model_name"] == "boosted_trees"]
+    scores = {row["customer_no"]: (row["churn_probability"], row["risk_level"]) for row in active}
+    for row in (row for row in rows if row["date_key"] == 20260212):
+        assert (row["churn_probability"], row["risk_level"]) == scores.get(row["customer_id"], (None, None))
+
+    expiring = dict(superseded_folders(store).groupBy("owner").count().collect())
+    assert (expiring["tables/dim_customer"], expiring["tables/stg_customer_raw"]) == (3, 1)
+    assert not {f"tables/{table.name}" for table in (DIM_DATE, FACT_SNAPSHOT, FACT_SCORING)} & expiring.keys()
