@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tenura.sources.literals import literal_frame
@@ -84,6 +85,15 @@ def assert_same_rows(found: pa.Table, wanted: pa.Table) -> None:
         assert not differing, f"{differing} in {left}"
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """The frame holds just these rows, in any order and with numbers equal up to rounding error."""
+    unmatched = [tuple(row) for row in frame.collect()]
+    for row in expected:
+        assert pytest.approx(row) in unmatched, f"{row} is not among {unmatched}"
+        unmatched.remove(pytest.approx(row))
+    assert not unmatched
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan with which a frame ran, as text."""
     frame.collect()
