@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links. A hub costs only a minimum, which reduces on the map side, and joins that Spark can split.
     """
     while True:
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+        # Spark splits a hot key only in a join that is not fused with the aggregation before it.
+        parents = materialize(links.groupBy("node").agg(F.min("root").alias("parent")))
         of_roots = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))
         one_end = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         other_end = F.coalesce("above", "root")

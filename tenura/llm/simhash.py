@@ -152,7 +152,7 @@ def near_duplicate_groups(
     ship_library(documents.sparkSession)
     fingerprinted = id_and_text(documents).select("doc_id", _fingerprint(shingle_words))
     members = materialize(with_components(fingerprinted, max_distance))
-    names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    names = materialize(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     return members.join(names, "root").select("doc_id", "fingerprint", "component_id")
 
 
