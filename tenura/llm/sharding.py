@@ -47,8 +47,10 @@ def _links(nodes: DataFrame) -> DataFrame:
     """Rows (node, neighbour) in both directions between each holder of a key and the first one."""
     holders = nodes.select("node", F.explode(F.array_distinct("link_keys")).alias("key"))
     firsts = holders.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("holders"))
+    # Stored first, so that the join stands on its own and Spark can split a hot key's holders.
+    shared = materialize(firsts.where("holders > 1").drop("holders"))
     both_ways = "inline(array(struct(node, first AS neighbour), struct(first AS node, node AS neighbour)))"
-    return holders.join(firsts.where("holders > 1"), "key").where("node != first").selectExpr(both_ways)
+    return holders.join(shared, "key").where("node != first").selectExpr(both_ways)
 
 
 def _wishes(links: DataFrame, labels: DataFrame) -> DataFrame:
