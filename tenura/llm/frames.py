@@ -79,21 +79,32 @@ def row_key(*more: Column) -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"), *more))
 
 
-def repeat_documents(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Each document as often as `wanted` (row_key, copies) says, with its columns unchanged.
+def _unused_name(frame: DataFrame, name: str) -> str:
+    return "_" * max(map(len, frame.columns)) + name
+
+
+def decided_documents(documents: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """For each row (row_key, ...) of `decisions`, its document's columns followed by its own.
 
-    `wanted` has one row per key. One row stands for all documents of a key; the others are dropped
-    before the shuffle, so a much repeated row burdens no task.
+    One row stands for all documents of a key. The others are dropped before the shuffle, so a much
+    repeated row burdens no task. A decision's column replaces a document's of the same name.
     """
-    prefix = "_" * max(map(len, documents.columns))
-    key_name, turn, copies = f"{prefix}key", f"{prefix}turn", f"{prefix}copies"
+    key_name, turn = _unused_name(documents, "key"), _unused_name(documents, "turn")
     others = [F.col(f"`{name.replace('`', '``')}`") for name in documents.columns if name != "text"]
     among_repeats = Window.partitionBy(key_name).orderBy(F.struct(*others).cast("string"))
     return (
         documents.withColumn(key_name, key)
         .withColumn(turn, F.row_number().over(among_repeats))
         .where(F.col(turn) == 1)
-        .join(wanted.select(F.col("row_key").alias(key_name), F.col("copies").alias(copies)), key_name)
-        .withColumn(turn, F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int"))))
-        .drop(key_name, turn, copies)
+        .drop(turn, *decisions.drop("row_key").columns)
+        .join(decisions.withColumnRenamed("row_key", key_name), key_name)
+        .drop(key_name)
     )
+
+
+def repeat_documents(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Each document as often as `wanted` (row_key, copies) says, with its columns unchanged."""
+    copies = _unused_name(documents, "copies")
+    decided = decided_documents(documents, key, wanted.select("row_key", F.col("copies").alias(copies)))
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))
+    return decided.withColumn(copies, each_copy).drop(copies)

@@ -66,7 +66,8 @@ def in_fold(fold: int) -> Column:
 
 def quality_model(spark: SparkSession, documents: DataFrame, folder: str) -> Forest:
     """The classifier that the folder's labels give for these documents, leaving out the test fold."""
-    return fit_quality_model(documents, read_table(spark, folder, "labels").where(~in_fold(QUALITY_TEST_FOLD)))
+    labels = read_table(spark, folder, "labels").where(~in_fold(QUALITY_TEST_FOLD))
+    return fit_quality_model(documents, labels)
 
 
 def piece_digests(encoded: DataFrame, *kept: str) -> DataFrame:
@@ -135,7 +136,8 @@ def token_file_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str |
     """Every document's position, length and checksum, as read back from token files on scratch space."""
     files = TokenFiles(spark, Store.scratch(spark).folder.path)
     files.write(read_table(spark, folder, "documents"), tokenizer_path(BYTE_PAIR_TOKENIZER, tokenizer_dir))
-    return files.documents().selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+    digests = ("length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+    return files.documents().selectExpr("doc_id", "start", *digests)
 
 
 def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:

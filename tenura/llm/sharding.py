@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.expressions import named
-from tenura.llm.frames import id_and_text, repeated, shuffle_partitions
+from tenura.llm.frames import decided_documents, id_and_text, repeated, row_key, shuffle_partitions
 from tenura.operators.ordering import SLICE, accumulate_slices
 from tenura.sources.scratch import materialize
 
@@ -189,12 +189,28 @@ def balanced_shards(
     return _fill(nodes, labels, capacities, lanes_per_shard).select("content.*", "shard", "slot")
 
 
+def equal_texts() -> Column:
+    """The link keys that tie together the copies of a text. A null text equals no other."""
+    return F.array(F.unhex(F.md5("text")))
+
+
 def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     """One row (doc_id, size, text_crc32, shard, slot) per document, with equal texts drawn together.
 
-    The size is the text's UTF-8 bytes plus 8 for the id. A null text has no bytes and a null checksum,
-    and equals no other text. Null and repeated ids are placed like all others; other columns are ignored.
+    The size is the text's UTF-8 bytes plus 8 for the id; a null text has no bytes, whose checksum is 0.
+    Null and repeated ids are placed like all others, and other columns are ignored.
+    """
+    content = F.coalesce("text", F.lit(""))
+    size, checksum = F.octet_length(content).cast("long") + 8, F.crc32(content)
+    kept = [F.col("doc_id"), size.alias("size"), checksum.alias("text_crc32")]
+    return balanced_shards(id_and_text(documents), equal_texts(), kept, shards)
+
+
+def write_shards(documents: DataFrame, link_keys: Column, shards: int, folder: str) -> None:
+    """Write the documents as Parquet, one subfolder per shard and in slot order. Never overwrites.
+
+    Only keys take part in the propagation. Many tasks write each shard, a range of slots each.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
-    kept = [F.col("doc_id"), size.alias("size"), F.crc32("text").alias("text_crc32")]
-    return balanced_shards(id_and_text(documents), F.array(F.unhex(F.md5("text"))), kept, shards)
+    placement = balanced_shards(documents, link_keys, [row_key().alias("row_key")], shards)
+    placed = decided_documents(documents, row_key(), placement).repartitionByRange("shard", "slot")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
