@@ -126,8 +126,11 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, settings: Boostin
         return Ragged(rows.ravel(), np.arange(len(rows) + 1) * len(STATISTICS)).to_lists()
 
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    described = id_and_text(documents).select("doc_id", statistics("text").alias("statistics"))
-    sample = bounded_sample(described.distinct().join(verdicts, "doc_id"), settings.sample_rows).toArrow()
+    texts = id_and_text(documents)
+    # The sample is drawn among the ids, so that only its own texts are described.
+    chosen = bounded_sample(verdicts.join(texts, "doc_id", "left_semi"), settings.sample_rows)
+    described = texts.join(F.broadcast(chosen), "doc_id").withColumn("statistics", statistics("text"))
+    sample = bounded_sample(described.drop("text").distinct(), settings.sample_rows).toArrow()
     rows = Ragged.of_lists(sample["statistics"].combine_chunks()).values.astype(np.float64)
     return fit_forest(rows.reshape(-1, len(STATISTICS)), sample["label"].to_numpy(), settings)
 
