@@ -111,10 +111,14 @@ class PieceCodec:
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids. Begin and end ids stand for nothing."""
-        visible = np.flatnonzero(~self._is_control[ids.values])
-        shown = Ragged(ids.values[visible], np.searchsorted(visible, ids.offsets))
-        shown.values[shown.offsets[:-1][shown.lengths > 0]] += self.size
-        return _as_strings(self._surfaces.take(shown.values).joined(shown.offsets))
+        is_control = self._is_control[ids.values]
+        visible = np.flatnonzero(~is_control)
+        shown, starts = ids.values[visible], np.searchsorted(visible, ids.offsets)
+        shown[starts[:-1][np.diff(starts) > 0]] += self.size
+        # No character is made of bytes from both sides of such an id, so the runs are read one by one.
+        runs, offsets = cut_before(ids, is_control)
+        texts = _as_strings(self._surfaces.take(shown).joined(np.searchsorted(visible, runs.offsets)))
+        return Ragged.of_texts(texts).joined(offsets).to_binary().cast(pa.string())
 
 
 @lru_cache(maxsize=2)
