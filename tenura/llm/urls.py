@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tenura.llm.boosting import Boosting, Forest, fit_forest
 from tenura.llm.frames import bounded_sample
+from tenura.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 BOOSTING = Boosting(trees=40, learning_rate=0.3, sample_rows=30_000)
@@ -111,7 +112,7 @@ def fit_url_model(labelled: DataFrame, settings: Boosting = BOOSTING) -> Forest:
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
     described = _parsed(examples, (F.col("verdict") == BLOCK).alias("blocked"))
     rows = described.selectExpr("xxhash64(address) AS url_hash", f"{FEATURE_ARRAY} AS features", "blocked")
-    sample = bounded_sample(rows, settings.sample_rows).collect()
+    sample = materialize(bounded_sample(rows, settings.sample_rows)).drop("url_hash").collect()
     features = np.array([row.features for row in sample]).reshape(-1, len(FEATURES))
     return fit_forest(features, np.array([row.blocked for row in sample], np.float64), settings)
 
