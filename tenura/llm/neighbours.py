@@ -21,13 +21,13 @@ from tenura.llm.vectors import (
     HIT_KEYS,
     as_matrix,
     as_queries,
-    block_count,
     every_block,
     hits_table,
     merge_hits,
     own_block,
     usable_vectors,
 )
+from tenura.operators.joins import fits_broadcast, look_up
 from tenura.sources.scratch import materialize
 
 ROWS_AT_ONCE = 1024
@@ -186,7 +186,6 @@ class NeighbourIndex:
         query meets its own id. A repeated candidate is ranked each time and a repeated query answered once.
         """
         layout, queries = self.layout, materialize(as_queries(_searchable(queries)))
-        blocks = block_count(queries.count(), layout.settings.query_rows)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -197,7 +196,12 @@ class NeighbourIndex:
             return layout.scan(asked, stored, k)
 
         routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell long, lists array<int>")
+        # A cell is copied once for each block of the queries that come to it.
+        needed = F.ceil(F.count("*") / layout.settings.query_rows).cast("int")
+        demand = materialize(routed.groupBy("cell").agg(needed.alias("blocks")))
+        small, blocks = fits_broadcast(demand), F.col("blocks")
+        routed, rows = (look_up(side, demand, "cell", small) for side in (routed, self.rows))
         asked = routed.withColumn("block", own_block(blocks, "query_id", "query_key"))
-        stored = self.rows.withColumn("block", every_block(blocks))
+        stored = rows.withColumn("block", every_block(blocks))
         meetings = asked.groupBy("cell", "block").cogroup(stored.groupBy("cell", "block"))
         return merge_hits(meetings.applyInArrow(scan, f"{HIT_KEYS}, score double"), k)

@@ -27,12 +27,12 @@ def block_count(rows: int, block_rows: int) -> int:
     return max(1, -(-rows // block_rows))
 
 
-def own_block(blocks: int, *identity: str) -> Column:
+def own_block(blocks: int | Column, *identity: str) -> Column:
     """The block to which a row is hashed."""
     return F.pmod(F.xxhash64(*identity), F.lit(blocks)).cast("int")
 
 
-def every_block(blocks: int) -> Column:
+def every_block(blocks: int | Column) -> Column:
     """A copy of the row for each block of the other side."""
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
