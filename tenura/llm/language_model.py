@@ -166,5 +166,5 @@ def score_texts(
     # Blocks are small for the work that they cause, so their partitions are kept from being merged.
     tasks = shuffle_partitions(spark)
     stored = blocks.select("block", "doc_ids", *SPELLED_TEXTS).repartition(tasks, "block")
-    answers = counts.select("block", "entry_gaps", "corpus_counts").repartition(tasks, "block")
+    answers = counts.select("block", "entries", "counts").repartition(tasks, "block")
     return stored.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, SCORES)

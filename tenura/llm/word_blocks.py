@@ -108,17 +108,32 @@ def word_blocks(documents: DataFrame, held_out: Column, model_file: bytes, block
     return prepared.mapInArrow(build, BLOCKS)
 
 
+def _bucket_shares(row: dict, buckets: int) -> pa.RecordBatch:
+    """A block's dictionary as one row per bucket that has any of its entries."""
+    words = _ragged(row, "word_sizes", "word_bytes")
+    homes = np.fromiter(map(xxh32_intdigest, words.to_binary().to_numpy(False)), np.int64) % buckets
+    entries = np.argsort(homes, kind="stable").astype(np.int32)
+    offsets = run_offsets(homes[entries])
+    return pa.record_batch(
+        {
+            "bucket": homes[entries[offsets[:-1]]],
+            "block": np.full(len(offsets) - 1, row["block"]),
+            "entries": Ragged(entries, offsets).to_lists(),
+            "counts": Ragged(unpack(row["word_counts"])[entries].astype(np.int32), offsets).to_lists(),
+            "words": words.take(entries).joined(offsets).to_binary().cast("binary"),
+        }
+    )
+
+
 def _total_bucket(shares: pa.Table) -> pa.Table:
-    rows = shares.to_pylist()
-    parts = [_ragged(row, "word_sizes", "word_bytes") for row in rows]
-    _, places = distinct_words(Ragged.concat(parts))
-    totals = np.bincount(places, np.concatenate([unpack(row["word_counts"]) for row in rows])).astype(np.int64)
-    answers = np.split(totals[places], offsets_of([len(part) for part in parts])[1:-1])
+    words, offsets = split_words(Ragged.of_texts(shares["words"].combine_chunks()))
+    _, places = distinct_words(words)
+    totals = np.bincount(places, Ragged.of_lists(shares["counts"].combine_chunks()).values).astype(np.int64)
     return (
-        shares.select(["bucket", "block", "entry_gaps"])
-        .append_column("corpus_counts", pa.array(map(pack, answers), pa.binary()))
-        .append_column("bucket_words", pa.repeat(np.count_nonzero(totals), len(rows)))
-        .append_column("bucket_tokens", pa.repeat(totals.sum(), len(rows)))
+        shares.select(["bucket", "block", "entries"])
+        .append_column("counts", Ragged(totals[places], offsets).to_lists())
+        .append_column("bucket_words", pa.repeat(np.count_nonzero(totals), len(shares)))
+        .append_column("bucket_tokens", pa.repeat(totals.sum(), len(shares)))
     )
 
 
@@ -132,27 +147,18 @@ def corpus_counts(blocks: DataFrame) -> DataFrame:
     buckets = max(blocks.count(), 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            words, counts = _ragged(row, "word_sizes", "word_bytes"), unpack(row["word_counts"])
-            homes = np.fromiter(map(xxh32_intdigest, words.to_binary().to_numpy(zero_copy_only=False)), np.int64) % buckets
-            order, shares = np.argsort(homes, kind="stable"), []
-            for entries in filter(len, np.split(order, run_offsets(homes[order]))):
-                some = words.take(entries)
-                parts = {"entry_gaps": np.diff(entries, prepend=0), "word_sizes": some.lengths, "word_bytes": some.values, "word_counts": counts[entries]}
-                shares.append({"bucket": homes[entries[0]], "block": row["block"], **{name: pack(part) for name, part in parts.items()}})
-            if shares:
-                yield pa.RecordBatch.from_pylist(shares)
-
-    asked = "bucket long, block long, entry_gaps binary"
+        return (_bucket_shares(row, buckets) for row in each_row(batches))
+
+    asked = "bucket long, block long, entries array<int>"
+    answered = f"{asked}, counts array<long>, bucket_words long, bucket_tokens long"
     dictionaries = blocks.select("block", "word_sizes", "word_bytes", "word_counts")
-    shares = dictionaries.mapInArrow(deal, f"{asked}, word_sizes binary, word_bytes binary, word_counts binary")
-    return shares.groupBy("bucket").applyInArrow(_total_bucket, f"{asked}, corpus_counts binary, bucket_words long, bucket_tokens long")
+    shares = dictionaries.mapInArrow(deal, f"{asked}, counts array<int>, words binary")
+    return shares.groupBy("bucket").applyInArrow(_total_bucket, answered)
 
 
 def counts_by_entry(answers: pa.Table) -> np.ndarray:
     """One block's rows of `corpus_counts` as an array in the order of its dictionary."""
-    entries = [np.cumsum(unpack(gaps), dtype=np.int64) for gaps in answers["entry_gaps"].to_pylist()]
-    counts = np.zeros(sum(map(len, entries)), np.int64)
-    for some, packed in zip(entries, answers["corpus_counts"].to_pylist()):
-        counts[some] = unpack(packed)
+    entries, found = (Ragged.of_lists(answers[name].combine_chunks()) for name in ("entries", "counts"))
+    counts = np.zeros(len(entries.values), np.int64)
+    counts[entries.values] = found.values
     return counts
