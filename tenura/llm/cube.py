@@ -2,7 +2,8 @@
 
 Inclusion probabilities walk at random through the null space of the constraints until they stick
 at 0 or 1 (the flight). Both totals and every unit's expected inclusion stay as they were. No more
-than two units can remain undecided, and the landing rounds those.
+than two units can remain undecided, and the landing rounds those. Large units are decided first, so
+that it has only small ones to round.
 """
 
 from itertools import product
@@ -11,6 +12,8 @@ import numpy as np
 
 CONSTRAINTS = 2
 TOLERANCE = 1e-11
+# A pass moves one triple for this many undecided units.
+UNITS_PER_TRIPLE = 12
 
 
 def undecided(probabilities: np.ndarray) -> np.ndarray:
@@ -18,31 +21,52 @@ def undecided(probabilities: np.ndarray) -> np.ndarray:
     return np.flatnonzero((probabilities > 0) & (probabilities < 1))
 
 
-def _null_directions(sizes: np.ndarray) -> np.ndarray:
+def _triple_directions(sizes: np.ndarray) -> np.ndarray:
     """For each three units, a change of their probabilities that alters neither total."""
     directions = np.cross(sizes, np.ones(3))
     directions[~directions.any(axis=1)] = (1, -1, 0)
     return directions
 
 
+def _direction_of_first(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A move of the first unit, projected into the null space. Nearly decided units give way least."""
+    freedom = np.sqrt(probabilities * (1 - probabilities))
+    constraints = np.linalg.qr(np.column_stack([freedom, freedom * sizes])).Q
+    direction = -constraints @ constraints[0]
+    direction[0] += 1
+    return direction * freedom
+
+
 def _longest_steps(probabilities: np.ndarray, directions: np.ndarray) -> np.ndarray:
     room = np.where(directions > 0, 1 - probabilities, probabilities)
     steps = np.divide(room, abs(directions), out=np.full(room.shape, np.inf), where=directions != 0)
     return steps.min(axis=1)
 
 
+def _step(probabilities: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move each row along or against its direction until one of its units is decided."""
+    forward, backward = _longest_steps(probabilities, directions), _longest_steps(probabilities, -directions)
+    # The shorter step is the likelier one, in the proportion that makes the expected move zero.
+    steps = np.where(random.random(len(forward)) * (forward + backward) < backward, forward, -backward)
+    moved = probabilities + steps[:, None] * directions
+    return np.where(abs(moved - moved.round()) < TOLERANCE, moved.round(), moved)
+
+
 def fly(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all but at most two units. Disjoint triples move at once, and each decides one or more."""
-    probabilities = probabilities.astype(np.float64)
-    while len(units := undecided(probabilities)) > CONSTRAINTS:
-        triples = random.permutation(units)[: len(units) // 3 * 3].reshape(-1, 3)
-        current, directions = probabilities[triples], _null_directions(sizes[triples])
-        forward, backward = _longest_steps(current, directions), _longest_steps(current, -directions)
-        # The shorter step is the likelier one, in the proportion that makes the expected move zero.
-        steps = np.where(random.random(len(triples)) * (forward + backward) < backward, forward, -backward)
-        moved = current + steps[:, None] * directions
-        probabilities[triples] = np.where(abs(moved - moved.round()) < TOLERANCE, moved.round(), moved)
-    return probabilities
+    """Decide all but at most two units."""
+    order = np.lexsort((random.random(len(sizes)), -sizes))
+    chances, sizes = probabilities[order].astype(np.float64), sizes[order]
+    while len(units := undecided(chances)) > CONSTRAINTS:
+        # Two others cannot even out the largest unit, but all of them together can.
+        direction = _direction_of_first(chances[units], sizes[units])
+        if can_move := direction[0] > TOLERANCE**0.5:
+            chances[units] = _step(chances[None, units], direction[None], random)[0]
+            units = undecided(chances)
+        # Disjoint triples move at once: two of the largest units with one of the smallest.
+        count = max(len(units) // UNITS_PER_TRIPLE, 0 if can_move else 1)
+        triples = np.column_stack([units[: 2 * count].reshape(-1, 2), units[len(units) - count :]])
+        chances[triples] = _step(chances[triples], _triple_directions(sizes[triples]), random)
+    return chances[np.argsort(order)]
 
 
 def land(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:

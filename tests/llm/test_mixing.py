@@ -24,6 +24,14 @@ def test_a_flight_keeps_both_totals_and_every_chance():
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.05)
 
 
+@pytest.mark.parametrize("units", [200, 2000])
+def test_a_flight_leaves_small_units_for_the_landing(units):
+    random = np.random.default_rng(1)
+    sizes, chances = np.r_[5000, random.lognormal(5.5, 1, units - 1)].astype(int), np.full(units, 0.4)
+    misses = [abs((cube.land(cube.fly(chances, sizes, random), sizes) - chances) @ sizes) for _ in range(20)]
+    assert max(misses) < np.median(sizes) / 10
+
+
 def test_a_landing_comes_closest_in_size():
     assert cube.land(np.array([1, 0.7, 0, 0.3]), np.array([5, 100, 5, 60])).tolist() == [1, 1, 0, 0]
     assert cube.land(np.array([0.9, 0.8]), np.zeros(2)).tolist() == [1, 1]
