@@ -4,14 +4,16 @@ Parsing, features, rules and trees are all SQL expressions, so judging is a sing
 shuffle or a Python worker. Only the fit sees rows outside Spark, a sample of bounded size.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tenura.functions.expressions import first_match, literal
 from tenura.llm.boosting import Boosting, Forest, fit_forest
 from tenura.llm.frames import bounded_sample
 from tenura.sources.scratch import materialize
@@ -19,6 +21,11 @@ from tenura.sources.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 BOOSTING = Boosting(trees=40, learning_rate=0.3, sample_rows=30_000)
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+# Parts of a URL whose block rate among the labelled URLs is a feature, for their commonest values.
+RATED_PARTS = ("host_suffix", "file_suffix", "first_folder")
+RATED_VALUES = 64
+# A value's block rate is drawn towards the overall one as if it had this many average URLs more.
+RATE_PRIOR_URLS = 20
 
 
 @dataclass(frozen=True)
@@ -65,13 +72,56 @@ FEATURES = {
     "parameters": _matches("query", "[^&]+"),
     "parameters_with_value": _matches("query", "=[^&]+"),
     "host_suffix_length": "length(host_suffix)",
-    "host_suffix_initial": "ascii(host_suffix)",
-    "host_suffix_vowel_ratio": _share("host_suffix", "[aeiou]"),
     "file_suffix_length": "length(file_suffix)",
-    "file_suffix_initial": "ascii(file_suffix)",
-    "first_folder_initial": "ascii(substr(path, 2, 1))",
 }
-FEATURE_ARRAY = f"array({', '.join(f'double({feature})' for feature in FEATURES.values())})"
+
+
+def _array(features: Iterable[str]) -> str:
+    return f"array({', '.join(f'double({feature})' for feature in features)})"
+
+
+@dataclass(frozen=True)
+class BlockRates:
+    """How often the common values of one part of a URL were blocked, and how often all URLs were."""
+
+    part: str
+    common: dict[str, float]
+    overall: float
+
+    @classmethod
+    def fit(cls, part: str, sample: Sequence[Row]) -> "BlockRates":
+        """Count the part's values in rows that have it and `blocked`."""
+        seen = Counter(row[part] for row in sample)
+        blocked = Counter(row[part] for row in sample if row.blocked)
+        overall = (blocked.total() + 1) / (seen.total() + 2)
+        common = {
+            value: (blocked[value] + RATE_PRIOR_URLS * overall) / (count + RATE_PRIOR_URLS)
+            for value, count in seen.most_common(RATED_VALUES)
+            if count > 1
+        }
+        return cls(part, common, overall)
+
+    def of(self, row: Row) -> float:
+        """The rate of a row's value."""
+        return self.common.get(row[self.part], self.overall)
+
+    def sql(self) -> str:
+        """The same rate as a SQL expression."""
+        cases = ((f"{self.part} = {literal(value)}", rate) for value, rate in self.common.items())
+        return first_match(cases, self.overall)
+
+
+@dataclass(frozen=True)
+class UrlModel:
+    """Trees over the `FEATURES` followed by the block rates."""
+
+    rates: Sequence[BlockRates]
+    forest: Forest
+
+    def block_score(self) -> Column:
+        """The chance of a block. As a lambda's argument, the features are computed once for all trees."""
+        features = _array([*FEATURES.values(), *(rates.sql() for rates in self.rates)])
+        return F.expr(f"transform(array({features}), x -> {self.forest.probability_sql('x')})[0]")
 
 
 def _parsed(urls: DataFrame, *kept: Column) -> DataFrame:
@@ -84,8 +134,13 @@ def _parsed(urls: DataFrame, *kept: Column) -> DataFrame:
         path.alias("path"),
         query.alias("query"),
     )
-    file_suffix = F.regexp_extract(F.substring_index("path", "/", -1), r"\.([^.]*)\z", 1)
-    return parts.withColumns({"host_suffix": F.substring_index("host", ".", -1), "file_suffix": file_suffix})
+    return parts.withColumns(
+        {
+            "host_suffix": F.substring_index("host", ".", -1),
+            "file_suffix": F.regexp_extract(F.substring_index("path", "/", -1), r"\.([^.]*)\z", 1),
+            "first_folder": F.regexp_extract("path", "^/([^/]*)/", 1),
+        }
+    )
 
 
 def _ruling(rules: Sequence[Rule]) -> Column:
@@ -104,20 +159,23 @@ def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return ruled.where(F.isnotnull("verdict"))
 
 
-def fit_url_model(labelled: DataFrame, settings: Boosting = BOOSTING) -> Forest:
+def fit_url_model(labelled: DataFrame, settings: Boosting = BOOSTING) -> UrlModel:
     """Learn the chance of a block from at most `settings.sample_rows` distinct rows (url, verdict).
 
     Rows with any other verdict than allow or block are ignored. With no rows, every chance is 0.5.
     """
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
     described = _parsed(examples, (F.col("verdict") == BLOCK).alias("blocked"))
-    rows = described.selectExpr("xxhash64(address) AS url_hash", f"{FEATURE_ARRAY} AS features", "blocked")
+    lexical = f"{_array(FEATURES.values())} AS lexical"
+    rows = described.selectExpr("xxhash64(address) AS url_hash", lexical, *RATED_PARTS, "blocked")
     sample = materialize(bounded_sample(rows, settings.sample_rows)).drop("url_hash").collect()
-    features = np.array([row.features for row in sample]).reshape(-1, len(FEATURES))
-    return fit_forest(features, np.array([row.blocked for row in sample], np.float64), settings)
+    rates = [BlockRates.fit(part, sample) for part in RATED_PARTS]
+    features = np.array([[*row.lexical, *(each.of(row) for each in rates)] for row in sample])
+    labels = np.array([row.blocked for row in sample], np.float64)
+    return UrlModel(rates, fit_forest(features.reshape(-1, len(FEATURES) + len(rates)), labels, settings))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: Forest, threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
     """One row (page_id, host, path, rule, verdict, block_score) per page.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; the path goes on up
@@ -125,9 +183,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: Forest, threshold
     null and the page is blocked if its score exceeds the threshold. URLs of any length are read
     whole, null and repeated ids pass through, and other columns are ignored.
     """
-    # Passing the features as a lambda's argument has them computed once, not once per tree node.
-    score = F.expr(f"transform(array({FEATURE_ARRAY}), x -> {model.probability_sql('x')})[0]")
-    scored = _parsed(pages, F.col("page_id")).withColumns({"ruling": _ruling(rules), "block_score": score})
+    parsed = _parsed(pages, F.col("page_id"))
+    scored = parsed.withColumns({"ruling": _ruling(rules), "block_score": model.block_score()})
     learnt = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     rule, verdict = F.col("ruling.name").alias("rule"), F.coalesce("ruling.verdict", learnt).alias("verdict")
     return scored.select("page_id", "host", "path", rule, verdict, "block_score")
