@@ -190,8 +190,8 @@ def balanced_shards(
 
 
 def equal_texts() -> Column:
-    """The link keys that tie together the copies of a text. A null text equals no other."""
-    return F.array(F.unhex(F.md5("text")))
+    """The link keys that tie together the copies of a text. A null text counts as empty."""
+    return F.array(F.unhex(F.md5(F.coalesce("text", F.lit("")))))
 
 
 def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
