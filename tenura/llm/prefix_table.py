@@ -14,13 +14,20 @@ from itertools import pairwise
 import numpy as np
 
 from tenura.llm.ragged import Ragged, offsets_of
+from tenura.llm.words import cut_before
 
 NEVER = np.iinfo(np.int32).max
 VERDICT_BITS = 20
+PAIR_BITS = 18
 # With fewer words than this still unfinished, a step of array operations costs more than a loop.
 FEW_WORDS = 24
 
 
+def _pair_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A hash of two characters. A collision only forgoes a cut."""
+    return left * 131 + right & (1 << PAIR_BITS) - 1
+
+
 def _merge_history(piece: str, ids: Mapping[str, int], ranks: Mapping[str, int]) -> list[tuple] | None:
     """How a piece forms from its characters; None if its own text encodes differently.
 
@@ -130,11 +137,17 @@ class PrefixTable:
         self._compatible = _Compatibility(ids, ranks, histories, self.nothing)
         self._sizes = np.ones(self.nothing + 1, np.int64)
         self._sizes[list(ids.values())] = list(map(len, ids))
+        self._joinable = np.zeros(1 << PAIR_BITS, bool)
+        inside = np.array([(ord(a), ord(b)) for piece in ids for a, b in pairwise(piece)], np.uint32)
+        self._joinable[_pair_slots(*inside.reshape(-1, 2).T)] = True
 
     def encode(self, words: Ragged) -> np.ndarray:
         """For each code point of the words, the id of the piece that ends on it, or -1."""
-        # The cell before each word is its empty prefix, whose `nothing` is compatible with all pieces.
-        cells = words.prepend(0)
+        # Long words fall apart between characters that no piece has side by side.
+        characters = words.values.astype(np.uint32, copy=False)
+        parts, _ = cut_before(words, ~self._joinable.take(_pair_slots(np.roll(characters, 1), characters)))
+        # The cell before each part is its empty prefix, whose `nothing` is compatible with all pieces.
+        cells = parts.prepend(0)
         table = np.full(len(cells.values), self.nothing, np.int32)
         self._fill(table, cells)
         return np.delete(self._read_backwards(table, cells.offsets), cells.offsets[:-1])
