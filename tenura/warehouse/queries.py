@@ -37,6 +37,7 @@ from tenura.warehouse.schema import (
     DIM_CUSTOMER,
     DIM_MODEL,
     DIM_RISK,
+    FACT_SCORING,
     Dimension,
 )
 from tenura.warehouse.upgrade import EARLIER_CUSTOMERS, adopt_customers, upgrade_schema
@@ -189,8 +190,10 @@ def scoring_factor_backfill(spark: SparkSession, folder: str) -> DataFrame:
     facts.load_scoring(store, snapshot, scores, day)
     run_factor_backfill(modelling, saved, store, day)
     facts.load_scoring(store, snapshot, scores, day)
-    unreported = ("branch_code", "churn_score", "predicted_churn", "decision_threshold")
-    return facts.read_scoring(store, day).drop(*unreported)
+    return facts.read_scoring(store, day).select(
+        *("customer_id", "scoring_date_key", "model_name", "actual_churn", "churn_probability", "risk_level"),
+        *FACT_SCORING.protected,
+    )
 
 
 def warehouse_history_load(spark: SparkSession, folder: str) -> DataFrame:
