@@ -1,7 +1,8 @@
 """Encoding batches of texts with a byte-level BPE of the `tokenizers` library.
 
-Such a tokenizer always splits where white space follows another character. Texts are cut there, and
-the library is asked only about the parts that a worker has not met yet.
+Such a tokenizer always splits where white space follows another character, and where punctuation
+follows a letter. Texts are cut there, and the library is asked only about the parts that a worker has
+not met yet.
 """
 
 import json
@@ -21,12 +22,14 @@ WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def _safe_cuts(content: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed that follows a character which is certainly not white space."""
+    """Marks spaces and line feeds after what is certainly no white space, and `.` and `,` after a to z."""
     cuts = (content == SPACE) | (content == ord("\n"))
     cuts[1:] &= content[:-1] > SPACE
     after_wide = np.flatnonzero(cuts[1:] & (content[:-1] >= 0x80)) + 1
     for width in (2, 3):
         cuts[after_wide[np.isin(content.take(after_wide - width, mode="clip"), WIDE_SPACE_LEADS)]] = False
+    marks = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    cuts[marks + 1] = (content[marks] >= ord("a")) & (content[marks] <= ord("z"))
     return cuts
 
 
@@ -37,8 +40,8 @@ def _require_supported(description: dict) -> None:
         "no added leading space": not splitter.get("add_prefix_space"),
         **{f"no {step}": not description.get(step) for step in ("normalizer", "truncation", "padding")},
         "no dropout": not description["model"].get("dropout"),
-        "added tokens of visible ASCII that leave their surroundings alone": all(
-            all("!" <= character <= "~" for character in token["content"])
+        "added tokens that no cut can divide and that leave their surroundings alone": all(
+            all("!" <= character <= "~" and character not in ".," for character in token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in description["added_tokens"]
         ),

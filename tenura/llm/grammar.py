@@ -18,6 +18,8 @@ FIRST_QUOTA = 1 << 10
 # A rule takes as much room as four symbols, so rarer pairs would not pay for theirs.
 MIN_COUNT = 5
 HASH_BITS = 20
+# Marks a hash slot that several chosen pairs fall into.
+SHARED_SLOT = 0xFFFF
 
 
 @dataclass(frozen=True)
@@ -76,24 +78,57 @@ def _frequent(pairs: np.ndarray, quota: int) -> np.ndarray:
     return ordered[offsets[worthwhile[np.argsort(counts[worthwhile], kind="stable")[-quota:]]]]
 
 
-def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of chosen pairs that do not overlap, and which pair stands at each."""
-    # A pair that loses its slot to a more frequent one waits for a later pass.
-    table = np.zeros(1 << HASH_BITS, np.uint16)
-    table[_slots(chosen)] = np.arange(1, len(chosen) + 1)
+def _priorities(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each pair its place among the chosen ones, counted from 1, or else 0."""
+    table, numbers = np.zeros(1 << HASH_BITS, np.uint16), np.arange(1, len(chosen) + 1)
+    table[_slots(chosen)] = numbers
+    table[_slots(chosen)[table[_slots(chosen)] != numbers]] = SHARED_SLOT
     priority = table.take(_slots(pairs))
+    unsure, order = np.flatnonzero(priority == SHARED_SLOT), np.argsort(chosen)
+    priority[unsure] = order.take(np.searchsorted(chosen[order], pairs[unsure]), mode="clip") + 1
     priority *= np.concatenate([chosen[:1], chosen]).take(priority) == pairs
+    return priority
 
+
+def _occurrences(priority: np.ndarray) -> np.ndarray:
+    """Places of chosen pairs that do not overlap."""
+    taken, padded = np.zeros(len(priority) + 2, bool), np.pad(priority, 1)
+    contending = padded[1:-1]
     # In a run of one symbol every second pair counts.
-    if len(repeats := np.flatnonzero(pairs[1:] == pairs[:-1]) + 1):
+    if len(repeats := np.flatnonzero((contending == padded[:-2]) & (contending > 0))):
         runs = run_offsets(repeats - np.arange(len(repeats)))
-        priority[repeats[(repeats - np.repeat(repeats[runs[:-1]], np.diff(runs))) % 2 == 0]] = 0
-    taken, padded = np.zeros(len(pairs) + 2, bool), np.pad(priority, 1)
+        contending[repeats[(repeats - np.repeat(repeats[runs[:-1]], np.diff(runs))) % 2 == 0]] = 0
     for _ in range(2):
-        taken[1:-1] |= (padded[1:-1] > padded[:-2]) & (padded[1:-1] > padded[2:])
-        padded[1:-1] *= ~(taken[:-2] | taken[2:])
-    places = np.flatnonzero(taken[1:-1])
-    return places, priority.take(places) - 1
+        taken[1:-1] |= (contending > padded[:-2]) & (contending > padded[2:])
+        contending *= ~(taken[:-2] | taken[2:])
+    return np.flatnonzero(taken[1:-1])
+
+
+class _Sequence:
+    """Symbols under replacement, of which only the stretches that can still change are kept at hand.
+
+    `joined` tells for each of those symbols whether the next one at hand is its neighbour.
+    """
+
+    def __init__(self, symbols: np.ndarray) -> None:
+        self._all, self._remaining = symbols.copy(), np.ones(len(symbols), bool)
+        self.symbols, self.joined = symbols, np.ones(len(symbols), bool)
+        self._places = np.arange(len(symbols), dtype=np.int32)
+
+    def replace(self, places: np.ndarray, symbols: np.ndarray) -> None:
+        """Put a symbol for the pair at each place, and set aside the symbols that are joined to none."""
+        self.symbols[places] = self._all[self._places.take(places)] = symbols
+        self._remaining[self._places.take(places + 1)] = False
+        at_hand = self.joined | np.roll(self.joined, 1)
+        at_hand[places + 1] = False
+        self.joined[places] = self.joined.take(places + 1)
+        kept = np.flatnonzero(at_hand)
+        self.symbols, self.joined = self.symbols.take(kept), self.joined.take(kept)
+        self._places = self._places.take(kept)
+
+    def whole(self) -> np.ndarray:
+        """All symbols in order."""
+        return self._all.compress(self._remaining)
 
 
 def compress(ids: np.ndarray) -> Grammar:
@@ -103,21 +138,23 @@ def compress(ids: np.ndarray) -> Grammar:
     symbol = np.dtype("<u2" if limit == SYMBOLS else "<u4")
     symbol_of = np.zeros(ids.max(initial=0) + 1, symbol)
     symbol_of[terminals] = np.arange(len(terminals))
-    sequence, rules, spans = symbol_of.take(ids), [np.zeros((0, 2), symbol)], np.ones(len(terminals), "<u4")
+    sequence, quota = _Sequence(symbol_of.take(ids)), FIRST_QUOTA
+    rules, spans = [np.zeros((0, 2), symbol)], np.ones(len(terminals), "<u4")
 
-    quota = FIRST_QUOTA
-    while len(spans) + FIRST_QUOTA <= limit:
-        pairs = _pairs(sequence)
-        chosen = _frequent(pairs, min(quota, limit - len(spans)))
+    while (quota := min(quota, limit - len(spans))) >= FIRST_QUOTA:
+        pairs, joined = _pairs(sequence.symbols), sequence.joined[:-1]
+        chosen = _frequent(pairs[joined], quota)
         if len(chosen) == 0:
             break
-        places, which = _occurrences(pairs, chosen)
+        priority = _priorities(pairs, chosen) * joined
+        if len(chosen) < quota:
+            # All other pairs are too rare for a rule, and so is any longer phrase across them.
+            joined &= priority > 0
+        places = _occurrences(priority)
+        which = priority.take(places) - 1
         used = np.bincount(which, minlength=len(chosen)) > 0
-        sequence[places] = (len(spans) - 1 + np.cumsum(used)).astype(symbol).take(which)
-        remaining = np.ones(len(sequence), bool)
-        remaining[1:][places] = False
-        sequence = sequence.compress(remaining)
+        sequence.replace(places, (len(spans) - 1 + np.cumsum(used)).astype(symbol).take(which))
         rules.append(chosen[used].view(symbol).reshape(-1, 2))
         spans = np.concatenate([spans, spans[rules[-1]].sum(axis=1, dtype="<u4")])
         quota = min(3 * quota, 2 * FEWEST_RULES)
-    return Grammar(terminals, np.concatenate(rules), spans[len(terminals) :], sequence)
+    return Grammar(terminals, np.concatenate(rules), spans[len(terminals) :], sequence.whole())
