@@ -145,7 +145,8 @@ def score_texts(
 
     A null or empty text is the end alone, and texts of any length are scored whole. Repeated rows
     count and are scored each time, null ids pass through, and other columns are ignored. With no
-    training text, all subword ids are equally likely.
+    training text, all subword ids are equally likely. The learnt weights vary a little with the way the
+    input is split into tasks; counts and base scores do not.
     """
     spark, model_file = documents.sparkSession, read_piece_model(model_path)
     ship_library(spark)

@@ -129,7 +129,8 @@ class _Layout:
 
     def scan(self, asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
         """The best hits of some queries within one cell."""
-        width, block, stored = len(self.rotation), self.settings.block_dimensions, stored.sort_by("vec_id")
+        width, block = len(self.rotation), self.settings.block_dimensions
+        asked, stored = asked.sort_by("query_id"), stored.sort_by("vec_id")
 
         def columns(ids: pa.ChunkedArray, vectors: pa.ChunkedArray) -> Columns:
             return Columns(ids.to_numpy(), as_matrix(vectors, width), self.rotation, block)

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenura.functions.expressions import named
-from tenura.llm.frames import decided_documents, id_and_text, repeated, row_key, shuffle_partitions
+from tenura.llm.frames import decided_documents, id_and_text, repeated, row_key
 from tenura.operators.ordering import SLICE, accumulate_slices
 from tenura.sources.scratch import materialize
 
 MAX_STEPS = 4
+# Rows are numbered in hashed lanes of at most about this size, which tasks count side by side.
+LANE_ROWS = 1 << 16
+FEWEST_LANES = 64
 
 Routes = Counter[tuple[int, int]]
 
@@ -173,10 +176,10 @@ def balanced_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    lanes = 8 * shuffle_partitions(rows.sparkSession)
     narrow = materialize(rows.select(F.struct(*kept).alias("content"), link_keys.alias("link_keys")))
     each, larger = divmod(narrow.count(), shards)
     capacities = [each + (shard < larger) for shard in range(shards)]
+    lanes = FEWEST_LANES + sum(capacities) // LANE_ROWS
     nodes = materialize(_deal(narrow, shards, lanes))
     links = materialize(_links(nodes))
     labels = links.select("node").distinct().withColumn("shard", (F.col("node") % shards).cast("int"))

@@ -43,14 +43,16 @@ def test_full_shards_trade_rows_until_few_groups_are_split(spark):
 
 
 def test_odd_rows_are_all_placed_whatever_the_partitioning(spark):
-    frame = documents(spark, odd_rows())
-    found = shard_documents(frame, 24).collect()
+    found = shard_documents(documents(spark, odd_rows()), 24).collect()
     assert_even_and_gapless(found, 24)
     assert Counter(row[:3] for row in found) == Counter(
         (n, 8, 0) if text is None else (n, len(text.encode()) + 8, zlib.crc32(text.encode()))
         for n, text in odd_rows()
     )
-    assert counted(shard_documents(frame.repartition(1), 24)) == Counter(map(tuple, found))
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    again = shard_documents(documents(other, reversed(odd_rows())), 24)
+    assert counted(again) == Counter(map(tuple, found))
 
 
 def test_written_shards_hold_every_row_once(spark, tmp_path):
