@@ -75,7 +75,9 @@ def _frequent(pairs: np.ndarray, quota: int) -> np.ndarray:
     offsets = run_offsets(ordered)
     counts = np.diff(offsets)
     worthwhile = np.flatnonzero(counts >= MIN_COUNT)
-    return ordered[offsets[worthwhile[np.argsort(counts[worthwhile], kind="stable")[-quota:]]]]
+    candidates = ordered[offsets[worthwhile]]
+    # Ties go by hash. In their own order, a passage of ascending ids would shrink from one end only.
+    return candidates[np.argsort(counts[worthwhile] << HASH_BITS | _slots(candidates).astype(int))[-quota:]]
 
 
 def _priorities(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:

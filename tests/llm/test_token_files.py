@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
@@ -25,7 +25,6 @@ def tokenizer_path():
     return queries.tokenizer_path(queries.BYTE_PAIR_TOKENIZER)
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(0, 3), max_size=60), st.integers(1, 12), st.data())
 def test_any_span_expands_to_its_ids(phrase, repeats, data):
     ids = np.array(phrase * repeats, np.int64)
@@ -42,6 +41,11 @@ def test_runs_and_repeated_passages_collapse_into_nested_rules():
     assert len(passages.sequence) < 40 and passages.lengths.max() >= 500
 
 
+def test_a_repeated_passage_of_ascending_ids_gives_a_shallow_grammar():
+    grammar = compress(np.tile(np.arange(4000), 5))
+    assert np.median(grammar.lengths) < 8 and len(grammar.sequence) == 5
+
+
 def test_more_distinct_ids_than_sixteen_bits_hold():
     ids = np.r_[np.arange(70_000) * 3, np.tile([5, 200_001, 7], 50)]
     grammar = compress(ids)
