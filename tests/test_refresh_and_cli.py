@@ -8,11 +8,13 @@ import pytest
 from tenura import Delivery, Settings, refresh
 from tenura.cli import main
 from tenura.errors import DataCheckError
+from tenura.governance.registry import REGISTRY
 from tenura.plans.target import TARGET
 from tenura.refresh import POPULATION_OUTPUTS, run_full_refresh
 from tenura.statements import statement
 from tenura.warehouse.inputs import extract_scores
 from tenura.warehouse.run_log import RunLog
+from tenura.warehouse.schema import FACT_SCORING
 from tests.support import keyed, sql_rows, write_delivery
 
 
@@ -72,6 +74,19 @@ def test_jobs_chain_through_the_output_folder(store, tiny_folder, capsys):
     assert store.table(TARGET).read().where("churn = 1").count() == expected["churners"]
 
 
+def test_a_refreshed_store_can_be_released_explained_and_tidied(store, tiny_folder, capsys):
+    def run(job, *options):
+        return main([job, "--input", tiny_folder, "--output", store.folder.path, *options])
+
+    assert [run("refresh", "--boosting-rounds", "2"), run("track"), run("register")] == [0, 0, 0]
+    version = store.table(REGISTRY).read().selectExpr("string(max(model_version))").first()[0]
+    assert [run("factors", "--model-version", number) for number in (version, "999999")] == [0, 1]
+    assert not store.table(FACT_SCORING.name).read().where("top_risk_factor IS NOT NULL").isEmpty()
+    assert [run("movements", "--since", "2026-02-12"), run("drift"), run("superseded")] == [0, 0, 0]
+    printed = capsys.readouterr().out
+    assert all(word in printed for word in ("entered", "stability_index", "tables/fact_churn_scoring/"))
+
+
 def test_a_job_without_its_input_explains_itself(store, capsys):
     assert main(["stage", "--output", store.folder.path]) == 1
     assert main(["target", "--output", store.folder.path]) == 1
