@@ -31,6 +31,7 @@ from tenura.operators.joins import fits_broadcast, look_up
 from tenura.sources.scratch import materialize
 
 ROWS_AT_ONCE = 1024
+VISITS_AT_ONCE = 1 << 16
 CLUSTERING_STEPS = 10
 TRIAL_QUERIES = 512
 
@@ -187,11 +188,13 @@ class NeighbourIndex:
         query meets its own id. A repeated candidate is ranked each time and a repeated query answered once.
         """
         layout, queries = self.layout, materialize(as_queries(_searchable(queries)))
+        most_visits = len(layout.centroids) + int(layout.list_offsets[-1]) // layout.settings.cell_rows
+        step = max(1, VISITS_AT_ONCE // most_visits)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first in range(0, len(batch), ROWS_AT_ONCE):
-                    yield layout.route(batch.slice(first, ROWS_AT_ONCE), k)
+                for first in range(0, len(batch), step):
+                    yield layout.route(batch.slice(first, step), k)
 
         def scan(asked: pa.Table, stored: pa.Table) -> pa.Table:
             return layout.scan(asked, stored, k)
