@@ -181,7 +181,8 @@ def balanced_shards(
     capacities = [each + (shard < larger) for shard in range(shards)]
     lanes = FEWEST_LANES + sum(capacities) // LANE_ROWS
     nodes = materialize(_deal(narrow, shards, lanes))
-    links = materialize(_links(nodes))
+    # Every step reads the links, so those of a large group are first spread over all tasks.
+    links = materialize(_links(nodes).repartition("node", "neighbour"))
     labels = links.select("node").distinct().withColumn("shard", (F.col("node") % shards).cast("int"))
     lanes_per_shard = -(-lanes // shards)
     for _ in range(max_steps):
