@@ -7,7 +7,8 @@ nothing by moving, so they make way and fill the remaining places at the end.
 """
 
 from collections import Counter, deque
-from itertools import accumulate
+from itertools import accumulate, count
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -183,8 +184,9 @@ def balanced_shards(
     nodes = materialize(_deal(narrow, shards, lanes))
     # Every step reads the links, so those of a large group are first spread over all tasks.
     links = materialize(_links(nodes).repartition("node", "neighbour"))
-    labels = links.select("node").distinct().withColumn("shard", (F.col("node") % shards).cast("int"))
-    lanes_per_shard = -(-lanes // shards)
+    labels = materialize(links.selectExpr("node", f"int(node % {shards}) AS shard").distinct())
+    # A shard's nodes are `shards` apart, so they reach every lane only if the two counts share no factor.
+    lanes_per_shard = next(n for n in count(-(-lanes // shards)) if gcd(n, shards) == 1)
     for _ in range(max_steps):
         moved = _moved(materialize(_wishes(links, labels)), capacities, lanes_per_shard)
         if moved is None:
