@@ -12,8 +12,9 @@ import numpy as np
 
 CONSTRAINTS = 2
 TOLERANCE = 1e-11
-# A pass moves one triple for this many undecided units.
+# A pass moves one triple for this many undecided units, except for the last ones, which go one by one.
 UNITS_PER_TRIPLE = 12
+LAST_UNITS = 64
 
 
 def undecided(probabilities: np.ndarray) -> np.ndarray:
@@ -63,7 +64,7 @@ def fly(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generato
             chances[units] = _step(chances[None, units], direction[None], random)[0]
             units = undecided(chances)
         # Disjoint triples move at once: two of the largest units with one of the smallest.
-        count = max(len(units) // UNITS_PER_TRIPLE, 0 if can_move else 1)
+        count = max((len(units) - LAST_UNITS) // UNITS_PER_TRIPLE, 0 if can_move else 1)
         triples = np.column_stack([units[: 2 * count].reshape(-1, 2), units[len(units) - count :]])
         chances[triples] = _step(chances[triples], _triple_directions(sizes[triples]), random)
     return chances[np.argsort(order)]
