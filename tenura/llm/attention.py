@@ -1,22 +1,22 @@
 """A small causal self-attention language model over subword ids, in NumPy.
 
 One attention layer with a learnt bias per distance reads the ids so far and predicts the class of
-the next one. Within its class an id is as likely as the corpus counts say. That keeps the output
-layer small while the probabilities still sum to one over the whole vocabulary.
+the next one. Within its class an id is as likely as the corpus counts of id pairs say. That keeps the
+output layer small while the probabilities still sum to one over the whole vocabulary.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import prod
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tenura.llm.ragged import Ragged, offsets_of
+from tenura.llm.vocabulary import Vocabulary
 
 # Exponents are held within this range, which single precision covers without subtracting maxima.
 EXPONENT_LIMIT = 30.0
-SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
@@ -28,36 +28,10 @@ class Architecture:
     stride: int = 12
     classes: int = 64
     own_embeddings: int = 2000
+    shared_embeddings: int = 32
     windows_per_step: int = 192
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """For each id: its row of the embeddings, its class, and its log probability within that class."""
-
-    embedding_rows: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-    class_log_shares: np.ndarray
-    end_id: int
-
-    @classmethod
-    def of_counts(
-        cls, counts: np.ndarray, begins_word: np.ndarray, end_id: int, shape: Architecture
-    ) -> "Vocabulary":
-        """Cut the ids into classes of equal mass, word beginnings apart from the rest and by frequency.
-
-        Rare ids share the embedding of their class.
-        """
-        mass = (counts + SMOOTHING) / (counts + SMOOTHING).sum()
-        order, classes = np.lexsort((-counts, begins_word)), np.zeros(len(counts), np.int16)
-        classes[order] = (np.cumsum(mass[order]) - mass[order] / 2) * shape.classes
-        class_mass = np.bincount(classes, mass, shape.classes)
-        rows, frequent = classes.astype(np.int32), np.argsort(-counts, kind="stable")[: shape.own_embeddings]
-        rows[frequent] = shape.classes + np.arange(len(frequent))
-        return cls(rows, classes, np.log(mass / class_mass[classes]), np.log(class_mass + 1e-12), end_id)
-
-
 class Windows:
     """Context windows over texts that each finish with the end id. Every id is a target exactly once.
 
@@ -67,7 +41,7 @@ class Windows:
 
     def __init__(self, texts: Ragged, vocabulary: Vocabulary, context: int, stride: int) -> None:
         padded = np.pad(texts.values, (1, context), constant_values=vocabulary.end_id)
-        self._inputs = sliding_window_view(vocabulary.embedding_rows.take(padded), context)
+        self._inputs = sliding_window_view(vocabulary.rows.of_id.take(padded), context)
         self._targets = sliding_window_view(vocabulary.classes.take(padded[1:]), context)
         self.offsets = offsets_of(1 + np.maximum(texts.lengths - context + stride - 1, 0) // stride)
         owners = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
@@ -106,7 +80,8 @@ class Weights:
     def __init__(self, shape: Architecture, flat: np.ndarray | None = None) -> None:
         width, classes = shape.width, shape.classes
         attention = [(width, width), (width, width), (shape.context,)]
-        sizes = [(classes + shape.own_embeddings, width), *attention, (width, classes), (classes,)]
+        rows = shape.own_embeddings + shape.shared_embeddings
+        sizes = [(rows, width), *attention, (width, classes), (classes,)]
         offsets = offsets_of([prod(size) for size in sizes])
         self.flat = np.zeros(offsets[-1], np.float32) if flat is None else flat
         parts = map(np.reshape, np.split(self.flat, offsets[1:-1]), sizes)
@@ -123,7 +98,8 @@ class AttentionModel:
 
     @classmethod
     def untrained(cls, shape: Architecture, vocabulary: Vocabulary, seed: int = 0) -> "AttentionModel":
-        """A model with random embeddings whose predictions are the corpus frequencies."""
+        """A model with random embeddings that predicts each class by its corpus frequency."""
+        shape = replace(shape, classes=len(vocabulary.class_log_shares))
         weights, random = Weights(shape), np.random.default_rng(seed)
         weights.embeddings[:] = random.normal(0, 0.3, weights.embeddings.shape)
         weights.value[:] = random.normal(0, shape.width**-0.5, weights.value.shape)
@@ -137,7 +113,7 @@ class AttentionModel:
         windows = Windows(texts, self.vocabulary, shape.context, shape.stride)
         for inputs, targets, counted in windows.batches(np.arange(len(windows)), shape.windows_per_step):
             parts.append(_row_sums(layer.log_probabilities(inputs, targets) * counted).ravel())
-        within_classes = Ragged(self.vocabulary.log_shares.take(texts.values), texts.offsets)
+        within_classes = Ragged(self.vocabulary.log_shares(texts.values), texts.offsets)
         return (Ragged(np.concatenate(parts), windows.offsets).sums() + within_classes.sums()) / np.log(10)
 
 

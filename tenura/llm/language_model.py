@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenura.llm.attention import SMOOTHING, Architecture, AttentionModel, Learner, Vocabulary
+from tenura.llm.attention import Architecture, AttentionModel, Learner
 from tenura.llm.frames import each_row, ship_library, shuffle_partitions
 from tenura.llm.pieces import piece_codec, read_piece_model
 from tenura.llm.ragged import Ragged
+from tenura.llm.vocabulary import SMOOTHING, Rows, Vocabulary
 from tenura.llm.word_blocks import BLOCK_BYTES, WordBlock, corpus_counts, counts_by_entry, word_blocks
 from tenura.sources.scratch import materialize
 
@@ -69,22 +70,42 @@ def _sum_over_tasks(
     return Ragged.of_lists(in_order).values if len(summed) else np.zeros(size)
 
 
+def _tally(blocks: DataFrame, count: Callable[[WordBlock, np.ndarray], None], size: int) -> np.ndarray:
+    """`size` counters after `count` has added every block to them. Only those in use leave a task."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(size, np.int64)
+        for row in each_row(batches):
+            count(WordBlock(row), counters)
+        used = np.flatnonzero(counters)
+        yield pa.record_batch({"counter": used, "uses": counters[used]})
+
+    by_task = blocks.mapInArrow(in_task, "counter long, uses long")
+    summed, totals = by_task.groupBy("counter").agg(F.sum("uses").alias("uses")).toArrow(), np.zeros(size)
+    totals[summed["counter"].to_numpy()] = summed["uses"].to_numpy()
+    return totals
+
+
 def _vocabulary(blocks: DataFrame, model_file: bytes, shape: Architecture) -> tuple[Vocabulary, int]:
-    """The vocabulary from the ids of all training texts, and the number of those texts."""
+    """The vocabulary from the ids and id pairs of all training texts, and the number of those texts."""
     codec = piece_codec(model_file)
-    size, end_id = codec.size, codec.end_id
+    end_id = codec.end_id
 
-    def count_ids(own: Iterator[WordBlock]) -> np.ndarray:
-        counts = np.zeros(size)
-        for block in own:
-            uses = np.repeat(block.word_counts, block.spellings.lengths)
-            counts += np.bincount(block.spellings.values, uses, size)
-            counts[end_id] += np.count_nonzero(~block.held_out)
-        return counts
+    def count_ids(block: WordBlock, counters: np.ndarray) -> None:
+        uses = np.repeat(block.word_counts.astype(np.int64), block.spellings.lengths)
+        np.add.at(counters, block.spellings.values, uses)
+        counters[end_id] += np.count_nonzero(~block.held_out)
 
     dictionaries = blocks.select("held_out", "spelling_sizes", "spelling_ids", "word_counts")
-    counts = _sum_over_tasks(dictionaries, count_ids, size)
-    return Vocabulary.of_counts(counts, codec.begins_word, end_id, shape), int(counts[end_id])
+    id_counts = _tally(dictionaries, count_ids, codec.size)
+    rows = Rows.of_counts(id_counts, codec.begins_word, shape.own_embeddings, shape.shared_embeddings)
+
+    def count_pairs(block: WordBlock, counters: np.ndarray) -> None:
+        for texts in block.subwords(np.flatnonzero(~block.held_out), end_id):
+            np.add.at(counters, rows.pairs(texts.values), 1)
+
+    pair_counts = _tally(blocks.select(*SPELLED_TEXTS), count_pairs, len(rows) ** 2)
+    return Vocabulary.of_pairs(rows, pair_counts, shape.classes, end_id), int(id_counts[end_id])
 
 
 def _train_phase(

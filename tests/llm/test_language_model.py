@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,15 +10,25 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tenura.llm import queries
-from tenura.llm.attention import Architecture, AttentionModel, Layer, Learner, Vocabulary
+from tenura.llm.attention import Architecture, AttentionModel, Layer, Learner
 from tenura.llm.language_model import Training, score_texts
 from tenura.llm.ragged import Ragged, offsets_of
+from tenura.llm.vocabulary import Rows, Vocabulary
 from tests.llm.corpus import documents, odd_rows, words_of
 
-SHAPE = Architecture(width=8, context=6, stride=4, classes=5, own_embeddings=7, windows_per_step=32)
+SHAPE = Architecture(
+    width=8, context=6, stride=4, classes=5, own_embeddings=7, shared_embeddings=2, windows_per_step=32
+)
 IDS, END = 12, 0
 
 
+def vocabulary_of(ids, size, shape):
+    counts, begins_word = np.bincount(ids, minlength=size), np.arange(size) % 2 == 0
+    rows = Rows.of_counts(counts, begins_word, shape.own_embeddings, shape.shared_embeddings)
+    pair_counts = np.bincount(rows.pairs(ids), minlength=len(rows) ** 2)
+    return Vocabulary.of_pairs(rows, pair_counts, shape.classes, END)
+
+
 @pytest.fixture
 def model_path():
     return queries.tokenizer_path(queries.PIECE_MODEL)
@@ -25,30 +36,30 @@ def model_path():
 
 @pytest.fixture
 def random_model():
-    vocabulary = Vocabulary.of_counts(np.arange(IDS) + 3.0, np.arange(IDS) % 2 == 0, END, SHAPE)
-    size = len(AttentionModel.untrained(SHAPE, vocabulary).flat)
-    return AttentionModel(SHAPE, vocabulary, np.random.default_rng(1).normal(0, 0.5, size))
+    vocabulary = vocabulary_of(np.append(np.random.default_rng(0).integers(0, IDS - 1, 300), END), IDS, SHAPE)
+    model = AttentionModel.untrained(SHAPE, vocabulary)
+    return replace(model, flat=np.random.default_rng(1).normal(0, 0.5, len(model.flat)))
 
 
 def test_the_gradient_equals_finite_differences(random_model):
-    random, flat = np.random.default_rng(2), random_model.flat
-    inputs, targets = random.integers(0, 12, (3, 6)), random.integers(0, 5, (3, 6))
+    random, shape, flat = np.random.default_rng(2), random_model.shape, random_model.flat
+    inputs, targets = random.integers(0, 9, (3, 6)), random.integers(0, shape.classes, (3, 6))
     counted = random.random((3, 6)) < 0.7
 
     def loss(weights):
-        return -Layer(SHAPE, weights).log_probabilities(inputs, targets)[counted].mean()
+        return -Layer(shape, weights).log_probabilities(inputs, targets)[counted].mean()
 
     numeric = [(loss(flat + step) - loss(flat - step)) / 2e-6 for step in np.eye(len(flat)) * 1e-6]
-    assert Layer(SHAPE, flat).gradient(inputs, targets, counted) == pytest.approx(numeric, abs=1e-7)
+    assert Layer(shape, flat).gradient(inputs, targets, counted) == pytest.approx(numeric, abs=1e-7)
 
 
 def test_windows_score_each_id_once_from_its_own_past_only(random_model):
-    vocabulary, layer = random_model.vocabulary, Layer(SHAPE, random_model.flat)
+    vocabulary, layer = random_model.vocabulary, Layer(random_model.shape, random_model.flat)
 
     def log_probability(context, target):
-        inputs = np.pad(vocabulary.embedding_rows[context], (0, SHAPE.context - len(context)))
+        inputs = np.pad(vocabulary.rows.of_id[context], (0, SHAPE.context - len(context)))
         of_class = layer.log_probabilities(inputs[None], np.full((1, 6), vocabulary.classes[target]))
-        return of_class[0, len(context) - 1] + vocabulary.log_shares[target]
+        return of_class[0, len(context) - 1] + vocabulary.log_shares([context[-1], target, END])[1]
 
     def by_definition(ids):
         starts = (max(place - 2, 0) // 4 * 4 for place in range(len(ids)))
@@ -58,17 +69,34 @@ def test_windows_score_each_id_once_from_its_own_past_only(random_model):
     ragged = Ragged(np.concatenate(texts), offsets_of(list(map(len, texts))))
     expected = np.array(list(map(by_definition, texts))) / math.log(10)
     assert random_model.log10_probabilities(ragged) == pytest.approx(expected)
-    assert sum(math.exp(log_probability([END, 3, 7], target)) for target in range(IDS)) == pytest.approx(1)
+    for last in range(IDS):
+        chances = [math.exp(log_probability([END, 3, last], target)) for target in range(IDS)]
+        assert sum(chances) == pytest.approx(1)
+
+
+def test_ids_that_follow_the_same_ids_share_a_class():
+    random = np.random.default_rng(4)
+    firsts, seconds = random.choice([1, 2, 3], 3000), random.choice([4, 5, 6], 3000)
+    ids = np.c_[firsts, seconds, np.full(3000, END)].ravel()
+    classes = vocabulary_of(ids, 7, Architecture(classes=3)).classes
+    assert len(set(classes[1:4])) == len(set(classes[4:7])) == 1 and classes[1] != classes[4]
+
+
+def test_shares_within_a_class_follow_the_id_before():
+    vocabulary = vocabulary_of(np.array([1, 2, END] * 8), 3, Architecture(classes=1))
+    assert np.exp(vocabulary.log_shares([1, 2, END])) == pytest.approx([(8 + 2 / 3) / 10] * 3)
+    assert np.exp(vocabulary.log_shares([2, 1, END])) == pytest.approx([(2 / 3) / 10] * 3)
 
 
 def test_attention_learns_what_the_previous_id_cannot_tell():
     pairs = np.random.default_rng(3).integers(1, 5, (8000, 2)) + [0, 4]
     ids = np.c_[pairs, pairs[:, 0] + 8, np.zeros(len(pairs), int)].ravel()
     texts, shape = Ragged(ids, np.arange(len(pairs) + 1) * 4), Architecture(windows_per_step=32)
-    vocabulary = Vocabulary.of_counts(np.bincount(ids), np.zeros(13), END, shape)
-    learner = Learner(AttentionModel.untrained(shape, vocabulary), rate=0.02, seed=0)
+    vocabulary = vocabulary_of(ids, 13, shape)
+    untrained = AttentionModel.untrained(shape, vocabulary)
+    learner = Learner(untrained, rate=0.02, seed=0)
     learner.learn(texts)
-    trained = AttentionModel(shape, vocabulary, learner.flat)
+    trained = replace(untrained, flat=learner.flat)
     assert trained.log10_probabilities(texts).mean() == pytest.approx(math.log10(1 / 16), abs=0.05)
 
 
