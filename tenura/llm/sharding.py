@@ -1,16 +1,17 @@
 """Sharding by balanced label propagation, in DataFrame operations only.
 
-Rows that share a link key are linked, each to the first of them, so a group of any size costs one
-link per row. Rows start evenly dealt. In each step linked rows ask for the shard that holds most of
-their neighbours, and quotas grant as many wishes as fit the shards' capacities. Unlinked rows lose
-nothing by moving, so they make way and fill the remaining places at the end.
+Rows that share a link key are linked, each to one leader, so a group of any size costs one
+link per row. Rows start evenly dealt. In each step linked rows ask for the shard to which their links
+pull hardest, and quotas grant as many wishes as fit the shards' capacities, the greatest gains first.
+A link weighs less the more rows share its key, so a huge group cannot crowd out small ones. Unlinked
+rows lose nothing by moving, so they make way and fill the remaining places at the end.
 """
 
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from itertools import accumulate, count
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.functions.expressions import named
@@ -19,6 +20,8 @@ from tenura.operators.ordering import SLICE, accumulate_slices
 from tenura.sources.scratch import materialize
 
 MAX_STEPS = 4
+# The links of a key share this weight. Whole numbers add up alike in any order.
+KEY_WEIGHT = 1 << 30
 # Rows are numbered in hashed lanes of at most about this size, which tasks count side by side.
 LANE_ROWS = 1 << 16
 FEWEST_LANES = 64
@@ -47,24 +50,46 @@ def _deal(rows: DataFrame, shards: int, lanes: int) -> DataFrame:
     return nodes.withColumn("shard", (F.col("node") % shards).cast("int"))
 
 
-def _links(nodes: DataFrame) -> DataFrame:
-    """Rows (node, neighbour) in both directions between each holder of a key and the first one."""
-    holders = nodes.select("node", F.explode(F.array_distinct("link_keys")).alias("key"))
-    firsts = holders.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("holders"))
+def _leaders(holders: DataFrame, node_count: int, shards: int) -> DataFrame:
+    """Rows (key, shard, leader, holders): whom a shard's holders of a shared key follow, of how many in all.
+
+    The earliest holder leads. A group too large for a shard has a leader in each run of shards whose
+    holders would about fill one. Small groups avoid leaders in the shards that large ones are to fill.
+    """
+    shared = materialize(
+        holders.groupBy("key", "shard")
+        .agg(F.min("node").alias("first"), F.count("*").alias("holders"))
+        .withColumn("holders", F.sum("holders").over(Window.partitionBy("key")))
+        .where("holders > 1")
+        .withColumn("run", F.expr(f"shard DIV ({node_count} DIV holders)"))
+    )
+    large = F.col("holders") * 2 * shards > node_count
+    homes = shared.where(large).groupBy("key", "run").agg(F.min_by("shard", "first").alias("shard"))
+    claimed = [row.shard for row in homes.select("shard").distinct().collect()]
+    precedence = F.struct(F.col("shard").isin(claimed) & ~large, "first")
+    leader = F.min_by("first", precedence).over(Window.partitionBy("key", "run"))
+    return shared.select("key", "shard", leader.alias("leader"), "holders")
+
+
+def _links(nodes: DataFrame, node_count: int, shards: int) -> DataFrame:
+    """Rows (node, neighbour, follows, weight) in both directions between a key's holder and its leader."""
+    holders = nodes.select("node", "shard", F.explode(F.array_distinct("link_keys")).alias("key"))
     # Stored first, so that the join stands on its own and Spark can split a hot key's holders.
-    shared = materialize(firsts.where("holders > 1").drop("holders"))
-    both_ways = "inline(array(struct(node, first AS neighbour), struct(first AS node, node AS neighbour)))"
-    return holders.join(shared, "key").where("node != first").selectExpr(both_ways)
+    leaders = materialize(_leaders(holders, node_count, shards))
+    both_ways = "array(struct(node, leader, true), struct(leader AS node, node AS leader, false))"
+    weight = f"greatest({KEY_WEIGHT} DIV holders, 1) AS weight"
+    followers = holders.join(leaders, ["key", "shard"]).where("node != leader")
+    return followers.selectExpr(f"inline({both_ways}) AS (node, neighbour, follows)", weight)
 
 
 def _wishes(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each linked node its shard, the `wanted` one with most neighbours, and the links to `gain`.
+    """For each linked node its shard, the `wanted` one with the heaviest links, and the weight to `gain`.
 
-    A node `follows` if an earlier node is among those neighbours. Followers and the others move in
+    A node `follows` if one of those links goes to its leader. Followers and the others move in
     different steps, or two neighbours would keep trading places.
     """
     seen = links.join(labels.withColumnRenamed("node", "neighbour"), "neighbour")
-    votes = seen.selectExpr("node", "shard", "1 AS votes", "neighbour < node AS follows", "false AS own")
+    votes = seen.selectExpr("node", "shard", "weight AS votes", "follows", "false AS own")
     tallies = (
         votes.union(labels.selectExpr("node", "shard", "0", "false", "true"))
         .groupBy("node", "shard")
@@ -110,31 +135,43 @@ def grant_quotas(asked: Routes, room: list[int]) -> Routes:
     return +granted
 
 
+def grant_by_gain(asked: dict[int, Routes], room: list[int]) -> Routes:
+    """The quotas for wishes grouped by the size of their gain. Smaller gains get the room that is left."""
+    granted, waiting, free = Counter(), Counter(), list(room)
+    for magnitude in sorted(asked, reverse=True):
+        waiting += asked[magnitude]
+        for (origin, goal), movers in grant_quotas(waiting, free).items():
+            granted[origin, goal] += movers
+            waiting[origin, goal] -= movers
+            free[origin] += movers
+            free[goal] -= movers
+    return granted
+
+
 def _moved(wishes: DataFrame, capacities: list[int], lanes: int) -> DataFrame | None:
     """The labels (node, shard) after one step; None if no wish can be granted."""
-    shards, room, asked = len(capacities), list(capacities), {True: Counter(), False: Counter()}
-    for route in wishes.groupBy("shard", "wanted", "follows", F.expr("gain > 0 AS asks")).count().collect():
+    shards, room = len(capacities), list(capacities)
+    asked = {follows: defaultdict(Counter) for follows in (True, False)}
+    wishes = wishes.withColumn("magnitude", F.floor(F.log2("gain")))
+    for route in wishes.groupBy("shard", "wanted", "follows", "magnitude").count().collect():
         room[route.shard] -= route["count"]
-        if route.asks:
-            asked[route.follows][route.shard, route.wanted] = route["count"]
+        if route.magnitude is not None:
+            asked[route.follows][route.magnitude][route.shard, route.wanted] = route["count"]
     for follows in (True, False):
-        if granted := grant_quotas(asked[follows], room):
+        if granted := grant_by_gain(asked[follows], room):
             break
     else:
         return None
 
-    quotas = {
-        origin * shards + goal: granted[origin, goal]
-        for (origin, goal), movers in asked[follows].items()
-        if granted[origin, goal] < movers
-    }
+    refused = sum(asked[follows].values(), Counter()) - granted
+    quotas = {origin * shards + goal: granted[origin, goal] for origin, goal in refused}
     asks, route = f"gain > 0 AND follows = {follows}", f"shard * {shards} + wanted"
     queued = F.expr(asks) & F.expr(route).isin(list(quotas))
     labels = wishes.where(~queued).selectExpr("node", f"if({asks}, wanted, shard) AS shard")
     if not quotas:
         return labels
     # On a rationed route the greatest gains go first.
-    slices = F.pmod("node", lanes) - F.col("gain") * lanes
+    slices = F.pmod("node", lanes) - F.col("magnitude") * lanes
     queue = _places(wishes.where(queued), slices, [F.col("node")], ["shard", "wanted"])
     quota = f"map({', '.join(f'{key}, {movers}L' for key, movers in quotas.items())})[{route}]"
     return labels.union(queue.selectExpr("node", f"if(place < {quota}, wanted, shard)"))
@@ -183,7 +220,7 @@ def balanced_shards(
     lanes = FEWEST_LANES + sum(capacities) // LANE_ROWS
     nodes = materialize(_deal(narrow, shards, lanes))
     # Every step reads the links, so those of a large group are first spread over all tasks.
-    links = materialize(_links(nodes).repartition("node", "neighbour"))
+    links = materialize(_links(nodes, sum(capacities), shards).repartition("node", "neighbour"))
     labels = materialize(links.selectExpr("node", f"int(node % {shards}) AS shard").distinct())
     # A shard's nodes are `shards` apart, so they reach every lane only if the two counts share no factor.
     lanes_per_shard = next(n for n in count(-(-lanes // shards)) if gcd(n, shards) == 1)

@@ -8,7 +8,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tenura.llm.sharding import balanced_shards, equal_texts, grant_quotas, shard_documents, write_shards
+from tenura.llm.sharding import (
+    balanced_shards,
+    equal_texts,
+    grant_by_gain,
+    grant_quotas,
+    shard_documents,
+    write_shards,
+)
 from tests.llm.corpus import counted, documents, odd_rows
 from tests.support import executed_plan
 
@@ -31,6 +38,16 @@ def test_copies_come_together_and_a_hot_group_fills_a_shard(spark):
     assert not re.findall("Python|Arrow|Pandas", executed_plan(sharded))
 
 
+def test_a_third_of_all_rows_gathers_in_few_shards_and_splits_no_small_group(spark):
+    group = F.expr("CASE WHEN id < 2000 THEN -1 WHEN id < 2600 THEN id DIV 4 ELSE id END")
+    rows = balanced_shards(spark.range(6000), F.array(group), [group.alias("group")], 12).collect()
+    assert_even_and_gapless(rows, 12)
+    hot = Counter(row.shard for row in rows if row.group == -1)
+    assert sum(size for _, size in hot.most_common(4)) >= 1900
+    others = {(row.group, row.shard) for row in rows if row.group != -1}
+    assert len(others) == len(dict(others))
+
+
 def test_full_shards_trade_rows_until_few_groups_are_split(spark):
     groups_of_four = F.array(F.col("id") % 100)
 
@@ -86,3 +103,13 @@ def test_quotas_turn_away_only_those_who_do_not_fit():
     trade = Counter({(0, 1): 10**12, (1, 0): 10**12})
     asked = trade + Counter({(3, 2): 4, (2, 0): 4})
     assert grant_quotas(asked, [1, 0, 0, 0]) == trade + Counter({(3, 2): 1, (2, 0): 1})
+
+
+def test_the_last_places_go_to_the_greatest_gains_from_any_shard():
+    asked = {3: Counter({(0, 2): 5}), 1: Counter({(1, 2): 5})}
+    assert grant_by_gain(asked, [0, 0, 6]) == Counter({(0, 2): 5, (1, 2): 1})
+
+
+def test_unequal_gains_can_trade_places():
+    asked = {3: Counter({(0, 1): 5}), 1: Counter({(1, 0): 2})}
+    assert grant_by_gain(asked, [0, 0]) == Counter({(0, 1): 2, (1, 0): 2})
