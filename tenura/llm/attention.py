@@ -17,6 +17,8 @@ from tenura.llm.vocabulary import Vocabulary
 
 # Exponents are held within this range, which single precision covers without subtracting maxima.
 EXPONENT_LIMIT = 30.0
+WARM_EMBEDDING_SPREAD = 0.7
+WARM_ATTENTION_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,25 @@ class AttentionModel:
         weights.output_bias[:] = vocabulary.class_log_shares
         return cls(shape, vocabulary, weights.flat)
 
+    def warmed(self) -> "AttentionModel":
+        """This untrained model with embeddings and output set to the class lifts' principal components.
+
+        Tasks that all start from there agree on what each dimension means, so their weights can be
+        averaged however many tasks share the corpus.
+        """
+        weights, mass = Weights(self.shape, self.flat.copy()), self.vocabulary.rows.mass
+        lifts = self.vocabulary.class_log_lifts
+        lifts = lifts - lifts.mean(axis=1, keepdims=True)
+        weights.output_bias += mass @ lifts
+        lifts -= mass @ lifts
+        _, spreads, directions = np.linalg.svd(lifts * np.sqrt(mass)[:, None], full_matrices=False)
+        kept = min(self.shape.width, np.count_nonzero(spreads > 1e-6))
+        scales = spreads[:kept] / WARM_EMBEDDING_SPREAD
+        weights.embeddings[: len(mass), :kept] = lifts @ directions[:kept].T / scales
+        weights.output[:kept] = directions[:kept] * scales[:, None]
+        weights.value *= WARM_ATTENTION_SHARE
+        return replace(self, flat=weights.flat)
+
     def log10_probabilities(self, texts: Ragged) -> np.ndarray:
         """The log probability of each row of ids, its end id included."""
         shape, layer, parts = self.shape, Layer(self.shape, self.flat), [np.zeros(0)]

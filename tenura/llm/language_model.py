@@ -1,8 +1,9 @@
 """Scoring every text with a self-attention language model trained on the corpus itself.
 
-Training is data parallel and sees every training token once. In each phase all tasks start from the
-same weights, learn from their share of the texts, and the results are averaged inside Spark. A word
-unigram model with exact corpus counts gives each text a base score to compare with.
+Corpus counts of id pairs give the model its output classes and its first weights. Training is data
+parallel and sees every training token once. In each phase all tasks start from the same weights, learn
+from their share of the texts, and the results are averaged inside Spark. A word unigram model with
+exact corpus counts gives each text a base score to compare with.
 """
 
 from collections.abc import Callable, Iterator
@@ -127,6 +128,15 @@ def _train_phase(
     return replace(model, flat=(total[:-1] / total[-1]).astype(np.float32)) if total[-1] else model
 
 
+def _trained(blocks: DataFrame, vocabulary: Vocabulary, training: Training) -> AttentionModel:
+    """The model after a warm start and all phases. Without phases it stays untrained."""
+    untrained, done = AttentionModel.untrained(training.shape, vocabulary, training.seed), 0.0
+    model = untrained.warmed() if training.phases else untrained
+    for goal, rate in training.phases:
+        model, done = _train_phase(blocks, model, done, goal, rate, training.seed), goal
+    return model
+
+
 def _scored_block(stored: pa.Table, answers: pa.Table, model: AttentionModel, totals: _Totals) -> pa.Table:
     block, counts = WordBlock(stored.to_pylist()[0]), np.append(counts_by_entry(answers), totals.ends)
     tokens = Ragged(block.texts.values.astype(np.int32), block.texts.offsets).append(len(counts) - 1)
@@ -177,10 +187,7 @@ def score_texts(
     words, word_tokens = buckets.agg(F.sum("bucket_words"), F.sum("bucket_tokens")).fillna(0).first()
     vocabulary, ends = _vocabulary(blocks, model_file, training.shape)
     totals = _Totals(ends, word_tokens + ends, words + (ends > 0))
-
-    model, done = AttentionModel.untrained(training.shape, vocabulary, training.seed), 0.0
-    for goal, rate in training.phases:
-        model, done = _train_phase(blocks, model, done, goal, rate, training.seed), goal
+    model = _trained(blocks, vocabulary, training)
 
     def score_block(stored: pa.Table, answers: pa.Table) -> pa.Table:
         return _scored_block(stored, answers, model, totals)

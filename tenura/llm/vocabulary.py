@@ -10,6 +10,10 @@ import numpy as np
 
 SMOOTHING = 0.5
 CLUSTERING_PASSES = 20
+# The classes after a row are drawn towards the usual ones as if it had this many average followers more.
+PRIOR_FOLLOWERS = 5
+# Added to every lift, so that classes which never follow a row do not dominate the logarithms.
+LIFT_FLOOR = 0.03
 
 
 def _bands(mass: np.ndarray, kinds: np.ndarray, count: int) -> np.ndarray:
@@ -70,13 +74,27 @@ def _log_shares_after(followers: np.ndarray, classes: np.ndarray, usual_shares:
     return np.log((followers + trust * usual_shares) / (np.bincount(classes, followers)[classes] + trust))
 
 
+def _log_lifts(class_counts: np.ndarray, class_mass: np.ndarray) -> np.ndarray:
+    """By what logarithm each class is likelier after each row than in the whole corpus."""
+    followers = class_counts.sum(axis=1, keepdims=True) + PRIOR_FOLLOWERS
+    return np.log((class_counts / class_mass + PRIOR_FOLLOWERS) / followers + LIFT_FLOOR)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each id's class, each class's log share of the corpus, and each pair's log share of its class."""
+    """What the corpus counts say about the ids.
+
+    Attributes:
+        classes: each id's class.
+        class_log_shares: each class's share of the corpus.
+        class_log_lifts: for each row, how much likelier it makes each class next.
+        pair_log_shares: for each two rows, the second one's share of its class after the first.
+    """
 
     rows: Rows
     classes: np.ndarray
     class_log_shares: np.ndarray
+    class_log_lifts: np.ndarray
     pair_log_shares: np.ndarray
     end_id: int
 
@@ -89,7 +107,8 @@ class Vocabulary:
         usual_shares, shares = rows.mass / class_mass[classes], np.zeros(pair_counts.shape, np.float32)
         for before, followers in enumerate(pair_counts):
             shares[before] = _log_shares_after(followers, classes, usual_shares)
-        return cls(rows, classes[rows.of_id].astype(np.int16), np.log(class_mass), shares, end_id)
+        lifts = _log_lifts(pair_counts @ np.eye(len(class_mass))[classes], class_mass)
+        return cls(rows, classes[rows.of_id].astype(np.int16), np.log(class_mass), lifts, shares, end_id)
 
     def log_shares(self, ids: np.ndarray) -> np.ndarray:
         """For whole texts: each id's log probability, given its class and the id before it."""

@@ -88,6 +88,13 @@ def test_shares_within_a_class_follow_the_id_before():
     assert np.exp(vocabulary.log_shares([2, 1, END])) == pytest.approx([(2 / 3) / 10] * 3)
 
 
+def test_the_warm_start_knows_what_the_previous_id_tells():
+    texts = Ragged(np.array([1, 2, 3, END] * 500), np.arange(501) * 4)
+    untrained = AttentionModel.untrained(SHAPE, vocabulary_of(texts.values, 4, SHAPE))
+    assert untrained.log10_probabilities(texts) == pytest.approx([4 * math.log10(1 / 4)] * 500, abs=1e-4)
+    assert untrained.warmed().log10_probabilities(texts).min() > math.log10(0.8)
+
+
 def test_attention_learns_what_the_previous_id_cannot_tell():
     pairs = np.random.default_rng(3).integers(1, 5, (8000, 2)) + [0, 4]
     ids = np.c_[pairs, pairs[:, 0] + 8, np.zeros(len(pairs), int)].ravel()
@@ -123,15 +130,22 @@ def test_counts_and_base_scores_are_exact_on_odd_rows(spark, model_path):
     assert longest.n_subwords == len(library.encode(" ".join(words_of(rows[longest.doc_id][1])))) + 1
 
 
-def test_training_improves_held_out_texts(spark, sample_folder, model_path):
-    def per_subword(scores):
-        return scores.where("held_out").selectExpr("sum(score) / sum(n_subwords)").first()[0]
+def per_subword(scores):
+    return scores.where("held_out").selectExpr("sum(score) / sum(n_subwords)").first()[0]
+
 
+def test_training_improves_held_out_texts(spark, sample_folder, model_path):
     corpus = queries.read_table(spark, sample_folder, "documents").repartition(3)
     counts_only = score_texts(corpus, queries.in_fold(1), model_path, Training(phases=()))
     assert per_subword(score_texts(corpus, queries.in_fold(1), model_path)) > per_subword(counts_only) + 0.2
 
 
+def test_many_tasks_improve_on_the_warm_start(spark, sample_folder, model_path):
+    corpus = queries.read_table(spark, sample_folder, "documents").repartition(16)
+    standing_still = score_texts(corpus, queries.in_fold(1), model_path, Training(phases=((1.0, 0.0),)))
+    assert per_subword(score_texts(corpus, queries.in_fold(1), model_path)) > per_subword(standing_still)
+
+
 def test_without_training_texts_all_ids_are_equally_likely(spark, model_path):
     assert score_texts(documents(spark, []), F.lit(False), model_path).collect() == []
     [row] = score_texts(documents(spark, [(1, None)]), F.lit(True), model_path).collect()
