@@ -11,7 +11,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenura.llm.dimension_scan import Columns, Scan, plausible_shares
@@ -40,9 +40,10 @@ TRIAL_QUERIES = 512
 class Indexing:
     """How an index is built and searched.
 
-    Centroids are fitted on at most `sample_rows` vectors, and queries probe as many lists as it takes
-    to find `recall` of the true neighbours in that sample. A candidate is abandoned when its partial
-    distance lies `deviations` standard deviations above what a good one would show.
+    Centroids are fitted on at most `sample_rows` distinct vectors. Some of those serve as trial queries,
+    and all queries probe as many lists as hold `recall` of the trials' true neighbours among all rows.
+    A candidate is abandoned when its partial distance lies `deviations` standard deviations above what
+    a good one would show.
     """
 
     sample_rows: int = 20_000
@@ -83,17 +84,44 @@ def _fit_centroids(sample: np.ndarray) -> np.ndarray:
     return centroids
 
 
-def _probes_needed(sample: np.ndarray, centroids: np.ndarray, k: int, recall: float) -> int:
-    """How many lists hold this share of the true neighbours of the sample's last rows."""
-    k, lists, turns = min(k, len(sample) - 1), _nearest_lists(sample, centroids, 1)[:, 0], []
+def _true_neighbours(listed: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+    """Rows (query, list) for the `k` best rows of each of a few queries, by an exact scan of all rows."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(queries), k), -np.inf)
+        best_ids, best_lists = np.zeros((2, *best.shape), np.int64)
+        for batch in batches:
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                block = batch.slice(first, ROWS_AT_ONCE)
+                ids, lists = block["vec_id"].to_numpy(), block["list"].to_numpy()
+                scores = queries @ as_matrix(block["embedding"], queries.shape[1]).T
+                scores[query_ids[:, None] == ids] = -np.inf
+                better = (scores > best[:, -1:]) | (scores == best[:, -1:]) & (ids < best_ids[:, -1:])
+                for query in np.flatnonzero(better.any(axis=1)):
+                    so_far = ((best, scores[query]), (best_ids, ids), (best_lists, lists))
+                    met = [np.append(old[query], new[better[query]]) for old, new in so_far]
+                    kept = np.lexsort((met[2], met[1], -met[0]))[:k]
+                    best[query], best_ids[query], best_lists[query] = (part[kept] for part in met)
+        found = np.nonzero(best > -np.inf)
+        yield pa.record_batch(
+            {"query": found[0], "vec_id": best_ids[found], "list": best_lists[found], "score": best[found]}
+        )
+
+    hits = listed.mapInArrow(scan, "query long, vec_id long, list long, score double")
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "list")
+    ranked = hits.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query", "list").toArrow()
+
+
+def _probes_needed(listed: DataFrame, trials: pa.Table, centroids: np.ndarray, k: int, recall: float) -> int:
+    """The fewest lists that hold this share of the trial queries' true neighbours among all rows."""
     if k < 1:
         return len(centroids)
-    for row in range(max(len(sample) - TRIAL_QUERIES, 0), len(sample)):
-        scores = sample @ sample[row]
-        scores[row] = -np.inf
-        turn_of_list = np.argsort(np.argsort(-(centroids @ sample[row])))
-        turns.append(turn_of_list[lists[np.argpartition(scores, -k)[-k:]]])
-    return int(np.quantile(turns, recall, method="higher")) + 1
+    queries = as_matrix(trials["embedding"], centroids.shape[1])
+    truth = _true_neighbours(listed, trials["vec_id"].to_numpy(), queries, k)
+    turn_of_list = np.argsort(_nearest_lists(queries, centroids, len(centroids)))
+    turns = turn_of_list[truth["query"].to_numpy(), truth["list"].to_numpy()]
+    return int(np.quantile(turns, recall, method="higher")) + 1 if len(turns) else len(centroids)
 
 
 @dataclass(frozen=True)
@@ -164,7 +192,9 @@ class NeighbourIndex:
         ship_library(vectors.sparkSession)
         vectors = _searchable(vectors)
         width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-        sampled = bounded_sample(vectors, settings.sample_rows, settings.seed).toArrow()
+        # Copies find each other in the first list, so as trial queries they would hide what others need.
+        distinct = vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).select(*vectors.columns)
+        sampled = bounded_sample(distinct, settings.sample_rows, settings.seed).toArrow()
         sample = as_matrix(sampled["embedding"], width)
         centroids = _fit_centroids(sample)
 
@@ -178,7 +208,7 @@ class NeighbourIndex:
         start, end = (F.lit(offsets)[F.col("list") + step] for step in (0, 1))
         cell = F.floor((start + F.pmod(F.xxhash64("vec_id", "embedding"), end - start)) / settings.cell_rows)
         rotation = np.linalg.qr(np.random.default_rng(settings.seed).normal(size=(width, width))).Q
-        probes = _probes_needed(sample, centroids, k, settings.recall)
+        probes = _probes_needed(listed, sampled[-TRIAL_QUERIES:], centroids, k, settings.recall)
         return cls(listed.withColumn("cell", cell), _Layout(centroids, rotation, offsets, probes, settings))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:

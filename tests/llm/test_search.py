@@ -9,6 +9,7 @@ import pytest
 from tenura.llm import queries
 from tenura.llm.dimension_scan import Columns, Scan, plausible_shares
 from tenura.llm.exact_search import exact_top_k
+from tenura.llm.frames import bounded_sample
 from tenura.llm.neighbours import Indexing, NeighbourIndex
 from tests.llm.corpus import counted, documents
 from tests.support import assert_same_rows, sql_rows
@@ -80,6 +81,32 @@ def test_recall_holds_beyond_the_sample_and_a_hot_vector_is_spread(spark):
     assert np.mean([row.score >= twentieth[row.query_id // 20] - 1e-9 for row in found]) >= 0.93
 
 
+def recall_of(index, frame, vectors, ids, asking):
+    scores = np.where(ids[asking, None] == ids, -np.inf, vectors[asking] @ vectors.T)
+    twentieth = dict(zip(ids[asking].tolist(), np.sort(scores)[:, -20]))
+    found = index.search(frame.where(frame.vec_id.isin(*twentieth)), 20).collect()
+    return sum(row.score >= twentieth[row.query_id] - 1e-9 for row in found) / (20 * len(asking))
+
+
+def test_recall_holds_when_one_row_is_a_third_of_the_table(spark):
+    vectors = np.random.default_rng(3).normal(size=(4000, 32))
+    distinct = documents(spark, enumerate(vectors.tolist()), VECTORS).select("vec_id", "embedding")
+    # Copies of this row would fill the last 600 places of a sample of 1,500 rows.
+    ids = np.r_[np.arange(4000), np.full(2000, bounded_sample(distinct, 901).collect()[-1].vec_id)]
+    frame = documents(spark, zip(ids.tolist(), vectors[ids].tolist()), VECTORS)
+    index = NeighbourIndex.build(frame, 20, Indexing(sample_rows=1500))
+    assert index.rows.count() == 6000
+    assert recall_of(index, frame, vectors[ids], ids, np.arange(0, 4000, 20)) >= 0.95
+
+
+def test_recall_holds_when_nearly_all_ids_share_one_vector(spark):
+    vectors = np.random.default_rng(4).normal(size=(12_000, 16))
+    vectors[300:] = vectors[299]
+    frame = documents(spark, enumerate(vectors.tolist()), VECTORS)
+    index = NeighbourIndex.build(frame, 20, Indexing(sample_rows=1500))
+    assert recall_of(index, frame, vectors, np.arange(12_000), np.arange(200)) >= 0.95
+
+
 def test_the_scan_abandons_most_candidates_early_and_keeps_the_best():
     random = np.random.default_rng(2)
     vectors = random.normal(size=(20, 64)).repeat(100, axis=0) + random.normal(0, 0.3, (2000, 64))
