@@ -12,9 +12,9 @@ import numpy as np
 
 from tenura.llm.ragged import offsets_of, run_offsets
 
-SYMBOLS = 1 << 16
-FEWEST_RULES = 1 << 13
+NARROW_SYMBOLS = 1 << 16
 FIRST_QUOTA = 1 << 10
+LARGEST_QUOTA = 1 << 14
 # A rule takes as much room as four symbols, so rarer pairs would not pay for theirs.
 MIN_COUNT = 5
 HASH_BITS = 20
@@ -42,6 +42,10 @@ class Grammar:
     def _starts(self) -> np.ndarray:
         return offsets_of(self._spans.take(self.sequence))
 
+    def stored_bytes(self) -> int:
+        """The room that all parts take."""
+        return self.terminals.nbytes + self.rules.nbytes + self.lengths.nbytes + self.sequence.nbytes
+
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from position `start` up to `stop`. Only the symbols that cover them are expanded."""
         first = np.searchsorted(self._starts, start, "right") - 1
@@ -133,17 +137,13 @@ class _Sequence:
         return self._all.compress(self._remaining)
 
 
-def compress(ids: np.ndarray) -> Grammar:
-    """The grammar of a sequence of ids. Symbols take 16 bits unless the distinct ids leave no room."""
-    terminals = np.flatnonzero(np.bincount(ids)).astype("<u4")
-    limit = max(SYMBOLS, len(terminals) + FEWEST_RULES)
-    symbol = np.dtype("<u2" if limit == SYMBOLS else "<u4")
-    symbol_of = np.zeros(ids.max(initial=0) + 1, symbol)
-    symbol_of[terminals] = np.arange(len(terminals))
-    sequence, quota = _Sequence(symbol_of.take(ids)), FIRST_QUOTA
-    rules, spans = [np.zeros((0, 2), symbol)], np.ones(len(terminals), "<u4")
+def _extended(grammar: Grammar, symbol: str) -> Grammar:
+    """The grammar in symbols of this type, with rules added until no pair is frequent or no symbol free."""
+    terminals, limit = grammar.terminals, np.iinfo(symbol).max + 1
+    sequence, quota = _Sequence(grammar.sequence.astype(symbol)), FIRST_QUOTA
+    rules, spans = [grammar.rules.astype(symbol)], np.append(np.ones(len(terminals), "<u4"), grammar.lengths)
 
-    while (quota := min(quota, limit - len(spans))) >= FIRST_QUOTA:
+    while quota := min(quota, limit - len(spans)):
         pairs, joined = _pairs(sequence.symbols), sequence.joined[:-1]
         chosen = _frequent(pairs[joined], quota)
         if len(chosen) == 0:
@@ -158,5 +158,23 @@ def compress(ids: np.ndarray) -> Grammar:
         sequence.replace(places, (len(spans) - 1 + np.cumsum(used)).astype(symbol).take(which))
         rules.append(chosen[used].view(symbol).reshape(-1, 2))
         spans = np.concatenate([spans, spans[rules[-1]].sum(axis=1, dtype="<u4")])
-        quota = min(3 * quota, 2 * FEWEST_RULES)
+        quota = min(3 * quota, LARGEST_QUOTA)
     return Grammar(terminals, np.concatenate(rules), spans[len(terminals) :], sequence.whole())
+
+
+def compress(ids: np.ndarray) -> Grammar:
+    """The grammar of a sequence of ids.
+
+    When the 16-bit symbols run out, replacement goes on to its end with 32 bits. That doubles the room
+    which every symbol takes, so the smaller of the two grammars is returned.
+    """
+    terminals = np.flatnonzero(np.bincount(ids)).astype("<u4")
+    symbol_of = np.zeros(ids.max(initial=0) + 1, "<u4")
+    symbol_of[terminals] = np.arange(len(terminals))
+    plain = Grammar(terminals, np.zeros((0, 2), "<u4"), np.zeros(0, "<u4"), symbol_of.take(ids))
+    if len(terminals) > NARROW_SYMBOLS:
+        return _extended(plain, "<u4")
+    narrow = _extended(plain, "<u2")
+    if len(terminals) + len(narrow.rules) < NARROW_SYMBOLS:
+        return narrow
+    return min(narrow, _extended(narrow, "<u4"), key=Grammar.stored_bytes)

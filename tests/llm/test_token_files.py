@@ -53,6 +53,23 @@ def test_more_distinct_ids_than_sixteen_bits_hold():
     assert (grammar.expand(0, len(ids)) == ids).all()
 
 
+@pytest.mark.parametrize("distinct", [50_000, 70_000])
+def test_long_repeated_passages_collapse_however_many_rules_they_need(distinct):
+    ids = np.tile(np.random.default_rng(2).permutation(distinct), 16)
+    grammar = compress(ids)
+    assert len(grammar.sequence) <= 64
+    assert (grammar.expand(0, len(ids)) == ids).all()
+    assert (grammar.expand(123_456, 234_567) == ids[123_456:234_567]).all()
+
+
+def test_symbols_stay_narrow_and_are_all_used_where_wide_ones_take_more_room():
+    random = np.random.default_rng(3)
+    ids = np.r_[random.integers(0, 50_000, 400_000), np.tile(random.permutation(20_000), 5)]
+    grammar = compress(ids)
+    assert grammar.sequence.itemsize == 2 and len(grammar.terminals) + len(grammar.rules) == 1 << 16
+    assert (grammar.expand(0, len(ids)) == ids).all()
+
+
 def test_cutting_texts_into_words_changes_no_id(tokenizer_path):
     parts = [*" \n\t\u00a0\u0085\u1680\u2003\u3000\x1c'.,sdé梦😀1", "  ", "'ll", "the", "<|endoftext|>", "—"]
     random, library = np.random.default_rng(1), Tokenizer.from_file(tokenizer_path)
