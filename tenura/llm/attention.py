@@ -12,7 +12,7 @@ from math import prod
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tenura.llm.ragged import Ragged, offsets_of
+from tenura.llm.ragged import Ragged, offsets_of, run_offsets
 from tenura.llm.vocabulary import Vocabulary
 
 # Exponents are held within this range, which single precision covers without subtracting maxima.
@@ -23,13 +23,16 @@ WARM_ATTENTION_SHARE = 0.1
 
 @dataclass(frozen=True)
 class Architecture:
-    """The model's size. Scoring windows advance by `stride`; the ids they share are only context."""
+    """The model's size. Scoring windows advance by `stride`; the ids they share are only context.
+
+    Every id seen in training has an embedding of its own, unless `own_embeddings` names a number.
+    """
 
     width: int = 16
     context: int = 16
     stride: int = 12
     classes: int = 64
-    own_embeddings: int = 2000
+    own_embeddings: int | None = None
     shared_embeddings: int = 32
     windows_per_step: int = 192
 
@@ -101,7 +104,8 @@ class AttentionModel:
     @classmethod
     def untrained(cls, shape: Architecture, vocabulary: Vocabulary, seed: int = 0) -> "AttentionModel":
         """A model with random embeddings that predicts each class by its corpus frequency."""
-        shape = replace(shape, classes=len(vocabulary.class_log_shares))
+        classes, rows = len(vocabulary.class_log_shares), len(vocabulary.rows)
+        shape = replace(shape, classes=classes, own_embeddings=rows, shared_embeddings=0)
         weights, random = Weights(shape), np.random.default_rng(seed)
         weights.embeddings[:] = random.normal(0, 0.3, weights.embeddings.shape)
         weights.value[:] = random.normal(0, shape.width**-0.5, weights.value.shape)
@@ -145,7 +149,7 @@ class Layer:
         self._weights, self._slopes = Weights(shape, flat), Weights(shape, np.zeros_like(flat))
         distances = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
         self._visible, self._distances = (distances >= 0).astype(flat.dtype), distances.clip(min=0)
-        self._embedding_cells = np.arange(self._weights.embeddings.size).reshape(-1, shape.width)
+        self.used_rows = np.zeros(0, np.int64)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         weights = self._weights
@@ -193,19 +197,25 @@ class Layer:
         d_rows += d_queries @ weights.query_key.T.copy()
         d_rows += (attention.mT @ d_attended).reshape(rows.shape)
         d_rows += (d_scores.mT @ queries).reshape(rows.shape)
-        slopes.embeddings[:] = 0
-        cells = self._embedding_cells.take(inputs, axis=0)
+        slopes.embeddings[self.used_rows] = 0
+        ordered, width = np.sort(inputs, axis=None), rows.shape[1]
+        self.used_rows = ordered[run_offsets(ordered)[:-1]]
+        cells = inputs.reshape(-1, 1) * width + np.arange(width)
         np.add.at(slopes.embeddings.ravel(), cells.ravel(), d_rows.ravel())
         return slopes.flat
 
 
 class Learner:
-    """Trains its own copy of a model's weights with Adam, on texts as they come."""
+    """Trains its own copy of a model's weights with Adam, on texts as they come.
+
+    A step moves only the embeddings that its batch uses, so its cost does not grow with the vocabulary.
+    """
 
     def __init__(self, model: AttentionModel, rate: float, seed: int) -> None:
         self.flat = model.flat.copy()
         self._model, self._layer, self._rate = model, Layer(model.shape, self.flat), rate
-        self._momentum, self._variance = np.zeros_like(self.flat), np.zeros_like(self.flat)
+        self._state = self.flat, np.zeros_like(self.flat), np.zeros_like(self.flat)
+        self._embedded = Weights(model.shape, self.flat).embeddings.size
         self._steps, self._random = 0, np.random.default_rng(seed)
 
     def learn(self, texts: Ragged) -> None:
@@ -213,10 +223,19 @@ class Learner:
         shape = self._model.shape
         windows = Windows(texts, self._model.vocabulary, shape.context, shape.context)
         for batch in windows.batches(self._random.permutation(len(windows)), shape.windows_per_step):
-            # The tiny offset keeps the moments of unused rows from decaying into slow subnormal numbers.
-            gradient = self._layer.gradient(*batch) + 1e-12
             self._steps += 1
-            self._momentum += 0.1 * (gradient - self._momentum)
-            self._variance += 0.01 * (gradient * gradient - self._variance)
-            rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-            self.flat -= rate * self._momentum / (np.sqrt(self._variance) + 1e-5)
+            vectors = (*self._state, self._layer.gradient(*batch))
+            self._step(*(vector[self._embedded :] for vector in vectors))
+            tables = [vector[: self._embedded].reshape(-1, shape.width) for vector in vectors]
+            used = [table.take(self._layer.used_rows, axis=0) for table in tables]
+            self._step(*used)
+            for table, rows in zip(tables[:-1], used):
+                table[self._layer.used_rows] = rows
+
+    def _step(self, weights: np.ndarray, momentum: np.ndarray, variance: np.ndarray, slopes: np.ndarray):
+        # The tiny offset keeps the moments of idle weights from decaying into slow subnormal numbers.
+        gradient = slopes + 1e-12
+        momentum += 0.1 * (gradient - momentum)
+        variance += 0.01 * (gradient * gradient - variance)
+        rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        weights -= rate * momentum / (np.sqrt(variance) + 1e-5)

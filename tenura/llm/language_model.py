@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tenura.llm.attention import Architecture, AttentionModel, Learner
 from tenura.llm.frames import each_row, ship_library, shuffle_partitions
+from tenura.llm.pair_counts import CorpusPairs, block_pairs
 from tenura.llm.pieces import piece_codec, read_piece_model
 from tenura.llm.ragged import Ragged
 from tenura.llm.vocabulary import SMOOTHING, Rows, Vocabulary
@@ -87,8 +88,10 @@ def _tally(blocks: DataFrame, count: Callable[[WordBlock, np.ndarray], None], si
     return totals
 
 
-def _vocabulary(blocks: DataFrame, model_file: bytes, shape: Architecture) -> tuple[Vocabulary, int]:
-    """The vocabulary from the ids and id pairs of all training texts, and the number of those texts."""
+def _vocabulary(
+    blocks: DataFrame, model_file: bytes, shape: Architecture
+) -> tuple[Vocabulary, CorpusPairs, int]:
+    """The vocabulary and the id pairs of all training texts, and the number of those texts."""
     codec = piece_codec(model_file)
     end_id = codec.end_id
 
@@ -100,13 +103,8 @@ def _vocabulary(blocks: DataFrame, model_file: bytes, shape: Architecture) -> tu
     dictionaries = blocks.select("held_out", "spelling_sizes", "spelling_ids", "word_counts")
     id_counts = _tally(dictionaries, count_ids, codec.size)
     rows = Rows.of_counts(id_counts, codec.begins_word, shape.own_embeddings, shape.shared_embeddings)
-
-    def count_pairs(block: WordBlock, counters: np.ndarray) -> None:
-        for texts in block.subwords(np.flatnonzero(~block.held_out), end_id):
-            np.add.at(counters, rows.pairs(texts.values), 1)
-
-    pair_counts = _tally(blocks.select(*SPELLED_TEXTS), count_pairs, len(rows) ** 2)
-    return Vocabulary.of_pairs(rows, pair_counts, shape.classes, end_id), int(id_counts[end_id])
+    pairs = CorpusPairs.of_blocks(blocks.select("block", *SPELLED_TEXTS), rows, end_id)
+    return Vocabulary.of_sums(rows, pairs, shape.classes, end_id), pairs, int(id_counts[end_id])
 
 
 def _train_phase(
@@ -137,8 +135,13 @@ def _trained(blocks: DataFrame, vocabulary: Vocabulary, training: Training) -> A
     return model
 
 
-def _scored_block(stored: pa.Table, answers: pa.Table, model: AttentionModel, totals: _Totals) -> pa.Table:
-    block, counts = WordBlock(stored.to_pylist()[0]), np.append(counts_by_entry(answers), totals.ends)
+def _scored_block(
+    stored: pa.Table, answers: pa.Table, model: AttentionModel, totals: _Totals, pair_buckets: int
+) -> pa.Table:
+    on_words, on_pairs = (answers.filter(answers[name].is_valid()) for name in ("counts", "pair_counts"))
+    block, counts = WordBlock(stored.to_pylist()[0]), np.append(counts_by_entry(on_words), totals.ends)
+    pairs = block_pairs(block, model.vocabulary.rows, model.vocabulary.end_id, pair_buckets, on_pairs)
+    model = replace(model, vocabulary=replace(model.vocabulary, pairs=pairs))
     tokens = Ragged(block.texts.values.astype(np.int32), block.texts.offsets).append(len(counts) - 1)
     shares = (counts + SMOOTHING) / (totals.tokens + SMOOTHING * (totals.distinct + 1))
     spelled = block.subwords(np.arange(len(tokens)), model.vocabulary.end_id)
@@ -185,15 +188,16 @@ def score_texts(
     counts = materialize(corpus_counts(blocks))
     buckets = counts.select("bucket", "bucket_words", "bucket_tokens").distinct()
     words, word_tokens = buckets.agg(F.sum("bucket_words"), F.sum("bucket_tokens")).fillna(0).first()
-    vocabulary, ends = _vocabulary(blocks, model_file, training.shape)
+    vocabulary, pairs, ends = _vocabulary(blocks, model_file, training.shape)
     totals = _Totals(ends, word_tokens + ends, words + (ends > 0))
-    model = _trained(blocks, vocabulary, training)
+    model, pair_buckets = _trained(blocks, vocabulary, training), pairs.buckets
 
     def score_block(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        return _scored_block(stored, answers, model, totals)
+        return _scored_block(stored, answers, model, totals, pair_buckets)
 
     # Blocks are small for the work that they cause, so their partitions are kept from being merged.
     tasks = shuffle_partitions(spark)
     stored = blocks.select("block", "doc_ids", *SPELLED_TEXTS).repartition(tasks, "block")
-    answers = counts.select("block", "entries", "counts").repartition(tasks, "block")
+    answers = counts.select("block", "entries", "counts").unionByName(pairs.answers, allowMissingColumns=True)
+    answers = answers.repartition(tasks, "block")
     return stored.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, SCORES)

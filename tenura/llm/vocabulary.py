@@ -1,13 +1,18 @@
 """The language model's view of subword ids: embedding rows, output classes and shares within a class.
 
 Ids that follow the same ids form a class, so a class tells the language and the place in a word, which
-is what attention can foresee. All tables are sized by the number of rows, however large the corpus is.
+is what attention can foresee. Pairs are counted sparsely; all other tables hold rows times classes at most.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 
+from tenura.llm.ragged import run_offsets
+
 SMOOTHING = 0.5
 CLUSTERING_PASSES = 20
 # The classes after a row are drawn towards the usual ones as if it had this many average followers more.
@@ -16,6 +21,13 @@ PRIOR_FOLLOWERS = 5
 LIFT_FLOOR = 0.03
 
 
+def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct one of some non-negative integers, with its ascending positions."""
+    order = np.argsort(keys.astype(np.min_scalar_type(int(keys.max(initial=0)))), kind="stable")
+    for first, end in pairwise(run_offsets(keys[order]).tolist()):
+        yield int(keys[order[first]]), order[first:end]
+
+
 def _bands(mass: np.ndarray, kinds: np.ndarray, count: int) -> np.ndarray:
     """For each item one of `count` bands of about equal mass, in order of kind and then of falling mass."""
     order, bands = np.lexsort((-mass, kinds)), np.zeros(len(mass), np.int32)
@@ -33,10 +45,11 @@ class Rows:
     begins_word: np.ndarray
 
     @classmethod
-    def of_counts(cls, counts: np.ndarray, begins_word: np.ndarray, own: int, shared: int) -> "Rows":
-        """A row each for the `own` commonest ids. The others share up to `shared` rows by frequency."""
-        mass = (counts + SMOOTHING) / (counts + SMOOTHING).sum()
-        frequent, rare = np.split(np.argsort(-counts, kind="stable"), [min(own, np.count_nonzero(counts))])
+    def of_counts(cls, counts: np.ndarray, begins_word: np.ndarray, own: int | None, shared: int) -> "Rows":
+        """A row for every id seen, or for the `own` commonest if given. The others share up to `shared`."""
+        mass, seen = (counts + SMOOTHING) / (counts + SMOOTHING).sum(), np.count_nonzero(counts)
+        by_count = np.argsort(-counts, kind="stable")
+        frequent, rare = np.split(by_count, [seen if own is None else min(own, seen)])
         places = np.zeros(len(counts), np.int32)
         places[frequent] = np.arange(len(frequent))
         places[rare] = len(frequent) + _bands(mass[rare], begins_word[rare], shared)
@@ -49,31 +62,73 @@ class Rows:
 
     def pairs(self, ids: np.ndarray) -> np.ndarray:
         """For whole texts that each finish with the end id: every id's cell (row before, own row), flat."""
-        rows = self.of_id.take(ids)
+        rows = self.of_id.take(ids).astype(np.int64)
         return np.roll(rows, 1) * len(self) + rows
 
 
-def _cluster(pair_counts: np.ndarray, rows: Rows, count: int) -> np.ndarray:
+@dataclass(frozen=True)
+class Pairs:
+    """The counts of some ascending cells of `Rows.pairs`, for `size` rows."""
+
+    size: int
+    cells: np.ndarray
+    counts: np.ndarray
+
+    def counts_of(self, cells: np.ndarray) -> np.ndarray:
+        """The count of each of these cells; 0 for those that are not listed."""
+        distinct, which = np.unique(cells, return_inverse=True)
+        places = np.searchsorted(self.cells, distinct)
+        listed = np.append(self.cells, -1)[places] == distinct
+        return (np.append(self.counts, 0)[places] * listed)[which]
+
+    def followers(self, classes: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """The flat cells (row, class) in use, with the number of all and of distinct followers in each."""
+        before, after = np.divmod(self.cells, self.size)
+        cells = before * count + classes[after]
+        kinds = np.bincount(cells)
+        used = np.flatnonzero(kinds)
+        return used, np.bincount(cells, self.counts)[used].astype(np.int64), kinds[used]
+
+    def best_classes(self, log_shares: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows that follow any, and for each the column of `log_shares` that suits its predecessors."""
+        (before, after), counts = np.divmod(self.cells, self.size), self.counts.astype(log_shares.dtype)
+        fits = ((row, counts[own] @ log_shares.take(before[own], axis=0)) for row, own in grouped(after))
+        return tuple(np.array([(row, fit.argmax()) for row, fit in fits], np.int64).reshape(-1, 2).T)
+
+
+class PairSums(Protocol):
+    """The sums over all pairs that a vocabulary is made from, wherever the pairs are kept."""
+
+    def followers(self, classes: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """See `Pairs.followers`."""
+
+    def best_classes(self, log_shares: np.ndarray) -> tuple[np.ndarray, ...]:
+        """See `Pairs.best_classes`."""
+
+
+def _followers(pairs: PairSums, classes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and class, the number of all followers and of distinct ones."""
+    uses, kinds = np.zeros((len(classes), count)), np.zeros((len(classes), count), np.int32)
+    cells, *found = pairs.followers(classes, count)
+    uses.ravel()[cells], kinds.ravel()[cells] = found
+    return uses, kinds
+
+
+def _cluster(pairs: PairSums, rows: Rows, count: int) -> np.ndarray:
     """Each row's class: the one whose members' predecessors explain its own best, as in k-means.
 
     Classes that end up empty get no number, so there can be fewer than `count`.
     """
-    classes, seen = _bands(rows.mass, rows.begins_word, count), pair_counts.any(axis=0)
+    classes = _bands(rows.mass, rows.begins_word, count)
     for _ in range(CLUSTERING_PASSES):
-        before = pair_counts @ np.eye(count)[classes] + SMOOTHING * rows.mass[:, None]
-        fit = pair_counts.T @ np.log(before / before.sum(axis=0))
-        classes, earlier = np.where(seen, fit.argmax(axis=1), classes), classes
-        if (classes == earlier).all():
+        before = _followers(pairs, classes, count)[0] + SMOOTHING * rows.mass[:, None]
+        seen, best = pairs.best_classes(np.log(before / before.sum(axis=0)).astype(np.float32))
+        if (classes[seen] == best).all():
             break
+        classes[seen] = best
     return np.unique(classes, return_inverse=True)[1]
 
 
-def _log_shares_after(followers: np.ndarray, classes: np.ndarray, usual_shares: np.ndarray) -> np.ndarray:
-    """Each row's log share of its class among the followers of one row, with Witten-Bell smoothing."""
-    trust = (np.bincount(classes, followers > 0) + 1)[classes]
-    return np.log((followers + trust * usual_shares) / (np.bincount(classes, followers)[classes] + trust))
-
-
 def _log_lifts(class_counts: np.ndarray, class_mass: np.ndarray) -> np.ndarray:
     """By what logarithm each class is likelier after each row than in the whole corpus."""
     followers = class_counts.sum(axis=1, keepdims=True) + PRIOR_FOLLOWERS
@@ -87,29 +142,45 @@ class Vocabulary:
     Attributes:
         classes: each id's class.
         class_log_shares: each class's share of the corpus.
-        class_log_lifts: for each row, how much likelier it makes each class next.
-        pair_log_shares: for each two rows, the second one's share of its class after the first.
+        usual_shares: each row's share of its class in the corpus.
+        class_counts: for each row, how often each class follows it.
+        class_kinds: for each row, how many distinct rows of each class follow it.
+        pairs: the corpus counts of the pairs in the texts to be scored. Training needs none.
     """
 
     rows: Rows
     classes: np.ndarray
     class_log_shares: np.ndarray
-    class_log_lifts: np.ndarray
-    pair_log_shares: np.ndarray
+    usual_shares: np.ndarray
+    class_counts: np.ndarray
+    class_kinds: np.ndarray
     end_id: int
+    pairs: Pairs | None = None
+
+    @classmethod
+    def of_sums(cls, rows: Rows, pairs: PairSums, class_count: int, end_id: int) -> "Vocabulary":
+        """The vocabulary of a corpus, as yet without `pairs`."""
+        classes = _cluster(pairs, rows, class_count)
+        mass = np.bincount(classes, rows.mass)
+        of_ids, followers = classes[rows.of_id].astype(np.int16), _followers(pairs, classes, len(mass))
+        return cls(rows, of_ids, np.log(mass), rows.mass / mass[classes], *followers, end_id)
 
     @classmethod
     def of_pairs(cls, rows: Rows, pair_counts: np.ndarray, class_count: int, end_id: int) -> "Vocabulary":
-        """The vocabulary from the corpus counts of the cells that `Rows.pairs` gives."""
-        pair_counts = pair_counts.reshape(len(rows), len(rows)).astype(np.float64, copy=False)
-        classes = _cluster(pair_counts, rows, class_count)
-        class_mass = np.bincount(classes, rows.mass)
-        usual_shares, shares = rows.mass / class_mass[classes], np.zeros(pair_counts.shape, np.float32)
-        for before, followers in enumerate(pair_counts):
-            shares[before] = _log_shares_after(followers, classes, usual_shares)
-        lifts = _log_lifts(pair_counts @ np.eye(len(class_mass))[classes], class_mass)
-        return cls(rows, classes[rows.of_id].astype(np.int16), np.log(class_mass), lifts, shares, end_id)
+        """A vocabulary that can score any text, from a full table of the cells that `Rows.pairs` gives."""
+        cells = np.flatnonzero(pair_counts)
+        pairs = Pairs(len(rows), cells, pair_counts.take(cells))
+        return replace(cls.of_sums(rows, pairs, class_count, end_id), pairs=pairs)
+
+    @property
+    def class_log_lifts(self) -> np.ndarray:
+        """For each row, how much likelier it makes each class next."""
+        return _log_lifts(self.class_counts, np.exp(self.class_log_shares))
 
     def log_shares(self, ids: np.ndarray) -> np.ndarray:
-        """For whole texts: each id's log probability, given its class and the id before it."""
-        return self.pair_log_shares.take(self.rows.pairs(ids)) + self.rows.log_shares.take(ids)
+        """For whole texts: each id's log probability, given its class and the id before it (Witten-Bell)."""
+        rows = self.rows.of_id.take(ids)
+        given = np.roll(rows, 1), self.classes.take(ids)
+        trust, followers = self.class_kinds[given] + 1, self.pairs.counts_of(self.rows.pairs(ids))
+        shares = (followers + trust * self.usual_shares.take(rows)) / (self.class_counts[given] + trust)
+        return np.log(shares) + self.rows.log_shares.take(ids)

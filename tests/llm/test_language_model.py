@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tenura.llm import queries
 from tenura.llm.attention import Architecture, AttentionModel, Layer, Learner
 from tenura.llm.language_model import Training, score_texts
+from tenura.llm.pieces import piece_codec, read_piece_model
 from tenura.llm.ragged import Ragged, offsets_of
 from tenura.llm.vocabulary import Rows, Vocabulary
 from tests.llm.corpus import documents, odd_rows, words_of
@@ -130,6 +131,41 @@ def test_counts_and_base_scores_are_exact_on_odd_rows(spark, model_path):
     assert longest.n_subwords == len(library.encode(" ".join(words_of(rows[longest.doc_id][1])))) + 1
 
 
+def one_piece_words(library, count):
+    words = (library.id_to_piece(number)[1:] for number in range(len(library)))
+    plain = sorted({word for word in words if word.isascii() and word.isalpha() and word.islower()})
+    return [word for word in plain if len(library.encode(word)) == 1][:count]
+
+
+def test_rare_ids_are_told_apart_among_thousands_of_commoner_ones(spark, model_path):
+    # Texts made up for the test, of words that are one id each.
+    a, b, c, d, *common = one_piece_words(SentencePieceProcessor(model_file=model_path), 2504)
+    assert len(common) == 2500
+    texts = [f"{a} {b}", f"{c} {b}", *[f"{a} {b}", f"{c} {d}"] * 5, *[" ".join(common)] * 6]
+    scores = score_texts(documents(spark, enumerate(texts)), F.col("doc_id") < 2, model_path)
+    as_learnt, swapped = scores.where("held_out").orderBy("doc_id").collect()
+    assert as_learnt.score > swapped.score + 1
+
+
+def test_pairs_counted_across_blocks_score_like_one_full_table(spark, model_path, monkeypatch):
+    monkeypatch.setattr("tenura.llm.pair_counts.PART_PAIRS", 300)
+    library, random = SentencePieceProcessor(model_file=model_path), np.random.default_rng(5)
+    words, end, shape = one_piece_words(library, 50), library.eos_id(), Architecture()
+    texts = [" ".join(random.choice(words, size % 40)) for size in range(90)]
+    spelled = [[*library.encode(text), end] for text in texts]
+    learnt = np.concatenate(spelled[30:])
+    begins_word = piece_codec(read_piece_model(model_path)).begins_word
+    counts = np.bincount(learnt, minlength=len(library))
+    rows = Rows.of_counts(counts, begins_word, None, shape.shared_embeddings)
+    vocabulary = Vocabulary.of_pairs(rows, np.bincount(rows.pairs(learnt)), shape.classes, end)
+    ragged = Ragged(np.concatenate(spelled), offsets_of(list(map(len, spelled))))
+    expected = AttentionModel.untrained(shape, vocabulary).warmed().log10_probabilities(ragged)
+
+    standing_still = Training(phases=((1.0, 0.0),), block_bytes=900)
+    found = score_texts(documents(spark, enumerate(texts)), F.col("doc_id") < 30, model_path, standing_still)
+    assert [row.score for row in sorted(found.collect())] == pytest.approx(expected, rel=1e-5)
+
+
 def per_subword(scores):
     return scores.where("held_out").selectExpr("sum(score) / sum(n_subwords)").first()[0]
 
