@@ -8,13 +8,15 @@ coalition, `share` of the weight for one outside. By Owen's multilinear formula,
         the product over j != i of (t * fits_j + (1 - t) * share_j).
 
 That depends on a customer only through which of the path's few conditions they fit. Each leaf is
-therefore tabulated once, and the tasks that explain customers just look up and add.
+therefore tabulated once, leaves that test the same few thresholds share one grid, and the tasks that
+explain customers just look up and add.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +30,8 @@ from tenura.sources.files import Location
 LOG_ODDS_PER_MARGIN = 2
 # The tables in which Spark ML saves the nodes and the weights of an ensemble.
 SAVED_PARTS = ("data", "treesMetadata")
+# Leaves share a grid while their thresholds cut the inputs into at most this many cells.
+GRID_CELLS = 512
 
 
 class _Condition(NamedTuple):
@@ -65,6 +69,24 @@ def _shapley_table(shares: np.ndarray) -> np.ndarray:
     return (fits - shares[:, None]) * np.tensordot(weights / 2, others, axes=1)
 
 
+def _thresholds(paths: Sequence[tuple]) -> dict[int, list[float]]:
+    found = defaultdict(set)
+    for index, above, at_most in chain.from_iterable(paths):
+        found[index] |= ({above} - {-math.inf}) | ({at_most} - {math.inf})
+    return {index: sorted(cuts) for index, cuts in found.items()}
+
+
+def _neighbouring_paths(paths: Iterable[tuple]) -> Iterator[list[tuple]]:
+    group = []
+    for path in paths:
+        if group and math.prod(len(cuts) + 1 for cuts in _thresholds([*group, path]).values()) > GRID_CELLS:
+            yield group
+            group = []
+        group.append(path)
+    if group:
+        yield group
+
+
 def saved_nodes(classifier: Location) -> DataFrame:
     """The nodes of the boosted classifier that Spark ML saved in a folder.
 
@@ -114,13 +136,35 @@ class TreeExplainer:
                     tables[key] = tables.get(key, 0) + value * _shapley_table(shares)
         return cls(float(base_value), tables)
 
+    def grids(self, sources: Sequence[tuple[int, int | None]]) -> Iterator[tuple[list, dict]]:
+        """The tables summed over neighbouring leaves, as tests and each feature's value per cell.
+
+        A test is (input, threshold, stride); a row's cell adds the strides of the thresholds it exceeds.
+        """
+        for paths in _neighbouring_paths(self.tables):
+            thresholds, tests, values, stride = _thresholds(paths), [], {}, 1
+            cells = np.arange(math.prod(len(cuts) + 1 for cuts in thresholds.values()))
+            for index, cuts in thresholds.items():
+                values[index] = np.array([*cuts, math.inf])[cells // stride % (len(cuts) + 1)]
+                tests += [(index, cut, stride) for cut in cuts]
+                stride *= len(cuts) + 1
+            by_feature = {}
+            for path in paths:
+                fits = ((values[index] > above) & (values[index] <= most) for index, above, most in path)
+                pattern = sum(fitting * (1 << bit) for bit, fitting in enumerate(fits))
+                for (index, _, _), by_pattern in zip(path, self.tables[path]):
+                    feature = sources[index][0]
+                    by_feature[feature] = by_feature.get(feature, 0) + by_pattern[pattern]
+            yield tests, by_feature
+
     def contributions(self, codes: str, sources: Sequence[tuple[int, int | None]], width: int) -> Column:
         """For an array column of `width` feature codes, the Shapley values summed per feature.
 
         `sources` gives each input's feature and, for an indicator, the code that sets it.
         """
-        tables = self.tables
-        tested = {index: sources[index] for path in tables for index, _, _ in path}
+        grids = list(self.grids(sources))
+        cuts = {(index, cut) for tests, _ in grids for index, cut, _ in tests}
+        tested = {index: sources[index] for index, _ in cuts}
 
         @F.arrow_udf("array<double>")
         def look_up(batch: pa.Array) -> pa.Array:
@@ -131,12 +175,11 @@ class TreeExplainer:
                 for index, (feature, code) in tested.items()
             }
             sums = np.zeros((width, len(batch)))
-            for path, table in tables.items():
-                pattern = np.zeros(len(batch), dtype=np.intp)
-                for bit, (index, above, at_most) in enumerate(path):
-                    pattern += ((inputs[index] > above) & (inputs[index] <= at_most)) * (1 << bit)
-                for (index, _, _), by_pattern in zip(path, table):
-                    sums[tested[index][0]] += by_pattern[pattern]
+            exceeds = {(index, cut): (inputs[index] > cut).astype(np.int32) for index, cut in cuts}
+            for tests, by_feature in grids:
+                cells = sum(exceeds[index, cut] * stride for index, cut, stride in tests).astype(np.intp)
+                for feature, by_cell in by_feature.items():
+                    sums[feature] += by_cell.take(cells)
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * width
             return pa.ListArray.from_arrays(offsets, sums.T.ravel())
 

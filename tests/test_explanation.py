@@ -107,3 +107,9 @@ def test_importances_cover_every_input_and_sum_to_one(store, refreshed):
     assert ranking.importance.sum() == pytest.approx(1)
     assert {"age", "dossier_complet"} <= set(ranking[ranking.importance > 0].source_feature)
     assert store.report("feature_importance_top_10").read().count() == 10
+
+
+def test_leaves_share_their_lookups(refreshed):
+    explainer = BoostedExplainer.load(refreshed.model(BOOSTED).current())
+    lookups = sum(len(values) for _, values in explainer.trees.grids(explainer.model.preparation.sources))
+    assert lookups < sum(map(len, explainer.trees.tables)) / 3
