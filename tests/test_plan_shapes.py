@@ -101,3 +101,8 @@ def test_a_lookup_that_is_not_broadcast_splits_a_hot_key(at_scale):
 def test_the_target_queries_start_from_the_real_staging_table(spark, messy_folder):
     stored = plans.store_with_target(spark, messy_folder).table(STAGING).read().drop("audit")
     assert_same_rows(stored.toArrow(), sql_rows(messy_folder, statement("staging_build")))
+
+
+def test_products_are_counted_in_one_shuffle_without_copying_rows(at_scale, messy_folder):
+    plan = executed_plan(plans.snapshot_products(at_scale, messy_folder))
+    assert "Expand" not in plan and plan.count("Exchange") == 1
