@@ -17,7 +17,7 @@ from tenura.sources.delimited import Dialect, read_delimited
 from tenura.sources.literals import literal_frame
 from tenura.sources.schemas import EXPORT_FIELDS
 from tenura.sources.scratch import scratch_folder
-from tests.support import keyed, write_text_dataset
+from tests.support import executed_plan, keyed, write_text_dataset
 
 AWKWARD = [" 007 ", "a;b", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "x\ny", "x\r\ny", "x\ry"]
 AWKWARD += ["é", "NA", "null", "#1", "code", "\t.", "20250101\r", "ends\r\n"]
@@ -205,3 +205,12 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder():
     local = session_without_checkpoint_folder("local[2]")
     scratch_folder(local)
     assert Path(*local.sparkContext.setCheckpointDir.call_args.args).is_dir()
+
+
+def test_many_small_files_are_read_without_a_shuffle(spark, tmp_path):
+    lines = range(10, 12 + spark.sparkContext.defaultParallelism)
+    for line in lines:
+        write_file(tmp_path / f"part-{line}.csv", [["LINE_NO", "CODE"], [line, "x\ny"]])
+    rows = read_delimited(spark, str(tmp_path), ["code"])
+    assert "Exchange" not in executed_plan(rows)
+    assert keyed(rows, "line_no", "code") == dict.fromkeys(lines, "x\ny")
