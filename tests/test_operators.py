@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
@@ -177,3 +178,13 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         together(lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_the_code_for_many_correlations_is_small_enough_to_be_compiled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(9).selectExpr(*(f"nullif(id, {n}) AS c{n}" for n in range(12))).repartition(2)
+    matrix = correlations(rows, [(a, b) for a in rows.columns for b in rows.columns])
+    report = session._jvm.PythonSQLUtils.explainString(matrix._jdf.queryExecution(), "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", report))) <= 8000
+    assert [row.correlation for row in matrix.collect()] == pytest.approx([1] * 144)
