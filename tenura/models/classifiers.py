@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.models.boosting import fit_boosted_trees
+from tenura.models.forest import fit_forest
 from tenura.models.preparation import Preparation
 from tenura.models.split import ClassSizes
 from tenura.settings import DEFAULTS, Settings
@@ -56,12 +57,17 @@ def _boosted(rows: DataFrame, preparation: Preparation, sizes: ClassSizes, setti
     return fit_boosted_trees(coded, preparation.sources, sizes.stayers / sizes.churners, blocks, settings)
 
 
+def _fit_at_once(estimator: Estimator, matrix: DataFrame, rows: int) -> Model:
+    return estimator.fit(matrix)
+
+
 @dataclass(frozen=True)
 class Recipe:
-    """How one of Spark ML's classifiers is configured and how its rows are weighted."""
+    """How one of Spark ML's classifiers is configured, how its rows are weighted and how it is fitted."""
 
     estimator: Callable[[ClassSizes, Settings], Estimator]
     weight: Callable[[ClassSizes], str]
+    fit: Callable[[Estimator, DataFrame, int], Model] = _fit_at_once
 
     def __call__(
         self, rows: DataFrame, preparation: Preparation, sizes: ClassSizes, settings: Settings
@@ -74,13 +80,13 @@ class Recipe:
             "features", "double(churn) AS label", f"{self.weight(sizes)} AS weight"
         )
         estimator = self.estimator(sizes, settings).setWeightCol("weight")
-        return _without_summary(estimator.fit(materialize(matrix)))
+        return _without_summary(self.fit(estimator, materialize(matrix), sizes.total))
 
 
 RECIPES = {
     LOGISTIC: Recipe(_logistic, lambda sizes: sizes.balanced_weight),
     TREE: Recipe(_tree, lambda sizes: "1D"),
-    FOREST: Recipe(_forest, lambda sizes: sizes.balanced_weight),
+    FOREST: Recipe(_forest, lambda sizes: sizes.balanced_weight, fit_forest),
     BOOSTED: _boosted,
 }
 
