@@ -30,10 +30,14 @@ def _model_store(spark: SparkSession, folder: str) -> Store:
     return Store.scratch(spark, f"model-{Delivery(spark, folder).locate(EXPORT).stamp()}")
 
 
+def _is_trained(store: Store) -> bool:
+    return store.model(BOOSTED).exists() and store.table(training.TRAINED_COMPARISON).exists()
+
+
 def trained_store(spark: SparkSession, folder: str) -> Store:
     """The store with this export's modelling table, boosted model and metrics, trained now if need be."""
     store = _model_store(spark, folder)
-    if not (store.model(BOOSTED).exists() and store.table(training.TRAINED_COMPARISON).exists()):
+    if not _is_trained(store):
         boosted_model(spark, folder)
     return store
 
@@ -43,10 +47,18 @@ def saved_boosted_model(spark: SparkSession, folder: str) -> StoredModel:
     return trained_store(spark, folder).model(BOOSTED)
 
 
+def _customers_and_model(spark: SparkSession, folder: str) -> tuple[DataFrame, StoredModel]:
+    """The modelling rows and the saved model. Rows that a training has just built are not built again."""
+    if _is_trained(_model_store(spark, folder)):
+        return _modelling(spark, folder), saved_boosted_model(spark, folder)
+    store = trained_store(spark, folder)
+    return store.table(MODELLING).read(), store.model(BOOSTED)
+
+
 def _explained(spark: SparkSession, folder: str) -> DataFrame:
+    modelling, saved = _customers_and_model(spark, folder)
     explainer, customers = together(
-        lambda: explanation.BoostedExplainer.load(saved_boosted_model(spark, folder).current()),
-        lambda: materialize(_modelling(spark, folder)),
+        lambda: explanation.BoostedExplainer.load(saved.current()), lambda: materialize(modelling)
     )
     return explainer.explain(customers)
 
@@ -74,16 +86,13 @@ def boosted_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """The whole portfolio scored by the saved model and sorted into four risk tiers."""
-    saved = saved_boosted_model(spark, folder)
-    return serving.run_risk_scoring(_modelling(spark, folder), saved, Store.scratch(spark))
+    return serving.run_risk_scoring(*_customers_and_model(spark, folder), Store.scratch(spark))
 
 
 def bi_extract(spark: SparkSession, folder: str, control_customer: str | None = None) -> DataFrame:
     """The dashboard extract: features, outcome, score, risk level and labels of every customer."""
-    saved, store = saved_boosted_model(spark, folder), Store.scratch(spark)
-    return serving.run_extract(
-        _modelling(spark, folder), saved, store, control_customer=control_customer
-    )
+    modelling, saved = _customers_and_model(spark, folder)
+    return serving.run_extract(modelling, saved, Store.scratch(spark), control_customer=control_customer)
 
 
 def request_scoring(spark: SparkSession, folder: str) -> DataFrame:
