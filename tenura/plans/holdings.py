@@ -4,6 +4,9 @@ These features describe customers well but must stay out of the models: the core
 their sources when an account closes. `leak_through_gaps` measures how much that gives away.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from tenura.functions.expressions import derive, holds, literal, named
@@ -24,8 +27,9 @@ from tenura.settings import DEFAULTS, Settings
 from tenura.sources.scratch import materialize
 
 ACCOUNT_CODES = ("account_category", "currency", "branch")
+HOLDING_ATTRIBUTES = (*ACCOUNT_CODES, "acct_balance")
 # The export fields that each of the two views is built from.
-ACCOUNT_HOLDING_FIELDS = (*TARGET_FIELDS, *ACCOUNT_CODES, "acct_balance")
+ACCOUNT_HOLDING_FIELDS = (*TARGET_FIELDS, *HOLDING_ATTRIBUTES)
 PRODUCT_HOLDING_FIELDS = (*TARGET_FIELDS, "product", "product_line", "startdate")
 
 PRODUCT_COUNTS = {"nb_produits": "product", "nb_lignes_produit": "product_line"}
@@ -49,17 +53,31 @@ GAPS = {
 }
 
 
-def _target_customers(accounts: DataFrame, settings: Settings) -> DataFrame:
-    return label_customers(customer_histories(accounts, settings), settings).select("customer_no")
+class Population(NamedTuple):
+    """All accounts, and the target customers with their label. Several views can share them."""
+
+    accounts: DataFrame
+    target: DataFrame
+
+    @classmethod
+    def of(
+        cls, staged: DataFrame, settings: Settings = DEFAULTS, attributes: Sequence[str] = HOLDING_ATTRIBUTES
+    ) -> "Population":
+        """Reduce staged rows to accounts that carry the attributes, and label their owners, once."""
+        accounts = materialize(account_rows(staged, (*ACCOUNT_ATTRIBUTES, *attributes)))
+        labelled = label_customers(customer_histories(accounts, settings), settings)
+        return cls(accounts, materialize(labelled.select("customer_no", "churn")))
 
 
-def account_holdings(staged: DataFrame, zones: CodeBook, settings: Settings = DEFAULTS) -> DataFrame:
+def account_holdings(
+    staged: DataFrame, zones: CodeBook, settings: Settings = DEFAULTS, population: Population | None = None
+) -> DataFrame:
     """Counts, balances, age and main branch of each target customer's accounts.
 
     Balances stay null where none is known: an erased balance is not a balance of zero.
     """
     then = literal(settings.reference_date)
-    accounts = materialize(account_rows(staged, (*ACCOUNT_ATTRIBUTES, *ACCOUNT_CODES, "acct_balance")))
+    accounts, target = population or Population.of(staged, settings)
     held = accounts.where(opened_by(settings.reference_date))
     totals = held.groupBy("customer_no").agg(
         *named(
@@ -73,7 +91,7 @@ def account_holdings(staged: DataFrame, zones: CodeBook, settings: Settings = DE
         )
     )
     mains = dominant_values(zones.label(held), "customer_no", [*ACCOUNT_CODES, "lib_zone"])
-    return assemble("customer_no", _target_customers(accounts, settings), totals, mains).selectExpr(
+    return assemble("customer_no", target.select("customer_no"), totals, mains).selectExpr(
         "customer_no",
         "nb_comptes",
         "nb_ouverts_a_t",
@@ -93,10 +111,12 @@ def account_holdings(staged: DataFrame, zones: CodeBook, settings: Settings = DE
     )
 
 
-def product_holdings(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def product_holdings(
+    staged: DataFrame, settings: Settings = DEFAULTS, population: Population | None = None
+) -> DataFrame:
     """Each target customer's products that had started on a held account by the reference date."""
-    accounts = materialize(account_rows(staged, ACCOUNT_ATTRIBUTES))
-    customers = _target_customers(accounts, settings)
+    accounts, target = population or Population.of(staged, settings, attributes=())
+    customers = target.select("customer_no")
     opened = accounts.where(opened_by(settings.reference_date))
     held = semi_join_spread(opened, customers, "customer_no", "account_no").select("account_no")
     # Distinct first, so that an account with very many rows meets its match as a few.
