@@ -10,6 +10,7 @@ from tenura.functions.expressions import derive, named
 from tenura.functions.numbers import or_zero, percent, ratio
 from tenura.operators.cleaning import map_columns
 from tenura.operators.grouping import row_number, top_rows
+from tenura.operators.joins import shuffled
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
@@ -20,7 +21,7 @@ CALLS_PER_BRANCH = 20
 
 def _with_scores(snapshot: DataFrame, scoring: DataFrame) -> DataFrame:
     scores = scoring.select("customer_id", "risk_level", "churn_probability", "predicted_churn")
-    return snapshot.join(scores, "customer_id", "left")
+    return snapshot.join(shuffled(scores), "customer_id", "left")
 
 
 def portfolio_by_branch(snapshot: DataFrame) -> DataFrame:
