@@ -3,6 +3,8 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as ml
@@ -10,12 +12,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from tenura.models.boosting import fit_boosted_trees
+from tenura.models.ensemble import Ensemble
 from tenura.models.forest import fit_forest
 from tenura.models.preparation import Preparation
 from tenura.models.split import ClassSizes
+from tenura.plans.features import MODEL_FEATURES
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.files import Location
-from tenura.sources.scratch import materialize
+from tenura.sources.scratch import materialize, scratch_folder
 
 LOGISTIC = "logistic_regression"
 TREE = "decision_tree"
@@ -113,10 +117,14 @@ def _without_summary(classifier: Model) -> Model:
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted classifier with the preparation of its inputs. The two are saved and loaded as one."""
+    """A fitted classifier with the preparation of its inputs. The two are saved and loaded as one.
+
+    `saved_classifier` is the folder that the classifier was loaded from, if any.
+    """
 
     preparation: Preparation
     classifier: Model
+    saved_classifier: Location | None = None
 
     @classmethod
     def fit(
@@ -134,8 +142,8 @@ class ChurnModel:
     @classmethod
     def load(cls, folder: Location) -> "ChurnModel":
         """Read a model that `save` put into the folder."""
-        kind = MODEL_CLASSES[(folder / KIND_FILE).read_text()]
-        return cls(Preparation.load(folder), kind.load((folder / CLASSIFIER_FOLDER).path))
+        kind, saved = MODEL_CLASSES[(folder / KIND_FILE).read_text()], folder / CLASSIFIER_FOLDER
+        return cls(Preparation.load(folder), kind.load(saved.path), saved)
 
     def save(self, folder: Location) -> None:
         """Write classifier and preparation into a new folder."""
@@ -143,8 +151,21 @@ class ChurnModel:
         self.preparation.save(folder)
         folder.create_text(KIND_FILE, type(self.classifier).__name__)
 
+    @cached_property
+    def _ensemble(self) -> Ensemble:
+        """The boosted trees. Spark ML shows their nodes to Python only in saved form."""
+        saved = self.saved_classifier
+        if saved is None:
+            spark = SparkSession.active()
+            saved = Location(spark, scratch_folder(spark)) / f"classifier-{uuid4().hex}"
+            self.classifier.save(saved.path)
+        return Ensemble.load(saved)
+
     def score(self, customers: DataFrame, *encoded: str) -> DataFrame:
         """Add `churn_probability`, and the named columns of the encoding. Fails on absent features."""
-        scored = self.classifier.transform(self.preparation.encode(customers))
-        probability = vector_to_array("probability")[1].alias("churn_probability")
-        return scored.select(*customers.columns, *encoded, probability)
+        rows = self.preparation.encode(customers)
+        if isinstance(self.classifier, ml.GBTClassificationModel):
+            probability = self._ensemble.probability("codes", self.preparation.sources, len(MODEL_FEATURES))
+        else:
+            rows, probability = self.classifier.transform(rows), vector_to_array("probability")[1]
+        return rows.select(*customers.columns, *encoded, probability.alias("churn_probability"))
