@@ -22,7 +22,6 @@ from tenura.plans.accounts import ACCOUNT_FIELDS, account_rows, daily_closures
 from tenura.plans.staging import STAGING, stage_rows
 from tenura.settings import DEFAULTS, Settings
 from tenura.sources.delivery import with_fields
-from tenura.sources.scratch import materialize
 from tenura.sources.store import Store
 
 TARGET = "churn_target"
@@ -245,8 +244,10 @@ def check_departures(target: DataFrame, settings: Settings = DEFAULTS) -> None:
 
 def run_target(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the target table and its reports from the stored staging table."""
-    accounts = materialize(account_rows(store.table(STAGING).read(), ACCOUNT_ATTRIBUTES))
-    histories = materialize(customer_histories(accounts, settings))
+    # As compressed tables, the accounts and histories take a fraction of the room of checkpoints.
+    staged, scratch = store.table(STAGING).read(), Store.scratch(store.spark)
+    accounts = scratch.table("accounts").replace(account_rows(staged, ACCOUNT_ATTRIBUTES))
+    histories = scratch.table("histories").replace(customer_histories(accounts, settings))
     target = label_customers(histories, settings)
     check_departures(target, settings)
     stored, _ = together(
