@@ -41,3 +41,18 @@ def test_a_filter_keeps_every_row_of_a_wanted_key_and_few_others(spark):
     assert passed.columns == rows.columns
     copies = keyed(passed.groupBy("key").count(), "key", "count")
     assert set(copies.values()) == {2} and copies.keys() >= set(map(str, range(5000))) and len(copies) < 5050
+
+
+def test_only_customers_of_several_branches_have_their_branches_counted(spark, tmp_path, monkeypatch):
+    counted, main_codes, session = [], snapshot.main_codes, spark.newSession()
+
+    def recorded(rows, names):
+        if rows.sparkSession is session:
+            counted.extend(row.customer_no for row in rows.collect())
+        return main_codes(rows, names)
+
+    monkeypatch.setattr(snapshot, "main_codes", recorded)
+    export = Delivery(session, write_delivery(tmp_path, CONTESTED + PLAIN)).export()
+    found = snapshot.main_branches(export, None).select("customer_no", "main_branch", "distinct_branch")
+    assert sorted(found.collect()) == [("1", "B", 2), ("2", "C", 1), ("3", "UNKNOWN", 0)]
+    assert set(counted) == {"1"}
