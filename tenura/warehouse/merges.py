@@ -18,11 +18,11 @@ from tenura.operators.merging import absent_from, conform, next_keys, update, up
 from tenura.sources.schemas import ddl
 from tenura.sources.store import Store
 from tenura.warehouse.run_log import RunLog
-from tenura.warehouse.schema import AUDIT_COLUMNS, Dimension, Fact
+from tenura.warehouse.schema import AUDIT_COLUMNS, DIM_CUSTOMER, Dimension, Fact
 
 NULL_KEY, REPEATED_KEY, UNKNOWN_REFERENCE = "null_key", "repeated_key", "unknown_reference"
 
-# A dimension whose files are no larger than this is copied to every executor.
+# A catalogue dimension whose files are no larger than this is copied to every executor.
 BROADCAST_FILE_BYTES = 4 << 20
 
 
@@ -66,6 +66,11 @@ def merge_dimension(store: Store, dimension: Dimension, rows: DataFrame) -> Data
     return derive(published, merge_action=first_match(actions, "kept"))
 
 
+def _is_small(store: Store, dimension: Dimension) -> bool:
+    """Customers never count as small: a few megabytes of compressed files can hold millions of them."""
+    return dimension != DIM_CUSTOMER and store.table(dimension.name).stored_bytes() <= BROADCAST_FILE_BYTES
+
+
 def with_surrogate_key(rows: DataFrame, store: Store, dimension: Dimension) -> DataFrame:
     """Replace a natural key by its surrogate key, which is null if the dimension lacks it.
 
@@ -73,15 +78,14 @@ def with_surrogate_key(rows: DataFrame, store: Store, dimension: Dimension) -> D
     """
     table, key = store.table(dimension.name), dimension.surrogate_key
     members = table.read().groupBy(*dimension.keys).agg(*named(**{key: f"min({key})"}))
-    small = table.stored_bytes() <= BROADCAST_FILE_BYTES
-    return look_up(rows, members, list(dimension.keys), small).drop(*dimension.keys)
+    return look_up(rows, members, list(dimension.keys), _is_small(store, dimension)).drop(*dimension.keys)
 
 
 def with_attributes(rows: DataFrame, store: Store, dimension: Dimension, *attributes: str) -> DataFrame:
     """Add attributes of the member that each row's surrogate key points to."""
     table, key = store.table(dimension.name), dimension.surrogate_key
     members = table.read().selectExpr(key, *attributes)
-    return look_up(rows, members, key, table.stored_bytes() <= BROADCAST_FILE_BYTES)
+    return look_up(rows, members, key, _is_small(store, dimension))
 
 
 def read_fact(store: Store, fact: Fact, day: date) -> DataFrame:
