@@ -36,7 +36,8 @@ def accumulate_slices(
         name: F.expr(f"coalesce({name}_before, 0)") + F.sum(F.expr(amount)).over(so_far)
         for name, amount in totals.items()
     }
-    accumulated = sliced.join(offsets, keys).withColumns(running)
+    # Left to itself, Spark broadcasts the narrower side, and that can be the rows rather than the offsets.
+    accumulated = sliced.join(offsets.hint("shuffle_hash"), keys).withColumns(running)
     return accumulated.drop(SLICE, *(f"{name}_before" for name in totals))
 
 
