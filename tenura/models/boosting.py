@@ -17,7 +17,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,6 +175,12 @@ class _Tree:
             }
 
 
+def _counted(blocks: RDD, pickled_count: bytes, *given: Sequence) -> np.ndarray:
+    """The sum of all blocks' histograms. Pickling their code anew would take a good part of a round."""
+    parts = blocks.mapPartitions(lambda own: pickle.loads(pickled_count)(own, *given))
+    return parts.reduce(np.add) if blocks.getNumPartitions() <= DIRECT_TASKS else parts.treeReduce(np.add)
+
+
 def _cached_after(blocks: RDD, finished: list[tuple], reliable: bool) -> RDD:
     following = blocks.map(partial(advanced, finished=finished)).persist(StorageLevel.MEMORY_AND_DISK)
     if reliable:
@@ -226,7 +232,7 @@ def fit_boosted_trees(
         highest = blocks.map(lambda block: [int(bins.max()) for bins in block["bins"]]).reduce(np.maximum)
         class_sizes = blocks.map(lambda block: np.bincount(block["labels"], minlength=2)).reduce(np.add)
         sizes = [int(code) + 1 for code in highest]
-        candidates = _Candidates(sizes, edges, sources)
+        candidates, pickled_count = _Candidates(sizes, edges, sources), cloudpickle.dumps(leaf_histograms)
         least_weight = settings.least_leaf_share * (class_sizes * class_weights).sum()
         while len(trees) < settings.boosting_rounds:
             begun = len(trees) + len(growing)
@@ -234,8 +240,7 @@ def fit_boosted_trees(
             if begun == 0 or (trees and begun < settings.boosting_rounds):
                 growing.append(_Tree((seed, begun), LEARNING_RATE if trees else 1.0))
             shapes = [(tree.seeds, tree.tests, list(tree.leaves)) for tree in growing]
-            count = partial(leaf_histograms, finished=recent, growing=shapes, sizes=sizes)
-            counted = blocks.mapPartitions(count).treeReduce(np.add, depth=1 if tasks <= DIRECT_TASKS else 2)
+            counted = _counted(blocks, pickled_count, recent, shapes, sizes)
             weights, residuals = (counted * class_weights[:, None]).sum(axis=2)
             sums = np.array([counted[0].sum(axis=1), weights, residuals / (UNITS if trees else 2 * UNITS)])
             starts = np.cumsum([len(tree.leaves) for tree in growing])[:-1]

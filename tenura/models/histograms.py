@@ -8,17 +8,27 @@ has the children 2n and 2n + 1.
 import math
 import pickle
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 
+from tenura.operators.workers import settle_worker
+
 ROW_SHARE = 0.8
 # Residuals are summed in whole units, so that no sum depends on how blocks are dealt to tasks.
 UNITS = 1 << 20
 # Neighbouring features are counted in one joint histogram while it has at most this many cells.
-JOINT_CELLS = 1536
+JOINT_CELLS = 256
+# Growing trees share a histogram too, while their leaves combine in at most this many ways.
+JOINT_LEAVES = 96
+# A tally holds the sizes of its rows' residuals in so many bits, and the number of those rows above them.
+RESIDUAL_BITS = 42
+ROWS_PER_TALLY = (1 << RESIDUAL_BITS) // (4 * UNITS) - 1
+REMEMBERED_TESTS = 64
 
 
 def binned_block(batches: Iterable[pa.RecordBatch], edges: Mapping[int, list]) -> Iterator[pa.RecordBatch]:
@@ -36,72 +46,136 @@ def binned_block(batches: Iterable[pa.RecordBatch], edges: Mapping[int, list]) -
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _leaves(block: dict, tests: Sequence[tuple]) -> np.ndarray:
-    nodes = np.ones(len(block["labels"]), np.uint8)
-    for node, feature, code, is_category in tests:
+def _outcomes(block: dict) -> Callable[[int, int, bool], np.ndarray]:
+    """A function that marks the rows which a test sends right. Trees share tests, so it remembers them."""
+
+    @lru_cache(REMEMBERED_TESTS)
+    def right(feature: int, code: int, is_category: bool) -> np.ndarray:
         bins = block["bins"][feature]
-        right = bins == code if is_category else bins > code
-        nodes += (nodes == node).view(np.uint8) * (right.view(np.uint8) + np.uint8(node))
-    return nodes
+        return (bins == code if is_category else bins > code).view(np.uint8)
 
+    return right
 
-def advanced(block: dict, finished: Sequence[tuple]) -> dict:
-    """The block after further trees, each given as its tests and what its nodes add to the margin."""
+
+def _leaves(right: Callable, tests: Sequence[tuple], names: Mapping[int, int]) -> np.ndarray | int:
+    """Each row's leaf, as its node or by its entry in `names`. A tree without tests gives one for all."""
+    ends = dict(names)
+    for node, *test in reversed(tests):
+        low, high = (ends.pop(child, child) for child in (2 * node, 2 * node + 1))
+        ends[node] = right(*test) * (low ^ high)
+        ends[node] ^= low
+    return ends.get(1, 1)
+
+
+def _margins(block: dict, right: Callable, finished: Sequence[tuple]) -> np.ndarray:
     margins = block["margins"].copy()
     for tests, steps in finished:
-        margins += steps.take(_leaves(block, tests))
-    return block | {"margins": margins}
+        margins += steps.take(_leaves(right, tests, {}))
+    return margins
 
 
-def _joint_features(sizes: Sequence[int]) -> list[list[int]]:
+def advanced(block: dict, finished: Sequence[tuple]) -> dict:
+    """The block after further trees, each given as its tests and what its nodes add to the margin."""
+    return block | {"margins": _margins(block, _outcomes(block), finished)}
+
+
+def _joint(sizes: Sequence[int], cells: int) -> list[dict[int, int]]:
+    """Groups of sizes, each under its position, whose product stays within `cells` if it can."""
     groups = []
-    for feature in sorted(range(len(sizes)), key=lambda feature: -sizes[feature]):
-        room = (each for each in groups if math.prod(sizes[n] for n in [*each, feature]) <= JOINT_CELLS)
-        if group := next(room, None):
-            group.append(feature)
+    for member, size in sorted(enumerate(sizes), key=lambda entry: -entry[1]):
+        if group := next((each for each in groups if size * math.prod(each.values()) <= cells), None):
+            group[member] = size
         else:
-            groups.append([feature])
+            groups.append({member: size})
     return groups
 
 
+def _cells(first: np.ndarray, group: Mapping[int, int], codes: Sequence[np.ndarray]) -> np.ndarray:
+    """Each row's cell in a grid whose axes are `first`, which is 0 or 1, and the group's members."""
+    cells = first.astype(np.min_scalar_type(2 * math.prod(group.values())))
+    for member, size in group.items():
+        cells *= size
+        cells += codes[member]
+    return cells.astype(np.intp)
+
+
+def _apart(sums: np.ndarray, group: Mapping[int, int]) -> dict[int, np.ndarray]:
+    """From sums by a group's cells, on the first axis, those by the codes of each member alone."""
+    found = {}
+    for member, size in group.items():
+        grid = sums.reshape(size, -1, sums.shape[1])
+        found[member], sums = grid.sum(axis=1), grid.sum(axis=0)
+    return found
+
+
+class _Tallies:
+    """Joint histograms of at most `ROWS_PER_TALLY` rows, in which one addition serves several trees."""
+
+    def __init__(self, slot_counts: Sequence[int], sizes: Sequence[int]) -> None:
+        self.rows = 0
+        self._trees, self._features = _joint(slot_counts, JOINT_LEAVES), _joint(sizes, JOINT_CELLS)
+        *self._starts, self._width = np.cumsum([0, *(2 * math.prod(g.values()) for g in self._features)])
+        self._tables = [np.zeros(math.prod(trees.values()) * self._width, np.int64) for trees in self._trees]
+
+    def add(self, labels: np.ndarray, residuals: np.ndarray, slots: Sequence, bins: Sequence) -> None:
+        """Count rows with the sizes of their residuals, given each tree's slots and each feature's bins."""
+        self.rows += len(labels)
+        amounts, places = residuals.astype(np.int64) + (1 << RESIDUAL_BITS), np.empty(len(labels), np.intp)
+        lines = [_cells(np.zeros_like(labels), trees, slots) * self._width for trees in self._trees]
+        for features, start in zip(self._features, self._starts):
+            cells = _cells(labels, features, bins)
+            for table, line in zip(self._tables, lines):
+                np.add.at(table[start:], np.add(line, cells, out=places), amounts)
+
+    def histograms(self) -> np.ndarray:
+        """Rows and residuals by leaf, label and bin. Each tree's slot 0 is left out."""
+        by_tree, by_label = {}, ({}, {})
+        for trees, table in zip(self._trees, self._tables):
+            by_tree |= _apart(table.reshape(-1, self._width), trees)
+        by_cell = np.concatenate([by_tree[tree][1:] for tree in sorted(by_tree)]).T.copy()
+        for features, own in zip(self._features, np.split(by_cell, self._starts[1:])):
+            for by_feature, half in zip(by_label, np.split(own, 2)):
+                by_feature |= _apart(half, features)
+        tallies = np.stack([np.concatenate([own[n] for n in sorted(own)]).T for own in by_label], axis=1)
+        rows, residuals = np.divmod(tallies, 1 << RESIDUAL_BITS)
+        return np.array([rows, residuals * [[-1], [1]]], float, order="C")
+
+
+def _drawn(seeds: Sequence[int], rows: int) -> np.ndarray:
+    """Marks the rows whose uniform 24-bit fraction lies below `ROW_SHARE`, without making it a float."""
+    bits = np.random.PCG64(seeds).random_raw((rows + 1) // 2).astype("<u8", copy=False).view("<u4")
+    return (bits[:rows] < math.ceil(ROW_SHARE * (1 << 24)) << 8).view(np.uint8)
+
+
+def _slots(block: dict, right: Callable, tree: tuple) -> np.ndarray:
+    """Each row's place among a growing tree's leaves, counted from 1, or 0 if the row is not drawn."""
+    seeds, tests, leaves = tree
+    places = _leaves(right, tests, {leaf: place for place, leaf in enumerate(leaves, 1)})
+    return places * _drawn([*seeds, block["number"] + 1], len(block["labels"]))
+
+
 def leaf_histograms(
     blocks: Iterable[dict], finished: Sequence[tuple], growing: Sequence[tuple], sizes: Sequence[int]
 ) -> Iterator[np.ndarray]:
-    """The number and the summed residuals of the drawn rows, by leaf, label and bin of every feature.
+    """Parts of the number and the summed residuals of the drawn rows, by leaf, label and feature bin.
 
     A growing tree is given as the seeds of its draw, its tests so far and its leaves so far.
     """
-    groups, joint = _joint_features(sizes), {}
+    settle_worker()
+    slot_counts = [len(leaves) + 1 for *_, leaves in growing]
+    tallies = _Tallies(slot_counts, sizes)
     for block in blocks:
-        signs, margins = 2.0 * block["labels"] - 1, advanced(block, finished)["margins"]
-        residuals = np.rint(4 * UNITS * signs / (1 + np.exp(2 * signs * margins)))
-        cells = []
-        for group in groups:
-            cell = block["labels"].astype(np.int32)
-            for feature in group:
-                cell = cell * sizes[feature] + block["bins"][feature]
-            cells.append((cell, 2 * math.prod(sizes[feature] for feature in group)))
-        for tree, (seeds, tests, leaves) in enumerate(growing):
-            draws = np.random.default_rng([*seeds, block["number"] + 1]).random(len(signs), np.float32)
-            # Rows that are not drawn go to node 0, whose slot lies after those of the leaves.
-            slot_of = np.full(max(leaves) + 1, len(leaves), np.int32)
-            slot_of[leaves] = range(len(leaves))
-            slots = slot_of.take(_leaves(block, tests) * (draws < ROW_SHARE).view(np.uint8))
-            for group, (cell, width) in enumerate(cells):
-                places, size = (slots * width + cell).astype(np.intp), len(leaves) * width
-                if (group, tree) not in joint:
-                    joint[group, tree] = np.zeros((2, size))
-                for sums, amounts in zip(joint[group, tree], (None, residuals)):
-                    sums += np.bincount(places, amounts, size)[:size]
-    if not joint:
-        return
-    by_feature, leaf_count = {}, sum(len(leaves) for *_, leaves in growing)
-    for group, features in enumerate(groups):
-        sums = np.concatenate([joint[group, tree] for tree in range(len(growing))], axis=1)
-        for feature in features:
-            sums = sums.reshape(2, leaf_count, 2, sizes[feature], -1)
-            by_feature[feature], sums = sums.sum(axis=4), sums.sum(axis=3)
-    yield np.concatenate([by_feature[feature] for feature in range(len(sizes))], axis=3)
+        labels, right = block["labels"], _outcomes(block)
+        residuals = np.rint(4 * UNITS / (1 + np.exp((4.0 * labels - 2) * _margins(block, right, finished))))
+        slots = [_slots(block, right, tree) for tree in growing]
+        for first in range(0, len(labels), ROWS_PER_TALLY):
+            some = itemgetter(slice(first, first + ROWS_PER_TALLY))
+            if tallies.rows + len(some(labels)) > ROWS_PER_TALLY:
+                yield tallies.histograms()
+                tallies = _Tallies(slot_counts, sizes)
+            tallies.add(some(labels), some(residuals), [*map(some, slots)], [*map(some, block["bins"])])
+    if tallies.rows:
+        yield tallies.histograms()
 
 
 # These functions travel with their tasks, so executors need not have the library installed.
