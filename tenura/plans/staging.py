@@ -143,7 +143,7 @@ def run_staging(delivery: Delivery, store: Store, settings: Settings = DEFAULTS)
     Each stored row has an `audit` struct with its copies, the values that could be read and the
     rules it broke. It costs little space, and the reports need to read nothing wider.
     """
-    export, codes = together(delivery.export, lambda: CodeBook(delivery))
+    export, codes = together(delivery.sized().export, lambda: CodeBook(delivery))
     rows = codes.label(stage_rows(distinct_records(export), settings))
     trail = [name for name in rows.columns if name not in STAGED_COLUMNS]
     stored = store.table(STAGING).replace(

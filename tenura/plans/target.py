@@ -245,8 +245,9 @@ def check_departures(target: DataFrame, settings: Settings = DEFAULTS) -> None:
 def run_target(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the target table and its reports from the stored staging table."""
     # As compressed tables, the accounts and histories take a fraction of the room of checkpoints.
-    staged, scratch = store.table(STAGING).read(), Store.scratch(store.spark)
-    accounts = scratch.table("accounts").replace(account_rows(staged, ACCOUNT_ATTRIBUTES))
+    staged, scratch = store.table(STAGING).sized().read(), Store.scratch(store.spark)
+    scratch.table("accounts").replace(account_rows(staged, ACCOUNT_ATTRIBUTES))
+    accounts = scratch.table("accounts").sized().read()
     histories = scratch.table("histories").replace(customer_histories(accounts, settings))
     target = label_customers(histories, settings)
     check_departures(target, settings)
