@@ -114,7 +114,7 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, activity, accounts and balances by branch and segment."""
-    return dashboards.portfolio_by_branch(unloaded_snapshot(Delivery(spark, folder)))
+    return dashboards.portfolio_by_branch(unloaded_snapshot(Delivery(spark, folder).sized()))
 
 
 def branch_churn_concentration(spark: SparkSession, folder: str) -> DataFrame:
