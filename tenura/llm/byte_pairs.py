@@ -2,23 +2,29 @@
 
 Such a tokenizer always splits where white space follows another character, and where punctuation
 follows a letter. Texts are cut there, and the library is asked only about the parts that a worker has
-not met yet.
+not met yet. Most parts are plain runs of letters, which its splitter would leave whole; those go
+straight to its merges.
 """
 
 import json
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tenura.errors import UnsupportedFormatError
 from tenura.llm.ragged import Ragged, offsets_of
 from tenura.llm.words import SPACE, WordMemory, cut_before, distinct_words
 
-WORDS_PER_CALL = 64
+WORDS_PER_CALL, PLAIN_WORDS_PER_CALL = 64, 16
 # In UTF-8, every white space character beyond ASCII begins with one of these bytes.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# No UTF-8 text holds this byte. In a byte-level vocabulary it stands for itself.
+PARTING = 0xFF
+# A byte-level vocabulary spells these bytes with the characters from U+0100 on.
+UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 
 
 def _safe_cuts(content: np.ndarray) -> np.ndarray:
@@ -50,16 +56,60 @@ def _require_supported(description: dict) -> None:
         raise UnsupportedFormatError(f"the tokenizer must have {', '.join(lacking)}")
 
 
+def _can_part_words(description: dict) -> bool:
+    """Whether runs of letters get the same ids between `PARTING` bytes as they get on their own."""
+    model, parting = description["model"], chr(PARTING)
+    return (
+        model.get("type") == "BPE"
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and [token for token in model["vocab"] if parting in token] == [parting]
+        and not any(token["content"].isalpha() for token in description["added_tokens"])
+    )
+
+
+class _PlainWords:
+    """Encodes runs of letters, with or without a leading space, by the library's model alone."""
+
+    def __init__(self, tokenizer: Tokenizer, kind: np.dtype) -> None:
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = (each for each in map(chr, range(0x800)) if each.isalpha() and len(split(f"a{each}")) == 1)
+        self._pattern, self._kind = f"^ ?[{''.join(letters)}]+$", kind
+        self._merger, self._parting_id = Tokenizer(tokenizer.model), tokenizer.token_to_id(chr(PARTING))
+        self._characters = np.arange(0x100, dtype="<u2")
+        self._characters[list(UNPRINTABLE)] = 0x100 + np.arange(len(UNPRINTABLE))
+
+    def among(self, words: Ragged) -> np.ndarray:
+        """Marks the words that are plain."""
+        return pc.match_substring_regex(words.to_binary().cast("large_string"), self._pattern).to_numpy(False)
+
+    def encode(self, words: Ragged) -> Ragged:
+        """The ids of each of these plain words."""
+        parted = words.append(PARTING)
+        text = self._characters.take(parted.values).tobytes().decode("utf-16-le")
+        bounds = pairwise([*parted.offsets[:-1:PLAIN_WORDS_PER_CALL].tolist(), len(text)])
+        found = (_library_ids(self._merger, text[first:end]) for first, end in bounds)
+        ids = np.fromiter(chain.from_iterable(found), self._kind)
+        ends = np.flatnonzero(ids == self._parting_id)
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _library_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 class BytePairEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`."""
 
     def __init__(self, tokenizer_json: str) -> None:
-        _require_supported(json.loads(tokenizer_json))
+        description = json.loads(tokenizer_json)
+        _require_supported(description)
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memory = WordMemory(self._ask_library)
+        self._kind = np.min_scalar_type(len(self._token_bytes))
+        self._plain = _PlainWords(self._tokenizer, self._kind) if _can_part_words(description) else None
+        self._memory = WordMemory(self._new_words if self._plain else self._ask_library)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each row of valid UTF-8."""
@@ -67,18 +117,21 @@ class BytePairEncoder:
         distinct, places = distinct_words(words)
         return self._memory(distinct).take(places).joined(offsets)
 
+    def _new_words(self, words: Ragged) -> Ragged:
+        is_plain = self._plain.among(words)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = Ragged.concat([self._plain.encode(words.take(plain)), self._ask_library(words.take(others))])
+        return ids.take(np.argsort(np.append(plain, others), kind="stable"))
+
     def _ask_library(self, words: Ragged) -> Ragged:
         """Words are handed over run together where the library will part them again at the same place."""
         begins = ~_safe_cuts(words.values)[words.offsets[:-1]]
         begins[::WORDS_PER_CALL] = True
         phrases = words.joined(np.append(np.flatnonzero(begins), len(words))).to_binary().tolist()
-        kind = np.min_scalar_type(len(self._token_bytes))
-        ids = np.fromiter(chain.from_iterable(map(self._phrase_ids, phrases)), kind)
+        found = (_library_ids(self._tokenizer, phrase.decode()) for phrase in phrases)
+        ids = np.fromiter(chain.from_iterable(found), self._kind)
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets))
 
-    def _phrase_ids(self, phrase: bytes) -> list[int]:
-        return self._tokenizer.encode_batch_fast([phrase.decode()], add_special_tokens=False)[0].ids
-
 
 @lru_cache(maxsize=1)
 def byte_pair_encoder(tokenizer_json: str) -> BytePairEncoder:

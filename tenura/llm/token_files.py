@@ -24,6 +24,7 @@ from tenura.llm.ragged import Ragged, offsets_of, portions
 from tenura.llm.words import text_portions
 from tenura.operators.joins import fits_broadcast, look_up
 from tenura.operators.ordering import SLICE, accumulate_slices
+from tenura.operators.workers import settle_worker
 
 SHARD_TEXT_BYTES = 4 << 20
 IDS_AT_ONCE = 1 << 18
@@ -101,6 +102,7 @@ class TokenFiles:
         def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A task owns one core, so the library must not start threads of its own.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            settle_worker()
             for count, (rows, texts) in enumerate(text_portions(batches, shard_bytes)):
                 ids = byte_pair_encoder(tokenizer_json).encode(texts).append(end_id)
                 yield _shard_row(rows["task"][0].as_py() << TASK_SHIFT | count, rows["doc_id"], ids)

@@ -6,6 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from tenura.llm.ragged import Ragged
 
@@ -62,35 +63,40 @@ def distinct_words(words: Ragged) -> tuple[Ragged, np.ndarray]:
 class WordMemory:
     """Wraps a function from words to ids so that it is asked about each word once.
 
-    It starts afresh whenever the remembered words exceed `capacity` bytes.
+    A word is hashed only when it is asked for, and compared in full with the one that its hash leads to.
+    The memory starts afresh whenever the remembered words exceed `capacity` bytes.
     """
 
     def __init__(self, encode: Callable[[Ragged], Ragged], capacity: int = 16 << 20) -> None:
         self._encode = encode
         self._capacity = capacity
-        self._parts: list[tuple[pa.Array, pa.ListArray]] = []
+        self._forget()
 
     def __call__(self, words: Ragged) -> Ragged:
         """The ids of each of these words, which must be distinct."""
-        if sum(known.total_values_length for known, _ in self._parts) > self._capacity:
-            self._parts.clear()
-        recalled, ids = self._recall(words)
-        is_new = np.ones(len(words), bool)
-        is_new[recalled] = False
-        new = np.flatnonzero(is_new)
-        new_words = words.take(new)
-        new_ids = self._encode(new_words)
-        if len(new):
-            self._parts.append((new_words.to_binary().cast(pa.binary()), new_ids.to_lists()))
-        places = np.empty(len(words), np.int64)
-        places[np.concatenate([recalled, new])] = np.arange(len(words))
-        return Ragged.concat([*ids, new_ids]).take(places)
-
-    def _recall(self, words: Ragged) -> tuple[np.ndarray, list[Ragged]]:
-        if not self._parts:
-            return np.zeros(0, np.int64), []
-        known, ids = map(pa.chunked_array, zip(*self._parts))
-        wanted = words.to_binary().cast(pa.binary())
-        found = pc.index_in(known, wanted, memory_pool=pa.system_memory_pool())
-        recalled = ids.filter(found.is_valid())
-        return found.drop_null().to_numpy(), [Ragged.of_lists(part) for part in recalled.chunks]
+        if len(self._words.values) > self._capacity:
+            self._forget()
+        wanted = words.to_binary()
+        hashes = np.fromiter(map(xxh3_64_intdigest, wanted.to_numpy(False)), np.uint64, len(words))
+        order, rows = np.argsort(hashes), np.full(len(words), -1)
+        places = np.searchsorted(self._hashes, hashes[order])
+        if len(self._rows):
+            rows[order] = self._rows.take(places, mode="clip")
+            known = pc.take(self._words.to_binary(), rows, memory_pool=pa.system_memory_pool())
+            rows[pc.not_equal(known, wanted).to_numpy(False)] = -1
+        new, unplaced = np.flatnonzero(rows < 0), rows[order] < 0
+        new_words, rows[new] = words.take(new), len(self._rows) + np.arange(len(new))
+        self._ids, self._words = _longer(self._ids, self._encode(new_words)), _longer(self._words, new_words)
+        self._hashes = np.insert(self._hashes, places[unplaced], hashes[order[unplaced]])
+        self._rows = np.insert(self._rows, places[unplaced], rows[order[unplaced]])
+        starts = self._ids.offsets.take(rows)
+        return Ragged.of_spans(self._ids.values, starts, self._ids.offsets.take(rows + 1) - starts)
+
+    def _forget(self) -> None:
+        self._words = self._ids = Ragged(np.zeros(0, np.uint8), np.zeros(1, np.int64))
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+
+def _longer(rows: Ragged, more: Ragged) -> Ragged:
+    offsets = np.append(rows.offsets, len(rows.values) + more.offsets[1:])
+    return Ragged(np.append(rows.values, more.values), offsets)
