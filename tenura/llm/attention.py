@@ -7,6 +7,7 @@ output layer small while the probabilities still sum to one over the whole vocab
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from math import prod
 
 import numpy as np
@@ -136,10 +137,14 @@ class AttentionModel:
         """The log probability of each row of ids, its end id included."""
         shape, layer, parts = self.shape, Layer(self.shape, self.flat), [np.zeros(0)]
         windows = Windows(texts, self.vocabulary, shape.context, shape.stride)
-        for inputs, targets, counted in windows.batches(np.arange(len(windows)), shape.windows_per_step):
-            parts.append(_row_sums(layer.log_probabilities(inputs, targets) * counted).ravel())
+        opening, later = windows.offsets[:-1], np.delete(np.arange(len(windows)), windows.offsets[:-1])
+        for some, first in ((opening, 0), (later, shape.context - shape.stride)):
+            for inputs, targets, counted in windows.batches(some, shape.windows_per_step):
+                parts.append(_row_sums(layer.log_probabilities(inputs, targets, first) * counted).ravel())
+        by_window = np.empty(len(windows))
+        by_window[np.append(opening, later)] = np.concatenate(parts)
         within_classes = Ragged(self.vocabulary.log_shares(texts.values), texts.offsets)
-        return (Ragged(np.concatenate(parts), windows.offsets).sums() + within_classes.sums()) / np.log(10)
+        return (Ragged(by_window, windows.offsets).sums() + within_classes.sums()) / np.log(10)
 
 
 class Layer:
@@ -151,33 +156,41 @@ class Layer:
         self._visible, self._distances = (distances >= 0).astype(flat.dtype), distances.clip(min=0)
         self.used_rows = np.zeros(0, np.int64)
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        return np.arange(self._weights.embeddings.size).reshape(self._weights.embeddings.shape)
+
+    def _forward(self, inputs: np.ndarray, first: int = 0) -> tuple[np.ndarray, ...]:
         weights = self._weights
         embedded = weights.embeddings.take(inputs, axis=0)
-        rows = embedded.reshape(inputs.size, -1)
-        queries = (rows @ weights.query_key).reshape(embedded.shape)
-        attention = queries @ np.ascontiguousarray(embedded.mT)
-        attention += weights.distance_bias[self._distances]
+        asking = weights.embeddings.take(inputs[:, first:], axis=0) if first else embedded
+        rows, keys = asking.reshape(-1, asking.shape[-1]), np.ascontiguousarray(embedded.mT)
+        queries = (rows @ weights.query_key).reshape(asking.shape)
+        attention = queries @ keys
+        attention += weights.distance_bias[self._distances[first:]]
         _exponentiate(attention)
-        attention *= self._visible
+        attention *= self._visible[first:]
         attention *= 1 / _row_sums(attention)
         attended = (attention @ embedded).reshape(rows.shape)
         hidden = attended @ weights.value
         hidden += rows
         odds = hidden @ weights.output
-        odds += weights.output_bias
-        return embedded, queries, attention, attended, hidden, _exponentiate(odds)
-
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log probability of the target class at every position."""
-        odds = self._forward(inputs)[-1]
-        chosen = odds.take(np.arange(0, odds.size, odds.shape[1]) + targets.ravel())
-        return np.log(chosen / _row_sums(odds).ravel()).reshape(targets.shape)
+        by_window = odds.reshape(len(inputs), -1)
+        by_window += np.tile(weights.output_bias, asking.shape[1])
+        return embedded, keys, queries, attention, attended, hidden, _exponentiate(odds)
+
+    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, first: int = 0) -> np.ndarray:
+        """The natural log probability of each target class. Positions before `first` are only context: 0."""
+        odds = self._forward(inputs, first)[-1]
+        chosen = odds.take(np.arange(0, odds.size, odds.shape[1]) + targets[:, first:].ravel())
+        found = np.zeros(targets.shape, odds.dtype)
+        found[:, first:] = np.log(chosen / _row_sums(odds).ravel()).reshape(len(targets), -1)
+        return found
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The flat gradient of the mean loss at the counted positions. The next call overwrites it."""
         weights, slopes = self._weights, self._slopes
-        embedded, queries, attention, attended, hidden, d_logits = self._forward(inputs)
+        embedded, keys, queries, attention, attended, hidden, d_logits = self._forward(inputs)
         rows = embedded.reshape(hidden.shape)
         share = (counted / counted.sum()).astype(hidden.dtype).reshape(-1, 1)
         d_logits *= share / _row_sums(d_logits)
@@ -187,7 +200,7 @@ class Layer:
         d_rows = d_logits @ weights.output.T.copy()
         slopes.value[:] = attended.T @ d_rows
         d_attended = (d_rows @ weights.value.T.copy()).reshape(embedded.shape)
-        d_scores = d_attended @ np.ascontiguousarray(embedded.mT)
+        d_scores = d_attended @ keys
         d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
         slopes.distance_bias[:] = np.bincount(self._distances.ravel(), _column_sums(d_scores))
@@ -198,10 +211,9 @@ class Layer:
         d_rows += (attention.mT @ d_attended).reshape(rows.shape)
         d_rows += (d_scores.mT @ queries).reshape(rows.shape)
         slopes.embeddings[self.used_rows] = 0
-        ordered, width = np.sort(inputs, axis=None), rows.shape[1]
+        ordered = np.sort(inputs, axis=None)
         self.used_rows = ordered[run_offsets(ordered)[:-1]]
-        cells = inputs.reshape(-1, 1) * width + np.arange(width)
-        np.add.at(slopes.embeddings.ravel(), cells.ravel(), d_rows.ravel())
+        np.add.at(slopes.embeddings.ravel(), self._cells.take(inputs, axis=0).ravel(), d_rows.ravel())
         return slopes.flat
 
 

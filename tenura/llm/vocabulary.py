@@ -10,6 +10,8 @@ from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tenura.llm.ragged import run_offsets
 
@@ -76,10 +78,8 @@ class Pairs:
 
     def counts_of(self, cells: np.ndarray) -> np.ndarray:
         """The count of each of these cells; 0 for those that are not listed."""
-        distinct, which = np.unique(cells, return_inverse=True)
-        places = np.searchsorted(self.cells, distinct)
-        listed = np.append(self.cells, -1)[places] == distinct
-        return (np.append(self.counts, 0)[places] * listed)[which]
+        places = pc.index_in(cells, pa.array(self.cells), memory_pool=pa.system_memory_pool())
+        return np.append(self.counts, 0).take(places.fill_null(-1).to_numpy())
 
     def followers(self, classes: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
         """The flat cells (row, class) in use, with the number of all and of distinct followers in each."""
@@ -180,7 +180,7 @@ class Vocabulary:
     def log_shares(self, ids: np.ndarray) -> np.ndarray:
         """For whole texts: each id's log probability, given its class and the id before it (Witten-Bell)."""
         rows = self.rows.of_id.take(ids)
-        given = np.roll(rows, 1), self.classes.take(ids)
-        trust, followers = self.class_kinds[given] + 1, self.pairs.counts_of(self.rows.pairs(ids))
-        shares = (followers + trust * self.usual_shares.take(rows)) / (self.class_counts[given] + trust)
+        given = np.roll(rows, 1).astype(np.intp) * self.class_counts.shape[1] + self.classes.take(ids)
+        trust, followers = self.class_kinds.take(given) + 1, self.pairs.counts_of(self.rows.pairs(ids))
+        shares = (followers + trust * self.usual_shares.take(rows)) / (self.class_counts.take(given) + trust)
         return np.log(shares) + self.rows.log_shares.take(ids)

@@ -19,6 +19,7 @@ from tenura.llm.frames import each_row, id_and_text
 from tenura.llm.pieces import piece_codec
 from tenura.llm.ragged import Ragged, offsets_of, portions, run_offsets
 from tenura.llm.words import distinct_words, split_words, text_portions
+from tenura.operators.workers import settle_worker
 
 BLOCK_BYTES = 6 << 20
 WORDS_AT_ONCE = 1 << 18
@@ -80,6 +81,7 @@ def word_blocks(documents: DataFrame, held_out: Column, model_file: bytes, block
     """The documents as `BLOCKS`, spelled with a SentencePiece model. Store them before reading twice."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for rows, texts in text_portions(batches, block_bytes):
             words, offsets = split_words(texts)
             dictionary, stream = distinct_words(words)
